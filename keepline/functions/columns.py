@@ -24,6 +24,15 @@ def text_array(values: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def evaluated_once(costly: Column) -> Column:
+    """Shield a costly expression from being copied into every later filter on its result.
+
+    Spark pushes a filter through a projection by inlining it, but never through a generator.
+    A projection can hold only one such column.
+    """
+    return F.explode(F.array(costly))
+
+
 def stack(**fields: Iterable[Column]) -> Column:
     """Turn one row into several: the n-th output row holds the n-th column of every field."""
     rows = zip(*fields.values(), strict=True)

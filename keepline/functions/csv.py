@@ -27,6 +27,16 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def count_commas(line: Column) -> Column:
+    """The number of commas in a line, quoted or not."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+
+
+def count_fields(line: Column) -> Column:
+    """The size of :func:`split_fields`, without splitting a line that has no quotes."""
+    return F.when(line.contains('"'), F.array_size(split_fields(line))).otherwise(count_commas(line) + 1)
+
+
 def header_names(line: Column) -> Column:
     """The trimmed, lower-case names in a header line, or null if its quoting is broken."""
     return F.transform(split_fields(line), lambda name: F.lower(F.trim(name)))

@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepline.functions.columns import column, evaluated_once
 from keepline.functions.measures import clip
 from keepline.models.stored_trees import StoredTrees
 from keepline.operators.features import FeatureList
@@ -73,7 +74,8 @@ class ChurnModel:
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction`` to rows that already have a ``features`` array."""
         scored = self.trees.transform(encoded.withColumn("_input", _tree_input(F.col("features"), self.features)))
-        return apply_threshold(scored.select(*encoded.columns, vector_to_array("_probability")[1].alias("score")))
+        score = evaluated_once(vector_to_array("_probability")[1])
+        return apply_threshold(scored.select(*map(column, encoded.columns), score.alias("score")))
 
 
 def train_classifier(encoded: DataFrame, features: FeatureList, settings: Boosting = EVALUATION) -> ChurnModel:

@@ -151,9 +151,10 @@ class FeatureList:
         """
         blocks = [F.array(*map(number_or_null, self.numbers)).cast("array<double>")]
         for name, values in self.categories.items():
-            slot = self._slot(name)
-            one_set = F.array_insert(F.array_repeat(F.lit(0.0), len(values) - 1), slot, F.lit(1.0))
-            blocks.append(F.when(slot > 0, one_set).otherwise(F.array_repeat(F.lit(0.0), len(values))))
+            # Sliding a window over the constant 0..0 1 0..0 keeps the generated code small at any width.
+            zeros = F.array_repeat(F.lit(0.0), len(values))
+            start = len(values) + 2 - F.coalesce(self._slot(name), F.lit(0))
+            blocks.append(F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), start, len(values)))
         return F.concat(*blocks)
 
     def unseen(self) -> Column:

@@ -32,11 +32,12 @@ def as_first_records(processed: DataFrame) -> DataFrame:
 
 def merge_updates(processed: DataFrame, updates: DataFrame) -> DataFrame:
     """The processed table after all updates: each replaces a whole record or adds a customer."""
-    records = as_first_records(processed.select(*PROCESSED_COLUMNS)).unionByName(_cleaned(updates))
+    records = as_first_records(processed.select(*PROCESSED_COLUMNS)).unionByName(clean_updates(updates))
     return newest_per_customer(records)
 
 
-def _cleaned(updates: DataFrame) -> DataFrame:
+def clean_updates(updates: DataFrame) -> DataFrame:
+    """The updates that name a customer, cleaned, with ``changed_at`` and ``update_id``."""
     return clean_customers(identified(updates.select(*CUSTOMER_COLUMNS, *UPDATE_ORDER)))
 
 
@@ -45,7 +46,7 @@ def newest_records(updates: DataFrame, columns: Sequence[str] | None = None) ->
 
     Naming the processed ``columns`` that are needed keeps the others out of the shuffle.
     """
-    return newest_per_customer(_cleaned(updates).select(KEY, *(columns or PROCESSED_COLUMNS[1:]), *UPDATE_ORDER))
+    return newest_per_customer(clean_updates(updates).select(KEY, *(columns or PROCESSED_COLUMNS[1:]), *UPDATE_ORDER))
 
 
 def _contract_history(updates: DataFrame) -> DataFrame:

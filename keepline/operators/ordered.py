@@ -40,19 +40,18 @@ def accumulate(
     earlier value (null if none); for a struct that starts with the order, that is the row before.
     Rows must differ in ``order`` within a group, so aggregate ties first. Null is a key like any other.
     """
-    group = F.struct(*keys) if keys else F.lit(0)
-    position = F.struct(group.alias("group"), *order)
     rows = checkpoint(df)
+    position = F.struct(*keys, *order)
     cuts = _choose_cuts(rows, position)
-    position_type = rows.select(position).schema[0].dataType
-    sliced = _number_slices(rows, position, cuts, position_type).withColumn("_group", group)
+    # Cuts come back from JSON with nullable fields. One cast here spares one in every comparison.
+    position_type = rows.select(position).schema[0].dataType.toNullable()
+    sliced = _number_slices(rows.withColumn("_position", position.cast(position_type)), cuts, position_type)
 
-    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order)
-    result = sliced.withColumns(_folds(in_slice, sums, maxima))
+    result = sliced.withColumns(_folds(Window.partitionBy(*keys, "_slice").orderBy(*order), sums, maxima))
     if cuts:
-        cut_groups = rows.sparkSession.range(1).select(F.inline(_constant(cuts, position_type)))
-        carried = _carry(sliced, cut_groups.select(F.col("group").alias("_group")), sums, maxima)
-        result = result.join(F.broadcast(carried), ["_group", "_slice"], "left").withColumns(
+        cut_rows = rows.sparkSession.range(1, numPartitions=1).select(F.inline(_constant(cuts, position_type)))
+        carried = _carry(sliced, cut_rows, keys, sums, maxima)
+        result = _join_small(result, carried, [*keys, "_slice"], "left").withColumns(
             {f"{c}_before": F.col(f"{c}_before") + F.coalesce(f"_earlier_{c}", F.lit(0)) for c in sums}
             | {f"{c}_total": F.coalesce(f"_whole_{c}", f"{c}_total") for c in sums}
             | {f"{c}_before": F.greatest(f"{c}_before", f"_earlier_{c}") for c in maxima}
@@ -70,16 +69,23 @@ def _folds(window: Window, sums: Sequence[str], maxima: Sequence[str]) -> dict[s
     )
 
 
-def _carry(sliced: DataFrame, cut_groups: DataFrame, sums: Sequence[str], maxima: Sequence[str]) -> DataFrame:
-    """What the other slices of a group hold: at most two rows per cut, so it is safe to broadcast."""
-    per_slice = (
-        sliced.join(F.broadcast(cut_groups), "_group", "left_semi")
-        .groupBy("_group", "_slice")
-        .agg(*[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in maxima])
+def _join_small(rows: DataFrame, small: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join, with null matching null, to a table of at most two rows per cut."""
+    renamed = small.withColumnsRenamed({name: f"_cut_{name}" for name in on})
+    return rows.join(F.broadcast(renamed), [F.col(name).eqNullSafe(F.col(f"_cut_{name}")) for name in on], how)
+
+
+def _carry(
+    sliced: DataFrame, cut_rows: DataFrame, keys: Sequence[str], sums: Sequence[str], maxima: Sequence[str]
+) -> DataFrame:
+    """Per slice of each group that a cut runs through, what the group's other slices hold."""
+    cut_through = _join_small(sliced, cut_rows.select(*keys), keys, "left_semi") if keys else sliced
+    per_slice = cut_through.groupBy(*keys, "_slice").agg(
+        *[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in maxima]
     )
-    across = _folds(Window.partitionBy("_group").orderBy("_slice"), sums, maxima)
+    across = _folds(Window.partitionBy(*keys).orderBy("_slice"), sums, maxima)
     return per_slice.select(
-        "_group",
+        *keys,
         "_slice",
         *[across[f"{c}_before"].alias(f"_earlier_{c}") for c in (*sums, *maxima)],
         *[across[f"{c}_total"].alias(f"_whole_{c}") for c in sums],
@@ -103,15 +109,15 @@ def _choose_cuts(rows: DataFrame, position: Column) -> list[str]:
     return [sample[len(sample) * cut // slices][0] for cut in range(1, slices)] if sample else []
 
 
-def _number_slices(rows: DataFrame, position: Column, cuts: list[str], position_type: DataType) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before each row, by one comparison per halving."""
+def _number_slices(rows: DataFrame, cuts: list[str], position_type: DataType) -> DataFrame:
+    """Replace ``_position`` by ``_slice``, the number of cuts at or before it, with one comparison per halving."""
     rows = rows.withColumn("_slice", F.lit(0))
     stride = len(cuts) + 1
     while stride > 1:
-        middles = _constant(cuts[stride // 2 - 1 :: stride], position_type)
-        rows = rows.withColumn("_slice", 2 * F.col("_slice") + (position >= F.get(middles, "_slice")).cast("int"))
+        middle = F.get(_constant(cuts[stride // 2 - 1 :: stride], position_type), "_slice")
+        rows = rows.withColumn("_slice", 2 * F.col("_slice") + (F.col("_position") >= middle).cast("int"))
         stride //= 2
-    return rows
+    return rows.drop("_position")
 
 
 def _constant(positions: list[str], position_type: DataType) -> Column:

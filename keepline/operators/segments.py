@@ -13,7 +13,7 @@ from keepline.functions.measures import churn_counts, churn_label, churn_rate
 from keepline.operators.features import labelled
 from keepline.operators.skew import top_k
 from keepline.schema import CATEGORY_COLUMNS
-from keepline.session import checkpoint
+from keepline.session import checkpoint, shuffle_partitions
 
 SEGMENT_COLUMNS = ("contract", "tenure_group", "paymentmethod", "servicearea")
 
@@ -84,15 +84,21 @@ def riskiest_segments(
         values = text_array(row.value for row in common if row.column_name == name)
         return F.when(F.array_contains(values, column(name)), column(name)).alias(name)
 
-    subsets = [list(subset) for size in range(1, max_attributes + 1) for subset in combinations(attributes, size)]
+    # A subset of the attributes is a bit mask. Grouping sets would generate code for each one.
+    bits = {name: 1 << place for place, name in enumerate(attributes)}
+    subsets = [sum(subset) for size in range(1, max_attributes + 1) for subset in combinations(bits.values(), size)]
+    fixed = [F.when(F.col("subset").bitwiseAND(bit) != 0, column(name)).alias(name) for name, bit in bits.items()]
+    known = sum(column(name).isNotNull().cast("int") * bit for name, bit in bits.items())
     terms = [F.concat(F.lit(f"{name}="), column(name)) for name in attributes]
-    fixed = sum(1 - F.grouping(name) for name in attributes)
     segments = (
         cells.groupBy(*map(if_common, attributes))
         .agg(*counts)
-        .groupingSets(subsets, *attributes)
-        .agg(fixed.alias("fixed"), *counts)
-        .where(sizeable & (F.col("fixed") == sum(term.isNotNull().cast("int") for term in terms)))
+        .repartition(shuffle_partitions(processed.sparkSession))
+        .withColumns({"known": known, "subset": F.explode(F.expr(f"array({', '.join(map(str, subsets))})"))})
+        .where(F.col("known").bitwiseAND(F.col("subset")) == F.col("subset"))
+        .groupBy(*fixed)
+        .agg(*counts)
+        .where(sizeable)
         .select(F.concat_ws(" & ", *terms).alias("segment"), "customers", "churned")
         .withColumn("churn_rate", F.col("churned") / F.col("customers"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keepline.functions.text import non_blank
 from keepline.operators.cleaning import BLANK_MEANS_UNKNOWN, clean_customers
-from keepline.operators.history import as_first_records, newest_per_customer, newest_records
+from keepline.operators.history import as_first_records, clean_updates, newest_per_customer
 from keepline.operators.quality import preview
 from keepline.schema import CUSTOMER_COLUMNS, KEY, PROCESSED_SCHEMA
 from keepline.sources import files
@@ -90,7 +90,7 @@ def current_customers(spark: SparkSession, folder: str) -> MergedTable:
 
 def start_current_customers(raw: DataFrame, folder: str) -> None:
     """Store the cleaned extract as batch 0 of :func:`current_customers`."""
-    current_customers(raw.sparkSession, folder).merge(as_first_records(clean_customers(raw)), 0)
+    current_customers(raw.sparkSession, folder).start(as_first_records(clean_customers(raw)))
 
 
 def upsert_customers(updates: DataFrame, folder: str, batch_no: int) -> None:
@@ -99,4 +99,4 @@ def upsert_customers(updates: DataFrame, folder: str, batch_no: int) -> None:
     The newest change wins whenever it arrives, so order, batching and repeats don't matter.
     """
     publish_table(updates.where(non_blank(F.col(KEY)).isNull()), f"{folder}/quarantine/batch_no={batch_no}")
-    current_customers(updates.sparkSession, folder).merge(newest_records(updates), batch_no)
+    current_customers(updates.sparkSession, folder).merge(clean_updates(updates), batch_no)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keepline.functions.measures import churn_label
 from keepline.operators import features
 from keepline.operators.cleaning import identified
+from keepline.operators.skew import spread
 from keepline.operators.splitting import TEST, TRAIN, assign_split
 from keepline.plans import export
 from keepline.plans.scoring import encode_updates
@@ -56,4 +57,4 @@ def export_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_training_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the handed-over training lines, quarantine the bad ones and account for them all."""
     lines = spark.read.schema(CHANNEL_LINE_SCHEMA).parquet(tables.location(data_dir, "channel_lines"))
-    return validate_channels(lines, scratch_folder(spark))
+    return validate_channels(spread(lines), scratch_folder(spark))

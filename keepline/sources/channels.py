@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StructField, StructType
 
+from keepline.functions.csv import count_commas
 from keepline.functions.text import DECIMAL, matches
 from keepline.sources.lake import write_counted
 
@@ -56,7 +57,7 @@ def check_lines(lines: DataFrame, columns: Sequence[str] = HANDOVER_FEATURES) ->
     line, label = F.col("line"), F.substring_index("line", ",", 1)
     status = (
         F.when(line.isNull() | (line == ""), "empty")
-        .when(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) != len(columns), "field_count")
+        .when(count_commas(line) != len(columns), "field_count")
         .when(~(matches(label, DECIMAL) & label.try_cast("double").isin(0.0, 1.0)), "bad_label")
         .when(~matches(line, rf"[^,]*+(?:,(?:{DECIMAL})?+)*+"), "bad_feature")
         .otherwise(OK)

@@ -13,6 +13,9 @@ from keepline.sources import files
 
 _MAX_PARTS = 32
 
+# The batch number and size in bytes of the last whole version and of each batch since.
+Parts = list[list[int]]
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -48,29 +51,40 @@ class MergedTable:
         """The stored rows as a batch found them, not yet combined, so that they can be filtered first."""
         return self._rows(self._parts(batch_no))
 
+    def start(self, rows: DataFrame) -> None:
+        """Store rows that already have one per key as batch 0, which needs no shuffle."""
+        self._publish(0, lambda _: (rows, []))
+
     def merge(self, rows: DataFrame, batch_no: int) -> None:
         """Merge a batch, unless one of that number already was."""
 
-        def fill(staging: str) -> files.Record:
-            if any(earlier > batch_no for earlier in self.batches()):
-                raise ValueError(f"{self.folder} already holds a batch later than {batch_no}")
-            parts = self._parts()
-            table_bytes, change_bytes = (parts[0][1] if parts else 0), sum(size for _, size in parts[1:])
+        def plan(parts: Parts) -> tuple[DataFrame, Parts]:
             fresh = rows.select(*StructType.fromDDL(self.schema).names)
+            table_bytes, change_bytes = (parts[0][1] if parts else 0), sum(size for _, size in parts[1:])
             piled_up = 2 * change_bytes >= table_bytes or len(parts) >= _MAX_PARTS
             if self.whole or table_bytes < self.small_bytes or piled_up:
-                fresh, parts = self._rows(parts).unionByName(fresh), []
-            self.combine(fresh).write.parquet(staging)
-            return {"parts": [*parts, [batch_no, files.size_in_bytes(self.spark, staging)]]}
+                return self.combine(self._rows(parts).unionByName(fresh)), []
+            return self.combine(fresh), parts
+
+        self._publish(batch_no, plan)
+
+    def _publish(self, batch_no: int, plan: Callable[[Parts], tuple[DataFrame, Parts]]) -> None:
+        """``plan`` turns the present parts into the rows to write and the parts that stay beside them."""
+
+        def fill(staging: str) -> files.Record:
+            if any(earlier > batch_no for earlier in self.batches()):
+                raise ValueError(f"{self.folder} already holds a batch later than {batch_no}")
+            rows, kept = plan(self._parts())
+            rows.to(StructType.fromDDL(self.schema)).write.parquet(staging)
+            return {"parts": [*kept, [batch_no, files.size_in_bytes(self.spark, staging)]]}
 
         files.publish(self.spark, self.path(batch_no), fill)
 
-    def _parts(self, before: int | None = None) -> list[list[int]]:
-        """The number and size of the last whole version and of each batch since."""
+    def _parts(self, before: int | None = None) -> Parts:
         merged = [batch_no for batch_no in self.batches() if before is None or batch_no < before]
         return files.read_record(self.spark, self.path(merged[-1]))["parts"] if merged else []
 
-    def _rows(self, parts: list[list[int]]) -> DataFrame:
+    def _rows(self, parts: Parts) -> DataFrame:
         if not parts:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[self.path(batch_no) for batch_no, _ in parts])

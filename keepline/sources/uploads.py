@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keepline.functions.csv import header_names, split_fields
+from keepline.functions.columns import evaluated_once
+from keepline.functions.csv import count_fields, header_names, split_fields
 from keepline.functions.text import DECIMAL, INTEGER, matches
 from keepline.operators.skew import broadcast_if_small, spread
 from keepline.schema import CUSTOMER_COLUMNS, UPLOAD_SCHEMA
@@ -59,8 +60,8 @@ class Uploads:
     @classmethod
     def from_rows(cls, uploads: DataFrame, loaded: DataFrame | None = None) -> Uploads:
         """Uploads given as rows of ``path``, ``landed_at`` and ``content``."""
-        text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-        header = F.regexp_replace(F.regexp_extract(text, r"\A[^\n]*+\n?", 0), r"\r?\n", "")
+        first_line = F.concat(F.substring_index("content", "\n", 1), F.when(F.col("content").contains("\n"), "\n").otherwise(""))
+        header = F.regexp_replace(first_line, rf"{_BYTE_ORDER_MARK}|\r?\n", "")
         all_lines = F.posexplode(F.split("content", r"\r?\n")).alias("place", "line")
         lines = (
             _with_layout(_unless_loaded(spread(uploads), loaded), header)
@@ -131,7 +132,13 @@ class Uploads:
 
     def quarantined(self) -> DataFrame:
         """The lines that can't be read, each with its ``reason``."""
-        return self._checked().where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line")
+        reason = (
+            F.when(F.col("names").isNull(), "broken_header")
+            .when(F.col("fields").isNull(), "broken_quoting")
+            .when(F.col("fields") != F.size("names"), "field_count")
+        )
+        counted = self.lines.withColumn("fields", evaluated_once(count_fields(F.col("line"))))
+        return counted.select("path", "line_no", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
 
     def detect_schema(self) -> DataFrame:
         """Per header name, the narrowest type that fits its values in every accepted line of every file."""
@@ -169,18 +176,9 @@ class Uploads:
             total("bigint", "double").alias("n_numeric"),
         )
 
-    def _checked(self) -> DataFrame:
-        reason = (
-            F.when(F.col("names").isNull(), "broken_header")
-            .when(F.col("fields").isNull(), "broken_quoting")
-            .when(F.size("fields") != F.size("names"), "field_count")
-        )
-        # No filter is pushed through a generator, so each line is split once and not again per test.
-        split_once = F.explode(F.array(split_fields(F.col("line"))))
-        return self.lines.withColumn("fields", split_once).withColumn("reason", reason)
-
     def _accepted(self) -> DataFrame:
-        return self._checked().where(F.col("reason").isNull())
+        split = self.lines.withColumn("fields", evaluated_once(split_fields(F.col("line"))))
+        return split.where(F.array_size("fields") == F.array_size("names"))
 
 
 def _unless_loaded(files: DataFrame, loaded: DataFrame | None) -> DataFrame:
