@@ -15,13 +15,13 @@ VALUES = {
     "partner": ["Yes", "No", "No\t", "  "],
     "dependents": ["Yes", "No", None],
     "tenure": ["0", "-1", " 12 ", "12.7", "13", "24", "25", "48", "49", "60", "61", "1e1", "\t7\n", "3e9", "n/a", "", None],
-    "contract": ["Monthly", "Monthly", " Annual", "monthly", "Annual ", " ", None],
-    "paymentmethod": ["Card", "Cash, at counter", 'Voucher "Plus"', "a.b`c", "x & y=z", "\U0001f4f6", "Ａ", None],
+    "contract": ["Monthly", "Monthly", " Annual", "monthly", "Annual\u00a0", " ", None],
+    "paymentmethod": ["Card", "Cash, at counter", 'Voucher "Plus"', "a.b`c", "x & y=z", "\U0001f4f6", "\uff21", None],
     "monthlycharges": [0.0, -0.0, -3.5, 35.0, 35.25, 70.0, 70.5, 99.0, 120.25, math.nan, math.inf, -math.inf, None],
     "totalcharges": [" ", "n/a", "1e3", "1,200.5", "NaN", "-Infinity", " 350.25 ", "0", ".5", "7.", None],
     "churn": ["Yes", "Yes", "No", "No", " No ", "yes", "", None],
     "internetplan": ["Fibre", "Copper", "", None],
-    "servicearea": ["Kél", "Kél", "North", " ", None],
+    "servicearea": ["K\u00e9l", "Ke\u0301l", "North", " ", None],
     "paperless": [True, False, None],
     "supportcalls": [0, 1, 2, 5, 9, None],
 }
@@ -87,7 +87,7 @@ def _uploads(rng: random.Random) -> list[dict]:
         None,
         "",
         HEADER,
-        "﻿" + "\r\n".join([HEADER.upper(), *lines(40)]) + "\r\n",
+        "\ufeff" + "\r\n".join([HEADER.upper(), *lines(40)]) + "\r\n",
         "\n".join([HEADER, *lines(20), *damaged, '""' + ',""' * 13, *lines(20)]),
         ' Churn ,"CustomerId",churn,,Age,Flag,Big,Real,Unused\nYes,C1,No,x,+7,TRUE,9223372036854775808,1.,\nNo,C1,,,-0,false,1,2e3,\n',
         'customerid,"broken\nC1,x\nC2,y\n',
@@ -102,7 +102,7 @@ def _channel_lines(rng: random.Random) -> list[dict]:
     def line() -> str | None:
         label = rng.choice(["0", "0", "1", "1", "1.0", "-0", "+1e0", "2", "Yes", "", " 1"])
         features = [rng.choice(["", "0", "1", "2.5", "1.2E1", "-.5", "3.", "1e999"]) for _ in range(15)]
-        last = rng.choice(["1"] * 12 + ["", "True", "1 ", "1\n", "1d", "NaN", ".", '"1"', "١", "1,1"])
+        last = rng.choice(["1"] * 12 + ["", "True", "1 ", "1\n", "1d", "NaN", ".", '"1"', "\u0661", "1,1"])
         return rng.choice([",".join([label, *features, last])] * 12 + [None, "", "1,2", "," * 30_000])
 
     return [{"line_id": n, "channel": rng.choice(["train", "train", "validation", "Train "]), "line": line()} for n in range(300)]

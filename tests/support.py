@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keepline import schema
+from keepline.sources import files
 
 SCHEMAS = {
     "raw_customers": schema.CUSTOMER_SCHEMA,
@@ -51,6 +56,38 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_uploads(folder: Path, uploads: list[dict]) -> None:
+    """Write rows of ``path`` and ``content`` as real files."""
+    for upload in uploads:
+        target = folder / upload["path"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes((upload["content"] or "").encode())
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_before_publishing(folder_suffix: str) -> Iterator[None]:
+    """Stop the job in the block once it has written a folder's data, but before the folder is published."""
+    publish = files.publish
+
+    def stopping(spark, folder, fill, made_from=None):
+        def fill_then_stop(staging):
+            fill(staging)
+            raise Stopped(folder)
+
+        return publish(spark, folder, fill_then_stop if folder.endswith(folder_suffix) else fill, made_from)
+
+    with mock.patch.object(files, "publish", stopping), pytest.raises(Exception, match=folder_suffix):
+        yield
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def duckdb_rows(sql: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
