@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keepline.functions.text import matches
+from keepline.functions.text import lower_case, matches
 
 # The two forms of a field in RFC 4180: between quotes, with inner quotes doubled, or bare.
 _BETWEEN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
@@ -39,4 +39,4 @@ def count_fields(line: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """The trimmed, lower-case names in a header line, or null if its quoting is broken."""
-    return F.transform(split_fields(line), lambda name: F.lower(F.trim(name)))
+    return F.transform(split_fields(line), lambda name: lower_case(F.trim(name)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ def non_blank(text: Column) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
+def lower_case(text: Column) -> Column:
+    """The text in lower case. ASCII text bypasses Spark's Unicode tables, which take seconds to load per executor."""
+    ascii_lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), ascii_lower).otherwise(F.lower(text))
+
+
 def read_double(text: Column) -> Column:
     """The decimal number, NaN or infinity that the text spells, else null.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keepline.functions.columns import column
 from keepline.functions.measures import churn_label, is_finite
 from keepline.schema import KEY
-from keepline.session import checkpoint
+from keepline.session import checkpoint_counted
 from keepline.sources import files
 
 CLUSTER_MEASURES = ("tenure", "monthlycharges", "supportcalls")
@@ -77,8 +77,7 @@ def fit_segments(
     means, deviations = values.agg(F.array(*map(F.avg, measures)), F.array(*spreads)).first()
     segments = Segments(list(measures), means, deviations, [])
 
-    points = checkpoint(values.groupBy(*measures).agg(F.count("*").cast("double").alias("weight")))
-    distinct = points.count()
+    points, distinct = checkpoint_counted(values.groupBy(*measures).agg(F.count("*").cast("double").alias("weight")))
     if distinct <= k:
         return replace(segments, centres=sorted(map(list, points.select(*segments.point()).collect())) if distinct else [])
     vectors = points.select(array_to_vector(F.array(*segments.point())).alias("features"), "weight")

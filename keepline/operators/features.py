@@ -110,14 +110,17 @@ class FeatureList:
 
     @classmethod
     def learn(cls, df: DataFrame, exclude: Iterable[str] = (KEY, CHURN)) -> FeatureList:
-        """Learn the list from every row of a table."""
-        exclude = list(exclude)
+        """Learn the list from every row of a table, in the order that :func:`fit_categories` reports."""
         numbers, texts = _feature_columns(df, exclude)
-        listed = fit_categories(df, exclude).select("feature_no", "source_column", "category")
-        rows = listed.orderBy("feature_no").take(MAX_FEATURES + 1)
-        if len(rows) > MAX_FEATURES:
-            raise ValueError(f"more than {MAX_FEATURES} features; exclude id-like columns such as {rows[-1][1]}")
-        return cls(numbers, {name: [value for _, source, value in rows if source == name] for name in texts})
+        cells = df.select(F.posexplode(F.array(*map(column, texts)).cast("array<string>")).alias("place", "value"))
+        found = cells.where(F.col("value").isNotNull()).distinct().take(MAX_FEATURES + 1)
+        categories = {name: [] for name in texts}
+        for place, value in sorted(found):
+            categories[texts[place]].append(value)
+        if len(numbers) + len(found) > MAX_FEATURES:
+            widest = max(categories, key=lambda name: len(categories[name]))
+            raise ValueError(f"more than {MAX_FEATURES} features; exclude id-like columns such as {widest}")
+        return cls(numbers, categories)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureList:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from keepline.session import checkpoint, shuffle_partitions
+from keepline.session import checkpoint_counted, shuffle_partitions
 
 # The session setting for the number of rows that one task may sort without being sliced.
 SLICE_ROWS = "keepline.sliceRows"
@@ -40,9 +40,9 @@ def accumulate(
     earlier value (null if none); for a struct that starts with the order, that is the row before.
     Rows must differ in ``order`` within a group, so aggregate ties first. Null is a key like any other.
     """
-    rows = checkpoint(df)
+    rows, total = checkpoint_counted(df)
     position = F.struct(*keys, *order)
-    cuts = _choose_cuts(rows, position)
+    cuts = _choose_cuts(rows, total, position)
     # Cuts come back from JSON with nullable fields. One cast here spares one in every comparison.
     position_type = rows.select(position).schema[0].dataType.toNullable()
     sliced = _number_slices(rows.withColumn("_position", position.cast(position_type)), cuts, position_type)
@@ -92,10 +92,9 @@ def _carry(
     )
 
 
-def _choose_cuts(rows: DataFrame, position: Column) -> list[str]:
-    """Pick 2**n - 1 ascending positions, as JSON, that cut the rows into even slices."""
+def _choose_cuts(rows: DataFrame, total: int, position: Column) -> list[str]:
+    """Pick 2**n - 1 ascending positions, as JSON, that cut the ``total`` rows into even slices."""
     spark = rows.sparkSession
-    total = rows.count()
     wanted = min(
         -(-total // int(spark.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))),
         _SLICES_PER_PARTITION * shuffle_partitions(spark),

@@ -16,7 +16,7 @@ from keepline.plans.findings import PROCESSED_TABLE, churn_findings
 from keepline.plans.ingest import ingest_uploads
 from keepline.plans.training import write_metrics
 from keepline.schema import CUSTOMER_COLUMNS
-from keepline.session import checkpoint, small_table
+from keepline.session import checkpoint, checkpoint_counted, small_table
 from keepline.sources import files
 from keepline.sources.lake import register_table, scan_table, write_counted
 from keepline.sources.raw_layer import RawLayer
@@ -88,8 +88,8 @@ def run_flow(
         return {"labelled_rows": labelled, "churn_rate": churned / labelled if labelled else None}
 
     def train(staging: str) -> None:
-        rows = checkpoint(read_exported(spark, training, TRAIN))
-        _require_rows("training", rows.count(), facts["train_rows"])
+        rows, found = checkpoint_counted(read_exported(spark, training, TRAIN))
+        _require_rows("training", found, facts["train_rows"])
         write_model(spark, train_classifier(rows, exported_features(spark, training), settings), staging)
 
     def evaluate(staging: str) -> files.Record:

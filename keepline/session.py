@@ -11,14 +11,20 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Recording the Python call site of every column expression makes building a plan several times slower.
-_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark removes this session's own checkpoints once no plan refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 T = TypeVar("T")
 
@@ -55,6 +61,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """A :func:`checkpoint` and its number of rows, counted on their way out."""
+    written = Observation()
+    return checkpoint(df.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few known rows. Sent as Arrow, it becomes part of the plan and needs no Python worker."""
     fields = StructType.fromDDL(schema)

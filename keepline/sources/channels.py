@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StructField, StructType
 
+from keepline.functions.columns import evaluated_once
 from keepline.functions.csv import count_commas
 from keepline.functions.text import DECIMAL, matches
 from keepline.sources.lake import write_counted
@@ -65,7 +66,7 @@ def check_lines(lines: DataFrame, columns: Sequence[str] = HANDOVER_FEATURES) ->
     schema = _line_schema(len(columns), DoubleType())
     good = F.col("status") == OK
     return (
-        lines.withColumn("status", status)
+        lines.withColumn("status", evaluated_once(status))
         .withColumn("fields", F.when(good, F.from_csv(line, schema.toDDL())))
         .withColumns(
             {

@@ -17,7 +17,7 @@ from keepline.functions.csv import count_fields, header_names, split_fields
 from keepline.functions.text import DECIMAL, INTEGER, matches
 from keepline.operators.skew import broadcast_if_small, spread
 from keepline.schema import CUSTOMER_COLUMNS, UPLOAD_SCHEMA
-from keepline.session import checkpoint
+from keepline.session import checkpoint_counted
 
 # Files up to this size are read whole by one task; larger ones are read in splits.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -105,10 +105,10 @@ class Uploads:
         )
         shift = F.sum("lines").over(in_file) - F.col("lines") - F.col("first_row") + 1
         placed = counted.withColumns({"shift": shift, "header": F.first("first_line").over(in_file)})
-        splits = checkpoint(
+        splits, n_splits = checkpoint_counted(
             _with_layout(_unless_loaded(placed, loaded), F.col("header")).select(*_LAYOUT, "split", "shift")
         )
-        lines = rows.drop("landed_at").join(broadcast_if_small(splits, splits.count()), ["path", "split"])
+        lines = rows.drop("landed_at").join(broadcast_if_small(splits, n_splits), ["path", "split"])
         numbered = lines.select(*_LAYOUT, (F.col("row") + F.col("shift")).alias("line_no"), "line")
         return cls(splits.where(F.col("split") == 0).select(*_FILE), _data_lines(numbered))
 

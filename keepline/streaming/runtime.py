@@ -7,11 +7,12 @@ resumes where it stopped. None uses a watermark: a record counts however late it
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keepline.session import settings
@@ -50,15 +51,16 @@ def once_per(stream: DataFrame, key: str) -> DataFrame:
     """Pass on the first row with each value of a never-null integer key, however far apart copies arrive.
 
     Streaming de-duplication has no map-side step, so a flood of copies would all be shuffled to one
-    task. Each task therefore drops the repeats within its own Arrow batches first.
+    task. Each task therefore drops the repeats within its own Arrow batches of keys first.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch if len(first) == batch.num_rows else batch.take(first)
+    @F.arrow_udf("boolean")
+    def first_in_batch(keys: pa.Array) -> pa.Array:
+        first = np.zeros(len(keys), dtype=bool)
+        first[np.unique(keys.to_numpy(), return_index=True)[1]] = True
+        return pa.array(first)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.where(first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def append_to_parquet(stream: DataFrame, path: str, folder: str, every: str | None) -> StreamingQuery:
