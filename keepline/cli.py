@@ -104,8 +104,8 @@ def train(
 ):
     """Fit the classifier on training files. Give an export's columns.json unless they have the hand-over layout."""
     names = files.read_json(spark, columns)[1:] if columns else HANDOVER_FEATURES
-    history = training.train_from_channels(spark, train, validation, output, names, replace(FROM_CHANNELS, rounds=rounds))
-    return history.orderBy("round_no")
+    settings = replace(FROM_CHANNELS, rounds=rounds)
+    return training.train_from_channels(spark, train, validation, output, names, settings).orderBy("round_no")
 
 
 @command

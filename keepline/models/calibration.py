@@ -74,11 +74,11 @@ def _minimise(rows: DataFrame, start: DataFrame, by: str, models: int, tolerance
         "loss_after": loss / F.sum(weight),
     }
 
+    update = F.struct(*[value.alias(name) for name, value in outcome.items()]).alias("next")
     fit = start.withColumn("best", F.struct(F.lit(float("inf")).alias("objective"), a, b))
     for _ in range(_MAX_PASSES):
         trial = broadcast_if_small(fit.select(by, a, b, "best"), models)
-        summed = rows.join(trial, by).groupBy(by, a, b, "best")
-        fit = checkpoint(summed.agg(F.struct(*[c.alias(name) for name, c in outcome.items()]).alias("next")).select(by, "next.*"))
+        fit = checkpoint(rows.join(trial, by).groupBy(by, a, b, "best").agg(update).select(by, "next.*"))
         if fit.where(F.col("step") > tolerance).isEmpty():
             return fit
     raise RuntimeError(f"the calibration did not settle in {_MAX_PASSES} passes")

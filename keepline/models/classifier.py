@@ -17,7 +17,7 @@ from keepline.models.stored_trees import StoredTrees
 from keepline.operators.features import FeatureList
 from keepline.operators.predictions import apply_threshold
 from keepline.schema import TREE_NODE_SCHEMA
-from keepline.session import checkpoint, scratch_folder, small_table
+from keepline.session import checkpoint, cores, scratch_folder, small_table
 from keepline.sources import files
 
 log = logging.getLogger(__name__)
@@ -47,16 +47,17 @@ EVALUATION = Boosting()
 FROM_CHANNELS = Boosting(max_depth=6, learning_rate=0.3, subsample=1.0, colsample=1.0)
 
 
-def _tree_input(values: Column, features: FeatureList) -> Column:
+def _tree_input(features: FeatureList) -> Column:
     """The vector that the trees see. MLlib takes no missing values, so each number is given twice.
 
     In one copy a missing value is lowest and in the other highest. By choosing a copy, each split
     learns which way missing values go (Twala, Jones and Hand, 2008), and nothing is imputed.
     """
-    numbers = [clip(F.nanvl(F.get(values, i), F.lit(None)), -_EXTREME, _EXTREME) for i in range(len(features.numbers))]
+    known = [F.nanvl(F.get("features", place), F.lit(None)) for place in range(len(features.numbers))]
+    numbers = [clip(number, -_EXTREME, _EXTREME) for number in known]
     copies = [F.coalesce(number, F.lit(missing)) for missing in (-_EXTREME, _EXTREME) for number in numbers]
-    indicators = F.slice(values, len(numbers) + 1, len(features.indicators))
-    return array_to_vector(F.concat(F.array(*copies).cast("array<double>"), indicators))
+    indicators = F.slice("features", len(numbers) + 1, len(features.indicators))
+    return array_to_vector(F.concat(F.array(*copies).cast("array<double>"), indicators)).alias("_input")
 
 
 @dataclass(frozen=True)
@@ -73,37 +74,47 @@ class ChurnModel:
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction`` to rows that already have a ``features`` array."""
-        scored = self.trees.transform(encoded.withColumn("_input", _tree_input(F.col("features"), self.features)))
+        scored = self.trees.transform(encoded.select("*", _tree_input(self.features)))
         score = evaluated_once(vector_to_array("_probability")[1])
         return apply_threshold(scored.select(*map(column, encoded.columns), score.alias("score")))
 
 
 def train_classifier(encoded: DataFrame, features: FeatureList, settings: Boosting = EVALUATION) -> ChurnModel:
     """Fit the classifier on rows of ``label`` and ``features``, as :meth:`FeatureList.values` gives them."""
-    spark = encoded.sparkSession
-    rows, total, used = encoded.select("label", "features"), encoded.count(), settings
+    rows, total = encoded.select("label", "features"), encoded.count()
     if total == 0:
         log.warning("there is nothing to learn from; every customer will score 0.5")
-        blank = F.array_repeat(F.lit(0.0), len(features.names))
-        rows, used = spark.range(2).select(F.col("id").alias("label"), blank.alias("features")), replace(used, subsample=1.0)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(1, min(math.ceil(total / _MIN_ROWS_PER_TASK), max(cores, math.ceil(total / _MAX_ROWS_PER_TASK))))
-    # Boosting pairs rows with their residuals by position. The checkpoint fixes that order, so a
-    # partition that is lost with its executor comes back exactly as it was.
-    rows = checkpoint(rows.repartition(tasks).sortWithinPartitions("label", "features"))
+        rows = _one_row_per_label(encoded.sparkSession, features)
     learner = GBTClassifier(
         featuresCol="_input",
-        maxIter=used.rounds,
-        maxDepth=used.max_depth,
-        stepSize=used.learning_rate,
-        subsamplingRate=used.subsample,
-        featureSubsetStrategy="all" if used.colsample >= 1 else str(used.colsample),
-        seed=used.seed,
+        maxIter=settings.rounds,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate,
+        subsamplingRate=settings.subsample if total else 1.0,
+        featureSubsetStrategy="all" if settings.colsample >= 1 else str(settings.colsample),
+        seed=settings.seed,
         # A leaf may hold a twentieth of a very small table, or no split would be allowed.
-        minInstancesPerNode=max(1, min(used.min_leaf_rows, total // 20)),
+        minInstancesPerNode=max(1, min(settings.min_leaf_rows, total // 20)),
     )
-    trees = learner.fit(rows.select("label", _tree_input(F.col("features"), features).alias("_input")))
-    return ChurnModel(features, settings, trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol(""))
+    trees = learner.fit(_in_fixed_order(rows, total).select("label", _tree_input(features)))
+    trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
+    return ChurnModel(features, settings, trees)
+
+
+def _one_row_per_label(spark: SparkSession, features: FeatureList) -> DataFrame:
+    blank = F.array_repeat(F.lit(0.0), len(features.names))
+    return spark.range(2).select(F.col("id").alias("label"), blank.alias("features"))
+
+
+def _in_fixed_order(rows: DataFrame, total: int) -> DataFrame:
+    """Store the ``total`` rows in partitions of even size.
+
+    Boosting pairs rows with their residuals by position. The checkpoint fixes that order, so a
+    partition that is lost with its executor comes back exactly as it was.
+    """
+    enough = max(cores(rows.sparkSession), math.ceil(total / _MAX_ROWS_PER_TASK))
+    tasks = max(1, min(math.ceil(total / _MIN_ROWS_PER_TASK), enough))
+    return checkpoint(rows.repartition(tasks).sortWithinPartitions("label", "features"))
 
 
 def write_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
@@ -143,7 +154,8 @@ def node_table(spark: SparkSession, model: ChurnModel) -> DataFrame:
             if node.leftChild >= 0:
                 # MLlib sends a value equal to the threshold left; the table sends it right.
                 threshold = math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf)
-                split = (names[node.split.featureIndex], threshold, node.split.featureIndex < len(model.features.numbers))
+                missing_left = node.split.featureIndex < len(model.features.numbers)
+                split = (names[node.split.featureIndex], threshold, missing_left)
                 waiting += [(node.leftChild, 2 * node_no), (node.rightChild, 2 * node_no + 1)]
             # MLlib's margin is half the log-odds.
             table.append((tree + 1, node_no, *split, 2 * weight * node.prediction))
@@ -165,7 +177,7 @@ def train_with_validation(
             (F.col("errors") / F.col("n")).alias(f"{name}_error"),
         )
 
-    rounds = train.sparkSession.range(1, settings.rounds + 1, numPartitions=1).select(F.col("id").cast("int").alias("round_no"))
+    rounds = small_table(train.sparkSession, [(n,) for n in range(1, settings.rounds + 1)], "round_no int")
     return model, (
         rounds.join(history(train, "train"), "round_no", "left")
         .join(history(validation, "validation"), "round_no", "left")

@@ -71,15 +71,21 @@ def _complete(measures: Sequence[str]) -> Column:
 def fit_segments(
     processed: DataFrame, k: int = 5, measures: Sequence[str] = CLUSTER_MEASURES, seed: int = 42
 ) -> Segments:
-    """Find ``k`` non-empty clusters, or one per distinct point if there are fewer. Equal points are weighted, not repeated."""
-    values = processed.where(_complete(measures)).select(*[column(name).cast("double").alias(name) for name in measures])
+    """Find ``k`` non-empty clusters, or one per distinct point if there are fewer.
+
+    Equal points are weighted, not repeated.
+    """
+    numbers = [column(name).cast("double").alias(name) for name in measures]
+    values = processed.where(_complete(measures)).select(*numbers)
     spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0) for name in measures]
     means, deviations = values.agg(F.array(*map(F.avg, measures)), F.array(*spreads)).first()
     segments = Segments(list(measures), means, deviations, [])
 
     points, distinct = checkpoint_counted(values.groupBy(*measures).agg(F.count("*").cast("double").alias("weight")))
+    if distinct == 0:
+        return segments
     if distinct <= k:
-        return replace(segments, centres=sorted(map(list, points.select(*segments.point()).collect())) if distinct else [])
+        return replace(segments, centres=sorted(map(list, points.select(*segments.point()).collect())))
     vectors = points.select(array_to_vector(F.array(*segments.point())).alias("features"), "weight")
     learner = KMeans(k=k, weightCol="weight", seed=seed, maxIter=_MAX_STEPS, tol=_SETTLED)
     model = learner.fit(vectors.coalesce(math.ceil(distinct / _POINTS_PER_TASK)))
@@ -91,10 +97,11 @@ def _settle(points: DataFrame, segments: Segments, k: int) -> Segments:
 
     An unused centre restarts at the point farthest from all others, and the centres settle anew.
     """
+    totals = [F.sum(F.col("weight") * F.get("point", place)) for place in range(len(segments.measures))]
+    mean_point = F.array(*[total / F.sum("weight") for total in totals])
     for _ in range(_MAX_STEPS):
         placed = points.select("weight", segments.nearest().alias("nearest"), F.array(*segments.point()).alias("point"))
-        mean = F.array(*[F.sum(F.col("weight") * F.get("point", i)) / F.sum("weight") for i in range(len(segments.means))])
-        clusters = placed.groupBy("nearest.cluster_no").agg(mean.alias("mean")).collect()
+        clusters = placed.groupBy("nearest.cluster_no").agg(mean_point.alias("mean")).collect()
         centres = [cluster.mean for cluster in clusters]
         if len(clusters) < k:
             centres.append(placed.orderBy(F.desc("nearest.distance"), "point").first().point)

@@ -29,7 +29,7 @@ def odds_ratios(processed: DataFrame, columns: Sequence[str] = BASELINE_COLUMNS,
     """
     spark = processed.sparkSession
     cells = checkpoint(labelled(processed).groupBy(*columns, "label").count())
-    n_cells, customers, churned = cells.agg(F.count("*"), F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+    n_cells, customers, churned = cells.agg(F.count("*"), F.sum("count"), F.expr("sum(count * label)")).first()
     if not churned or churned == customers:
         return small_table(spark, [], _SCHEMA)
     features = FeatureList.learn(cells.select(*columns))

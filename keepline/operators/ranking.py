@@ -76,7 +76,8 @@ def auc_confidence_interval(scored: DataFrame, by: Sequence[str] = ()) -> DataFr
         ladder.groupBy(*by)
         .agg(*_class_sizes(), _area().alias("auc"), std_error.alias("std_error"))
         .where(F.col("auc").isNotNull())
-        .withColumns({"ci_low": clip(F.col("auc") - margin, 0.0, 1.0), "ci_high": clip(F.col("auc") + margin, 0.0, 1.0)})
+        .withColumn("ci_low", clip(F.col("auc") - margin, 0.0, 1.0))
+        .withColumn("ci_high", clip(F.col("auc") + margin, 0.0, 1.0))
     )
 
 
@@ -224,11 +225,8 @@ def compare_models(score_log: DataFrame, threshold: float = THRESHOLD) -> DataFr
     }
     by = ["model_a", "model_b", "side"]
     per_score = _per_score(both_sides, by, *[F.count_if(F.expr(test)).alias(name) for name, test in outcomes.items()])
-    per_side = (
-        _score_ladder(per_score, by)
-        .groupBy(*by)
-        .agg(F.sum(F.col("pos") + F.col("neg")).alias("n"), *[F.sum(c).alias(c) for c in outcomes], _area().alias("auc"))
-    )
+    counts = [F.sum(F.col("pos") + F.col("neg")).alias("n"), *[F.sum(name).alias(name) for name in outcomes]]
+    per_side = _score_ladder(per_score, by).groupBy(*by).agg(*counts, _area().alias("auc"))
     # Both sides of a pair count the same cases.
     return per_side.groupBy("model_a", "model_b").agg(
         *[F.max(name).alias(name) for name in ("n", *outcomes)],

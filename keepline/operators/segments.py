@@ -24,7 +24,10 @@ def column_values(columns: Sequence[str]) -> Column:
 
 
 def row_per_column(summary: DataFrame, columns: Sequence[str], zeros: Sequence[str]) -> DataFrame:
-    """Complete a per-column summary with the columns that had no rows; their ``zeros`` are 0."""
+    """Complete a per-column summary with the columns that had no rows; their ``zeros`` are 0.
+
+    The summary has at most one row per listed column, so it is safe to broadcast.
+    """
     names = summary.sparkSession.range(1, numPartitions=1).select(F.explode(text_array(columns)).alias("column_name"))
     return names.join(F.broadcast(summary), "column_name", "left").withColumns(
         {name: F.coalesce(name, F.lit(0)) for name in zeros}
@@ -118,7 +121,8 @@ def association_with_churn(processed: DataFrame, attributes: Sequence[str] = CAT
     )
     # With two labels, a value's two cells miss their expected counts by the same amount.
     excess = F.col("churned") * float(customers) - F.col("customers") * float(churned)
-    chi_square = F.try_divide(F.sum(excess * excess / F.col("customers")), F.lit(float(churned * (customers - churned))))
+    label_pairs = F.lit(float(churned * (customers - churned)))
+    chi_square = F.try_divide(F.sum(excess * excess / F.col("customers")), label_pairs)
     summary = per_value.groupBy("column_name").agg(F.count("*").alias("n_values"), chi_square.alias("chi_square"))
     cramers_v = F.sqrt(F.try_divide("chi_square", F.greatest("chi_square", F.lit(float(customers)))))
     return row_per_column(summary, attributes, ["n_values"]).withColumn("cramers_v", cramers_v)

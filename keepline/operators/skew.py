@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepline.functions.columns import column
-from keepline.session import shuffle_partitions
+from keepline.session import cores, shuffle_partitions
 
 BROADCAST_ROWS = 100_000
 # A key counts as hot from this share of the rows, so there are never more than 1 / share hot keys.
@@ -18,8 +18,8 @@ _TOP_K_SALTS = 64
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core some of a scan that has too few splits, ahead of costly per-row work."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    tasks = cores(scan.sparkSession)
+    return scan.repartition(tasks) if scan.rdd.getNumPartitions() < tasks else scan
 
 
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:

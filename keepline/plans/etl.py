@@ -61,13 +61,12 @@ def append_updates(
         saved = files.read_record(spark, f"{folder}/run_no={runs[-1]}")["landed_micros"] if runs else None
         if runs and runs[-1] > run_no:
             raise ValueError(f"{folder} already holds a run later than {run_no}")
-        fresh = updates.select("update_id", "changed_at", "landed_at", *CUSTOMER_COLUMNS)
+        recent = F.lit(True)
+        if saved is not None and overlap is not None:
+            recent = F.col("landed_at") >= F.timestamp_micros(F.lit(saved)) - overlap
+        fresh = updates.where(recent).select("update_id", "changed_at", "landed_at", *CUSTOMER_COLUMNS).distinct()
         if saved is not None:
-            recent = F.lit(True) if overlap is None else F.col("landed_at") >= F.timestamp_micros(F.lit(saved)) - overlap
-            loaded = read_appended(spark, folder).where(recent).select("update_id")
-            fresh = fresh.where(recent).distinct().join(loaded, "update_id", "left_anti")
-        else:
-            fresh = fresh.distinct()
+            fresh = fresh.join(read_appended(spark, folder).where(recent).select("update_id"), "update_id", "left_anti")
         written = Observation()
         latest = F.greatest(F.max(F.unix_micros("landed_at")), F.lit(saved).cast("bigint"))
         counted = clean_customers(fresh).observe(written, F.count("*").alias("rows"), latest.alias("landed_micros"))

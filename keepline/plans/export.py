@@ -42,9 +42,9 @@ def export_training_sets(
 
         encoded = encode_label(processed)
         train, test = split_train_test(encoded.where(F.col(CHURN).isNotNull()), row_key, exact=True)
-        train_rows, test_rows, unlabelled = side_by_side(
-            spark, [partial(write, train, TRAIN), partial(write, test, TEST), encoded.where(F.col(CHURN).isNull()).count]
-        )
+        left_out = encoded.where(F.col(CHURN).isNull())
+        actions = [partial(write, train, TRAIN), partial(write, test, TEST), left_out.count]
+        train_rows, test_rows, unlabelled = side_by_side(spark, actions)
         log.info("exported %d train and %d test rows; left out %d without a label", train_rows, test_rows, unlabelled)
         return {"train_rows": train_rows, "test_rows": test_rows, "unlabelled_rows": unlabelled}
 

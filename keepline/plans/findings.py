@@ -64,4 +64,5 @@ def run_adhoc_sql(
     """
     table = register_table(spark, database, PROCESSED_TABLE, processed_folder)
     result = run_sql(spark, query, {**(parameters or {}), "customers": table})
-    return publish_table(result, output, {"processed": processed_folder, "query": query, "parameters": repr(parameters)})
+    made_from = {"processed": processed_folder, "query": query, "parameters": repr(parameters)}
+    return publish_table(result, output, made_from)

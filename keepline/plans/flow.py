@@ -51,6 +51,10 @@ def _require_rows(stage: str, found: int, expected: int) -> None:
         raise RowCountError(f"{stage}: {found} rows where the stage before gave {expected}")
 
 
+def _totals(df: DataFrame, *names: str) -> tuple[int, ...]:
+    return tuple(df.agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in names]).first())
+
+
 def run_flow(
     spark: SparkSession, raw_folder: str, lake_root: str, database: str, settings: Boosting = EVALUATION
 ) -> DataFrame:
@@ -65,17 +69,15 @@ def run_flow(
     def stage(name: str, fill: Callable[[str], files.Record | None], **made_from: object) -> None:
         facts.update(files.publish(spark, f"{lake_root}/{name}", fill, {"uploads": raw_folder, **made_from}))
 
-    def total(name: str, alias: str):
-        return F.coalesce(F.sum(name), F.lit(0)).alias(alias)
-
     def ingest(_: str) -> files.Record:
         ledger = ingest_uploads(spark, raw_folder, raw, database, RAW_TABLE).ledger()
-        counts = [F.count("*").alias("files"), total("accepted", "accepted_rows"), total("quarantined", "quarantined_rows")]
-        return ledger.agg(*counts).first().asDict()
+        accepted, quarantined = _totals(ledger, "accepted", "quarantined")
+        return {"files": ledger.count(), "accepted_rows": accepted, "quarantined_rows": quarantined}
 
     def clean(staging: str) -> files.Record:
-        records = scan_table(spark, database, RAW_TABLE).select(*CUSTOMER_COLUMNS, *_ROW_KEY)
-        cleaned = clean_customers(type_customer_fields(records).withColumn("_source", F.struct(*_ROW_KEY)).drop(*_ROW_KEY))
+        # Inside a struct the path isn't trimmed, so two paths that differ only in spaces stay apart.
+        records = scan_table(spark, database, RAW_TABLE).select(*CUSTOMER_COLUMNS, F.struct(*_ROW_KEY).alias("_source"))
+        cleaned = clean_customers(type_customer_fields(records))
         rows = write_counted(cleaned.select("*", "_source.*").drop("_source"), staging)
         _require_rows("cleaning", rows, facts["accepted_rows"])
         return {"processed_rows": rows}
@@ -83,7 +85,7 @@ def run_flow(
     def report(staging: str) -> files.Record:
         churn_findings(spark, processed, database).write.parquet(staging)
         by_contract = spark.read.parquet(staging).where(F.col("dimension") == "contract")
-        customers, labelled, churned = by_contract.agg(*[total(c, c) for c in ("customers", "labelled", "churned")]).first()
+        customers, labelled, churned = _totals(by_contract, "customers", "labelled", "churned")
         _require_rows("findings", customers, facts["processed_rows"])
         return {"labelled_rows": labelled, "churn_rate": churned / labelled if labelled else None}
 

@@ -57,7 +57,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = ModelRegistry(spark, scratch_folder(spark))
     registry.put_in_service(registry.add(tables.model_nodes(spark, data_dir)))
     merged = merge_updates(tables.customers(spark, data_dir), tables.updates(spark, data_dir))
-    decision = training.retrain_and_promote(publish_table(merged.select(*PROCESSED_COLUMNS), scratch_folder(spark)), registry)
+    current = publish_table(merged.select(*PROCESSED_COLUMNS), scratch_folder(spark))
+    decision = training.retrain_and_promote(current, registry)
     scores = spark.read.parquet(f"{registry.path(decision['version'])}/scores")
     return scores.withColumn("promoted", F.lit(decision["promoted"]))
 

@@ -20,8 +20,8 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the uploads as they land, and return the ledger of what each file contributed."""
-    folder = scratch_folder(spark)
-    ingest.start_ingest(ingest.read_uploads(spark, tables.location(data_dir, "landing_files")), folder).awaitTermination()
+    uploads, folder = ingest.read_uploads(spark, tables.location(data_dir, "landing_files")), scratch_folder(spark)
+    ingest.start_ingest(uploads, folder).awaitTermination()
     return RawLayer(spark, folder).ledger()
 
 

@@ -75,13 +75,16 @@ class RawLayer:
             f"CREATE TABLE {name} ({_SCHEMAS['records']}, load_no int) "
             f"USING parquet PARTITIONED BY (load_no) LOCATION {sql_text(root)}"
         )
-        partitions = [f"PARTITION (load_no = {n}) LOCATION {sql_text(f'{root}/load-{n}/records')}" for n in self.loads()]
+        locations = {load_no: sql_text(f"{root}/load-{load_no}/records") for load_no in self.loads()}
+        partitions = [f"PARTITION (load_no = {load_no}) LOCATION {location}" for load_no, location in locations.items()]
         if partitions:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
         return name
 
     def _read(self, table: str) -> DataFrame:
-        return self._table(f"{self.folder}/load-*", table) if self.loads() else small_table(self.spark, [], _SCHEMAS[table])
+        if not self.loads():
+            return small_table(self.spark, [], _SCHEMAS[table])
+        return self._table(f"{self.folder}/load-*", table)
 
     def _table(self, load: str, table: str) -> DataFrame:
         return self.spark.read.schema(_SCHEMAS[table]).parquet(f"{load}/{table}")

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from keepline.functions.columns import evaluated_once
 from keepline.functions.csv import count_fields, header_names, split_fields
 from keepline.functions.text import DECIMAL, INTEGER, matches
-from keepline.operators.skew import broadcast_if_small, spread
+from keepline.operators.skew import broadcast_if_small
 from keepline.schema import CUSTOMER_COLUMNS, UPLOAD_SCHEMA
-from keepline.session import checkpoint_counted
+from keepline.session import checkpoint_counted, cores
 
 # Files up to this size are read whole by one task; larger ones are read in splits.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 CSV_FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 
+_LINES_PER_PIECE = 1000
 _BYTE_ORDER_MARK = "\\A\ufeff"
 _FILE = ("path", "landed_at", "names")
 _LAYOUT = (*_FILE, "known_places", "extra_places")
@@ -36,7 +37,7 @@ def is_bundle(location: str) -> bool:
 def as_upload_rows(binary_files: DataFrame) -> DataFrame:
     """Give the rows of Spark's ``binaryFile`` source the layout of a bundle."""
     content = F.make_valid_utf8(F.col("content").cast("string"))
-    return binary_files.select("path", F.col("modificationTime").alias("landed_at"), content.alias("content"))
+    return binary_files.select(*_file_identity(), content.alias("content"))
 
 
 @dataclass(frozen=True)
@@ -60,15 +61,19 @@ class Uploads:
     @classmethod
     def from_rows(cls, uploads: DataFrame, loaded: DataFrame | None = None) -> Uploads:
         """Uploads given as rows of ``path``, ``landed_at`` and ``content``."""
-        first_line = F.concat(F.substring_index("content", "\n", 1), F.when(F.col("content").contains("\n"), "\n").otherwise(""))
-        header = F.regexp_replace(first_line, rf"{_BYTE_ORDER_MARK}|\r?\n", "")
-        all_lines = F.posexplode(F.split("content", r"\r?\n")).alias("place", "line")
+        first_line = F.substring_index(F.substring_index("content", "\r\n", 1), "\n", 1)
+        pending = _unless_loaded(uploads, loaded).withColumn("header", F.regexp_replace(first_line, _BYTE_ORDER_MARK, ""))
+        all_lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+        pieces = pending.select("path", "landed_at", "header", F.lit(1).alias("first_no"), all_lines.alias("lines"))
+        # With so few splits, one large file or Parquet row group would keep the other cores waiting.
+        if uploads.rdd.getNumPartitions() < 2 * cores(uploads.sparkSession):
+            pieces = _cut_and_spread(pieces)
         lines = (
-            _with_layout(_unless_loaded(spread(uploads), loaded), header)
-            .select(*_LAYOUT, all_lines)
-            .select(*_LAYOUT, (F.col("place") + 1).cast("bigint").alias("line_no"), "line")
+            _with_layout(pieces)
+            .select(*_LAYOUT, "first_no", F.posexplode("lines").alias("place", "line"))
+            .select(*_LAYOUT, (F.col("first_no") + F.col("place")).cast("bigint").alias("line_no"), "line")
         )
-        return cls(_with_layout(_unless_loaded(uploads, loaded), header).select(*_FILE), _data_lines(lines))
+        return cls(_with_layout(pending).select(*_FILE), _data_lines(lines))
 
     @classmethod
     def from_folder(
@@ -76,8 +81,8 @@ class Uploads:
     ) -> Uploads:
         """The CSV files at any depth below a folder. Spark doesn't list files of zero bytes."""
         listing = spark.read.format("binaryFile").options(**CSV_FOLDER_OPTIONS).load(folder)
-        pending = _unless_loaded(listing.drop("content"), loaded)
-        oldest, largest = pending.agg(F.min(F.unix_micros("modificationTime")), F.max("length")).first()
+        pending = _unless_loaded(listing.select(*_file_identity(), "length"), loaded)
+        oldest, largest = pending.agg(F.min(F.unix_micros("landed_at")), F.max("length")).first()
         # Filters on a file's metadata keep Spark from opening it, so old files cost only their listing.
         recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
         small = F.col("_metadata.file_size") <= whole_bytes
@@ -93,8 +98,7 @@ class Uploads:
     def _from_splits(cls, text: DataFrame, loaded: DataFrame | None) -> Uploads:
         """Number the lines of large files: a first pass counts each split and finds the headers."""
         rows = text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
+            *_file_identity(),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row"),
             F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
@@ -106,7 +110,7 @@ class Uploads:
         shift = F.sum("lines").over(in_file) - F.col("lines") - F.col("first_row") + 1
         placed = counted.withColumns({"shift": shift, "header": F.first("first_line").over(in_file)})
         splits, n_splits = checkpoint_counted(
-            _with_layout(_unless_loaded(placed, loaded), F.col("header")).select(*_LAYOUT, "split", "shift")
+            _with_layout(_unless_loaded(placed, loaded)).select(*_LAYOUT, "split", "shift")
         )
         lines = rows.drop("landed_at").join(broadcast_if_small(splits, n_splits), ["path", "split"])
         numbered = lines.select(*_LAYOUT, (F.col("row") + F.col("shift")).alias("line_no"), "line")
@@ -143,9 +147,9 @@ class Uploads:
     def detect_schema(self) -> DataFrame:
         """Per header name, the narrowest type that fits its values in every accepted line of every file."""
         value = F.col("value")
-        decimal = matches(value, DECIMAL)
+        whole = matches(value, INTEGER) & value.try_cast("bigint").isNotNull()
         kind = (
-            F.when(decimal, F.when(matches(value, INTEGER) & value.try_cast("bigint").isNotNull(), "bigint").otherwise("double"))
+            F.when(matches(value, DECIMAL), F.when(whole, "bigint").otherwise("double"))
             .when(matches(value, "(?i:true|false)"), "boolean")
             .otherwise("string")
         )
@@ -156,7 +160,8 @@ class Uploads:
             .select("column_name", kind.alias("kind"))
         )
         headers = self.files.select(F.explode("names").alias("column_name"), F.lit("header").alias("kind"))
-        seen = values.unionByName(headers).where(F.col("column_name").isNotNull()).groupBy("column_name", "kind").count()
+        named = values.unionByName(headers).where(F.col("column_name").isNotNull())
+        seen = named.groupBy("column_name", "kind").count()
 
         def total(*kinds: str) -> Column:
             return F.sum(F.when(F.col("kind").isin(*kinds), F.col("count")).otherwise(0))
@@ -181,6 +186,17 @@ class Uploads:
         return split.where(F.array_size("fields") == F.array_size("names"))
 
 
+def _file_identity() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("landed_at")]
+
+
+def _cut_and_spread(files: DataFrame) -> DataFrame:
+    """Cut each file's ``lines`` into pieces that know their first line's number, and deal those out to all cores."""
+    starts = F.explode(F.sequence(F.lit(1), F.array_size("lines"), F.lit(_LINES_PER_PIECE)))
+    pieces = files.withColumn("first_no", starts).withColumn("lines", F.slice("lines", "first_no", _LINES_PER_PIECE))
+    return pieces.repartition(cores(files.sparkSession), "path", "first_no")
+
+
 def _unless_loaded(files: DataFrame, loaded: DataFrame | None) -> DataFrame:
     return files if loaded is None else files.join(loaded.select("path"), "path", "left_anti")
 
@@ -189,15 +205,15 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
 
 
-def _with_layout(files: DataFrame, header: Column) -> DataFrame:
-    """Work out once per file where its columns are, counting from 0, with -1 for one it lacks."""
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Work out from each ``header`` where its file's columns are, counting from 0, with -1 for one it lacks."""
     usable = F.transform(
         "names", lambda name, place: F.when((name != "") & (F.array_position("names", name) == place + 1), name)
     )
     known = F.array(*[(F.array_position("names", name) - 1).cast("int") for name in CUSTOMER_COLUMNS])
     extra = F.array_compact(F.transform("names", lambda name, place: F.when(~name.isin(*CUSTOMER_COLUMNS), place)))
     return (
-        files.withColumn("names", header_names(header))
+        files.withColumn("names", header_names(F.col("header")))
         .withColumn("names", usable)
         .withColumns({"known_places": known, "extra_places": extra})
     )

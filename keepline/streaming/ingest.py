@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keepline.schema import UPLOAD_SCHEMA
 from keepline.sources.raw_layer import RawLayer
 from keepline.sources.uploads import CSV_FOLDER_OPTIONS, Uploads, as_upload_rows, is_bundle
-from keepline.streaming.runtime import source_options, for_each_batch, read_arrivals
+from keepline.streaming.runtime import for_each_batch, read_arrivals, source_options
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 

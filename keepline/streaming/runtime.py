@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from keepline.session import settings
+from keepline.session import cores, settings
 from keepline.sources import files
 
 # A backlog is worked off in batches of at most this much input per core.
@@ -33,7 +33,7 @@ _STATE_DEFAULTS = {
 
 def source_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, int | str]:
     """Bound a micro-batch, and keep the file source from passing over files a week older than its newest."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = BATCH_BYTES_PER_CORE * cores(spark)
     limit = {"maxBytesPerTrigger": batch_bytes} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     return {**limit, "maxFileAge": "36500d"}
 

@@ -13,7 +13,7 @@ from keepline.functions.measures import churn_label, churn_rate
 from keepline.functions.text import non_blank
 from keepline.models.stored_trees import StoredTrees
 from keepline.operators.cleaning import clean_customers
-from keepline.operators.history import newest_per_customer, newest_records
+from keepline.operators.history import clean_updates, newest_per_customer
 from keepline.schema import CHURN, CUSTOMER_COLUMNS, KEY, PROCESSED_SCHEMA, UPDATE_ORDER, UPDATE_SCHEMA
 from keepline.session import side_by_side
 from keepline.sources.lake import publish_table
@@ -26,6 +26,9 @@ _GROUP = ("contract", "tenure_group")
 _WEEK = ("week_start", "contract")
 _PROCESSED_SCHEMA = f"update_id bigint, changed_at timestamp, {PROCESSED_SCHEMA}, note string"
 _SCORED_SCHEMA = "update_id bigint, customerid string, score double, prediction int"
+_STATE_SCHEMA = (
+    "customerid string, contract string, tenure_group string, churn string, changed_at timestamp, update_id bigint"
+)
 
 
 def read_updates(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
@@ -88,9 +91,8 @@ def start_current_churn(updates: DataFrame, folder: str, every: str | None = Non
 
     def update_report(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
-        schema = "customerid string, contract string, tenure_group string, churn string, changed_at timestamp, update_id bigint"
-        customers = MergedTable(spark, f"{folder}/customers", schema, newest_per_customer)
-        arrived = newest_records(batch, [*_GROUP, CHURN]).persist()
+        customers = MergedTable(spark, f"{folder}/customers", _STATE_SCHEMA, newest_per_customer)
+        arrived = newest_per_customer(batch).persist()
         try:
             former = newest_per_customer(customers.rows_before(batch_no).join(arrived, KEY, "left_semi"))
             present = newest_per_customer(former.unionByName(arrived))
@@ -101,7 +103,9 @@ def start_current_churn(updates: DataFrame, folder: str, every: str | None = Non
         finally:
             arrived.unpersist()
 
-    return for_each_batch(updates.select(*CUSTOMER_COLUMNS, *UPDATE_ORDER), update_report, folder, every, stateful=False)
+    # Spark can't prune columns across the handler, so the stream is narrowed before it.
+    needed = clean_updates(updates).select(KEY, *_GROUP, CHURN, *UPDATE_ORDER)
+    return for_each_batch(needed, update_report, folder, every, stateful=False)
 
 
 def weekly_churn(spark: SparkSession, folder: str) -> MergedTable:

@@ -6,9 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from keepline.functions.csv import count_fields, split_fields
+from keepline.functions.csv import count_fields, header_names, split_fields
 from keepline.plans.ingest import crawl_uploads, ingest_uploads
-from keepline.session import settings, small_table
+from keepline.session import checkpoint, cores, settings, small_table
 from keepline.sources.lake import scan_table
 from keepline.sources.uploads import Uploads
 from tests.support import assert_same_rows, frame, rows, write_uploads
@@ -60,6 +60,26 @@ def test_real_files_read_like_a_bundle_whole_or_in_splits(spark, odd, tmp_path,
         assert_same_rows(rows(folder.detect_schema()), rows(bundle.detect_schema()))
 
 
+def test_one_long_upload_is_parsed_by_many_tasks(spark):
+    content = "customerid\r\n" + "".join(f"{line_no}\r\n" for line_no in range(2, 40_002))
+    records = Uploads.from_rows(frame(spark, "landing_files", [{"path": "long", "content": content}])).records()
+    found = records.select(F.spark_partition_id(), "line_no", "customerid").collect()
+    assert sorted((line_no, text) for _, line_no, text in found) == [(n, str(n)) for n in range(2, 40_002)]
+    assert len({task for task, _, _ in found}) >= min(2, cores(spark))
+
+
+def test_uploads_in_many_splits_are_parsed_where_they_are(spark, odd):
+    uploads = frame(spark, "landing_files", odd["landing_files"])
+    in_place = Uploads.from_rows(checkpoint(uploads.repartition(2 * cores(spark)))).records()
+    assert_same_rows(rows(in_place), rows(Uploads.from_rows(uploads).records()))
+    assert in_place.rdd.getNumPartitions() == 2 * cores(spark)
+
+
+def test_header_names_lose_their_case_in_any_alphabet(spark):
+    header = small_table(spark, [(" CustomerID ,\u00c1REA",)], "line string")
+    assert header.select(header_names(F.col("line"))).first()[0] == ["customerid", "\u00e1rea"]
+
+
 def test_a_rerun_loads_only_new_files_even_old_looking_ones(spark, tmp_path, database):
     inbox = tmp_path / "in box"
 
