@@ -39,7 +39,9 @@ def odds_ratios(processed: DataFrame, columns: Sequence[str] = BASELINE_COLUMNS,
     weighted = cells.coalesce(math.ceil(n_cells / _CELLS_PER_TASK)).select(
         "label", F.col("count").cast("double").alias("weight"), array_to_vector(features.values()).alias("features")
     )
-    learner = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=1000)
+    learner = LogisticRegression(
+        weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=1000
+    )
     model = learner.fit(weighted)
     holders = weighted.select(Summarizer.sum(F.col("features"), F.col("weight"))).first()[0]
     terms = zip(["intercept", *features.names], [customers, *holders], [model.intercept, *model.coefficients.toArray()])

@@ -151,7 +151,9 @@ def retrain_and_promote(processed: DataFrame, registry: ModelRegistry, settings:
         test = side(spark.read.parquet(f"{staging}/scores"), TEST)
         stored_auc, new_auc = (auc_of(test.withColumn("score", F.col(name))) for name in ("stored_score", "new_score"))
         promoted = new_auc is not None and new_auc > stored_auc
-        return {"version": version, "against": incumbent, "stored_auc": stored_auc, "new_auc": new_auc, "promoted": promoted}
+        return {
+            "version": version, "against": incumbent, "stored_auc": stored_auc, "new_auc": new_auc, "promoted": promoted
+        }
 
     decision = files.publish(spark, registry.path(version), fill, {"settings": asdict(settings)})
     if decision["promoted"]:

@@ -29,7 +29,8 @@ typed AS (
     FROM cells GROUP BY column_name)
 SELECT column_name, coalesce(data_type, 'string') AS data_type, files,
        coalesce(n_values, 0) AS n_values, coalesce(n_numeric, 0) AS n_numeric
-FROM (SELECT column_name, count(*) AS files FROM named WHERE column_name <> '' GROUP BY 1) LEFT JOIN typed USING (column_name)
+FROM (SELECT column_name, count(*) AS files FROM named WHERE column_name <> '' GROUP BY 1)
+LEFT JOIN typed USING (column_name)
 """
 
 _VERSION = ", ".join(f"coalesce(trim({name}, ' '), '')" for name in FIELDS.split(", ")[1:])
@@ -77,18 +78,27 @@ FROM (SELECT {name} AS raw FROM raw_customers)"""
     for name in _TEXT_FIELDS
 )
 
-_TYPES = {"tenure": "int", "monthlycharges": "double", "totalcharges": "double", "paperless": "boolean", "supportcalls": "bigint"}
+_TYPES = {
+    "tenure": "int",
+    "monthlycharges": "double",
+    "totalcharges": "double",
+    "paperless": "boolean",
+    "supportcalls": "bigint",
+}
 
 
 def _profile(place: int, name: str) -> str:
     data_type = _TYPES.get(name, "string")
     text = name if data_type == "string" else "NULL::VARCHAR"
-    real = "NULL::DOUBLE" if data_type in ("string", "boolean") else f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END"
-    commonest = f"(SELECT {text} AS v, count(*) AS n FROM processed WHERE v IS NOT NULL GROUP BY v ORDER BY n DESC, v LIMIT 1)"
+    finite = f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END"
+    real = "NULL::DOUBLE" if data_type in ("string", "boolean") else finite
+    commonest = f"""(
+    SELECT {text} AS v, count(*) AS n FROM processed WHERE v IS NOT NULL GROUP BY v ORDER BY n DESC, v LIMIT 1)"""
     return f"""
 SELECT '{name}' AS column_name, {place} AS column_no, '{data_type}' AS data_type, count(*) - count({name}) AS n_null,
        count(DISTINCT {name}) AS n_distinct, (SELECT v FROM {commonest}) AS top_value,
-       (SELECT n FROM {commonest}) AS top_count, min({real}) AS min_value, max({real}) AS max_value, avg({real}) AS mean_value
+       (SELECT n FROM {commonest}) AS top_count, min({real}) AS min_value, max({real}) AS max_value,
+       avg({real}) AS mean_value
 FROM processed"""
 
 
@@ -106,6 +116,7 @@ shares AS (
     SELECT column_name, old, (old + 0.5::DOUBLE) / (sum(old) OVER w + 0.5 * count(*) OVER w) AS b,
            (new + 0.5::DOUBLE) / (sum(new) OVER w + 0.5 * count(*) OVER w) AS c
     FROM counts WINDOW w AS (PARTITION BY column_name))
-SELECT column_name, count(b) AS n_values, count(*) FILTER (old = 0) AS n_new, coalesce(sum((c - b) * ln(c / b)), 0) AS psi
+SELECT column_name, count(b) AS n_values, count(*) FILTER (old = 0) AS n_new,
+       coalesce(sum((c - b) * ln(c / b)), 0) AS psi
 FROM {CATEGORY_NAMES} LEFT JOIN shares USING (column_name) GROUP BY column_name
 """

@@ -18,16 +18,19 @@ SCORE_WITH_STORED_TREES = stored_scores(CUSTOMERS, "customerid", "customerid")
 
 STORED_TREES_LOSS_BY_ROUND = f"""
 WITH RECURSIVE {tree_walk(LABELLED, "customerid")}
-SELECT tree_no, count(*) AS n, avg({cross_entropy("score")}) AS log_loss, count(*) FILTER ((score >= 0.5)::INT <> label) AS errors
+SELECT tree_no, count(*) AS n, avg({cross_entropy("score")}) AS log_loss,
+       count(*) FILTER ((score >= 0.5)::INT <> label) AS errors
 FROM (SELECT tree_no, label, 1 / (1 + exp(-sum(node_value) OVER (PARTITION BY customerid ORDER BY tree_no))) AS score
       FROM walk JOIN walkers USING (customerid) WHERE feature IS NULL)
 GROUP BY tree_no
 """
 
-_SOURCE = "CASE " + " ".join(f"WHEN starts_with(moved_by, '{c}_') THEN '{c}'" for c in CATEGORIES) + " ELSE moved_by END"
+_INDICATOR_SOURCES = " ".join(f"WHEN starts_with(moved_by, '{c}_') THEN '{c}'" for c in CATEGORIES)
+_SOURCE = f"CASE {_INDICATOR_SOURCES} ELSE moved_by END"
 EXPLAIN_STORED_SCORES = f"""
 WITH RECURSIVE {tree_walk(CUSTOMERS, "customerid")}
-SELECT customerid, (row_number() OVER (PARTITION BY customerid ORDER BY contribution DESC, source_column))::INTEGER AS reason_rank,
+SELECT customerid,
+       (row_number() OVER (PARTITION BY customerid ORDER BY contribution DESC, source_column))::INTEGER AS reason_rank,
        source_column, contribution
 FROM (SELECT customerid, {_SOURCE} AS source_column, sum(credit) AS contribution FROM walk GROUP BY 1, 2)
 WHERE contribution > 0 QUALIFY reason_rank <= 3

@@ -52,14 +52,16 @@ FROM (SELECT {name}::DOUBLE AS x, label FROM labelled) WHERE isfinite(x)"""
 )
 
 RETENTION_CURVE = f"""
-SELECT *, churned / at_risk AS hazard, product(1 - churned / at_risk) OVER (PARTITION BY contract ORDER BY tenure) AS retained
+SELECT *, churned / at_risk AS hazard,
+       product(1 - churned / at_risk) OVER (PARTITION BY contract ORDER BY tenure) AS retained
 FROM (SELECT contract, tenure, (sum(count(*)) OVER (PARTITION BY contract ORDER BY tenure DESC))::BIGINT AS at_risk,
              sum(label)::BIGINT AS churned
       FROM {LABELLED} WHERE tenure >= 0 GROUP BY contract, tenure)
 """
 
 REVENUE_LOST_BY_CONTRACT = f"""
-SELECT contract, tenure_group, count(*) AS customers, sum(label)::BIGINT AS churned, sum(monthlycharges) AS monthly_revenue,
+SELECT contract, tenure_group, count(*) AS customers, sum(label)::BIGINT AS churned,
+       sum(monthlycharges) AS monthly_revenue,
        sum(label * monthlycharges) AS lost_revenue, lost_revenue / nullif(monthly_revenue, 0) AS lost_share
 FROM {LABELLED} WHERE isfinite(monthlycharges) GROUP BY contract, tenure_group
 """
@@ -67,7 +69,8 @@ FROM {LABELLED} WHERE isfinite(monthlycharges) GROUP BY contract, tenure_group
 _CUBE = ("contract", "tenure_group", "paymentmethod", "servicearea")
 CHURN_BY_SEGMENT = f"WITH processed AS {CUSTOMERS}" + " UNION ALL ".join(
     f"""
-SELECT '{"+".join(subset) or "all"}' AS grouped_by, {", ".join(c if c in subset else f"NULL::VARCHAR AS {c}" for c in _CUBE)},
+SELECT '{"+".join(subset) or "all"}' AS grouped_by,
+       {", ".join(c if c in subset else f"NULL::VARCHAR AS {c}" for c in _CUBE)},
        {_MEASURES}
 FROM processed GROUP BY 1, 2, 3, 4, 5"""
     for size in range(5)
@@ -113,7 +116,8 @@ FROM monthly m LEFT JOIN monthly p
 """
 
 CONTRACT_SWITCH_CHURN = f"""
-SELECT from_contract, contract AS to_contract, count(*) AS n_steps, count(DISTINCT customerid) AS customers, {CHURN_MEASURES}
+SELECT from_contract, contract AS to_contract, count(*) AS n_steps, count(DISTINCT customerid) AS customers,
+       {CHURN_MEASURES}
 FROM (SELECT *, lag(contract) OVER w AS from_contract, lag(churn) OVER w AS churn_before
       FROM {UPDATES} WHERE customerid <> '' WINDOW w AS (PARTITION BY customerid ORDER BY changed_at, update_id))
 WHERE churn_before = 'No' GROUP BY from_contract, contract

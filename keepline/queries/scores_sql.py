@@ -7,7 +7,8 @@ _USED = f"(SELECT * FROM {_VALID} WHERE label IN (0, 1))"
 
 
 def _midrank(keys: str, score: str = "score") -> str:
-    return f"rank() OVER (PARTITION BY {keys} ORDER BY {score}) + (count(*) OVER (PARTITION BY {keys}, {score}) - 1) / 2"
+    ties = f"count(*) OVER (PARTITION BY {keys}, {score})"
+    return f"rank() OVER (PARTITION BY {keys} ORDER BY {score}) + ({ties} - 1) / 2"
 
 
 def _area(midrank: str = "midrank") -> str:
@@ -22,7 +23,8 @@ def _ratio(part: str, whole: str) -> str:
 _CLASS_SIZES = "sum(label)::BIGINT AS positives, sum(1 - label)::BIGINT AS negatives"
 
 ROC_AUC = f"""
-SELECT model, {_CLASS_SIZES}, {_area()} AS auc FROM (SELECT *, {_midrank("model")} AS midrank FROM {_USED}) GROUP BY model
+SELECT model, {_CLASS_SIZES}, {_area()} AS auc FROM (SELECT *, {_midrank("model")} AS midrank FROM {_USED})
+GROUP BY model
 """
 
 AUC_CONFIDENCE_INTERVAL = f"""
@@ -31,7 +33,8 @@ WITH placed AS (
            / nullif(count(*) OVER (PARTITION BY model) - count(*) OVER (PARTITION BY model, label), 0) AS outscored
     FROM {_USED})
 SELECT model, {_CLASS_SIZES}, avg(outscored) FILTER (label = 1) AS auc,
-       sqrt(var_samp(outscored) FILTER (label = 1) / positives + var_samp(outscored) FILTER (label = 0) / negatives) AS std_error,
+       sqrt(var_samp(outscored) FILTER (label = 1) / positives + var_samp(outscored) FILTER (label = 0) / negatives)
+           AS std_error,
        greatest(auc - 1.96 * std_error, 0) AS ci_low, least(auc + 1.96 * std_error, 1) AS ci_high
 FROM placed GROUP BY model HAVING positives >= 2 AND negatives >= 2
 """
@@ -61,8 +64,8 @@ SELECT model, decile, count(*) AS n, sum(label)::BIGINT AS churned, min(score) A
        sum(sum(label)) OVER (PARTITION BY model ORDER BY decile) / nullif(sum(sum(label)) OVER (PARTITION BY model), 0)
            AS cumulative_gain
 FROM (SELECT *, avg(label) OVER (PARTITION BY model) AS base_rate,
-             (10 * (rank() OVER (PARTITION BY model ORDER BY score DESC) - 1) // count(*) OVER (PARTITION BY model) + 1)::INTEGER
-                 AS decile
+             (10 * (rank() OVER (PARTITION BY model ORDER BY score DESC) - 1)
+              // count(*) OVER (PARTITION BY model) + 1)::INTEGER AS decile
       FROM {_USED})
 GROUP BY model, decile
 """
@@ -94,9 +97,11 @@ WITH counted AS (
            count(*) FILTER (label = c AND (score >= 0.5)::INT = c) AS hits
     FROM {_USED}, {_CLASSES} classes (c, name) GROUP BY model, name),
 per_class AS (
-    SELECT *, {_ratio("hits", "called")} AS p, {_ratio("hits", "support")} AS r, {_ratio("2 * p * r", "p + r")} AS f FROM counted)
+    SELECT *, {_ratio("hits", "called")} AS p, {_ratio("hits", "support")} AS r, {_ratio("2 * p * r", "p + r")} AS f
+    FROM counted)
 SELECT model, name, p AS "precision", r AS recall, f AS f1, support FROM per_class
-UNION ALL SELECT model, 'accuracy', NULL, NULL, sum(hits) / sum(support), sum(support)::BIGINT FROM per_class GROUP BY model
+UNION ALL SELECT model, 'accuracy', NULL, NULL, sum(hits) / sum(support), sum(support)::BIGINT FROM per_class
+          GROUP BY model
 UNION ALL SELECT model, 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM per_class GROUP BY model
 UNION ALL SELECT model, 'weighted avg', sum(p * support) / sum(support), sum(r * support) / sum(support),
                  sum(f * support) / sum(support), sum(support)::BIGINT FROM per_class GROUP BY model
@@ -118,13 +123,16 @@ THRESHOLD_SWEEP = f"""
 SELECT *, {_ratio("tp", "tp + fp")} AS "precision", {_ratio("tp", "tp + fn")} AS recall,
        {_ratio("2 * tp", "2 * tp + fp + fn")} AS f1
 FROM (SELECT model, k::INTEGER AS threshold_pct,
-             count(*) FILTER (score >= k / 100 AND label = 1) AS tp, count(*) FILTER (score >= k / 100 AND label = 0) AS fp,
-             count(*) FILTER (score < k / 100 AND label = 1) AS fn, count(*) FILTER (score < k / 100 AND label = 0) AS tn
+             count(*) FILTER (score >= k / 100 AND label = 1) AS tp,
+             count(*) FILTER (score >= k / 100 AND label = 0) AS fp,
+             count(*) FILTER (score < k / 100 AND label = 1) AS fn,
+             count(*) FILTER (score < k / 100 AND label = 0) AS tn
       FROM {_USED}, range(101) hundredths (k) GROUP BY model, k)
 """
 
 SCORE_CALIBRATION = f"""
-SELECT *, sum(n * abs(mean_score - churn_rate)) OVER (PARTITION BY model) / sum(n) OVER (PARTITION BY model) AS calibration_error
+SELECT *, sum(n * abs(mean_score - churn_rate)) OVER (PARTITION BY model) / sum(n) OVER (PARTITION BY model)
+           AS calibration_error
 FROM (SELECT model, {" + ".join(f"(score >= {k} / 10)::INT" for k in range(1, 10))} AS band, count(*) AS n,
              avg(score) AS mean_score, avg(label) AS churn_rate
       FROM {_USED} GROUP BY 1, 2)
@@ -132,7 +140,8 @@ FROM (SELECT model, {" + ".join(f"(score >= {k} / 10)::INT" for k in range(1, 10
 
 METRICS_BY_SEGMENT = f"""
 SELECT model, contract, tenure_group, count(*) AS n, sum(label)::BIGINT AS positives, {_area()} AS auc,
-       coalesce(avg(label) FILTER (score >= 0.5), 0) AS "precision", coalesce(avg((score >= 0.5)::INT) FILTER (label = 1), 0) AS recall
+       coalesce(avg(label) FILTER (score >= 0.5), 0) AS "precision",
+       coalesce(avg((score >= 0.5)::INT) FILTER (label = 1), 0) AS recall
 FROM (SELECT *, {_midrank("model, contract, tenure_group")} AS midrank FROM {_USED} JOIN {CUSTOMERS} USING (customerid))
 GROUP BY model, contract, tenure_group
 """
@@ -141,24 +150,27 @@ _NEWEST = f"""(
     SELECT * FROM {_VALID} WHERE customerid <> ''
     QUALIFY row_number() OVER (PARTITION BY model, customerid ORDER BY scored_at DESC, score_id DESC) = 1)"""
 _REMAINING = f"""(
-    SELECT * FROM {CUSTOMERS} LEFT JOIN (SELECT customerid, score FROM {_NEWEST} WHERE model = 'primary') USING (customerid)
+    SELECT * FROM {CUSTOMERS}
+    LEFT JOIN (SELECT customerid, score FROM {_NEWEST} WHERE model = 'primary') USING (customerid)
     WHERE churn = 'No' AND isfinite(monthlycharges))"""
 
 HIGH_RISK_CUSTOMERS = f"""
-SELECT model, (row_number() OVER (PARTITION BY model ORDER BY score DESC, customerid))::INTEGER AS risk_rank, customerid,
-       score, scored_at
+SELECT model, (row_number() OVER (PARTITION BY model ORDER BY score DESC, customerid))::INTEGER AS risk_rank,
+       customerid, score, scored_at
 FROM {_NEWEST} QUALIFY risk_rank <= 100
 """
 
 RETENTION_TARGETS_BY_AREA = f"""
 SELECT servicearea,
-       (row_number() OVER (PARTITION BY servicearea ORDER BY score * monthlycharges DESC, customerid))::INTEGER AS call_rank,
+       (row_number() OVER (PARTITION BY servicearea ORDER BY score * monthlycharges DESC, customerid))::INTEGER
+           AS call_rank,
        customerid, score, monthlycharges, score * monthlycharges AS expected_loss
 FROM {_REMAINING} WHERE score IS NOT NULL QUALIFY call_rank <= 25
 """
 
 REVENUE_AT_RISK = f"""
-SELECT contract, tenure_group, count(*) AS customers, count(score) AS scored, count(*) FILTER (score >= 0.5) AS high_risk,
+SELECT contract, tenure_group, count(*) AS customers, count(score) AS scored,
+       count(*) FILTER (score >= 0.5) AS high_risk,
        sum(monthlycharges) AS monthly_revenue, coalesce(sum(score), 0) AS expected_churners,
        coalesce(sum(score * monthlycharges), 0) AS revenue_at_risk
 FROM {_REMAINING} GROUP BY contract, tenure_group
@@ -166,8 +178,11 @@ FROM {_REMAINING} GROUP BY contract, tenure_group
 
 SCORES_WITH_STATE_AT_SCORING = f"""
 WITH states AS (
-    SELECT customerid, 'update' AS source, landed_at, changed_at, update_id, contract, tenure_group, monthlycharges FROM {UPDATES}
-    UNION ALL SELECT customerid, 'extract', '-infinity'::TIMESTAMPTZ, NULL, NULL, contract, tenure_group, monthlycharges FROM {CUSTOMERS})
+    SELECT customerid, 'update' AS source, landed_at, changed_at, update_id, contract, tenure_group, monthlycharges
+    FROM {UPDATES}
+    UNION ALL
+    SELECT customerid, 'extract', '-infinity'::TIMESTAMPTZ, NULL, NULL, contract, tenure_group, monthlycharges
+    FROM {CUSTOMERS})
 SELECT score_id, coalesce(source, 'none') AS state_source, update_id, contract, tenure_group, monthlycharges
 FROM (SELECT DISTINCT score_id, nullif(trim(customerid, ' '), '') AS id, scored_at FROM score_log)
 LEFT JOIN states ON customerid = id AND landed_at <= scored_at

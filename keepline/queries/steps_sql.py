@@ -23,8 +23,12 @@ SELECT customerid, tenure,
 FROM ({TYPE_NUMBERS})
 """
 
-PREVIEW_PROCESSED = f"SELECT customerid, {', '.join(_BLANKED)}, tenure, tenure_group FROM {CUSTOMERS} ORDER BY customerid LIMIT 10"
+PREVIEW_PROCESSED = f"""
+SELECT customerid, {', '.join(_BLANKED)}, tenure, tenure_group FROM {CUSTOMERS} ORDER BY customerid LIMIT 10
+"""
 
 ASSEMBLE_FEATURES = f"SELECT customerid, {LABEL} AS churn, {FEATURES} AS features FROM {CUSTOMERS}, {KNOWN_VALUES}"
 
-APPLY_THRESHOLD = "SELECT score_id, score, CASE WHEN NOT isnan(score) THEN (score >= 0.5)::INT END AS prediction FROM score_log"
+APPLY_THRESHOLD = """
+SELECT score_id, score, CASE WHEN NOT isnan(score) THEN (score >= 0.5)::INT END AS prediction FROM score_log
+"""

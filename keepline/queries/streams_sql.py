@@ -10,10 +10,13 @@ SELECT path, count(*) FILTER (d.accepted) AS accepted, count(*) FILTER (NOT d.ac
 FROM landing_files LEFT JOIN data_lines d USING (path) GROUP BY path
 """
 
-STREAM_CLEAN_TO_PROCESSED = f"SELECT update_id, changed_at, {FIELDS}, tenure_group, trim(note, ' ') AS note FROM {UPDATES}"
+STREAM_CLEAN_TO_PROCESSED = f"""
+SELECT update_id, changed_at, {FIELDS}, tenure_group, trim(note, ' ') AS note FROM {UPDATES}
+"""
 
 STREAM_CURRENT_CHURN = f"""
-SELECT contract, tenure_group, count(*) AS customers, {CHURN_MEASURES} FROM {NEWEST_UPDATES} GROUP BY contract, tenure_group
+SELECT contract, tenure_group, count(*) AS customers, {CHURN_MEASURES} FROM {NEWEST_UPDATES}
+GROUP BY contract, tenure_group
 """
 
 STREAM_WEEKLY_CHURN = f"""
@@ -26,7 +29,8 @@ FROM (SELECT *, epoch_us(landed_at) - epoch_us(changed_at) > 168 * 3600000000 AS
 STREAM_SCORE_UPDATES = stored_scores(UPDATES, "update_id", "update_id, customerid")
 
 STREAM_HIGH_RISK_ALERTS = """
-SELECT trim(customerid, ' ') AS customerid, min(scored_at) FILTER (score >= 0.5) AS first_high_at, max(score) AS peak_score,
+SELECT trim(customerid, ' ') AS customerid, min(scored_at) FILTER (score >= 0.5) AS first_high_at,
+       max(score) AS peak_score,
        last(score ORDER BY scored_at, score_id) AS latest_score, latest_score >= 0.5 AS still_high
 FROM score_log WHERE model = 'primary' AND score BETWEEN 0 AND 1 AND trim(customerid, ' ') <> ''
 GROUP BY 1 HAVING peak_score >= 0.5

@@ -1,6 +1,8 @@
 """DuckDB SQL that the other ``*_sql`` modules build on. Each input table is a view under its own name."""
 
-CATEGORIES = ("gender", "partner", "dependents", "contract", "paymentmethod", "internetplan", "servicearea", "tenure_group")
+CATEGORIES = (
+    "gender", "partner", "dependents", "contract", "paymentmethod", "internetplan", "servicearea", "tenure_group"
+)
 NUMBERS = ("tenure", "monthlycharges", "totalcharges", "paperless", "supportcalls")
 FIELDS = (
     "customerid, gender, partner, dependents, tenure, contract, paymentmethod, monthlycharges, totalcharges, churn, "
@@ -97,4 +99,5 @@ walk AS (
     FROM (SELECT w.*, CASE w.feature {value} ELSE list_contains([{indicators}], w.feature)::DOUBLE END AS x
           FROM walk w JOIN walkers r USING ({key}) WHERE w.feature IS NOT NULL) s
     JOIN model_nodes n ON n.tree_no = s.tree_no
-     AND n.node_no = 2 * s.node_no + (NOT CASE WHEN x IS NULL OR isnan(x) THEN s.missing_left ELSE x < s.threshold END)::INT)"""
+     AND n.node_no = 2 * s.node_no
+         + (NOT CASE WHEN x IS NULL OR isnan(x) THEN s.missing_left ELSE x < s.threshold END)::INT)"""

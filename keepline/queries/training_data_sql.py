@@ -1,6 +1,15 @@
 """The results of :mod:`keepline.queries.training_data` in DuckDB SQL."""
 
-from keepline.queries.tables_sql import CATEGORIES, CUSTOMERS, DECIMAL, LABEL, LABELLED, NUMBERS, UPDATES, category_values
+from keepline.queries.tables_sql import (
+    CATEGORIES,
+    CUSTOMERS,
+    DECIMAL,
+    LABEL,
+    LABELLED,
+    NUMBERS,
+    UPDATES,
+    category_values,
+)
 
 _COUNTED_NUMBERS = " UNION ALL ".join(
     f"SELECT {place - len(NUMBERS)}, '{name}', NULL, count(*) FILTER (NOT isnan({name}::DOUBLE)) FROM processed"
@@ -17,7 +26,8 @@ FROM (SELECT column_no, column_name, value, count(*) AS customers FROM {category
 
 # One row with the sorted values of each category column, and the features array that they give a customer.
 KNOWN_VALUES = f"""(
-    SELECT {", ".join(f"coalesce(list_sort(list_distinct(list({c}))), []) AS known_{c}" for c in CATEGORIES)} FROM {CUSTOMERS})"""
+    SELECT {", ".join(f"coalesce(list_sort(list_distinct(list({c}))), []) AS known_{c}" for c in CATEGORIES)}
+    FROM {CUSTOMERS})"""
 FEATURES = " || ".join(
     [
         "[" + ", ".join(f"CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END" for c in NUMBERS) + "]",
@@ -36,21 +46,26 @@ _EXACT_SPLIT = """CASE WHEN 5 * (row_number() OVER (ORDER BY md5('42:' || custom
 
 SPLIT_TRAIN_TEST = f"SELECT customerid, {LABEL} AS label, {_EXACT_SPLIT} AS split FROM {CUSTOMERS}"
 
-EXPORT_TRAINING_SETS = f"SELECT {_EXACT_SPLIT} AS channel, label, {FEATURES} AS features FROM {LABELLED}, {KNOWN_VALUES}"
+EXPORT_TRAINING_SETS = f"""
+SELECT {_EXACT_SPLIT} AS channel, label, {FEATURES} AS features FROM {LABELLED}, {KNOWN_VALUES}
+"""
 
 SPLIT_STABLE_BY_KEY = f"""
 SELECT customerid, CASE WHEN left(md5('42:' || customerid), 8) < '33333333' THEN 'test' ELSE 'train' END AS split,
        count(*) AS n_records
-FROM (SELECT customerid FROM {CUSTOMERS} UNION ALL SELECT customerid FROM {UPDATES}) WHERE customerid <> '' GROUP BY customerid
+FROM (SELECT customerid FROM {CUSTOMERS} UNION ALL SELECT customerid FROM {UPDATES})
+WHERE customerid <> '' GROUP BY customerid
 """
 
 VALIDATE_TRAINING_CHANNELS = f"""
-SELECT channel, status, count(*) AS n_lines, count(*) FILTER (status = 'ok' AND TRY_CAST(f[1] AS DOUBLE) = 1) AS positives,
+SELECT channel, status, count(*) AS n_lines,
+       count(*) FILTER (status = 'ok' AND TRY_CAST(f[1] AS DOUBLE) = 1) AS positives,
        sum(CASE status WHEN 'ok' THEN len(list_filter(f, lambda v: v = '')) ELSE 0 END)::BIGINT AS missing_values
 FROM (SELECT channel, string_split(line, ',') AS f,
              CASE WHEN coalesce(line, '') = '' THEN 'empty'
                   WHEN len(f) <> 17 THEN 'field_count'
-                  WHEN NOT (regexp_full_match(f[1], '{DECIMAL}') AND TRY_CAST(f[1] AS DOUBLE) IN (0, 1)) THEN 'bad_label'
+                  WHEN NOT (regexp_full_match(f[1], '{DECIMAL}') AND TRY_CAST(f[1] AS DOUBLE) IN (0, 1))
+                      THEN 'bad_label'
                   WHEN len(list_filter(f, lambda v: NOT regexp_full_match(v, '({DECIMAL})?'))) > 0 THEN 'bad_feature'
                   ELSE 'ok' END AS status
       FROM channel_lines)

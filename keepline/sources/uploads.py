@@ -62,7 +62,8 @@ class Uploads:
     def from_rows(cls, uploads: DataFrame, loaded: DataFrame | None = None) -> Uploads:
         """Uploads given as rows of ``path``, ``landed_at`` and ``content``."""
         first_line = F.substring_index(F.substring_index("content", "\r\n", 1), "\n", 1)
-        pending = _unless_loaded(uploads, loaded).withColumn("header", F.regexp_replace(first_line, _BYTE_ORDER_MARK, ""))
+        header = F.regexp_replace(first_line, _BYTE_ORDER_MARK, "")
+        pending = _unless_loaded(uploads, loaded).withColumn("header", header)
         all_lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
         pieces = pending.select("path", "landed_at", "header", F.lit(1).alias("first_no"), all_lines.alias("lines"))
         # With so few splits, one large file or Parquet row group would keep the other cores waiting.

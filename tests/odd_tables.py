@@ -14,7 +14,9 @@ VALUES = {
     "gender": ["Female", " Male ", "male", "", None],
     "partner": ["Yes", "No", "No\t", "  "],
     "dependents": ["Yes", "No", None],
-    "tenure": ["0", "-1", " 12 ", "12.7", "13", "24", "25", "48", "49", "60", "61", "1e1", "\t7\n", "3e9", "n/a", "", None],
+    "tenure": [
+        "0", "-1", " 12 ", "12.7", "13", "24", "25", "48", "49", "60", "61", "1e1", "\t7\n", "3e9", "n/a", "", None
+    ],
     "contract": ["Monthly", "Monthly", " Annual", "monthly", "Annual\u00a0", " ", None],
     "paymentmethod": ["Card", "Cash, at counter", 'Voucher "Plus"', "a.b`c", "x & y=z", "\U0001f4f6", "\uff21", None],
     "monthlycharges": [0.0, -0.0, -3.5, 35.0, 35.25, 70.0, 70.5, 99.0, 120.25, math.nan, math.inf, -math.inf, None],
@@ -39,7 +41,8 @@ def csv_line(record: dict) -> str:
 
 
 def _any_id(rng: random.Random) -> str | None:
-    return HOT_ID if rng.random() < 1 / 3 else rng.choice([None, "", "  ", " C1 ", "c1", *(f"C{n}" for n in range(110, 135))])
+    others = [None, "", "  ", " C1 ", "c1", *(f"C{n}" for n in range(110, 135))]
+    return HOT_ID if rng.random() < 1 / 3 else rng.choice(others)
 
 
 def _with_copies(rng: random.Random, records: list[dict]) -> list[dict]:
@@ -72,9 +75,19 @@ def _score_log(rng: random.Random) -> list[dict]:
         for score_id in range(500)
     ]
     extremes = [("stayers", 0.2, 0), ("stayers", 0.9, 0), ("leavers", 0.1, 1), ("invalid", math.nan, 1)]
-    extremes += [("flat", 0.5, label) for label in (0, 0, 1, 1)] + [("perfect", s, round(s)) for s in (0.1, 0.2, 0.8, 0.9)]
+    extremes += [("flat", 0.5, label) for label in (0, 0, 1, 1)]
+    extremes += [("perfect", score, round(score)) for score in (0.1, 0.2, 0.8, 0.9)]
     for score_id, (model, score, label) in enumerate(extremes, start=500):
-        records.append({"score_id": score_id, "customerid": "C1", "model": model, "scored_at": day(0), "score": score, "label": label})
+        records.append(
+            {
+                "score_id": score_id,
+                "customerid": "C1",
+                "model": model,
+                "scored_at": day(0),
+                "score": score,
+                "label": label,
+            }
+        )
     return _with_copies(rng, records)
 
 
@@ -82,14 +95,17 @@ def _uploads(rng: random.Random) -> list[dict]:
     def lines(count: int) -> list[str]:
         return [csv_line(customer(rng, _any_id(rng))) for _ in range(count)]
 
-    damaged = ["", "C9,cut short", lines(1)[0] + ",extra", '"unclosed' + "," * 13, 'a"b' + "," * 13, '"a"b' + "," * 13, " "]
+    damaged = [
+        "", "C9,cut short", lines(1)[0] + ",extra", '"unclosed' + "," * 13, 'a"b' + "," * 13, '"a"b' + "," * 13, " "
+    ]
     contents = [
         None,
         "",
         HEADER,
         "\ufeff" + "\r\n".join([HEADER.upper(), *lines(40)]) + "\r\n",
         "\n".join([HEADER, *lines(20), *damaged, '""' + ',""' * 13, *lines(20)]),
-        ' Churn ,"CustomerId",churn,,Age,Flag,Big,Real,Unused\nYes,C1,No,x,+7,TRUE,9223372036854775808,1.,\nNo,C1,,,-0,false,1,2e3,\n',
+        ' Churn ,"CustomerId",churn,,Age,Flag,Big,Real,Unused\n'
+        "Yes,C1,No,x,+7,TRUE,9223372036854775808,1.,\nNo,C1,,,-0,false,1,2e3,\n",
         'customerid,"broken\nC1,x\nC2,y\n',
         "\nlonely\ntwo,fields\n",
         "customerid,gender\nC3,carriage\rreturn\n" + 'C4,"' + 'long "" ' * 5000 + '"\n',
@@ -105,11 +121,16 @@ def _channel_lines(rng: random.Random) -> list[dict]:
         last = rng.choice(["1"] * 12 + ["", "True", "1 ", "1\n", "1d", "NaN", ".", '"1"', "\u0661", "1,1"])
         return rng.choice([",".join([label, *features, last])] * 12 + [None, "", "1,2", "," * 30_000])
 
-    return [{"line_id": n, "channel": rng.choice(["train", "train", "validation", "Train "]), "line": line()} for n in range(300)]
+    return [
+        {"line_id": n, "channel": rng.choice(["train", "train", "validation", "Train "]), "line": line()}
+        for n in range(300)
+    ]
 
 
 def _model_nodes(rng: random.Random) -> list[dict]:
-    splits = [("tenure", 12.0), ("monthlycharges", 70.0), ("totalcharges", 0.0), ("paperless", 0.5), ("supportcalls", 2.0)]
+    splits = [
+        ("tenure", 12.0), ("monthlycharges", 70.0), ("totalcharges", 0.0), ("paperless", 0.5), ("supportcalls", 2.0)
+    ]
     indicators = ["contract_Monthly", "tenure_group_5+yr", "servicearea_", "paymentmethod_a.b`c", "paymentmethod_Gone"]
     splits += [(name, 0.5) for name in indicators] + [("gender_Male", 1.0), ("partner_Yes", -1.0)]
     nodes = []

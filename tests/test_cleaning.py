@@ -33,7 +33,9 @@ CASES = [
 
 
 def test_numbers_and_bands(spark):
-    raw = frame(spark, "raw_customers", [{"supportcalls": n, "tenure": c[0], "totalcharges": c[1]} for n, c in enumerate(CASES)])
+    raw = frame(
+        spark, "raw_customers", [{"supportcalls": n, "tenure": c[0], "totalcharges": c[1]} for n, c in enumerate(CASES)]
+    )
     cleaned = cleaning.clean_customers(raw).select("supportcalls", "tenure", "totalcharges", "tenure_group")
     assert_same_rows(rows(cleaned), [dict(zip(cleaned.columns, (n, *case[2:]))) for n, case in enumerate(CASES)])
 
@@ -66,17 +68,25 @@ def test_a_band_can_leave_unknown_values_out(spark):
 
 def test_csv_text_gets_the_raw_types(spark):
     texts = [(" 9.5", "TRUE", "3"), ("$9", "yes", "3.5"), (None, " false ", "9" * 20)]
-    typed = cleaning.type_customer_fields(small_table(spark, texts, "monthlycharges string, paperless string, supportcalls string"))
+    typed = cleaning.type_customer_fields(
+        small_table(spark, texts, "monthlycharges string, paperless string, supportcalls string")
+    )
     assert [tuple(row) for row in typed.collect()] == [(9.5, True, 3), (None, None, None), (None, False, None)]
 
 
 def test_schema_description_and_preview(spark):
     df = spark.range(30).selectExpr("id", "CAST(nullif(id, 3) AS STRING) AS name")
-    assert [tuple(row) for row in quality.describe_schema(df).collect()] == [(1, "id", "bigint", False), (2, "name", "string", True)]
+    assert [tuple(row) for row in quality.describe_schema(df).collect()] == [
+        (1, "id", "bigint", False), (2, "name", "string", True)
+    ]
     assert [row.name for row in quality.preview(df, ["name"], n=2, order_by=["id"]).collect()] == ["0", "1"]
     assert quality.preview(df).count() == 10
 
 
 def test_the_churn_rate_ignores_unlabelled_customers(spark):
-    customers = small_table(spark, [(None, "Yes"), (None, "No"), (None, "yes"), ("a", None)], "plan string, churn string")
-    assert {tuple(row) for row in churn_by(customers, ["plan"]).collect()} == {(None, 3, 2, 1, 0.5), ("a", 1, 0, 0, None)}
+    customers = small_table(
+        spark, [(None, "Yes"), (None, "No"), (None, "yes"), ("a", None)], "plan string, churn string"
+    )
+    assert {tuple(row) for row in churn_by(customers, ["plan"]).collect()} == {
+        (None, 3, 2, 1, 0.5), ("a", 1, 0, 0, None)
+    }

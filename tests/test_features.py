@@ -22,12 +22,16 @@ def test_one_hot_equals_pandas(spark, odd, odd_dir):
     encoded = steps.one_hot(spark, odd_dir)
     assert encoded.columns[:6] == ["churn", "tenure", "monthlycharges", "totalcharges", "paperless", "supportcalls"]
     assert [name.removesuffix("_2") for name in encoded.columns[6:]] == list(expected.columns)
-    assert sorted(tuple(row)[6:] for row in encoded.collect()) == sorted(map(tuple, expected.astype(int).to_numpy().tolist()))
+    assert sorted(tuple(row)[6:] for row in encoded.collect()) == sorted(
+        map(tuple, expected.astype(int).to_numpy().tolist())
+    )
 
 
 def test_a_saved_list_encodes_unseen_null_and_missing_values(spark, tmp_path):
     schema = "x double, flag boolean, plan string, never string"
-    learned = FeatureList.learn(small_table(spark, [(1.0, True, "b", None), (None, None, "", None), (2.0, False, "B", None)], schema))
+    learned = FeatureList.learn(
+        small_table(spark, [(1.0, True, "b", None), (None, None, "", None), (2.0, False, "B", None)], schema)
+    )
     learned.save(spark, str(tmp_path / "features.json"))
     loaded = FeatureList.load(spark, str(tmp_path / "features.json"))
     assert loaded == learned

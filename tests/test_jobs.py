@@ -51,7 +51,8 @@ def test_incremental_runs_append_only_what_is_new(spark, tmp_path):
         return {"update_id": update_id, "changed_at": day(-update_id), "landed_at": day(landed)}
 
     def run(run_no: int, *updates: dict, **options) -> int:
-        return etl.append_updates(frame(spark, "customer_updates", list(updates)), str(tmp_path), run_no, **options)["rows"]
+        delivered = frame(spark, "customer_updates", list(updates))
+        return etl.append_updates(delivered, str(tmp_path), run_no, **options)["rows"]
 
     first = [update(1, 0), update(2, 10), update(2, 10)]
     assert run(1, *first) == 2
@@ -62,7 +63,9 @@ def test_incremental_runs_append_only_what_is_new(spark, tmp_path):
     for _ in range(2):
         assert run(3, *first, update(3, 10), update(4, 11)) == 2
     assert run(4, *first, update(5, -50), overlap=None) == 1
-    assert sorted(etl.read_appended(spark, str(tmp_path)).select("update_id", "run_no").collect()) == [(1, 1), (2, 1), (3, 3), (4, 3), (5, 4)]
+    assert sorted(etl.read_appended(spark, str(tmp_path)).select("update_id", "run_no").collect()) == [
+        (1, 1), (2, 1), (3, 3), (4, 3), (5, 4)
+    ]
     assert file_times(tmp_path / "run_no=1") == untouched
 
 
@@ -81,7 +84,8 @@ def test_upserts_survive_stops_replays_and_any_batching(spark, odd, odd_dir, tmp
 
     for batch_no in (1, 2, 2, 3):
         etl.upsert_customers(batches[batch_no - 1], folder, batch_no)
-    assert spark.read.parquet(f"{folder}/quarantine").count() == sum(not (u["customerid"] or "").strip() for u in updates)
+    without_id = sum(not (update["customerid"] or "").strip() for update in updates)
+    assert spark.read.parquet(f"{folder}/quarantine").count() == without_id
     etl.upsert_customers(batches[3], folder, 4)
     expected = duckdb_rows(lake_sql.UPSERT_PROCESSED_CUSTOMERS, odd_dir)
     assert_same_rows(current(), expected)
@@ -95,7 +99,9 @@ def test_exported_files_are_headerless_and_label_first(spark, odd, odd_dir, tmp_
     columns = json.loads((output / "columns.json").read_text())
     labelled = sum((row["churn"] or "").strip(" ") in ("Yes", "No") for row in odd["raw_customers"])
     assert columns[:2] == ["label", "tenure"]
-    assert (record["test_rows"], record["unlabelled_rows"]) == (math.ceil(labelled / 5), len(odd["raw_customers"]) - labelled)
+    assert (record["test_rows"], record["unlabelled_rows"]) == (
+        math.ceil(labelled / 5), len(odd["raw_customers"]) - labelled
+    )
     for channel in ("train", "test"):
         lines = [line.split(",") for part in (output / channel).glob("*.csv") for line in part.read_text().splitlines()]
         assert len(lines) == record[f"{channel}_rows"]
@@ -108,7 +114,9 @@ def test_exported_files_are_headerless_and_label_first(spark, odd, odd_dir, tmp_
 def test_bad_training_lines_are_quarantined_with_their_id(spark, tmp_path):
     # Made-up lines; all but the first are deliberately corrupted.
     lines = ["1.0,,2e1", None, "1,2", "Yes,1,1", "0,True,1"]
-    table = frame(spark, "channel_lines", [{"line_id": n, "channel": "train", "line": line} for n, line in enumerate(lines)])
+    table = frame(
+        spark, "channel_lines", [{"line_id": n, "channel": "train", "line": line} for n, line in enumerate(lines)]
+    )
     counts = validate_channels(table, str(tmp_path / "bad"), ["a", "b"])
     assert tuple(counts.where("status = 'ok'").first()) == ("train", "ok", 1, 1, 1)
     quarantined = dict(spark.read.parquet(str(tmp_path / "bad")).select("line_id", "status").collect())
@@ -153,7 +161,9 @@ def test_the_flow_without_any_upload(spark, empty_dir, tmp_path, database):
 
 def test_the_command_line_runs_a_job(spark, odd, odd_dir, tmp_path, database, capsys):
     register_table(spark, database, "raw", tables.location(odd_dir, "raw_customers"))
-    cli.main(["clean", "--job-name", "nightly", "--database", database, "--table", "raw", "--output", str(tmp_path / "out")])
+    cli.main(
+        ["clean", "--job-name", "nightly", "--database", database, "--table", "raw", "--output", str(tmp_path / "out")]
+    )
     assert json.loads(capsys.readouterr().out)["rows"] == len(odd["raw_customers"])
     with pytest.raises(SystemExit, match="roc_auc"):
         cli.main(["query", "--name", "nonsense", "--data-dir", odd_dir])

@@ -59,19 +59,23 @@ def test_writing_to_an_existing_folder_must_be_an_append(spark, tmp_path):
 
 def test_sql_parameters_are_values_not_text(spark):
     names = small_table(spark, [("a",), ("x' OR '1'='1",)], "name string")
-    assert lake.run_sql(spark, "SELECT * FROM {t} WHERE name = :wanted", {"wanted": "x' OR '1'='1"}, t=names).count() == 1
+    found = lake.run_sql(spark, "SELECT * FROM {t} WHERE name = :wanted", {"wanted": "x' OR '1'='1"}, t=names)
+    assert found.count() == 1
 
 
 def test_training_csv_round_trip_and_strictness(spark, tmp_path):
     records = [(1, 1.23456789e17, None), (0, -0.1, 2.0)]
     assert write_training_csv(small_table(spark, records, "y int, a double, b double"), str(tmp_path / "set")) == 2
-    assert sorted((y, *x) for y, x in read_training_csv(spark, str(tmp_path / "set"), ["a", "b"]).collect()) == sorted(records)
+    read_back = read_training_csv(spark, str(tmp_path / "set"), ["a", "b"]).collect()
+    assert sorted((y, *x) for y, x in read_back) == sorted(records)
     with pytest.raises(Exception, match="(?i)malformed"):
         read_training_csv(spark, str(tmp_path / "set"), ["a"]).collect()
 
 
 def test_small_batches_are_stored_alone_until_they_pile_up(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "id bigint, version int", lambda rows: latest(rows, ["id"], ["version"]), small_bytes=0)
+    table = MergedTable(
+        spark, str(tmp_path), "id bigint, version int", lambda rows: latest(rows, ["id"], ["version"]), small_bytes=0
+    )
     table.start(spark.range(4000, numPartitions=1).selectExpr("id", "0 AS version"))
     stored = []
     for batch_no, changed in enumerate([10, 3500, 20], start=1):

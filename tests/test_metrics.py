@@ -52,10 +52,14 @@ def test_the_curve_with_and_without_intermediate_points(spark, tiny_slices):
 
 def test_the_area_equals_its_definition_and_mllib(spark, tiny_slices):
     rng = random.Random(5)
-    cases = [(int(rng.random() < score), round(score, rng.choice([1, 9]))) for score in (rng.random() for _ in range(400))]
+    cases = [
+        (int(rng.random() < score), round(score, rng.choice([1, 9]))) for score in (rng.random() for _ in range(400))
+    ]
     area = ranking.auc_of(scored(spark, cases))
     assert area == pytest.approx(pairwise_auc(cases), abs=1e-12)
-    assert area == pytest.approx(BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored(spark, cases)))
+    assert area == pytest.approx(
+        BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored(spark, cases))
+    )
 
 
 @pytest.mark.parametrize(("cases", "area"), [([], None), ([(1, 0.2), (1, 0.3)], None), ([(0, 0.4), (1, 0.4)], 0.5)])
@@ -68,7 +72,9 @@ def test_certain_and_wrong_costs_a_finite_loss(spark):
 
 
 def test_highest_risk_overall_skips_nan(spark):
-    customers = small_table(spark, [("b", 0.9), ("a", 0.9), ("c", math.nan), ("d", 0.1)], "customerid string, score double")
+    customers = small_table(
+        spark, [("b", 0.9), ("a", 0.9), ("c", math.nan), ("d", 0.1)], "customerid string, score double"
+    )
     assert [tuple(row) for row in targeting.highest_risk(customers, k=2).collect()] == [("a", 0.9, 1), ("b", 0.9, 2)]
 
 
@@ -81,7 +87,8 @@ def test_the_approximate_area_is_within_its_bound_however_scores_are_spread(spar
 
 def test_monthly_approximate_areas(spark, data_dir):
     groups = defaultdict(list)
-    used = f"SELECT *, {utc('month', 'scored_at')} AS month FROM score_log WHERE label IN (0, 1) AND score BETWEEN 0 AND 1"
+    month = utc("month", "scored_at")
+    used = f"SELECT *, {month} AS month FROM score_log WHERE label IN (0, 1) AND score BETWEEN 0 AND 1"
     for row in duckdb_rows(used, data_dir):
         groups[row["model"], row["month"]].append((row["label"], row["score"]))
     result = scores.approx_roc_auc(spark, data_dir).collect()
@@ -109,7 +116,9 @@ def test_approximate_quantiles_hold_their_place(spark, data_dir):
 
 
 def test_distinct_customer_estimates(spark, data_dir):
-    updates = duckdb_rows(f"SELECT *, {utc('month', 'changed_at')} AS month FROM {UPDATES} WHERE customerid <> ''", data_dir)
+    updates = duckdb_rows(
+        f"SELECT *, {utc('month', 'changed_at')} AS month FROM {UPDATES} WHERE customerid <> ''", data_dir
+    )
     result = reports.approx_distinct_customers(spark, data_dir).collect()
     assert sorted(row.month_start for row in result) == sorted({row["month"] for row in updates})
     assert sum(row.n_rows for row in result) == tables.updates(spark, data_dir).where("trim(customerid) != ''").count()

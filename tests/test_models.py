@@ -99,7 +99,9 @@ def test_every_row_is_a_donor_exactly_once(spark, monkeypatch):
 def test_newest_records_are_scored_from_saved_files_alone(spark, layer, tmp_path):
     given = data_folder("sf0.01")
     training.train_for_service(spark, layer, str(tmp_path / "model"), SHORT)
-    scored = scoring.score_newest_records(tables.updates(spark, given), str(tmp_path / "model"), str(tmp_path / "scores"))
+    scored = scoring.score_newest_records(
+        tables.updates(spark, given), str(tmp_path / "model"), str(tmp_path / "scores")
+    )
     newest = {row["customerid"]: row["update_id"] for row in duckdb_rows(f"FROM {NEWEST_UPDATES}", given)}
     assert dict(scored.select("customerid", "update_id").collect()) == newest
     assert scored.where("score IS NULL").isEmpty()
@@ -117,7 +119,9 @@ def test_splits_learn_which_way_missing_values_go(spark):
 
 @pytest.mark.parametrize("labels", [[], ["Yes"], ["No", "No", "No"]])
 def test_too_little_to_learn_from_still_gives_scores(spark, labels):
-    customers = small_table(spark, [(str(n), churn, None) for n, churn in enumerate(labels)], "customerid string, churn string, x double")
+    customers = small_table(
+        spark, [(str(n), churn, None) for n, churn in enumerate(labels)], "customerid string, churn string, x double"
+    )
     model, split = selection.fit_holdout(customers, TINY)
     assert [0 <= row.score <= 1 for row in model.score(split).collect()] == [True] * len(labels)
 
@@ -130,7 +134,9 @@ def test_training_from_files_reports_true_losses(spark, tmp_path):
         (tmp_path / channel).mkdir()
         (tmp_path / channel / "part.csv").write_text("\n".join(texts) + "\n")
     folders = [str(tmp_path / name) for name in ("train", "validation", "out")]
-    history = sorted(training.train_from_channels(spark, *folders, settings=replace(classifier.FROM_CHANNELS, rounds=6)).collect())
+    history = sorted(
+        training.train_from_channels(spark, *folders, settings=replace(classifier.FROM_CHANNELS, rounds=6)).collect()
+    )
     last = history[-1]
     assert [row.round_no for row in history] == [1, 2, 3, 4, 5, 6]
     assert last.train_loss < history[0].train_loss
@@ -140,7 +146,9 @@ def test_training_from_files_reports_true_losses(spark, tmp_path):
     checked = training.check_lines(training.read_channel_lines(spark, folders[1], "validation")).where("status = 'ok'")
     scored = classifier.load_model(spark, f"{folders[2]}/model").score_encoded(checked).collect()
     rate = np.mean([row.label for row in scored])
-    assert last.validation_loss == pytest.approx(-np.mean([math.log(r.score if r.label else 1 - r.score) for r in scored]))
+    assert last.validation_loss == pytest.approx(
+        -np.mean([math.log(r.score if r.label else 1 - r.score) for r in scored])
+    )
     assert last.validation_error == pytest.approx(np.mean([row.prediction != row.label for row in scored]))
     assert last.validation_loss <= -0.9 * (rate * math.log(rate) + (1 - rate) * math.log(1 - rate))
 
@@ -162,7 +170,9 @@ def test_tuning_chooses_on_validation_and_tests_only_the_winner(spark, layer):
     winner = min(trials, key=lambda row: (-row.validation_auc, row.max_depth, row.learning_rate))
     total = winner.fit_rows + winner.validation_rows + winner.test_rows
     assert total == labelled(read_processed(spark, layer)).count()
-    assert (winner.test_rows, winner.validation_rows) == (math.ceil(total / 5), math.ceil((total - winner.test_rows) / 5))
+    assert (winner.test_rows, winner.validation_rows) == (
+        math.ceil(total / 5), math.ceil((total - winner.test_rows) / 5)
+    )
     assert [row for row in trials if row.chosen] == [row for row in trials if row.test_auc is not None] == [winner]
     assert (best.settings.max_depth, best.settings.learning_rate) == (winner.max_depth, winner.learning_rate)
     assert winner.test_auc >= 0.76
@@ -170,7 +180,9 @@ def test_tuning_chooses_on_validation_and_tests_only_the_winner(spark, layer):
 
 def test_only_a_better_model_is_promoted_and_a_stop_changes_nothing(spark, layer, tmp_path):
     customers, registry = read_processed(spark, layer), ModelRegistry(spark, str(tmp_path))
-    registry.put_in_service(registry.add(frame(spark, "model_nodes", [{"tree_no": 1, "node_no": 1, "node_value": -1.0}])))
+    registry.put_in_service(
+        registry.add(frame(spark, "model_nodes", [{"tree_no": 1, "node_no": 1, "node_value": -1.0}]))
+    )
     with stopped_before_publishing("versions/v2"):
         training.retrain_and_promote(customers, registry, TINY)
     assert registry.in_service() == 1
@@ -183,7 +195,9 @@ def test_only_a_better_model_is_promoted_and_a_stop_changes_nothing(spark, layer
 
 
 def test_unusable_node_tables_are_refused(spark, odd, monkeypatch):
-    lone_split = {"tree_no": 1, "node_no": 1, "feature": "tenure", "threshold": 1.0, "missing_left": True, "node_value": 0.0}
+    lone_split = {
+        "tree_no": 1, "node_no": 1, "feature": "tenure", "threshold": 1.0, "missing_left": True, "node_value": 0.0
+    }
     with pytest.raises(ValueError, match="lacks a child"):
         StoredTrees.load(frame(spark, "model_nodes", [lone_split]))
     monkeypatch.setattr(stored_trees, "MAX_NODES", 5)
@@ -201,7 +215,9 @@ def test_odds_ratios_are_those_of_the_true_minimum(spark, data_dir):
         x = np.array([[1.0, *(row[name] == value for name, value in terms)] for row in customers])
         weights = newton(x, np.array([row["label"] for row in customers]), np.array([0] + [0.01 * len(x)] * len(terms)))
         for term, holders, weight in zip(["intercept", *("_".join(term) for term in terms)], x.sum(axis=0), weights):
-            assert (result[term].customers, result[term].odds_ratio) == (holders, pytest.approx(math.exp(weight), rel=1e-6))
+            assert (result[term].customers, result[term].odds_ratio) == (
+                holders, pytest.approx(math.exp(weight), rel=1e-6)
+            )
 
 
 def test_recalibration_finds_the_true_minimum(spark, data_dir):
@@ -220,8 +236,9 @@ def test_recalibration_finds_the_true_minimum(spark, data_dir):
 
 def test_corrected_scores_average_to_the_churn_rate(spark):
     log = tables.score_log(spark, data_folder("sf0.01"))
-    corrected = calibration.apply_calibration(log, calibration.fit_calibration(log)).where("label IN (0, 1) AND calibrated >= 0")
-    for _, mean, rate in corrected.groupBy("model").avg("calibrated", "label").collect():
+    corrected = calibration.apply_calibration(log, calibration.fit_calibration(log))
+    known = corrected.where("label IN (0, 1) AND calibrated >= 0")
+    for _, mean, rate in known.groupBy("model").avg("calibrated", "label").collect():
         assert mean == pytest.approx(rate, abs=1e-3)
 
 
@@ -234,7 +251,8 @@ def test_clusters_are_tight_and_their_rates_right(spark, data_dir):
     assert all(row.cluster_churn_rate is None for row in result.values() if not row.clustered)
     if points:
         x = np.array([[point[name] for name in clusters.CLUSTER_MEASURES] for point in points])
-        x, own = (x - x.mean(axis=0)) / x.std(axis=0), np.array([result[p["customerid"]].cluster_no - 1 for p in points])
+        x = (x - x.mean(axis=0)) / x.std(axis=0)
+        own = np.array([result[point["customerid"]].cluster_no - 1 for point in points])
         assert set(own) == set(range(5))
         distances = ((x[:, None] - np.array([x[own == k].mean(axis=0) for k in range(5)])) ** 2).sum(axis=2)
         assert np.mean(distances.argmin(axis=1) == own) >= 0.98
@@ -245,7 +263,9 @@ def test_clusters_are_tight_and_their_rates_right(spark, data_dir):
             assert result[members[0]["customerid"]].cluster_churn_rate == pytest.approx(np.mean(left) if left else None)
 
 
-@pytest.mark.parametrize(("values", "expected"), [([3.0] * 4, 1), ([1.0, 1.0, 2.0, 9.0], 3), ([0.0] * 900 + [1, 2, 3, 4, 1e9], 5)])
+@pytest.mark.parametrize(
+    ("values", "expected"), [([3.0] * 4, 1), ([1.0, 1.0, 2.0, 9.0], 3), ([0.0] * 900 + [1, 2, 3, 4, 1e9], 5)]
+)
 def test_there_are_five_clusters_unless_there_are_fewer_points(spark, values, expected):
     points = small_table(spark, [(float(value), 7.0) for value in values], "x double, constant double")
     segments = clusters.fit_segments(points, measures=["x", "constant"])

@@ -15,7 +15,10 @@ from keepline.session import settings, small_table
 def skewed_rows(count: int = 600) -> list[tuple]:
     rng = random.Random(3)
     keys = ["hot"] * 10 + [None] * 4 + [f"k{n}" for n in range(16)]
-    return [(rng.choice(keys), place, rng.randint(0, 9), rng.choice([None, rng.random()])) for place in rng.sample(range(count), count)]
+    return [
+        (rng.choice(keys), place, rng.randint(0, 9), rng.choice([None, rng.random()]))
+        for place in rng.sample(range(count), count)
+    ]
 
 
 def table(spark, records):
@@ -47,14 +50,16 @@ def test_running_values_do_not_depend_on_slicing(spark, slice_rows, keys):
 def test_one_key_with_crowded_values_is_spread_over_the_tasks(spark):
     crowded = spark.range(40_000).select(F.lit("hot").alias("key"), (0.5 + F.col("id") * 1e-15).alias("score"), "id")
     with settings(spark, {ordered.SLICE_ROWS: "500", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = ordered.accumulate(crowded, ["key"], ["score"], sums=["id"]).select(F.spark_partition_id(), "id_before")
+        summed = ordered.accumulate(crowded, ["key"], ["score"], sums=["id"])
+        result = summed.select(F.spark_partition_id(), "id_before")
         assert max(Counter(task for task, _ in result.collect()).values()) < 40_000 / 3
 
 
 def test_latest_keeps_whole_rows(spark):
     records = skewed_rows()
     expected = {record[0]: record for record in sorted(records, key=lambda record: (record[2], record[1]))}
-    assert {row.key: tuple(row) for row in skew.latest(table(spark, records), ["key"], ["amount", "place"]).collect()} == expected
+    newest = skew.latest(table(spark, records), ["key"], ["amount", "place"])
+    assert {row.key: tuple(row) for row in newest.collect()} == expected
 
 
 @pytest.mark.parametrize("threshold", ["1000", "1"])
@@ -74,4 +79,5 @@ def test_a_salted_join_equals_a_plain_one(spark):
     facts = table(spark, skewed_rows() * 2)
     dimension = small_table(spark, [("hot", 1), ("k1", 2), ("unused", 3), (None, 4)], "key string, value int")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert Counter(skew.join_hot_keys_salted(facts, dimension, "key").collect()) == Counter(facts.join(dimension, "key").collect())
+        salted = skew.join_hot_keys_salted(facts, dimension, "key")
+        assert Counter(salted.collect()) == Counter(facts.join(dimension, "key").collect())

@@ -24,15 +24,23 @@ from tests.support import (
 
 # Per stream: its table, how to start it and how to read what it has stored.
 STREAMS = {
-    "stream_ingest_files": ("landing_files", ingest.start_ingest, lambda spark, folder: RawLayer(spark, folder).ledger()),
+    "stream_ingest_files": (
+        "landing_files", ingest.start_ingest, lambda spark, folder: RawLayer(spark, folder).ledger()
+    ),
     "stream_clean_to_processed": ("customer_updates", updates.start_cleaning, updates.read_cleaned),
     "stream_score_updates": ("customer_updates", None, updates.read_scored),
-    "stream_current_churn": ("customer_updates", updates.start_current_churn, lambda *at: updates.current_churn(*at).read()),
-    "stream_weekly_churn": ("customer_updates", updates.start_weekly_churn, lambda *at: updates.weekly_churn(*at).read()),
+    "stream_current_churn": (
+        "customer_updates", updates.start_current_churn, lambda *at: updates.current_churn(*at).read()
+    ),
+    "stream_weekly_churn": (
+        "customer_updates", updates.start_weekly_churn, lambda *at: updates.weekly_churn(*at).read()
+    ),
     "stream_high_risk_alerts": ("score_log", scores.start_watch_list, lambda *at: scores.watch_list(*at).read()),
     "stream_model_monitor": ("score_log", scores.start_model_monitor, lambda *at: scores.weekly_metrics(*at).read()),
 }
-READERS = {"landing_files": ingest.read_uploads, "customer_updates": updates.read_updates, "score_log": scores.read_scores}
+READERS = {
+    "landing_files": ingest.read_uploads, "customer_updates": updates.read_updates, "score_log": scores.read_scores
+}
 
 
 def deliver(inbox: Path, table: str, records: list[dict]) -> None:
@@ -58,7 +66,9 @@ def test_pieces_restarts_and_replays_do_not_change_the_result(spark, odd, odd_di
 
     def run_and_compare(data_dir: str) -> None:
         start(READERS[table](spark, str(inbox), files_per_batch=1), str(folder)).awaitTermination()
-        assert_same_rows(rows(read(spark, str(folder)).drop("batch_no")), duckdb_rows(getattr(streams_sql, name.upper()), data_dir))
+        assert_same_rows(
+            rows(read(spark, str(folder)).drop("batch_no")), duckdb_rows(getattr(streams_sql, name.upper()), data_dir)
+        )
 
     deliver(inbox, table, records[2::3])
     deliver(inbox, table, records[0::3])
@@ -73,7 +83,13 @@ def test_a_stop_between_two_tables_of_one_batch_counts_nobody_twice(spark, tmp_p
 
     def run(update_id: int | None = None, changed: int = 0, contract: str = "") -> list[tuple]:
         if update_id:
-            record = {"update_id": update_id, "changed_at": day(changed), "customerid": "C1", "contract": contract, "churn": "No"}
+            record = {
+                "update_id": update_id,
+                "changed_at": day(changed),
+                "customerid": "C1",
+                "contract": contract,
+                "churn": "No",
+            }
             deliver(inbox, "customer_updates", [record])
         updates.start_current_churn(updates.read_updates(spark, str(inbox)), folder).awaitTermination()
         return updates.current_churn(spark, folder).read().select("contract", "customers").collect()
@@ -88,7 +104,11 @@ def test_a_stop_between_two_tables_of_one_batch_counts_nobody_twice(spark, tmp_p
 def test_late_updates_are_set_aside_whole_and_once(spark, odd, odd_dir, tmp_path):
     stream = updates.read_updates(spark, tables.location(odd_dir, "customer_updates"))
     updates.start_weekly_churn(stream, str(tmp_path)).awaitTermination()
-    late = {u["update_id"]: u for u in odd["customer_updates"] if (u["landed_at"] - u["changed_at"]).total_seconds() > 168 * 3600}
+    late = {
+        u["update_id"]: u
+        for u in odd["customer_updates"]
+        if (u["landed_at"] - u["changed_at"]).total_seconds() > 168 * 3600
+    }
     assert_same_rows(rows(spark.read.parquet(str(tmp_path / "late")).drop("batch_no")), list(late.values()))
 
 

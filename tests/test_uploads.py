@@ -101,4 +101,6 @@ def test_a_rerun_loads_only_new_files_even_old_looking_ones(spark, tmp_path, dat
 def test_the_crawler_defines_a_catalog_table(spark, odd_dir, tmp_path, database):
     crawl_uploads(spark, f"{odd_dir}/landing_files.parquet", str(tmp_path / "crawl"), database, "uploads")
     types = dict(scan_table(spark, database, "uploads").dtypes)
-    assert [types[name] for name in ("age", "big", "real", "flag", "unused")] == ["bigint", "double", "double", "boolean", "string"]
+    assert [types[name] for name in ("age", "big", "real", "flag", "unused")] == [
+        "bigint", "double", "double", "boolean", "string"
+    ]
