@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepline.models.classifier import EVALUATION, FROM_CHANNELS
 from keepline.models.registry import ModelRegistry
+from keepline.operators.features import FeatureList
 from keepline.plans import etl, export, findings, flow, ingest, scoring, training
 from keepline.queries import lake, modelling, reports, scores, steps, streams, training_data
 from keepline.schema import PROCESSED_COLUMNS, TREE_NODE_SCHEMA, UPDATE_SCHEMA
 from keepline.session import build_session
-from keepline.sources import files
-from keepline.sources.channels import HANDOVER_FEATURES
 from keepline.sources.lake import publish_table, read_processed, scan_table
 from keepline.streaming import ingest as upload_stream
 from keepline.streaming import scores as score_streams
@@ -100,12 +99,17 @@ def export_sets(spark: SparkSession, processed: str, output: str):
 
 @command
 def train(
-    spark: SparkSession, train: str, validation: str, output: str, columns: str = "", rounds: int = FROM_CHANNELS.rounds
+    spark: SparkSession,
+    train: str,
+    validation: str,
+    output: str,
+    features: str = "",
+    rounds: int = FROM_CHANNELS.rounds,
 ):
-    """Fit the classifier on training files. Give an export's columns.json unless they have the hand-over layout."""
-    names = files.read_json(spark, columns)[1:] if columns else HANDOVER_FEATURES
+    """Fit the classifier on training files. Give an export's features.json unless they have the hand-over layout."""
+    layout = FeatureList.load(spark, features) if features else training.HANDOVER
     settings = replace(FROM_CHANNELS, rounds=rounds)
-    return training.train_from_channels(spark, train, validation, output, names, settings).orderBy("round_no")
+    return training.train_from_channels(spark, train, validation, output, layout, settings).orderBy("round_no")
 
 
 @command

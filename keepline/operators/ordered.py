@@ -23,7 +23,7 @@ _DEFAULT_SLICE_ROWS = 50_000
 _SLICES_PER_PARTITION = 8
 _MAX_HALVINGS = 15
 _SAMPLES_PER_SLICE = 16
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "mode": "FAILFAST"}
 
 
 def accumulate(

@@ -42,6 +42,9 @@ from keepline.sources.lake import publish_table, read_processed
 
 log = logging.getLogger(__name__)
 
+# Any field of a handed-over line may be missing, so all of them count as numbers.
+HANDOVER = FeatureList(list(HANDOVER_FEATURES), {})
+
 
 def validate_channels(lines: DataFrame, quarantine: str, columns: Sequence[str] = HANDOVER_FEATURES) -> DataFrame:
     """Store the training lines that can't be used, and count all lines per channel and status."""
@@ -55,24 +58,25 @@ def train_from_channels(
     train_folder: str,
     validation_folder: str,
     output: str,
-    columns: Sequence[str] = HANDOVER_FEATURES,
+    features: FeatureList = HANDOVER,
     settings: Boosting = FROM_CHANNELS,
 ) -> DataFrame:
     """Fit the classifier on training files and return its losses after every boosting round.
 
     ``output`` gets the ``model``, that ``history`` and the ``rejected`` lines. It is published only
-    if the saved model, loaded again, gives every validation line the same score.
+    if the saved model, loaded again, gives every validation line the same score. Given the
+    ``features`` of an export, the model can go on to score processed customers.
     """
 
     def fill(staging: str) -> None:
         lines = read_channel_lines(spark, train_folder, TRAIN).unionByName(
             read_channel_lines(spark, validation_folder, VALIDATION)
         )
-        checked = check_lines(lines, columns)
+        checked = check_lines(lines, features.names, len(features.indicators))
         rejected_lines(checked).write.parquet(f"{staging}/rejected")
         usable = checkpoint(checked.where(F.col("status") == OK).select("channel", "label", "features"))
         train, validation = (usable.where(F.col("channel") == channel) for channel in (TRAIN, VALIDATION))
-        model, history = train_with_validation(train, validation, FeatureList(list(columns), {}), settings)
+        model, history = train_with_validation(train, validation, features, settings)
         history.write.parquet(f"{staging}/history")
         write_model(spark, model, f"{staging}/model")
         _require_same_scores(model, load_model(spark, f"{staging}/model"), validation)

@@ -12,8 +12,8 @@ from keepline.models.registry import ModelRegistry
 from keepline.operators.features import labelled
 from keepline.operators.history import merge_updates
 from keepline.operators.skew import spread
-from keepline.operators.splitting import TEST, side
-from keepline.plans import scoring, training
+from keepline.operators.splitting import TEST, TRAIN, side
+from keepline.plans import export, scoring, training
 from keepline.queries import tables
 from keepline.schema import PROCESSED_COLUMNS
 from keepline.session import scratch_folder
@@ -27,6 +27,14 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output}/scores").withColumn("test_auc", F.lit(metrics["test_auc"]).cast("double"))
 
 
+def train_from_exported_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export train and test files, fit on the former, and return the loss on both after every boosting round."""
+    sets, output = scratch_folder(spark), scratch_folder(spark)
+    export.export_training_sets(spark, tables.processed_layer(spark, data_dir), sets)
+    features = export.exported_features(spark, sets)
+    return training.train_from_channels(spark, f"{sets}/{TRAIN}", f"{sets}/{TEST}", output, features)
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier, then load it and score each updated customer's newest record."""
     model_folder = scratch_folder(spark)

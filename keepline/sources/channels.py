@@ -49,18 +49,20 @@ def read_channel_lines(spark: SparkSession, folder: str, channel: str) -> DataFr
     )
 
 
-def check_lines(lines: DataFrame, columns: Sequence[str] = HANDOVER_FEATURES) -> DataFrame:
+def check_lines(lines: DataFrame, columns: Sequence[str] = HANDOVER_FEATURES, indicators: int = 0) -> DataFrame:
     """Give every ``line`` a ``status``, and the good ones their ``label`` and ``features``.
 
     The CSV parser alone would pad short lines and accept padded or spelt-out numbers, so a line is
-    tested against the format first. The status is the first fault found, or 'ok'.
+    tested against the format first. The status is the first fault found, or 'ok'. The last
+    ``indicators`` columns must be 0 or 1.
     """
+    well_formed = rf"[^,]*+(?:,(?:{DECIMAL})?+){{{len(columns) - indicators}}}+(?:,[01])*+"
     line, label = F.col("line"), F.substring_index("line", ",", 1)
     status = (
         F.when(line.isNull() | (line == ""), "empty")
         .when(count_commas(line) != len(columns), "field_count")
         .when(~(matches(label, DECIMAL) & label.try_cast("double").isin(0.0, 1.0)), "bad_label")
-        .when(~matches(line, rf"[^,]*+(?:,(?:{DECIMAL})?+)*+"), "bad_feature")
+        .when(~matches(line, well_formed), "bad_feature")
         .otherwise(OK)
     )
     schema = _line_schema(len(columns), DoubleType())

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest import mock
@@ -99,6 +100,12 @@ def rows(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode=mode)
+    return printed.getvalue()
+
+
 def _sort_key(value):
     if isinstance(value, list):
         return 1, [_sort_key(item) for item in value]

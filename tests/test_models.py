@@ -14,9 +14,10 @@ from keepline.models import calibration, classifier, clusters, selection, stored
 from keepline.models.registry import ModelRegistry
 from keepline.models.stored_trees import StoredTrees
 from keepline.operators.features import FeatureList, labelled
+from keepline.operators.predictions import log_loss
 from keepline.operators.ranking import auc_of
 from keepline.operators.splitting import TEST, side
-from keepline.plans import scoring, training
+from keepline.plans import export, scoring, training
 from keepline.queries import modelling, scores, tables
 from keepline.queries.tables_sql import CUSTOMERS, LABELLED, NEWEST_UPDATES
 from keepline.session import small_table
@@ -153,6 +154,25 @@ def test_training_from_files_reports_true_losses(spark, tmp_path):
     assert last.validation_loss <= -0.9 * (rate * math.log(rate) + (1 - rate) * math.log(1 - rate))
 
 
+@pytest.mark.parametrize("data_dir", ["given", "odd"], indirect=True)
+def test_a_model_fitted_on_exported_files_scores_processed_customers(spark, data_dir, tmp_path):
+    layer, sets, output = tables.processed_layer(spark, data_dir), str(tmp_path / "sets"), str(tmp_path / "out")
+    exported = export.export_training_sets(spark, layer, sets)
+    # A made-up line whose indicators are deliberately missing.
+    features = export.exported_features(spark, sets)
+    (tmp_path / "sets/train/corrupted.csv").write_text("1" + "," * len(features.names) + "\n")
+    short = replace(classifier.FROM_CHANNELS, rounds=3)
+    last = max(training.train_from_channels(spark, f"{sets}/train", f"{sets}/test", output, features, short).collect())
+    rejected = spark.read.parquet(f"{output}/rejected").count()
+    assert last.train_rows + last.validation_rows + rejected == exported["train_rows"] + exported["test_rows"] + 1
+
+    # Training files hold decimal numbers only, so customers with an infinite one are set aside.
+    finite = ~F.arrays_overlap(F.array_compact(features.values()), F.lit([math.inf, -math.inf]))
+    test = side(selection.split_labelled(read_processed(spark, layer)), TEST).where(finite)
+    loss = log_loss(classifier.load_model(spark, f"{output}/model").score(test)).first()
+    assert (loss.n, loss.log_loss) == (last.validation_rows, pytest.approx(last.validation_loss))
+
+
 def test_cross_validation_never_lets_a_model_see_its_fold(spark):
     # The label is noise, and each customer's number gives it away only to a model that has seen them.
     noise = spark.range(600).selectExpr("string(id) AS customerid", "if(hash(id) > 0, 'Yes', 'No') AS churn", "id AS x")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from importlib import import_module
 
 import pytest
 
 from keepline.cli import named_queries
 from keepline.session import settings
-from tests.support import assert_same_rows, data_folder, duckdb_rows, rows
+from tests.support import assert_same_rows, data_folder, duckdb_rows, plan_of, rows
 
 QUERIES = named_queries()
 SQL = {
@@ -19,7 +20,9 @@ SQL = {
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(rows(QUERIES[name](spark, data_dir)), duckdb_rows(SQL[name], data_dir))
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same_rows(rows(result), duckdb_rows(SQL[name], data_dir))
 
 
 @pytest.mark.parametrize("name", SQL)

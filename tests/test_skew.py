@@ -55,6 +55,21 @@ def test_one_key_with_crowded_values_is_spread_over_the_tasks(spark):
         assert max(Counter(task for task, _ in result.collect()).values()) < 40_000 / 3
 
 
+@pytest.mark.parametrize(
+    "order",
+    [
+        "timestamp_micros((id - 100) * 9000000000000001)",
+        "CASE id WHEN 0 THEN double('-inf') WHEN 199 THEN double('nan') ELSE id * 1e-320 END",
+        "concat('\"', chr(92), chr(0), lpad(string(id), 3, '0'))",
+    ],
+)
+def test_slices_can_be_cut_at_any_value(spark, order):
+    rows = spark.range(200).select("id", F.expr(order).alias("place"), F.lit(1).alias("rows"))
+    with settings(spark, {ordered.SLICE_ROWS: "1", "spark.sql.session.timeZone": "Asia/Kolkata"}):
+        summed = ordered.accumulate(rows, [], ["place"], sums=["rows"])
+        assert sorted(summed.select("id", "rows_before").collect()) == [(n, n) for n in range(200)]
+
+
 def test_latest_keeps_whole_rows(spark):
     records = skewed_rows()
     expected = {record[0]: record for record in sorted(records, key=lambda record: (record[2], record[1]))}
