@@ -16,9 +16,9 @@ from keepline.models.registry import ModelRegistry
 from keepline.operators.features import FeatureList
 from keepline.plans import etl, export, findings, flow, ingest, scoring, training
 from keepline.queries import lake, modelling, reports, scores, steps, streams, training_data
-from keepline.schema import PROCESSED_COLUMNS, TREE_NODE_SCHEMA, UPDATE_SCHEMA
+from keepline.schema import KEY, PROCESSED_COLUMNS, TREE_NODE_SCHEMA, UPDATE_SCHEMA
 from keepline.session import build_session
-from keepline.sources.lake import publish_table, read_processed, scan_table
+from keepline.sources.lake import publish_table, read_processed
 from keepline.streaming import ingest as upload_stream
 from keepline.streaming import scores as score_streams
 from keepline.streaming import updates as update_streams
@@ -61,8 +61,12 @@ def crawl(spark: SparkSession, uploads: str, output: str, database: str, table:
 
 
 @command
-def clean(spark: SparkSession, job_name: str, database: str, table: str, output: str):
-    """Clean a raw catalog table into the processed Parquet layer."""
+def clean(
+    spark: SparkSession, job_name: str, database: str, table: str, output: str, source: str = "", format: str = "csv"
+):
+    """Clean a raw catalog table into the processed Parquet layer. Files in a source are registered as it first."""
+    if source:
+        ingest.register_extract(spark, source, database, table, format)
     return etl.run_etl(spark, job_name, database, table, output)
 
 
@@ -73,9 +77,9 @@ def append(spark: SparkSession, updates: str, output: str, run_no: int):
 
 
 @command
-def upsert(spark: SparkSession, database: str, table: str, updates: str, output: str, batch_no: int):
-    """Merge a batch of updates, numbered from 1, into the current customers, who start as the raw table."""
-    etl.start_current_customers(scan_table(spark, database, table), output)
+def upsert(spark: SparkSession, processed: str, updates: str, output: str, batch_no: int):
+    """Merge a batch of updates, numbered from 1, into the current customers, who start as the processed extract."""
+    etl.start_current_customers(read_processed(spark, processed), output)
     etl.upsert_customers(_read_updates(spark, updates), output, batch_no)
 
 
@@ -92,9 +96,9 @@ def sql(spark: SparkSession, processed: str, database: str, text: str, output: s
 
 
 @command
-def export_sets(spark: SparkSession, processed: str, output: str):
-    """Write train and test files from the processed layer."""
-    return export.export_training_sets(spark, processed, output)
+def export_sets(spark: SparkSession, processed: str, output: str, row_key: str = KEY):
+    """Write train and test files from the processed layer. For uploads, which may lack ids, the key is path,line_no."""
+    return export.export_training_sets(spark, processed, output, row_key.split(","))
 
 
 @command

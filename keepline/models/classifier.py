@@ -96,7 +96,7 @@ def train_classifier(encoded: DataFrame, features: FeatureList, settings: Boosti
         # A leaf may hold a twentieth of a very small table, or no split would be allowed.
         minInstancesPerNode=max(1, min(settings.min_leaf_rows, total // 20)),
     )
-    trees = learner.fit(_in_fixed_order(rows, total).select("label", _tree_input(features)))
+    trees = learner.fit(_training_set(rows, total, features))
     trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
     return ChurnModel(features, settings, trees)
 
@@ -106,15 +106,16 @@ def _one_row_per_label(spark: SparkSession, features: FeatureList) -> DataFrame:
     return spark.range(2).select(F.col("id").alias("label"), blank.alias("features"))
 
 
-def _in_fixed_order(rows: DataFrame, total: int) -> DataFrame:
-    """Store the ``total`` rows in partitions of even size.
+def _training_set(rows: DataFrame, total: int, features: FeatureList) -> DataFrame:
+    """Store the ``total`` rows as the trees see them, in partitions of even size.
 
     Boosting pairs rows with their residuals by position. The checkpoint fixes that order, so a
     partition that is lost with its executor comes back exactly as it was.
     """
     enough = max(cores(rows.sparkSession), math.ceil(total / _MAX_ROWS_PER_TASK))
     tasks = max(1, min(math.ceil(total / _MIN_ROWS_PER_TASK), enough))
-    return checkpoint(rows.repartition(tasks).sortWithinPartitions("label", "features"))
+    ordered = rows.repartition(tasks).sortWithinPartitions(F.xxhash64("label", "features"))
+    return checkpoint(ordered.select("label", _tree_input(features)))
 
 
 def write_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:

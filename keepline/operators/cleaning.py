@@ -94,11 +94,10 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def type_customer_fields(text_records: DataFrame) -> DataFrame:
-    """Give records read from CSV the raw layer's types. What can't be read becomes null."""
-    return text_records.withColumns(
-        {name: _READERS[kind](F.col(name)) for name, kind in CUSTOMER_FIELDS.items() if kind in _READERS}
-    )
+def type_customer_fields(records: DataFrame) -> DataFrame:
+    """Type the number and flag fields that are still text, as they are in uploads. What can't be read becomes null."""
+    readers = {name: _READERS.get(CUSTOMER_FIELDS.get(name)) for name in string_columns(records)}
+    return records.withColumns({name: read(F.col(name)) for name, read in readers.items() if read})
 
 
 def identified(df: DataFrame) -> DataFrame:

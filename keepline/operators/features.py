@@ -15,7 +15,7 @@ from keepline.functions.columns import column, stack, text_array
 from keepline.functions.measures import churn_label
 from keepline.operators.cleaning import string_columns
 from keepline.operators.ordered import accumulate
-from keepline.schema import CHURN, KEY, LEFT, STAYED
+from keepline.schema import CHURN, LEFT, NOT_FEATURES, STAYED
 from keepline.sources import files
 
 # An encoded row is as wide as the feature list. Beyond this, a column is an id rather than a category.
@@ -62,7 +62,7 @@ def number_or_null(name: str) -> Column:
     return F.nanvl(column(name).cast("double"), F.lit(None).cast("double"))
 
 
-def fit_categories(df: DataFrame, exclude: Iterable[str] = (KEY, CHURN)) -> DataFrame:
+def fit_categories(df: DataFrame, exclude: Iterable[str] = NOT_FEATURES) -> DataFrame:
     """List the features of a table: its numbers, then one indicator per value of each text column.
 
     Columns keep their order and values are in code-point order, which fixes ``feature_no``.
@@ -108,8 +108,13 @@ class FeatureList:
     numbers: Sequence[str]
     categories: Mapping[str, Sequence[str]]
 
+    def __post_init__(self) -> None:
+        if self.categories and len(self.names) > MAX_FEATURES:
+            widest = max(self.categories, key=lambda name: len(self.categories[name]))
+            raise ValueError(f"more than {MAX_FEATURES} features; exclude id-like columns such as {widest}")
+
     @classmethod
-    def learn(cls, df: DataFrame, exclude: Iterable[str] = (KEY, CHURN)) -> FeatureList:
+    def learn(cls, df: DataFrame, exclude: Iterable[str] = NOT_FEATURES) -> FeatureList:
         """Learn the list from every row of a table, in the order that :func:`fit_categories` reports."""
         numbers, texts = _feature_columns(df, exclude)
         cells = df.select(F.posexplode(F.array(*map(column, texts)).cast("array<string>")).alias("place", "value"))
@@ -117,9 +122,20 @@ class FeatureList:
         categories = {name: [] for name in texts}
         for place, value in sorted(found):
             categories[texts[place]].append(value)
-        if len(numbers) + len(found) > MAX_FEATURES:
-            widest = max(categories, key=lambda name: len(categories[name]))
-            raise ValueError(f"more than {MAX_FEATURES} features; exclude id-like columns such as {widest}")
+        return cls(numbers, categories)
+
+    @classmethod
+    def from_table(cls, listed: DataFrame, texts: Sequence[str] = ()) -> FeatureList:
+        """Read the table of :func:`fit_categories`.
+
+        A text column without values has no row there; name the text columns in ``texts`` to keep it.
+        """
+        numbers, categories = [], {name: [] for name in texts}
+        for source, value in listed.orderBy("feature_no").select("source_column", "category").take(MAX_FEATURES + 1):
+            if value is None:
+                numbers.append(source)
+            else:
+                categories.setdefault(source, []).append(value)
         return cls(numbers, categories)
 
     @classmethod

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.functions.text import non_blank
-from keepline.operators.cleaning import BLANK_MEANS_UNKNOWN, clean_customers
+from keepline.operators.cleaning import BLANK_MEANS_UNKNOWN, clean_customers, type_customer_fields
 from keepline.operators.history import as_first_records, clean_updates, newest_per_customer
 from keepline.operators.quality import preview
 from keepline.schema import CUSTOMER_COLUMNS, KEY, PROCESSED_SCHEMA
@@ -31,7 +31,7 @@ def run_etl(spark: SparkSession, job_name: str, database: str, table: str, outpu
     """
 
     def fill(staging: str) -> files.Record:
-        processed = clean_customers(scan_table(spark, database, table))
+        processed = clean_customers(type_customer_fields(scan_table(spark, database, table)))
         first_rows = [row.asDict() for row in preview(processed, PREVIEW_COLUMNS).collect()]
         log.info("%s writes:\n%s%s", job_name, processed.schema.treeString(), "\n".join(map(str, first_rows)))
         return {"rows": write_counted(processed, staging), "schema": dict(processed.dtypes), "preview": first_rows}

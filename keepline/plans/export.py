@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keepline.functions.columns import column
 from keepline.operators.features import FeatureList, bools_to_ints, encode_label, label_first, nan_to_null, one_hot
 from keepline.operators.splitting import TEST, TRAIN, split_train_test
-from keepline.schema import CHURN, KEY
+from keepline.schema import CHURN, KEY, NOT_FEATURES
 from keepline.session import side_by_side
 from keepline.sources import files
 from keepline.sources.channels import read_training_csv, write_training_csv
@@ -32,7 +32,7 @@ def export_training_sets(
 
     def fill(staging: str) -> files.Record:
         processed = read_processed(spark, processed_folder)
-        features = FeatureList.learn(processed, exclude=[*row_key, KEY, CHURN])
+        features = FeatureList.learn(processed, exclude=[*row_key, *NOT_FEATURES])
         features.save(spark, f"{staging}/features.json")
         files.write_json(spark, f"{staging}/columns.json", ["label", *features.names])
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from keepline.sources.lake import publish_table, register_table
+from keepline.sources.lake import RAW_CSV_OPTIONS, ingest_raw, publish_table, register_table
 from keepline.sources.raw_layer import RawLayer
 from keepline.sources.uploads import Uploads
 
@@ -15,6 +15,13 @@ MAX_COLUMNS = 100_000
 _TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
 
 
+def register_extract(spark: SparkSession, path: str, database: str, table: str, format: str = "csv") -> str:
+    """Publish well-formed raw files of one layout as a catalog table, where they are and with detected types."""
+    if format != "csv":
+        return register_table(spark, database, table, path, format)
+    return register_table(spark, database, table, path, format, ingest_raw(spark, path).schema, **RAW_CSV_OPTIONS)
+
+
 def ingest_uploads(spark: SparkSession, uploads: str, raw_folder: str, database: str, table: str) -> RawLayer:
     """Load the files that the ledger doesn't know yet, and register the raw table.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keepline.functions.measures import churn_label
 from keepline.models.classifier import load_model
@@ -27,11 +26,10 @@ def score_customers(processed: DataFrame, model: StoredTrees, output: str) -> Da
     return publish_table(model.score(processed).select(KEY, "score", "prediction"), output)
 
 
-def encode_updates(updates: DataFrame, features_file: str) -> DataFrame:
-    """Encode each update once with a saved feature list, counting the values that the list doesn't know."""
-    features = FeatureList.load(updates.sparkSession, features_file)
+def encode_updates(updates: DataFrame, features: FeatureList) -> DataFrame:
+    """Encode each update once with an earlier feature list, counting the values that the list doesn't know."""
     return clean_customers(updates.select("update_id", *CUSTOMER_COLUMNS).drop(KEY).distinct()).select(
-        F.col("update_id"),
+        "update_id",
         churn_label().alias("label"),
         features.values().alias("features"),
         features.unseen().alias("n_unseen"),

@@ -6,6 +6,7 @@ from keepline.queries.tables_sql import (
     DECIMAL,
     FIELDS,
     NEWEST_UPDATES,
+    TEXT_FIELDS,
     UPDATES,
     UPLOAD_TABLES,
     category_values,
@@ -65,7 +66,6 @@ _UNREADABLE = {
     "totalcharges": f"{number('raw')} IS NULL",
     "churn": "trim(raw, ' ') NOT IN ('Yes', 'No')",
 }
-_TEXT_FIELDS = [name for name in FIELDS.split(", ") if name not in ("monthlycharges", "paperless", "supportcalls")]
 CLEANING_AUDIT = f"WITH processed AS {CUSTOMERS}" + " UNION ALL ".join(
     f"""
 SELECT '{name}' AS column_name, count(*) AS n_rows, count(*) - count(raw) AS raw_null,
@@ -75,7 +75,7 @@ SELECT '{name}' AS column_name, count(*) AS n_rows, count(*) - count(raw) AS raw
        (SELECT count(*) - count({name}) FROM processed) AS null_after,
        {"raw_null + blank + unreadable" if name == "totalcharges" else "0"} AS zero_filled
 FROM (SELECT {name} AS raw FROM raw_customers)"""
-    for name in _TEXT_FIELDS
+    for name in TEXT_FIELDS
 )
 
 _TYPES = {

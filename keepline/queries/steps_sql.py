@@ -1,14 +1,13 @@
 """The results of :mod:`keepline.queries.steps` in DuckDB SQL."""
 
-from keepline.queries.tables_sql import CUSTOMERS, FIELDS, LABEL, number, whole_number
+from keepline.queries.tables_sql import CUSTOMERS, LABEL, TEXT_FIELDS, number, whole_number
 from keepline.queries.training_data_sql import FEATURES, KNOWN_VALUES
 
-_TEXTS = [name for name in FIELDS.split(", ") if name not in ("monthlycharges", "paperless", "supportcalls")]
 _BLANKED = ("gender", "partner", "dependents", "contract", "paymentmethod", "totalcharges")
 
 SCAN_TABLE = "SELECT * FROM raw_customers"
 
-TRIM_STRINGS = f"""SELECT * REPLACE ({", ".join(f"trim({c}, ' ') AS {c}" for c in _TEXTS)}) FROM raw_customers"""
+TRIM_STRINGS = f"""SELECT * REPLACE ({", ".join(f"trim({c}, ' ') AS {c}" for c in TEXT_FIELDS)}) FROM raw_customers"""
 
 BLANK_TO_NULL = f"""SELECT * REPLACE ({", ".join(f"nullif({c}, '') AS {c}" for c in _BLANKED)}) FROM ({TRIM_STRINGS})"""
 

@@ -8,6 +8,7 @@ FIELDS = (
     "customerid, gender, partner, dependents, tenure, contract, paymentmethod, monthlycharges, totalcharges, churn, "
     "internetplan, servicearea, paperless, supportcalls"
 )
+TEXT_FIELDS = tuple(name for name in FIELDS.split(", ") if name not in ("monthlycharges", "paperless", "supportcalls"))
 
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 LABEL = "CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END"

@@ -14,7 +14,7 @@ from keepline.plans import export
 from keepline.plans.scoring import encode_updates
 from keepline.plans.training import validate_channels
 from keepline.queries import tables
-from keepline.schema import CHANNEL_LINE_SCHEMA, KEY
+from keepline.schema import CATEGORY_COLUMNS, CHANNEL_LINE_SCHEMA, KEY
 from keepline.session import scratch_folder
 from keepline.sources.lake import publish_table
 
@@ -26,8 +26,7 @@ def fit_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_with_saved_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every update with the feature list that was learned from the extract and saved."""
-    saved = f"{scratch_folder(spark)}/features.json"
-    features.FeatureList.learn(tables.customers(spark, data_dir)).save(spark, saved)
+    saved = features.FeatureList.from_table(fit_categories(spark, data_dir), CATEGORY_COLUMNS)
     return encode_updates(tables.updates(spark, data_dir), saved)
 
 

@@ -43,6 +43,9 @@ CATEGORY_COLUMNS = (
     "tenure_group",
 )
 
+# The id, the label, and the numbers and texts that jobs add to say where a row came from, are never features.
+NOT_FEATURES = (KEY, CHURN, "path", "line_no", "load_no", "update_id", "run_no", "note")
+
 # Later records of one customer beat earlier ones; the log number breaks ties.
 UPDATE_ORDER = ("changed_at", "update_id")
 SCORE_ORDER = ("scored_at", "score_id")

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from keepline.functions.columns import quoted
 from keepline.sources import files
 
+# Raw CSV has a header line, and doubles its inner quotes as in RFC 4180.
+RAW_CSV_OPTIONS = {"header": "true", "escape": '"'}
+
 
 def lower_case_names(df: DataFrame) -> DataFrame:
     """Give every column its trimmed, lower-case name."""
@@ -27,7 +30,7 @@ def ingest_raw(
     """
     reader = spark.read.format(format)
     if format == "csv":
-        reader = reader.options(header=True, escape='"', inferSchema=schema is None, enforceSchema=False)
+        reader = reader.options(**RAW_CSV_OPTIONS, inferSchema=schema is None, enforceSchema=False)
     return lower_case_names((reader if schema is None else reader.schema(schema)).load(path))
 
 

@@ -45,6 +45,12 @@ def test_a_saved_list_encodes_unseen_null_and_missing_values(spark, tmp_path):
     ]
 
 
+def test_the_stored_table_gives_the_learned_list(spark):
+    schema = "x double, plan string, never string"
+    table = small_table(spark, [(None, plan, None) for plan in ("b", "", "\U0001f4f6", "\uff21")], schema)
+    assert FeatureList.from_table(features.fit_categories(table), ["plan", "never"]) == FeatureList.learn(table)
+
+
 def test_thousands_of_categories_are_all_kept(spark):
     wide = spark.range(3000).select(F.format_string("v%04d", "id").alias("area"))
     hot_place = F.array_position(FeatureList.learn(wide).values(), 1.0)

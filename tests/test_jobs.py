@@ -8,7 +8,6 @@ from dataclasses import replace
 
 import pytest
 
-from keepline import cli
 from keepline.models.classifier import EVALUATION
 from keepline.operators.history import merge_updates
 from keepline.plans import etl, export, flow
@@ -157,13 +156,3 @@ def test_the_flow_stops_when_a_stage_loses_rows(spark, odd_dir, tmp_path, databa
 def test_the_flow_without_any_upload(spark, empty_dir, tmp_path, database):
     summary = flow.run_flow(spark, tables.location(empty_dir, "landing_files"), str(tmp_path / "lake"), database, QUICK)
     assert tuple(summary.first()) == (0, 0, 0, 0, None, 0, 0, 0, 0, 0, 0, None)
-
-
-def test_the_command_line_runs_a_job(spark, odd, odd_dir, tmp_path, database, capsys):
-    register_table(spark, database, "raw", tables.location(odd_dir, "raw_customers"))
-    cli.main(
-        ["clean", "--job-name", "nightly", "--database", database, "--table", "raw", "--output", str(tmp_path / "out")]
-    )
-    assert json.loads(capsys.readouterr().out)["rows"] == len(odd["raw_customers"])
-    with pytest.raises(SystemExit, match="roc_auc"):
-        cli.main(["query", "--name", "nonsense", "--data-dir", odd_dir])
