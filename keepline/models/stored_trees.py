@@ -1,7 +1,8 @@
 """Applying a boosted-tree model that is stored as a table with one row per node.
 
 Node 1 is a tree's root and node k has the children 2k and 2k+1. A split sends values below its
-threshold left, and missing ones the way ``missing_left`` says. Leaves add up to log-odds.
+threshold left, and missing ones the way ``missing_left`` says. All else goes right, also for want of
+a threshold or of that flag. Leaves add up to log-odds.
 
 Spark cleans, encodes, partitions and aggregates; each task walks its own Arrow batches through the
 trees. Written as SQL, a model of thousands of nodes would be too large for Spark to compile well.
@@ -52,6 +53,8 @@ class StoredTrees:
         if len(rows) > MAX_NODES:
             raise ValueError(f"a stored model may have at most {MAX_NODES} nodes")
         place = {(row.tree_no, row.node_no): index for index, row in enumerate(rows)}
+        if len(place) < len(rows):
+            raise ValueError("a stored model may hold each node only once")
         features = sorted({row.feature for row in rows if row.feature is not None})
         meanings = {feature: _resolve(feature, encoded_as) for feature in features}
         sources = sorted({source for source, _ in meanings.values()})
@@ -66,7 +69,8 @@ class StoredTrees:
             children = [place.get((row.tree_no, 2 * row.node_no + side)) for side in (0, 1)]
             if None in children:
                 raise ValueError(f"node {row.node_no} of tree {row.tree_no} lacks a child")
-            left[index], threshold[index] = children[0], row.threshold
+            left[index] = children[0]
+            threshold[index] = np.finfo(float).min if row.threshold is None else row.threshold
             slot[index] = input_no[row.feature] + (0 if row.missing_left else len(features))
             credits[children] = credits[index]
             credits[children, sources.index(meanings[row.feature][0])] += values[children] - values[index]

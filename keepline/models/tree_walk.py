@@ -31,8 +31,8 @@ class Forest:
         if len(inputs) == 0:
             return
         matrix = inputs.flatten().to_numpy(zero_copy_only=False).reshape(len(inputs), -1)
-        missing = np.isnan(matrix)
-        doubled = np.hstack([np.where(missing, -np.inf, matrix), np.where(missing, np.inf, matrix)])
+        # This also makes infinite values finite, so only missing ones lie beyond every threshold.
+        doubled = np.hstack([np.nan_to_num(matrix, nan=-np.inf), np.nan_to_num(matrix, nan=np.inf)])
         step = max(1, _CELLS_PER_BLOCK // max(1, len(self.roots)))
         for start in range(0, len(doubled), step):
             block = doubled[start : start + step]

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType
 from keepline.session import checkpoint_counted, shuffle_partitions
 
 # The session setting for the number of rows that one task may sort without being sliced.
-SLICE_ROWS = "keepline.sliceRows"
+SLICE_ROWS = "spark.keepline.sliceRows"
 _DEFAULT_SLICE_ROWS = 50_000
 _SLICES_PER_PARTITION = 8
 _MAX_HALVINGS = 15

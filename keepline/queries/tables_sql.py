@@ -101,4 +101,4 @@ walk AS (
           FROM walk w JOIN walkers r USING ({key}) WHERE w.feature IS NOT NULL) s
     JOIN model_nodes n ON n.tree_no = s.tree_no
      AND n.node_no = 2 * s.node_no
-         + (NOT CASE WHEN x IS NULL OR isnan(x) THEN s.missing_left ELSE x < s.threshold END)::INT)"""
+         + (CASE WHEN x IS NULL OR isnan(x) THEN s.missing_left ELSE x < s.threshold END IS NOT TRUE)::INT)"""

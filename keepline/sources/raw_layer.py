@@ -57,8 +57,8 @@ class RawLayer:
                 ],
             )
             # Counting what was written, rather than parsing again, makes the ledger a check on the write.
-            accepted = self._table(staging, "records").select("path", F.lit(True).alias("good"), CHURN)
-            rejected = self._table(staging, "quarantine").select("path", F.lit(False).alias("good"))
+            accepted = self._table("records", staging).select("path", F.lit(True).alias("good"), CHURN)
+            rejected = self._table("quarantine", staging).select("path", F.lit(False).alias("good"))
             lines = accepted.unionByName(rejected, allowMissingColumns=True)
             lines.unionByName(uploads.files.select("path"), allowMissingColumns=True).groupBy("path").agg(
                 F.count_if("good").alias("accepted"),
@@ -82,9 +82,8 @@ class RawLayer:
         return name
 
     def _read(self, table: str) -> DataFrame:
-        if not self.loads():
-            return small_table(self.spark, [], _SCHEMAS[table])
-        return self._table(f"{self.folder}/load-*", table)
+        loads = [f"{self.folder}/load-{load_no}" for load_no in self.loads()]
+        return self._table(table, *loads) if loads else small_table(self.spark, [], _SCHEMAS[table])
 
-    def _table(self, load: str, table: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(f"{load}/{table}")
+    def _table(self, table: str, *loads: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMAS[table]).parquet(*[f"{load}/{table}" for load in loads])

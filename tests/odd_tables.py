@@ -144,6 +144,12 @@ def _model_nodes(rng: random.Random) -> list[dict]:
                 node |= {"feature": feature, "threshold": threshold, "missing_left": rng.random() < 0.5}
                 waiting += [2 * node_no, 2 * node_no + 1]
             nodes.append(node)
+    # Splits that lack their threshold or their rule for missing values.
+    gaps = [(None, True), (None, False), (None, None), (70.0, None)]
+    for tree_no, (threshold, missing_left) in enumerate(gaps, start=50):
+        split = {"feature": "monthlycharges", "threshold": threshold, "missing_left": missing_left}
+        nodes.append({"tree_no": tree_no, "node_no": 1, "node_value": 0.0, **split})
+        nodes += [{"tree_no": tree_no, "node_no": node_no, "node_value": node_no / 8 - 0.3125} for node_no in (2, 3)]
     # Nodes below a leaf can't be reached and must not count.
     return nodes + [{"tree_no": 2, "node_no": node_no, "node_value": 9.0} for node_no in (2, 3)]
 

@@ -214,12 +214,22 @@ def test_only_a_better_model_is_promoted_and_a_stop_changes_nothing(spark, layer
     assert worse["stored_auc"] == pytest.approx(better["new_auc"])
 
 
+def test_a_split_without_a_threshold_sends_only_missing_values_left(spark):
+    split = {"tree_no": 1, "node_no": 1, "feature": "monthlycharges", "missing_left": True, "node_value": 0.0}
+    leaves = [{"tree_no": 1, "node_no": 2, "node_value": -1.0}, {"tree_no": 1, "node_no": 3, "node_value": 1.0}]
+    customers = small_table(spark, [(None,), (math.nan,), (-math.inf,), (0.0,)], "monthlycharges double")
+    scored = StoredTrees.load(frame(spark, "model_nodes", [split, *leaves])).score(customers)
+    assert [row.prediction for row in scored.collect()] == [0, 0, 1, 1]
+
+
 def test_unusable_node_tables_are_refused(spark, odd, monkeypatch):
     lone_split = {
         "tree_no": 1, "node_no": 1, "feature": "tenure", "threshold": 1.0, "missing_left": True, "node_value": 0.0
     }
     with pytest.raises(ValueError, match="lacks a child"):
         StoredTrees.load(frame(spark, "model_nodes", [lone_split]))
+    with pytest.raises(ValueError, match="only once"):
+        StoredTrees.load(frame(spark, "model_nodes", odd["model_nodes"] * 2))
     monkeypatch.setattr(stored_trees, "MAX_NODES", 5)
     with pytest.raises(ValueError, match="at most 5 nodes"):
         StoredTrees.load(frame(spark, "model_nodes", odd["model_nodes"]))
