@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.functions.columns import column
+from keepline.functions.columns import column, evaluated_once
 from keepline.functions.measures import churn_label, is_finite
 from keepline.schema import KEY
 from keepline.session import checkpoint_counted
@@ -113,7 +113,9 @@ def _settle(points: DataFrame, segments: Segments, k: int) -> Segments:
 
 def segment_customers(processed: DataFrame, segments: Segments) -> DataFrame:
     """Each customer's cluster, if any, with that cluster's churn rate."""
-    placed = processed.select(KEY, segments.nearest()["cluster_no"].alias("cluster_no"), churn_label().alias("label"))
+    cluster_no = evaluated_once(segments.nearest()["cluster_no"])
+    placed = processed.select(KEY, cluster_no.alias("cluster_no"), churn_label().alias("label"))
+    # There is one rate per centre, so the table is safe to broadcast.
     rates = placed.groupBy("cluster_no").agg(F.avg("label").alias("cluster_churn_rate"))
     return placed.join(F.broadcast(rates), "cluster_no", "left").select(
         KEY, F.col("cluster_no").isNotNull().alias("clustered"), "cluster_no", "cluster_churn_rate"

@@ -53,6 +53,7 @@ def cross_validate(processed: DataFrame, folds: int = 5, settings: Boosting = EV
 
     per_fold = side_by_side(processed.sparkSession, [partial(held_out_scores, fold) for fold in range(1, folds + 1)])
     scored = checkpoint(reduce(DataFrame.unionByName, per_fold))
+    # There is one area per fold, so the table is safe to broadcast.
     areas = roc_auc(scored, ["fold"]).select("fold", F.col("auc").alias("fold_auc"))
     return scored.join(F.broadcast(areas), "fold").select(*scored.columns, "fold_auc")
 

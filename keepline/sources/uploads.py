@@ -69,9 +69,10 @@ class Uploads:
         # With so few splits, one large file or Parquet row group would keep the other cores waiting.
         if uploads.rdd.getNumPartitions() < 2 * cores(uploads.sparkSession):
             pieces = _cut_and_spread(pieces)
+        # A plain explode makes Spark add a filter for empty arrays, which would compute the array again.
         lines = (
             _with_layout(pieces)
-            .select(*_LAYOUT, "first_no", F.posexplode("lines").alias("place", "line"))
+            .select(*_LAYOUT, "first_no", F.posexplode_outer("lines").alias("place", "line"))
             .select(*_LAYOUT, (F.col("first_no") + F.col("place")).cast("bigint").alias("line_no"), "line")
         )
         return cls(_with_layout(pending).select(*_FILE), _data_lines(lines))
@@ -160,7 +161,7 @@ class Uploads:
             .where(value != "")
             .select("column_name", kind.alias("kind"))
         )
-        headers = self.files.select(F.explode("names").alias("column_name"), F.lit("header").alias("kind"))
+        headers = self.files.select(F.explode_outer("names").alias("column_name"), F.lit("header").alias("kind"))
         named = values.unionByName(headers).where(F.col("column_name").isNotNull())
         seen = named.groupBy("column_name", "kind").count()
 

@@ -15,6 +15,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     conf = {
         "spark.driver.memory": "4g",
+        # The tables are small, so the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Some tests lose executors far more often than a cluster would.

@@ -9,6 +9,7 @@ import pytest
 from keepline.cli import named_queries
 from keepline.plans import etl
 from keepline.queries import tables
+from keepline.sources.uploads import Uploads
 from tests.support import day, plan_of
 
 QUERIES = named_queries()
@@ -50,5 +51,11 @@ def test_filters_reach_the_scan(spark, odd_dir):
     assert "LessThan(landed_at" in plan_of(etl.landed_before(tables.updates(spark, odd_dir), day(9)), "formatted")
 
 
+def test_uploads_are_not_parsed_again_inside_a_filter(spark, odd_dir):
+    uploads = Uploads.open(spark, tables.location(odd_dir, "landing_files"))
+    for result in (uploads.records(), uploads.quarantined(), uploads.detect_schema()):
+        assert not re.search(r"Condition : .*(split|regexp_replace)\(", plan_of(result, "formatted"))
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan_of(QUERIES["high_risk_customers"](spark, odd_dir)))
