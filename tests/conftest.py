@@ -14,11 +14,13 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
-        "spark.driver.memory": "4g",
-        # The tables are small, so the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # One session runs thousands of jobs, and needs no history of them.
+        "spark.ui.retainedJobs": "50",
+        "spark.ui.retainedStages": "50",
+        "spark.sql.ui.retainedExecutions": "20",
         # Some tests lose executors far more often than a cluster would.
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
