@@ -26,9 +26,9 @@ CONTEXT_CHARS = 40
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, base: boolean, score: double>>"
 
 # Before any evidence, a labeler counts as having been right in this share of so many votes. Many things
-# happen to have the right format, so that labeler starts lower and yields to the context.
+# happen to have the right format or a listed word, so those labelers start lower and yield to the others.
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.9, 20
-_WEAKER_PRIORS = {"format": 0.75}
+_WEAKER_PRIORS = {"format": 0.75, "known_value": 0.8, "known_surname": 0.8}
 _RELIABILITY_RANGE = (0.6, 0.99)
 
 
