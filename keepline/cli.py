@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from keepline.models.classifier import EVALUATION, FROM_CHANNELS
 from keepline.models.registry import ModelRegistry
 from keepline.operators.features import FeatureList
-from keepline.plans import etl, export, findings, flow, ingest, scoring, training
+from keepline.plans import etl, export, findings, flow, ingest, refresh, scoring, training
 from keepline.queries import lake, modelling, reports, scores, steps, streams, training_data
-from keepline.schema import KEY, PROCESSED_COLUMNS, TREE_NODE_SCHEMA, UPDATE_SCHEMA
+from keepline.schema import KEY, TREE_NODE_SCHEMA
 from keepline.session import build_session
-from keepline.sources.lake import publish_table, read_processed
+from keepline.sources.lake import lower_case_names, publish_table, read_processed
 from keepline.streaming import ingest as upload_stream
 from keepline.streaming import scores as score_streams
 from keepline.streaming import updates as update_streams
@@ -45,7 +45,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _read_updates(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(UPDATE_SCHEMA).parquet(location)
+    return lower_case_names(spark.read.parquet(location, mergeSchema=True))
 
 
 @command
@@ -56,7 +56,7 @@ def load_uploads(spark: SparkSession, uploads: str, raw: str, database: str, tab
 
 @command
 def crawl(spark: SparkSession, uploads: str, output: str, database: str, table: str):
-    """Detect one schema over all uploads and define a catalog table with it."""
+    """Detect one schema over all uploads and publish their lines as a catalog table with it."""
     return ingest.crawl_uploads(spark, uploads, output, database, table)
 
 
@@ -70,6 +70,12 @@ def clean(
     return etl.run_etl(spark, job_name, database, table, output)
 
 
+@command
+def refresh_sets(spark: SparkSession, database: str, table: str, processed: str, output: str):
+    """Replace the processed layer and the training files if the raw table has changed."""
+    return refresh.refresh_layers(spark, database, table, processed, output)
+
+
 @command
 def append(spark: SparkSession, updates: str, output: str, run_no: int):
     """Clean and append the updates that no earlier run loaded."""
@@ -86,19 +92,20 @@ def upsert(spark: SparkSession, processed: str, updates: str, output: str, batch
 @command
 def report(spark: SparkSession, processed: str, database: str):
     """Report churn by contract, tenure band and monthly charge."""
-    return findings.churn_findings(spark, processed, database)
+    return findings.churn_findings(spark, etl.as_processed_folder(spark, processed), database)
 
 
 @command
 def sql(spark: SparkSession, processed: str, database: str, text: str, output: str, parameters: str = "{}"):
     """Run SQL over IDENTIFIER(:customers), with parameters given as a JSON object, and store the result."""
+    processed = etl.as_processed_folder(spark, processed)
     return findings.run_adhoc_sql(spark, processed, database, text, output, json.loads(parameters))
 
 
 @command
 def export_sets(spark: SparkSession, processed: str, output: str, row_key: str = KEY):
     """Write train and test files from the processed layer. For uploads, which may lack ids, the key is path,line_no."""
-    return export.export_training_sets(spark, processed, output, row_key.split(","))
+    return export.export_training_sets(spark, etl.as_processed_folder(spark, processed), output, row_key.split(","))
 
 
 @command
@@ -117,15 +124,17 @@ def train(
 
 
 @command
-def evaluate(spark: SparkSession, processed: str, output: str, rounds: int = EVALUATION.rounds):
+def evaluate(spark: SparkSession, processed: str, output: str, rounds: int = EVALUATION.rounds, max_fit_rows: int = 0):
     """Fit the classifier on 80% of the customers and measure it on the rest."""
-    return training.train_and_evaluate(spark, processed, output, replace(EVALUATION, rounds=rounds))
+    settings = replace(EVALUATION, rounds=rounds, max_fit_rows=max_fit_rows or None)
+    return training.train_and_evaluate(spark, etl.as_processed_folder(spark, processed), output, settings)
 
 
 @command
-def fit(spark: SparkSession, processed: str, output: str, rounds: int = EVALUATION.rounds):
+def fit(spark: SparkSession, processed: str, output: str, rounds: int = EVALUATION.rounds, max_fit_rows: int = 0):
     """Fit the classifier on all labelled customers and save it."""
-    training.train_for_service(spark, processed, output, replace(EVALUATION, rounds=rounds))
+    settings = replace(EVALUATION, rounds=rounds, max_fit_rows=max_fit_rows or None)
+    training.train_for_service(spark, etl.as_processed_folder(spark, processed), output, settings)
 
 
 @command
@@ -145,13 +154,14 @@ def deploy(spark: SparkSession, nodes: str, registry: str):
 @command
 def score(spark: SparkSession, processed: str, registry: str, output: str):
     """Score the processed layer with the model in service."""
-    return scoring.score_customers(read_processed(spark, processed), ModelRegistry(spark, registry).load(), output)
+    customers = read_processed(spark, etl.as_processed_folder(spark, processed))
+    return scoring.score_customers(customers, ModelRegistry(spark, registry).load(), output)
 
 
 @command
 def retrain(spark: SparkSession, current: str, registry: str, rounds: int = EVALUATION.rounds):
     """Retrain on the output of upsert, and replace the model in service if the new one is better."""
-    customers = etl.current_customers(spark, current).read().select(*PROCESSED_COLUMNS)
+    customers = etl.current_customers(spark, current).read()
     return training.retrain_and_promote(customers, ModelRegistry(spark, registry), replace(EVALUATION, rounds=rounds))
 
 

@@ -16,8 +16,8 @@ from keepline.functions.measures import clip
 from keepline.models.stored_trees import StoredTrees
 from keepline.operators.features import FeatureList
 from keepline.operators.predictions import apply_threshold
-from keepline.schema import TREE_NODE_SCHEMA
-from keepline.session import checkpoint, cores, scratch_folder, small_table
+from keepline.schema import KEY, TREE_NODE_SCHEMA
+from keepline.session import checkpoint, scratch_folder, small_table
 from keepline.sources import files
 
 log = logging.getLogger(__name__)
@@ -27,11 +27,15 @@ _EXTREME = 1e300
 # Every tree level is one Spark job, so small tasks cost more than they save and large ones don't fit.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_USUAL_TASKS = 8
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a fit. MLlib doesn't penalise leaf values, so a least leaf size keeps trees from memorising."""
+    """Settings of a fit. MLlib doesn't penalise leaf values, so a least leaf size keeps trees from memorising.
+
+    With ``max_fit_rows``, the trees learn from about that many rows at most, chosen by their hash.
+    """
 
     rounds: int = 100
     max_depth: int = 5
@@ -40,6 +44,7 @@ class Boosting:
     colsample: float = 0.8
     seed: int = 42
     min_leaf_rows: int = 20
+    max_fit_rows: int | None = None
 
 
 # The settings of the model that is measured on held-out customers, and of the one fitted from training files.
@@ -62,11 +67,11 @@ def _tree_input(features: FeatureList) -> Column:
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Fitted trees with the feature list and settings that belong to them."""
+    """Fitted trees with their feature list and settings. With nothing to learn from there are none, and no scores."""
 
     features: FeatureList
     settings: Boosting
-    trees: GBTClassificationModel
+    trees: GBTClassificationModel | None
 
     def score(self, processed: DataFrame) -> DataFrame:
         """Add ``score``, the probability of churn, and ``prediction`` to processed customers."""
@@ -74,6 +79,8 @@ class ChurnModel:
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction`` to rows that already have a ``features`` array."""
+        if self.trees is None:
+            return apply_threshold(encoded.withColumn("score", F.lit(None).cast("double")))
         scored = self.trees.transform(encoded.select("*", _tree_input(self.features)))
         score = evaluated_once(vector_to_array("_probability")[1])
         return apply_threshold(scored.select(*map(column, encoded.columns), score.alias("score")))
@@ -81,66 +88,72 @@ class ChurnModel:
 
 def train_classifier(encoded: DataFrame, features: FeatureList, settings: Boosting = EVALUATION) -> ChurnModel:
     """Fit the classifier on rows of ``label`` and ``features``, as :meth:`FeatureList.values` gives them."""
-    rows, total = encoded.select("label", "features"), encoded.count()
+    # An id spreads customers who are alike in everything else.
+    known_by = [name for name in ("label", "features", KEY) if name in encoded.columns]
+    rows, total = encoded.select("label", "features", F.xxhash64(*known_by).alias("lot")), encoded.count()
+    if settings.max_fit_rows is not None and total > settings.max_fit_rows:
+        rows = rows.where(F.col("lot") / 2.0**64 + 0.5 < settings.max_fit_rows / total)
+        total = rows.count()
     if total == 0:
-        log.warning("there is nothing to learn from; every customer will score 0.5")
-        rows = _one_row_per_label(encoded.sparkSession, features)
+        log.warning("there is nothing to learn from; no trees are fitted and every score will be null")
+        return ChurnModel(features, settings, None)
     learner = GBTClassifier(
         featuresCol="_input",
         maxIter=settings.rounds,
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
-        subsamplingRate=settings.subsample if total else 1.0,
+        subsamplingRate=settings.subsample,
         featureSubsetStrategy="all" if settings.colsample >= 1 else str(settings.colsample),
         seed=settings.seed,
-        # A leaf may hold a twentieth of a very small table, or no split would be allowed.
-        minInstancesPerNode=max(1, min(settings.min_leaf_rows, total // 20)),
+        minInstancesPerNode=settings.min_leaf_rows,
     )
     trees = learner.fit(_training_set(rows, total, features))
     trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
     return ChurnModel(features, settings, trees)
 
 
-def _one_row_per_label(spark: SparkSession, features: FeatureList) -> DataFrame:
-    blank = F.array_repeat(F.lit(0.0), len(features.names))
-    return spark.range(2).select(F.col("id").alias("label"), blank.alias("features"))
-
-
 def _training_set(rows: DataFrame, total: int, features: FeatureList) -> DataFrame:
     """Store the ``total`` rows as the trees see them, in partitions of even size.
 
-    Boosting pairs rows with their residuals by position. The checkpoint fixes that order, so a
-    partition that is lost with its executor comes back exactly as it was.
+    MLlib samples by position, so each row's place follows from its ``lot`` and from nothing about the
+    input's layout or the cluster. The checkpoint keeps that order if an executor is lost.
     """
-    enough = max(cores(rows.sparkSession), math.ceil(total / _MAX_ROWS_PER_TASK))
+    enough = max(_USUAL_TASKS, math.ceil(total / _MAX_ROWS_PER_TASK))
     tasks = max(1, min(math.ceil(total / _MIN_ROWS_PER_TASK), enough))
-    ordered = rows.repartition(tasks).sortWithinPartitions(F.xxhash64("label", "features"))
+    ordered = rows.repartition(tasks, "lot").sortWithinPartitions("lot")
     return checkpoint(ordered.select("label", _tree_input(features)))
 
 
 def write_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
     """Write a model's trees, feature list and settings into a folder that doesn't hold them yet."""
-    model.trees.write().session(spark).save(f"{folder}/trees")
+    if model.trees is None:
+        files.write_json(spark, f"{folder}/not_fitted.json", "there were no labelled rows")
+    else:
+        model.trees.write().session(spark).save(f"{folder}/trees")
     model.features.save(spark, f"{folder}/features.json")
     files.write_json(spark, f"{folder}/settings.json", asdict(model.settings))
 
 
 def save_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
     """Save a model to a new folder, all or nothing."""
-    files.publish(spark, folder, lambda staging: write_model(spark, model, staging), {"model": model.trees.uid})
+    made_from = {"model": model.trees and model.trees.uid}
+    files.publish(spark, folder, lambda staging: write_model(spark, model, staging), made_from)
 
 
 def load_model(spark: SparkSession, folder: str) -> ChurnModel:
     """Load a saved model. Nothing but its folder is needed to score with it."""
+    fitted = not files.exists(spark, f"{folder}/not_fitted.json")
     return ChurnModel(
         FeatureList.load(spark, f"{folder}/features.json"),
         Boosting(**files.read_json(spark, f"{folder}/settings.json")),
-        GBTClassificationModel.read().session(spark).load(f"{folder}/trees"),
+        GBTClassificationModel.read().session(spark).load(f"{folder}/trees") if fitted else None,
     )
 
 
 def node_table(spark: SparkSession, model: ChurnModel) -> DataFrame:
     """The model as a table of nodes that :class:`StoredTrees` can score, explain and replay."""
+    if model.trees is None:
+        return small_table(spark, [], TREE_NODE_SCHEMA)
     # Python sees the nodes of MLlib's trees only in their saved form. The settings bound their number.
     saved = scratch_folder(spark)
     model.trees.write().session(spark).save(saved)

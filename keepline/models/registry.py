@@ -7,10 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.models.stored_trees import StoredTrees
+from keepline.operators.features import FeatureList
 from keepline.schema import TREE_NODE_SCHEMA
 from keepline.sources import files
 
 
+def load_version(spark: SparkSession, folder: str) -> StoredTrees:
+    """Load a version's nodes, with the feature list that was saved beside them if it was trained here."""
+    saved = f"{folder}/model/features.json"
+    features = FeatureList.load(spark, saved) if files.exists(spark, saved) else None
+    return StoredTrees.load(spark.read.schema(TREE_NODE_SCHEMA).parquet(f"{folder}/nodes"), fitted_on=features)
+
+
 @dataclass(frozen=True)
 class ModelRegistry:
     """Every version is a folder with a node table in ``nodes``; none is ever changed.
@@ -40,7 +48,7 @@ class ModelRegistry:
         version = self.in_service() if version is None else version
         if version is None:
             raise LookupError(f"no model is in service in {self.folder}")
-        return StoredTrees.load(self.spark.read.schema(TREE_NODE_SCHEMA).parquet(f"{self.path(version)}/nodes"))
+        return load_version(self.spark, self.path(version))
 
     def add(self, nodes: DataFrame) -> int:
         """Save a model that was trained elsewhere as a new version, and return its number."""

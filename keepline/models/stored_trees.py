@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from keepline.functions.columns import column
 from keepline.functions.measures import LOSS_CLIP, THRESHOLD
 from keepline.models import tree_walk
+from keepline.operators.features import FeatureList
 from keepline.operators.predictions import apply_threshold
 from keepline.schema import CATEGORY_COLUMNS, KEY, NUMBER_COLUMNS
 
@@ -44,10 +45,13 @@ class StoredTrees:
     credits: np.ndarray
 
     @classmethod
-    def load(cls, nodes: DataFrame, encoded_as: Sequence[str] | None = None) -> StoredTrees:
+    def load(
+        cls, nodes: DataFrame, encoded_as: Sequence[str] | None = None, fitted_on: FeatureList | None = None
+    ) -> StoredTrees:
         """Load a node table whose features are processed number columns or indicators ``<column>_<value>``.
 
-        With ``encoded_as``, the model reads a ``features`` array with elements of those names instead.
+        The feature list that the model was ``fitted_on`` tells what further columns it reads. With
+        ``encoded_as``, the model reads a ``features`` array with elements of those names instead.
         """
         rows = nodes.orderBy("tree_no", "node_no").take(MAX_NODES + 1)
         if len(rows) > MAX_NODES:
@@ -56,7 +60,7 @@ class StoredTrees:
         if len(place) < len(rows):
             raise ValueError("a stored model may hold each node only once")
         features = sorted({row.feature for row in rows if row.feature is not None})
-        meanings = {feature: _resolve(feature, encoded_as) for feature in features}
+        meanings = {feature: _resolve(feature, encoded_as, fitted_on) for feature in features}
         sources = sorted({source for source, _ in meanings.values()})
         input_no = {feature: index for index, feature in enumerate(features)}
 
@@ -143,12 +147,15 @@ class StoredTrees:
         )
 
 
-def _resolve(feature: str, encoded_as: Sequence[str] | None) -> tuple[str, Column]:
+def _resolve(feature: str, encoded_as: Sequence[str] | None, fitted_on: FeatureList | None) -> tuple[str, Column]:
     """A feature's source column and its value. An indicator of no category column is never set."""
     if encoded_as is not None:
         return feature, F.get("features", encoded_as.index(feature))
-    if feature in NUMBER_COLUMNS:
+    if feature in (fitted_on.numbers if fitted_on else NUMBER_COLUMNS):
         return feature, column(feature)
+    if fitted_on:
+        source, value = fitted_on.indicators[fitted_on.names.index(feature) - len(fitted_on.numbers)]
+        return source, column(source).eqNullSafe(value)
     for source in CATEGORY_COLUMNS:
         if feature.startswith(f"{source}_"):
             return source, column(source).eqNullSafe(feature.removeprefix(f"{source}_"))

@@ -95,9 +95,24 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 
 def type_customer_fields(records: DataFrame) -> DataFrame:
-    """Type the number and flag fields that are still text, as they are in uploads. What can't be read becomes null."""
-    readers = {name: _READERS.get(CUSTOMER_FIELDS.get(name)) for name in string_columns(records)}
-    return records.withColumns({name: read(F.col(name)) for name, read in readers.items() if read})
+    """Give the customer fields the types of the raw layer, whichever were detected. What can't be read becomes null."""
+    typed = {}
+    for name, found in records.dtypes:
+        wanted = CUSTOMER_FIELDS.get(name, found)
+        if found != wanted:
+            text = F.col(name).cast("string")
+            if (found, wanted) == ("double", "bigint"):
+                text = F.when(F.col(name) == F.rint(name), F.col(name).try_cast("bigint").cast("string"))
+            typed[name] = _READERS[wanted](text) if wanted in _READERS else text
+    return records.withColumns(typed)
+
+
+def clean_table(raw: DataFrame) -> DataFrame:
+    """Type and clean a raw table. A ``path`` that says where a row came from is left exactly as it is."""
+    if "path" not in raw.columns:
+        return clean_customers(type_customer_fields(raw))
+    cleaned = clean_customers(type_customer_fields(raw.withColumn("path", F.struct("path"))))
+    return cleaned.withColumn("path", F.col("path.path"))
 
 
 def identified(df: DataFrame) -> DataFrame:

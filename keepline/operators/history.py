@@ -13,7 +13,7 @@ from keepline.functions.text import non_blank
 from keepline.operators.cleaning import clean_customers, identified
 from keepline.operators.ordered import accumulate
 from keepline.operators.skew import latest
-from keepline.schema import CHURN, CUSTOMER_COLUMNS, KEY, LEFT, PROCESSED_COLUMNS, UPDATE_ORDER
+from keepline.schema import CHURN, KEY, LEFT, UPDATE_ORDER
 
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -32,13 +32,13 @@ def as_first_records(processed: DataFrame) -> DataFrame:
 
 def merge_updates(processed: DataFrame, updates: DataFrame) -> DataFrame:
     """The processed table after all updates: each replaces a whole record or adds a customer."""
-    records = as_first_records(processed.select(*PROCESSED_COLUMNS)).unionByName(clean_updates(updates))
+    records = as_first_records(processed).unionByName(clean_updates(updates), allowMissingColumns=True)
     return newest_per_customer(records)
 
 
 def clean_updates(updates: DataFrame) -> DataFrame:
-    """The updates that name a customer, cleaned, with ``changed_at`` and ``update_id``."""
-    return clean_customers(identified(updates.select(*CUSTOMER_COLUMNS, *UPDATE_ORDER)))
+    """The updates that name a customer, cleaned, with ``changed_at``, ``update_id`` and any further columns."""
+    return clean_customers(identified(updates.drop("landed_at", "note")))
 
 
 def newest_records(updates: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -46,7 +46,8 @@ def newest_records(updates: DataFrame, columns: Sequence[str] | None = None) ->
 
     Naming the processed ``columns`` that are needed keeps the others out of the shuffle.
     """
-    return newest_per_customer(clean_updates(updates).select(KEY, *(columns or PROCESSED_COLUMNS[1:]), *UPDATE_ORDER))
+    cleaned = clean_updates(updates)
+    return newest_per_customer(cleaned.select(KEY, *columns, *UPDATE_ORDER) if columns else cleaned)
 
 
 def _contract_history(updates: DataFrame) -> DataFrame:

@@ -3,77 +3,68 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.functions.text import non_blank
-from keepline.operators.cleaning import BLANK_MEANS_UNKNOWN, clean_customers, type_customer_fields
+from keepline.operators.cleaning import BLANK_MEANS_UNKNOWN, clean_customers, clean_table
 from keepline.operators.history import as_first_records, clean_updates, newest_per_customer
 from keepline.operators.quality import preview
-from keepline.schema import CUSTOMER_COLUMNS, KEY, PROCESSED_SCHEMA
+from keepline.schema import KEY, PROCESSED_SCHEMA
 from keepline.sources import files
-from keepline.sources.lake import publish_table, scan_table, write_counted
+from keepline.sources.lake import scan_table, write_counted
 from keepline.sources.merged_table import MergedTable
+from keepline.sources.versions import version_of_files, version_of_rows
 
 log = logging.getLogger(__name__)
 
 PREVIEW_COLUMNS = (*BLANK_MEANS_UNKNOWN, "tenure", "tenure_group")
 
-_APPENDED_SCHEMA = f"update_id bigint, changed_at timestamp, landed_at timestamp, {PROCESSED_SCHEMA}, run_no int"
-
 
 def run_etl(spark: SparkSession, job_name: str, database: str, table: str, output: str) -> files.Record:
     """Clean a raw catalog table into a Parquet folder; return the row count, schema and a preview.
 
-    The folder appears only once it is complete, so a restart after a stop leaves each row once.
+    The folder appears only once it is complete, so a restart after a stop leaves each row once. It is
+    replaced if the table's files have changed since, and otherwise left untouched.
     """
+    raw = scan_table(spark, database, table)
 
     def fill(staging: str) -> files.Record:
-        processed = clean_customers(type_customer_fields(scan_table(spark, database, table)))
+        processed = clean_table(raw)
         first_rows = [row.asDict() for row in preview(processed, PREVIEW_COLUMNS).collect()]
         log.info("%s writes:\n%s%s", job_name, processed.schema.treeString(), "\n".join(map(str, first_rows)))
         return {"rows": write_counted(processed, staging), "schema": dict(processed.dtypes), "preview": first_rows}
 
-    return files.publish(spark, output, fill, {"job": job_name, "database": database, "table": table})
+    made_from = {"job": job_name, "database": database, "table": table}
+    return files.publish(spark, output, fill, made_from, version_of_files(raw))
 
 
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that :func:`append_updates` has loaded, each with its ``run_no``."""
-    return spark.read.schema(_APPENDED_SCHEMA).parquet(folder)
+    """The rows that :func:`append_updates` has loaded, each with its ``run_no``, and every column that any run had."""
+    return spark.read.parquet(folder, mergeSchema=True)
 
 
-def append_updates(
-    updates: DataFrame, folder: str, run_no: int, overlap: timedelta | None = timedelta(days=1)
-) -> files.Record:
+def append_updates(updates: DataFrame, folder: str, run_no: int) -> files.Record:
     """Clean and append the updates that no earlier run loaded, as the partition ``run_no``.
 
-    Each run saves the latest ``landed_at`` so far together with its rows. The next reads only what
-    landed from ``overlap`` before that, and checks only those ids against the folder, so its work
-    follows the new deliveries and not the history. ``overlap=None`` compares everything, for a
-    source that backdates arrivals. Repeating a finished run does nothing.
+    Every offered id is compared with the stored ids, of which only that column is read, so no timestamp
+    can hide an update. Repeating a finished run does nothing; offering it new updates is an error.
     """
-    spark = updates.sparkSession
+    spark, partition = updates.sparkSession, f"{folder}/run_no={run_no}"
+    runs, fresh = files.numbered_children(spark, folder, "run_no="), updates.drop("note")
+    if runs:
+        fresh = fresh.join(spark.read.schema("update_id bigint").parquet(folder), "update_id", "left_anti")
+    if run_no in runs and not fresh.isEmpty():
+        raise FileExistsError(f"{partition} is finished; load the new updates as run {runs[-1] + 1}")
 
     def fill(staging: str) -> files.Record:
-        runs = files.numbered_children(spark, folder, "run_no=")
-        saved = files.read_record(spark, f"{folder}/run_no={runs[-1]}")["landed_micros"] if runs else None
         if runs and runs[-1] > run_no:
             raise ValueError(f"{folder} already holds a run later than {run_no}")
-        recent = F.lit(True)
-        if saved is not None and overlap is not None:
-            recent = F.col("landed_at") >= F.timestamp_micros(F.lit(saved)) - overlap
-        fresh = updates.where(recent).select("update_id", "changed_at", "landed_at", *CUSTOMER_COLUMNS).distinct()
-        if saved is not None:
-            fresh = fresh.join(read_appended(spark, folder).where(recent).select("update_id"), "update_id", "left_anti")
-        written = Observation()
-        latest = F.greatest(F.max(F.unix_micros("landed_at")), F.lit(saved).cast("bigint"))
-        counted = clean_customers(fresh).observe(written, F.count("*").alias("rows"), latest.alias("landed_micros"))
-        counted.write.parquet(staging)
-        return written.get
+        return {"rows": write_counted(clean_customers(fresh.distinct()), staging)}
 
-    return files.publish(spark, f"{folder}/run_no={run_no}", fill)
+    return files.publish(spark, partition, fill)
 
 
 def landed_before(updates: DataFrame, cutoff: datetime | None) -> DataFrame:
@@ -84,18 +75,34 @@ def landed_before(updates: DataFrame, cutoff: datetime | None) -> DataFrame:
 def current_customers(spark: SparkSession, folder: str) -> MergedTable:
     """The table with one current row per customer, and the ``changed_at`` and ``update_id`` it came with."""
     schema = f"{PROCESSED_SCHEMA}, changed_at timestamp, update_id bigint"
-    return MergedTable(spark, f"{folder}/customers", schema, newest_per_customer)
+    return MergedTable(spark, f"{folder}/customers", schema, newest_per_customer, KEY)
 
 
 def start_current_customers(raw: DataFrame, folder: str) -> None:
-    """Store the cleaned extract as batch 0 of :func:`current_customers`."""
-    current_customers(raw.sparkSession, folder).start(as_first_records(clean_customers(raw)))
+    """Store the cleaned extract as batch 0 of :func:`current_customers`. Starting again from another is an error."""
+    records = as_first_records(clean_customers(raw))
+    current_customers(raw.sparkSession, folder).merge(records, 0, {"extract": version_of_files(raw)})
 
 
 def upsert_customers(updates: DataFrame, folder: str, batch_no: int) -> None:
     """Merge a batch of updates into :func:`current_customers`, and quarantine those without an id.
 
-    The newest change wins whenever it arrives, so order, batching and repeats don't matter.
+    The newest change wins whenever it arrives, so order, batching and repeats don't matter. Replaying a
+    batch does nothing; giving its number to other updates is an error.
+    """
+    spark, made_from = updates.sparkSession, {"updates": version_of_rows(updates)}
+    nameless = updates.where(non_blank(F.col(KEY)).isNull())
+    files.publish(spark, f"{folder}/quarantine/batch_no={batch_no}", nameless.write.parquet, made_from)
+    current_customers(spark, folder).merge(clean_updates(updates), batch_no, made_from)
+
+
+def as_processed_folder(spark: SparkSession, folder: str) -> str:
+    """A plain Parquet folder of customers: ``folder`` itself, or a snapshot if it holds :func:`current_customers`.
+
+    The snapshot is written without a shuffle, and again only after another batch.
     """
-    publish_table(updates.where(non_blank(F.col(KEY)).isNull()), f"{folder}/quarantine/batch_no={batch_no}")
-    current_customers(updates.sparkSession, folder).merge(clean_updates(updates), batch_no)
+    table = current_customers(spark, folder)
+    if (newest := table.newest()) is None:
+        return folder
+    files.publish(spark, f"{folder}/snapshot", lambda staging: table.read().write.parquet(staging), version=str(newest))
+    return f"{folder}/snapshot"

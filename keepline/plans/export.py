@@ -17,6 +17,7 @@ from keepline.session import side_by_side
 from keepline.sources import files
 from keepline.sources.channels import read_training_csv, write_training_csv
 from keepline.sources.lake import read_processed
+from keepline.sources.versions import version_of_files
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +29,11 @@ def export_training_sets(
 
     ``row_key`` tells rows apart for the split and is not exported. The column order is saved beside
     the files. Returns the rows written to each side, and the number left out for want of a label.
+    Files and column order are replaced together when the processed layer has changed.
     """
+    processed = read_processed(spark, processed_folder)
 
     def fill(staging: str) -> files.Record:
-        processed = read_processed(spark, processed_folder)
         features = FeatureList.learn(processed, exclude=[*row_key, *NOT_FEATURES])
         features.save(spark, f"{staging}/features.json")
         files.write_json(spark, f"{staging}/columns.json", ["label", *features.names])
@@ -48,7 +50,8 @@ def export_training_sets(
         log.info("exported %d train and %d test rows; left out %d without a label", train_rows, test_rows, unlabelled)
         return {"train_rows": train_rows, "test_rows": test_rows, "unlabelled_rows": unlabelled}
 
-    return files.publish(spark, output, fill, {"processed": processed_folder})
+    made_from = {"processed": processed_folder, "row_key": row_key}
+    return files.publish(spark, output, fill, made_from, version_of_files(processed))
 
 
 def exported_features(spark: SparkSession, folder: str) -> FeatureList:

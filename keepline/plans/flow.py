@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.models.classifier import EVALUATION, Boosting, load_model, train_classifier, write_model
-from keepline.operators.cleaning import clean_customers, type_customer_fields
+from keepline.operators.cleaning import clean_table
 from keepline.operators.splitting import TEST, TRAIN
 from keepline.plans.export import export_training_sets, exported_features, read_exported
 from keepline.plans.findings import PROCESSED_TABLE, churn_findings
@@ -20,6 +20,8 @@ from keepline.session import checkpoint, checkpoint_counted, small_table
 from keepline.sources import files
 from keepline.sources.lake import register_table, scan_table, write_counted
 from keepline.sources.raw_layer import RawLayer
+from keepline.sources.uploads import read_listing
+from keepline.sources.versions import version_of_files
 
 RAW_TABLE = "raw_customers"
 
@@ -61,13 +63,15 @@ def run_flow(
     """Ingest, clean, report, export, train and evaluate; return a one-row summary.
 
     Each stage publishes one folder under ``lake_root`` when it has finished and its row count
-    agrees with the stage before. A restart skips those and redoes the first that is missing.
+    agrees with the stage before. A restart skips those and redoes the first that is missing. Once
+    more uploads have landed, only these are ingested and every later stage is replaced.
     """
     raw, processed, training = (f"{lake_root}/{name}" for name in ("raw", "processed", "training"))
     facts: files.Record = {}
+    version = version_of_files(read_listing(spark, raw_folder))
 
     def stage(name: str, fill: Callable[[str], files.Record | None], **made_from: object) -> None:
-        facts.update(files.publish(spark, f"{lake_root}/{name}", fill, {"uploads": raw_folder, **made_from}))
+        facts.update(files.publish(spark, f"{lake_root}/{name}", fill, {"uploads": raw_folder, **made_from}, version))
 
     def ingest(_: str) -> files.Record:
         ledger = ingest_uploads(spark, raw_folder, raw, database, RAW_TABLE).ledger()
@@ -75,10 +79,8 @@ def run_flow(
         return {"files": ledger.count(), "accepted_rows": accepted, "quarantined_rows": quarantined}
 
     def clean(staging: str) -> files.Record:
-        # Inside a struct the path isn't trimmed, so two paths that differ only in spaces stay apart.
-        records = scan_table(spark, database, RAW_TABLE).select(*CUSTOMER_COLUMNS, F.struct(*_ROW_KEY).alias("_source"))
-        cleaned = clean_customers(type_customer_fields(records))
-        rows = write_counted(cleaned.select("*", "_source.*").drop("_source"), staging)
+        records = scan_table(spark, database, RAW_TABLE).select(*CUSTOMER_COLUMNS, *_ROW_KEY)
+        rows = write_counted(clean_table(records), staging)
         _require_rows("cleaning", rows, facts["accepted_rows"])
         return {"processed_rows": rows}
 
@@ -97,7 +99,8 @@ def run_flow(
     def evaluate(staging: str) -> files.Record:
         scored = load_model(spark, f"{lake_root}/model").score_encoded(read_exported(spark, training, TEST))
         metrics = write_metrics(checkpoint(scored.select("label", "score")), staging)
-        _require_rows("evaluation", sum(metrics[cell] for cell in ("tn", "fp", "fn", "tp")), facts["test_rows"])
+        predicted = sum(metrics[cell] for cell in ("tn", "fp", "fn", "tp"))
+        _require_rows("evaluation", predicted, facts["test_rows"] if facts["train_rows"] else 0)
         return metrics
 
     # A restart may run against a fresh catalog, so tables are registered outside the stages too.

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql import functions as F
 
-from keepline.sources.lake import RAW_CSV_OPTIONS, ingest_raw, publish_table, register_table
+from keepline.schema import CUSTOMER_COLUMNS, KEY
+from keepline.session import side_by_side
+from keepline.sources import files
+from keepline.sources.lake import RAW_CSV_OPTIONS, ingest_raw, register_table
 from keepline.sources.raw_layer import RawLayer
-from keepline.sources.uploads import Uploads
+from keepline.sources.uploads import Uploads, read_listing
+from keepline.sources.versions import version_of_files
 
 # Far more header names than this means that files came without a header.
 MAX_COLUMNS = 100_000
 
-_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
+# Names that jobs give to columns of their own.
+_RESERVED = ("path", "line_no", "tenure_group")
 
 
 def register_extract(spark: SparkSession, path: str, database: str, table: str, format: str = "csv") -> str:
@@ -28,24 +36,45 @@ def ingest_uploads(spark: SparkSession, uploads: str, raw_folder: str, database:
     Run it as often as files arrive: a rerun loads no file twice, and one with nothing new writes nothing.
     """
     layer = RawLayer(spark, raw_folder)
-    loads = layer.loads()
-    pending = Uploads.open(spark, uploads, layer.ledger() if loads else None)
-    if not loads or not pending.files.isEmpty():
-        layer.load(pending, max(loads, default=0) + 1)
+    layer.load_new(partial(Uploads.open, spark, uploads))
     layer.register(database, table)
     return layer
 
 
-def crawl_uploads(spark: SparkSession, uploads: str, output: str, database: str, table: str) -> DataFrame:
-    """Detect one schema over all uploads, store the findings and define a catalog table with it.
+def _typed_records(uploads: Uploads, types: Mapping[str, str]) -> DataFrame:
+    """The accepted lines with the customer fields and then all further ones, by name, as columns of their types."""
+    types = {**dict.fromkeys(CUSTOMER_COLUMNS, "string"), **dict(sorted(types.items())), KEY: "string"}
+    columns = []
+    for name, data_type in types.items():
+        text, own_name = F.col(name) if name in CUSTOMER_COLUMNS else F.col("extra_fields")[name], name
+        while own_name in _RESERVED or (own_name != name and own_name in types):
+            own_name += "_field"
+        columns.append(text.cast(data_type).alias(own_name))
+    return uploads.records().select("path", "line_no", *columns)
+
+
+def crawl_uploads(
+    spark: SparkSession, uploads: str, output: str, database: str, table: str, with_rows: bool = True
+) -> DataFrame:
+    """Detect one schema over all uploads and publish a catalog table with it; return the findings.
 
-    The table, under ``output/table``, starts empty; it is the typed layout that every upload fits.
+    ``output`` gets the findings as ``columns``, the ``table`` of all accepted lines and the ``quarantine``.
+    The id stays text, and a further column named like one that jobs add gets the suffix ``_field``. One
+    new file can change a column's type, so when files have landed all of it is made anew. Without
+    ``with_rows``, the table is only defined and stays empty.
     """
-    detected = publish_table(Uploads.open(spark, uploads).detect_schema(), f"{output}/columns", {"uploads": uploads})
-    columns = detected.select("column_name", "data_type").orderBy("column_name").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"more than {MAX_COLUMNS} header names; see {output}/columns")
-    if columns:
-        schema = StructType([StructField(name, _TYPES[data_type]) for name, data_type in columns])
-        register_table(spark, database, table, f"{output}/table", schema=schema)
-    return detected
+
+    def fill(staging: str) -> None:
+        opened = Uploads.open(spark, uploads)
+        opened.detect_schema().write.parquet(f"{staging}/columns")
+        types = dict(spark.read.parquet(f"{staging}/columns").select("column_name", "data_type").take(MAX_COLUMNS + 1))
+        if len(types) > MAX_COLUMNS:
+            raise ValueError(f"more than {MAX_COLUMNS} header names; see {staging}/columns")
+        records = _typed_records(opened, types)
+        tables = {"table": records, "quarantine": opened.quarantined()} if with_rows else {"table": records.limit(0)}
+        side_by_side(spark, [partial(rows.write.parquet, f"{staging}/{name}") for name, rows in tables.items()])
+
+    made_from = {"uploads": uploads, "with_rows": with_rows}
+    files.publish(spark, output, fill, made_from, version_of_files(read_listing(spark, uploads)))
+    register_table(spark, database, table, f"{output}/table")
+    return spark.read.parquet(f"{output}/columns")

@@ -9,6 +9,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepline.functions.measures import churn_label
 from keepline.models.classifier import (
     EVALUATION,
     FROM_CHANNELS,
@@ -16,16 +17,17 @@ from keepline.models.classifier import (
     ChurnModel,
     load_model,
     node_table,
+    train_classifier,
     train_with_validation,
     write_model,
 )
-from keepline.models.registry import ModelRegistry
+from keepline.models.registry import ModelRegistry, load_version
 from keepline.models.selection import fit_holdout, fit_on
 from keepline.operators.features import FeatureList, labelled
 from keepline.operators.predictions import classification_report, confusion_counts, confusion_matrix, log_loss
 from keepline.operators.ranking import auc_of, roc_curve
-from keepline.operators.splitting import TEST, side
-from keepline.schema import KEY
+from keepline.operators.splitting import TEST, assign_split, side
+from keepline.schema import CHURN, KEY, LEFT, STAYED
 from keepline.session import checkpoint, side_by_side
 from keepline.sources import files
 from keepline.sources.channels import (
@@ -39,9 +41,13 @@ from keepline.sources.channels import (
     rejected_lines,
 )
 from keepline.sources.lake import publish_table, read_processed
+from keepline.sources.versions import version_of_files
 
 log = logging.getLogger(__name__)
 
+# How far a saved model's score may be from the fitted one's.
+SCORE_TOLERANCE = 1e-9
+
 # Any field of a handed-over line may be missing, so all of them count as numbers.
 HANDOVER = FeatureList(list(HANDOVER_FEATURES), {})
 
@@ -65,16 +71,20 @@ def train_from_channels(
 
     ``output`` gets the ``model``, that ``history`` and the ``rejected`` lines. It is published only
     if the saved model, loaded again, gives every validation line the same score. Given the
-    ``features`` of an export, the model can go on to score processed customers.
+    ``features`` of an export, every exported line is used and the model can go on to score processed
+    customers. It is replaced when the files have changed.
     """
+    lines = read_channel_lines(spark, train_folder, TRAIN).unionByName(
+        read_channel_lines(spark, validation_folder, VALIDATION)
+    )
 
     def fill(staging: str) -> None:
-        lines = read_channel_lines(spark, train_folder, TRAIN).unionByName(
-            read_channel_lines(spark, validation_folder, VALIDATION)
-        )
-        checked = check_lines(lines, features.names, len(features.indicators))
+        checked = check_lines(lines, features.names, len(features.indicators), infinite=features != HANDOVER)
+        # The files are parsed once, and only the rejected lines keep their text.
+        good = F.col("status") == OK
+        checked = checkpoint(checked.withColumns({name: F.when(~good, F.col(name)) for name in ("path", "line")}))
         rejected_lines(checked).write.parquet(f"{staging}/rejected")
-        usable = checkpoint(checked.where(F.col("status") == OK).select("channel", "label", "features"))
+        usable = checked.where(good).select("channel", "label", "features")
         train, validation = (usable.where(F.col("channel") == channel) for channel in (TRAIN, VALIDATION))
         model, history = train_with_validation(train, validation, features, settings)
         history.write.parquet(f"{staging}/history")
@@ -82,7 +92,7 @@ def train_from_channels(
         _require_same_scores(model, load_model(spark, f"{staging}/model"), validation)
 
     made_from = {"train": train_folder, "validation": validation_folder, "settings": asdict(settings)}
-    files.publish(spark, output, fill, made_from)
+    files.publish(spark, output, fill, made_from, version_of_files(lines))
     return spark.read.parquet(f"{output}/history")
 
 
@@ -114,33 +124,65 @@ def train_and_evaluate(
 ) -> files.Record:
     """Fit on 80% of the labelled customers and measure on the rest; return the measures.
 
-    ``output`` gets the ``model``, the ``scores`` of both sides and the tables of :func:`write_metrics`.
+    ``output`` gets the ``model``, the ``scores`` of both sides and the tables of :func:`write_metrics`,
+    and is replaced when the processed layer has changed.
     """
+    processed = read_processed(spark, processed_folder)
 
     def fill(staging: str) -> files.Record:
-        model, customers = fit_holdout(read_processed(spark, processed_folder), settings)
+        model, customers = fit_holdout(processed, settings)
         write_model(spark, model, f"{staging}/model")
         model.score(customers).select(KEY, "label", "split", "score", "prediction").write.parquet(f"{staging}/scores")
         return write_metrics(side(spark.read.parquet(f"{staging}/scores"), TEST), staging)
 
-    return files.publish(spark, output, fill, {"processed": processed_folder, "settings": asdict(settings)})
+    made_from = {"processed": processed_folder, "settings": asdict(settings)}
+    return files.publish(spark, output, fill, made_from, version_of_files(processed))
+
+
+def train_on_uploads(
+    spark: SparkSession, processed_folder: str, output: str, settings: Boosting = EVALUATION
+) -> files.Record:
+    """Fit and measure the classifier on processed uploads, with every further column among its features.
+
+    Uploads may repeat or lack ids, so rows are known and split by ``path`` and ``line_no``. ``output`` gets
+    the ``model``, and the ``scores`` that its saved copy gives to all labelled rows. Returns the test ROC area.
+    """
+    processed, row_key = read_processed(spark, processed_folder), ["path", "line_no"]
+
+    def fill(staging: str) -> files.Record:
+        features = FeatureList.learn(processed, exclude=[KEY, CHURN, *row_key])
+        known = processed.where(F.col(CHURN).isin(LEFT, STAYED))
+        encoded = known.select(*row_key, churn_label().alias("label"), features.values().alias("features"))
+        encoded = assign_split(encoded, row_key, exact=True)
+        fitted = train_classifier(side(encoded, TRAIN), features, settings)
+        write_model(spark, fitted, f"{staging}/model")
+        loaded = load_model(spark, f"{staging}/model")
+        loaded.score_encoded(encoded).write.parquet(f"{staging}/scores")
+        test = side(spark.read.parquet(f"{staging}/scores"), TEST)
+        _require_same_scores(fitted, loaded, test.select("features"))
+        return {"test_auc": auc_of(test)}
+
+    made_from = {"processed": processed_folder, "settings": asdict(settings)}
+    return files.publish(spark, output, fill, made_from, version_of_files(processed))
 
 
 def train_for_service(spark: SparkSession, processed_folder: str, output: str, settings: Boosting = EVALUATION) -> None:
-    """Fit on every labelled customer and save the model to ``output``."""
+    """Fit on every labelled customer and save the model to ``output``, anew if the processed layer has changed."""
+    processed = read_processed(spark, processed_folder)
 
     def fill(staging: str) -> None:
-        processed = read_processed(spark, processed_folder)
         write_model(spark, fit_on(labelled(processed), FeatureList.learn(processed), settings), staging)
 
-    files.publish(spark, output, fill, {"processed": processed_folder, "settings": asdict(settings)})
+    made_from = {"processed": processed_folder, "settings": asdict(settings)}
+    files.publish(spark, output, fill, made_from, version_of_files(processed))
 
 
 def retrain_and_promote(processed: DataFrame, registry: ModelRegistry, settings: Boosting = EVALUATION) -> files.Record:
     """Fit a new version and put it in service if it ranks held-out customers strictly better.
 
-    The version is saved either way, with both models' ``scores`` and the returned decision. The
-    switch comes last, so a stop at any earlier point leaves the old model in service.
+    The version is saved either way, with both models' ``scores`` and the returned decision, but only
+    if its nodes, loaded as they will be in service, score like the fitted model. The switch comes last,
+    so a stop at any earlier point leaves the old model in service.
     """
     spark, version, incumbent = registry.spark, registry.next_version(), registry.in_service()
     stored = registry.load(incumbent)
@@ -149,6 +191,9 @@ def retrain_and_promote(processed: DataFrame, registry: ModelRegistry, settings:
         model, customers = fit_holdout(processed, settings)
         write_model(spark, model, f"{staging}/model")
         node_table(spark, model).coalesce(1).write.parquet(f"{staging}/nodes")
+        gap = F.abs(load_version(spark, staging).probability() - F.col("score"))
+        if not model.score(side(customers, TEST)).where(gap > SCORE_TOLERANCE).isEmpty():
+            raise RuntimeError("the node table scores differently from the fitted model")
         model.score(customers).select(
             KEY, "label", "split", stored.probability().alias("stored_score"), F.col("score").alias("new_score")
         ).write.parquet(f"{staging}/scores")

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepline.functions.text import read_double
 from keepline.operators import quality
 from keepline.operators.history import newest_records
 from keepline.plans import etl, ingest
@@ -33,7 +34,7 @@ def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect one schema over all uploads and define a catalog table with it."""
     uploads, database = tables.location(data_dir, "landing_files"), tables.scratch_database(spark)
-    return ingest.crawl_uploads(spark, uploads, scratch_folder(spark), database, "uploads")
+    return ingest.crawl_uploads(spark, uploads, scratch_folder(spark), database, "uploads", with_rows=False)
 
 
 def duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,20 @@ def etl_raw_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_processed(spark, output)
 
 
+def etl_from_crawled_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl the uploads into a catalog table and clean it; return the layer with its further columns listed."""
+    processed = read_processed(spark, tables.processed_uploads(spark, data_dir))
+    further = {name: kind for name, kind in processed.dtypes if name not in ("path", "line_no", *PROCESSED_COLUMNS)}
+    handset_age = F.col("handsetage") if "handsetage" in further else F.lit(None)
+    return processed.select(
+        "path",
+        F.col("line_no").cast("int"),
+        *PROCESSED_COLUMNS,
+        read_double(handset_age.cast("string")).alias("handsetage"),
+        F.lit(",".join(f"{name}:{kind}" for name, kind in sorted(further.items()))).alias("further_columns"),
+    )
+
+
 def etl_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the updates in three runs, each appending only what is new, and tell which run loaded which."""
     updates, folder = tables.updates(spark, data_dir), scratch_folder(spark)

@@ -10,6 +10,7 @@ from keepline.queries.tables_sql import (
     UPDATES,
     UPLOAD_TABLES,
     category_values,
+    cleaned,
     number,
     whole_number,
 )
@@ -46,6 +47,22 @@ FROM records WHERE trim(customerid, ' ') <> '' GROUP BY 1 HAVING count(*) > 1
 
 ETL_RAW_TO_PROCESSED = f"SELECT * FROM {CUSTOMERS}"
 
+_CRAWLED = f"""(
+    SELECT * EXCLUDE (landed_at) REPLACE (
+        {number("monthlycharges")} AS monthlycharges,
+        CASE lower(trim(paperless)) WHEN 'true' THEN true WHEN 'false' THEN false END AS paperless,
+        CASE WHEN regexp_full_match(supportcalls, ' *[+-]?[0-9]+ *') THEN TRY_CAST(supportcalls AS BIGINT) END
+            AS supportcalls)
+    FROM records)"""
+ETL_FROM_CRAWLED_TABLE = f"""
+WITH {UPLOAD_TABLES},
+further AS (
+    SELECT coalesce(string_agg(column_name || ':' || data_type, ',' ORDER BY column_name), '') AS further_columns
+    FROM ({DETECT_RAW_SCHEMA}) WHERE NOT list_contains({FIELDS.split(", ")}, column_name))
+SELECT c.*, {number("fields[list_position(names, 'handsetage')]")} AS handsetage, further_columns
+FROM {cleaned(_CRAWLED)} c JOIN data_lines USING (path, line_no), further
+"""
+
 ETL_INCREMENTAL_APPEND = f"""
 SELECT update_id,
        CASE WHEN landed_at < TIMESTAMPTZ '2025-05-01 00:00:00+00' THEN 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,15 @@ from keepline.operators.history import merge_updates
 from keepline.operators.skew import spread
 from keepline.operators.splitting import TEST, TRAIN, side
 from keepline.plans import export, scoring, training
+from keepline.plans.backtest import backtest
 from keepline.queries import tables
 from keepline.schema import PROCESSED_COLUMNS
 from keepline.session import scratch_folder
 from keepline.sources.lake import publish_table, read_processed
 
+# The backtest learns from the second quarter of the year and predicts the third.
+QUARTER_STARTS = tuple(datetime(2025, month, 1, tzinfo=timezone.utc) for month in (4, 7, 10))
+
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on 80% of the customers and return everyone's score with the ROC area of the other 20%."""
@@ -35,6 +41,21 @@ def train_from_exported_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_from_channels(spark, f"{sets}/{TRAIN}", f"{sets}/{TEST}", output, features)
 
 
+def train_with_further_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on the uploads with whatever further columns they bring, and score them with the saved model."""
+    output = scratch_folder(spark)
+    metrics = training.train_on_uploads(spark, tables.processed_uploads(spark, data_dir), output)
+    area = F.lit(metrics["test_auc"]).cast("double").alias("test_auc")
+    scores = spark.read.parquet(f"{output}/scores")
+    return scores.select("path", F.col("line_no").cast("int"), "label", "features", "split", "score", area)
+
+
+def backtest_future_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn who left in one quarter from what was known before it, and predict who leaves in the next."""
+    customers = tables.customers(spark, data_dir).select(*PROCESSED_COLUMNS)
+    return backtest(customers, tables.updates(spark, data_dir), *QUARTER_STARTS)
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier, then load it and score each updated customer's newest record."""
     model_folder = scratch_folder(spark)

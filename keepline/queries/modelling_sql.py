@@ -35,3 +35,20 @@ SELECT customerid,
 FROM (SELECT customerid, {_SOURCE} AS source_column, sum(credit) AS contribution FROM walk GROUP BY 1, 2)
 WHERE contribution > 0 QUALIFY reason_rank <= 3
 """
+
+# The customers and labels of the backtest, without its scores.
+BACKTEST_CASES = """
+WITH periods (split, cutoff, until, known_until) AS (VALUES
+    ('train', TIMESTAMPTZ '2025-04-01 00:00+00', TIMESTAMPTZ '2025-07-01 00:00+00', TIMESTAMPTZ '2025-07-01 00:00+00'),
+    ('test', TIMESTAMPTZ '2025-07-01 00:00+00', TIMESTAMPTZ '2025-10-01 00:00+00', TIMESTAMPTZ 'infinity')),
+records AS (
+    SELECT trim(customerid, ' ') AS customerid, trim(churn, ' ') AS churn, update_id, changed_at, landed_at
+    FROM (FROM raw_customers UNION ALL BY NAME FROM customer_updates) WHERE trim(customerid, ' ') <> ''),
+known AS (
+    SELECT * FROM periods JOIN records ON coalesce(landed_at < cutoff, true)
+    QUALIFY row_number() OVER (PARTITION BY split, customerid ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1)
+SELECT split, customerid, update_id, EXISTS (
+    FROM records r WHERE r.customerid = k.customerid AND r.churn = 'Yes'
+    AND r.changed_at >= k.cutoff AND r.changed_at < k.until AND r.landed_at < k.known_until)::INTEGER AS label
+FROM known k WHERE churn = 'No'
+"""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepline.models.stored_trees import StoredTrees
 from keepline.operators.cleaning import clean_customers
+from keepline.plans.etl import run_etl
+from keepline.plans.ingest import crawl_uploads
 from keepline.schema import SCORE_LOG_SCHEMA, TREE_NODE_SCHEMA, UPDATE_SCHEMA
 from keepline.session import scratch_folder
 from keepline.sources.lake import create_database, lower_case_names, write_processed
@@ -55,6 +57,14 @@ def processed_layer(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def processed_uploads(spark: SparkSession, data_dir: str) -> str:
+    """Crawl the uploads into a catalog table, clean that into a new Parquet folder and return its path."""
+    database, folder = scratch_database(spark), scratch_folder(spark)
+    crawl_uploads(spark, location(data_dir, "landing_files"), f"{folder}/crawl", database, "uploads")
+    run_etl(spark, "clean-uploads", database, "uploads", f"{folder}/processed")
+    return f"{folder}/processed"
+
+
 def scratch_database(spark: SparkSession) -> str:
     """Create a new catalog database in the shared folder, so that no query touches anyone's tables."""
     folder = scratch_folder(spark)

@@ -49,14 +49,17 @@ def read_channel_lines(spark: SparkSession, folder: str, channel: str) -> DataFr
     )
 
 
-def check_lines(lines: DataFrame, columns: Sequence[str] = HANDOVER_FEATURES, indicators: int = 0) -> DataFrame:
+def check_lines(
+    lines: DataFrame, columns: Sequence[str] = HANDOVER_FEATURES, indicators: int = 0, infinite: bool = False
+) -> DataFrame:
     """Give every ``line`` a ``status``, and the good ones their ``label`` and ``features``.
 
     The CSV parser alone would pad short lines and accept padded or spelt-out numbers, so a line is
     tested against the format first. The status is the first fault found, or 'ok'. The last
-    ``indicators`` columns must be 0 or 1.
+    ``indicators`` columns must be 0 or 1. ``infinite`` admits infinities as an export writes them.
     """
-    well_formed = rf"[^,]*+(?:,(?:{DECIMAL})?+){{{len(columns) - indicators}}}+(?:,[01])*+"
+    number = f"{DECIMAL}|-?Infinity" if infinite else DECIMAL
+    well_formed = rf"[^,]*+(?:,(?:{number})?+){{{len(columns) - indicators}}}+(?:,[01])*+"
     line, label = F.col("line"), F.substring_index("line", ",", 1)
     status = (
         F.when(line.isNull() | (line == ""), "empty")

@@ -1,8 +1,9 @@
 """All-or-nothing output folders on any Hadoop file system.
 
-Jobs never overwrite or delete. They fill a hidden folder and rename it into place, so readers see
-a whole result or none, and a restart can tell finished work from unfinished. This needs a file
-system that renames folders atomically, such as HDFS or an object store with real directories.
+Jobs never delete. They fill a hidden folder and rename it into place, so readers see a whole result
+or none, and a restart can tell finished work from unfinished. A result that is out of date is kept
+in ``_replaced`` beside its successor. This needs a file system that renames folders atomically, such
+as HDFS or an object store with real directories.
 """
 
 from __future__ import annotations
@@ -43,26 +44,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the files directly inside a folder."""
-    file_system, location = _locate(spark, path)
-    return sum(status.getLen() for status in file_system.listStatus(location))
-
-
 def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The sorted numbers n for which ``folder/<prefix>n`` exists."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    pattern = re.compile(re.escape(prefix) + "([0-9]+)")
-    found = (pattern.fullmatch(status.getPath().getName()) for status in file_system.listStatus(location))
-    return sorted(int(match[1]) for match in found if match)
+    # Joining the paths inside the JVM makes this one call, not several for each child.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    start = re.escape(f"{file_system.makeQualified(location).toString()}/{prefix}")
+    return sorted(map(int, re.findall(start + "([0-9]+)[,}]", listing)))
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small new JSON file."""
+def write_json(spark: SparkSession, path: str, value: Any, overwrite: bool = False) -> None:
+    """Write a small JSON file, which must be new unless ``overwrite`` is set."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location, overwrite)
     try:
         stream.write(json.dumps(value, indent=1).encode())
     finally:
@@ -90,26 +87,34 @@ def publish(
     folder: str,
     fill: Callable[[str], Mapping[str, Any] | None],
     made_from: Mapping[str, Any] | None = None,
+    version: str | None = None,
 ) -> Record:
-    """Create ``folder`` exactly once, and return its record.
+    """Create ``folder`` once for each version of its input, and return its record.
 
-    ``fill`` writes into the hidden path it is given and may return facts to record. If the folder
-    is already published, ``fill`` isn't called. ``made_from`` names the job's inputs and settings:
-    a folder made from others, or by someone else, is an error rather than a finished result.
+    ``fill`` writes into the hidden path it is given and may return facts to record. ``made_from`` names
+    the job's inputs and settings: a folder made from others, or by someone else, is an error rather than
+    a finished result. If the folder was made from this ``version`` of the inputs, ``fill`` isn't called;
+    if from another, the new result takes its place.
     """
     made_from = json.loads(json.dumps(dict(made_from or {})))
-    record = read_record(spark, folder)
-    if record is not None:
-        if record["made_from"] != made_from:
-            raise FileExistsError(f"{folder} was made from {record['made_from']}, not {made_from}")
-        return record
+    earlier = read_record(spark, folder)
+    if earlier is not None:
+        if earlier["made_from"] != made_from:
+            raise FileExistsError(f"{folder} was made from {earlier['made_from']}, not {made_from}")
+        if earlier.get("input_version") == version:
+            return earlier
 
     file_system, target = _locate(spark, folder)
-    if file_system.exists(target):
+    if earlier is None and file_system.exists(target):
         raise FileExistsError(f"{folder} exists but holds no finished result")
-    staging = f"{file_system.makeQualified(target).getParent().toString()}/_staging/{uuid.uuid4().hex}"
-    record = {**(fill(staging) or {}), "made_from": made_from}
+    parent, run = file_system.makeQualified(target).getParent().toString(), uuid.uuid4().hex
+    staging = f"{parent}/_staging/{run}"
+    record = {"input_version": version, **(fill(staging) or {}), "made_from": made_from}
     write_json(spark, f"{staging}/{RECORD_FILE}", record)
+    if earlier is not None:
+        kept = _locate(spark, f"{parent}/_replaced/{target.getName()}-{run}")[1]
+        file_system.mkdirs(kept.getParent())
+        file_system.rename(target, kept)
     if file_system.exists(target) or not file_system.rename(_locate(spark, staging)[1], target):
         raise FileExistsError(f"could not publish {folder}; is another run writing it?")
     return record

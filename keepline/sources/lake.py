@@ -7,13 +7,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from keepline.functions.columns import quoted
+from keepline.schema import KEY
 from keepline.sources import files
+from keepline.sources.versions import rows_digest, version_of_rows
 
-# Raw CSV has a header line, and doubles its inner quotes as in RFC 4180.
-RAW_CSV_OPTIONS = {"header": "true", "escape": '"'}
+# Raw CSV follows RFC 4180: a header line, doubled inner quotes and line breaks inside quotes. A record
+# that doesn't is an error. Such a file can't be split, so a large extract should come in several.
+RAW_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
 
 
 def lower_case_names(df: DataFrame) -> DataFrame:
@@ -26,11 +29,16 @@ def ingest_raw(
 ) -> DataFrame:
     """Read well-formed raw files that share one layout, detecting types unless a schema is given.
 
-    For uploads with differing headers or damaged lines, see :mod:`keepline.sources.uploads`.
+    The id always stays text. For uploads with differing headers or damaged lines, see
+    :mod:`keepline.sources.uploads`.
     """
     reader = spark.read.format(format)
     if format == "csv":
-        reader = reader.options(**RAW_CSV_OPTIONS, inferSchema=schema is None, enforceSchema=False)
+        reader = reader.options(**RAW_CSV_OPTIONS, enforceSchema=False)
+        if schema is None:
+            detected = reader.option("inferSchema", True).load(path).schema
+            is_id = [field.name.strip().lower() == KEY for field in detected]
+            schema = StructType([StructField(f.name, StringType()) if id_ else f for f, id_ in zip(detected, is_id)])
     return lower_case_names((reader if schema is None else reader.schema(schema)).load(path))
 
 
@@ -52,9 +60,18 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, folder: str, made_from: Mapping[str, Any] | None = None) -> DataFrame:
-    """Write ``df`` to a Parquet folder exactly once, and return the stored rows."""
+    """Make a Parquet folder hold ``df``, and return the stored rows.
+
+    A rerun that gives the same rows leaves the folder untouched, and one that gives others replaces it.
+    """
     spark = df.sparkSession
-    files.publish(spark, folder, lambda staging: df.write.parquet(staging), made_from)
+
+    def fill(staging: str) -> files.Record:
+        written = Observation()
+        df.observe(written, rows_digest(df).alias("input_version")).write.parquet(staging)
+        return written.get
+
+    files.publish(spark, folder, fill, made_from, version_of_rows(df) if files.exists(spark, folder) else None)
     return spark.read.schema(df.schema).parquet(folder)
 
 
@@ -99,7 +116,8 @@ def free_table_name(spark: SparkSession, database: str, table: str) -> str:
 
 
 def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Read a whole catalog table, with lower-case column names."""
+    """Read a whole catalog table as its files are now, with lower-case column names."""
+    spark.catalog.refreshTable(table_name(database, table))
     return lower_case_names(spark.table(table_name(database, table)))
 
 

@@ -2,89 +2,133 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keepline.session import small_table
+from keepline.functions.columns import quoted
+from keepline.session import shuffle_partitions, small_table
 from keepline.sources import files
+from keepline.sources.lake import sql_text
 
-_MAX_PARTS = 32
-
-# The batch number and size in bytes of the last whole version and of each batch since.
-Parts = list[list[int]]
+MAX_PARTS = 16
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """One folder per batch, none of which ever changes, so a stop never damages the table.
 
-    ``combine`` reduces rows to one per key, and must not care how they were batched. A batch is
-    normally stored as its own reduced rows, which costs in proportion to the batch. Once these
-    add up to half the table, it is rewritten whole. So is a table under ``small_bytes``, and one
-    marked ``whole``, whose newest folder can then be read as plain Parquet.
+    ``combine`` reduces rows to one per key, and must not care how they were batched. Columns that a
+    batch brings beyond ``schema`` join the table.
+
+    With a ``key``, a batch stores only its own reduced rows, in ``changes``. All parts are bucketed alike
+    by the key, so they are combined without a shuffle and a batch costs in proportion to its size. Every
+    ``MAX_PARTS`` batches the earlier parts are also written as one, in ``compacted``. The first batch
+    fixes the number of buckets, from ``spark.sql.shuffle.partitions``.
+
+    Without a key the table is a summary, and every batch's folder holds all of it as plain Parquet.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
-    whole: bool = False
-    small_bytes: int = 32 * 1024 * 1024
+    key: str | None = None
 
     def path(self, batch_no: int) -> str:
         """The folder that a batch writes."""
         return f"{self.folder}/batch-{batch_no}"
 
-    def batches(self) -> list[int]:
-        """The numbers of the batches merged so far, in order."""
-        return files.numbered_children(self.spark, self.folder, "batch-")
+    def newest(self) -> int | None:
+        """The number of the last batch merged, found from a hint rather than by listing all of them."""
+        try:
+            candidates = files.read_json(self.spark, self._hint) if files.exists(self.spark, self._hint) else None
+        except json.JSONDecodeError:
+            candidates = None
+        if candidates is None:
+            return max(files.numbered_children(self.spark, self.folder, "batch-"), default=None)
+        return next((n for n in candidates if n is not None and files.exists(self.spark, self.path(n))), None)
 
     def read(self) -> DataFrame:
         """The table: one row per key."""
-        parts = self._parts()
-        return self.combine(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
+        state = self._state(self.newest())
+        return self.combine(self._rows(state)) if len(state["parts"]) > 1 else self._rows(state)
 
     def rows_before(self, batch_no: int) -> DataFrame:
         """The stored rows as a batch found them, not yet combined, so that they can be filtered first."""
-        return self._rows(self._parts(batch_no))
-
-    def start(self, rows: DataFrame) -> None:
-        """Store rows that already have one per key as batch 0, which needs no shuffle."""
-        self._publish(0, lambda _: (rows, []))
-
-    def merge(self, rows: DataFrame, batch_no: int) -> None:
-        """Merge a batch, unless one of that number already was."""
+        found = self.newest()
+        while found is not None and found >= batch_no:
+            found = self._state(found)["previous"]
+        return self._rows(self._state(found))
 
-        def plan(parts: Parts) -> tuple[DataFrame, Parts]:
-            fresh = rows.select(*StructType.fromDDL(self.schema).names)
-            table_bytes, change_bytes = (parts[0][1] if parts else 0), sum(size for _, size in parts[1:])
-            piled_up = 2 * change_bytes >= table_bytes or len(parts) >= _MAX_PARTS
-            if self.whole or table_bytes < self.small_bytes or piled_up:
-                return self.combine(self._rows(parts).unionByName(fresh)), []
-            return self.combine(fresh), parts
-
-        self._publish(batch_no, plan)
-
-    def _publish(self, batch_no: int, plan: Callable[[Parts], tuple[DataFrame, Parts]]) -> None:
-        """``plan`` turns the present parts into the rows to write and the parts that stay beside them."""
+    def merge(self, rows: DataFrame, batch_no: int, made_from: Mapping[str, Any] | None = None) -> None:
+        """Merge a batch, unless one of that number already was. One that was made from something else is an error."""
 
         def fill(staging: str) -> files.Record:
-            if any(earlier > batch_no for earlier in self.batches()):
+            previous = self.newest()
+            if previous is not None and previous > batch_no:
                 raise ValueError(f"{self.folder} already holds a batch later than {batch_no}")
-            rows, kept = plan(self._parts())
-            rows.to(StructType.fromDDL(self.schema)).write.parquet(staging)
-            return {"parts": [*kept, [batch_no, files.size_in_bytes(self.spark, staging)]]}
-
-        files.publish(self.spark, self.path(batch_no), fill)
-
-    def _parts(self, before: int | None = None) -> Parts:
-        merged = [batch_no for batch_no in self.batches() if before is None or batch_no < before]
-        return files.read_record(self.spark, self.path(merged[-1]))["parts"] if merged else []
-
-    def _rows(self, parts: Parts) -> DataFrame:
-        if not parts:
+            state = self._state(previous)
+            known = StructType.fromJson(state["schema"])
+            schema = StructType([*known, *(f for f in rows.schema.toNullable() if f.name not in known.names)])
+            fresh, own = rows.to(schema), f"batch-{batch_no}"
+            if self.key is None:
+                whole = self.combine(self._rows(state).unionByName(fresh, allowMissingColumns=True))
+                whole.to(schema).write.parquet(staging)
+                parts = [own]
+            else:
+                parts, buckets = state["parts"], state["buckets"]
+                if len(parts) >= MAX_PARTS:
+                    self._write_buckets(self.combine(self._rows(state)), f"{staging}/compacted", buckets)
+                    parts = [f"{own}/compacted"]
+                changes = self.combine(fresh).to(schema).repartition(buckets, self.key)
+                self._write_buckets(changes, f"{staging}/changes", buckets)
+                parts = [*parts, f"{own}/changes"]
+            files.write_json(self.spark, self._hint, [batch_no, previous], overwrite=True)
+            return {**state, "parts": parts, "schema": schema.jsonValue(), "previous": previous}
+
+        files.publish(self.spark, self.path(batch_no), fill, made_from)
+
+    @property
+    def _hint(self) -> str:
+        return f"{self.folder}/_NEWEST.json"
+
+    def _state(self, batch_no: int | None) -> files.Record:
+        if batch_no is not None:
+            return files.read_record(self.spark, self.path(batch_no))
+        schema = StructType.fromDDL(self.schema).jsonValue()
+        return {"parts": [], "schema": schema, "buckets": shuffle_partitions(self.spark)}
+
+    @contextmanager
+    def _table_name(self) -> Iterator[str]:
+        """Spark knows buckets only through its catalog. Dropping an external table leaves its files alone."""
+        name = f"keepline_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _write_buckets(self, rows: DataFrame, path: str, buckets: int) -> None:
+        with self._table_name() as name:
+            rows.write.bucketBy(buckets, self.key).saveAsTable(name, "parquet", path=files.qualified(self.spark, path))
+
+    def _rows(self, state: files.Record) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        if not state["parts"]:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[self.path(batch_no) for batch_no, _ in parts])
+        # One pattern makes all parts one scan, which keeps each bucket's files together in one task.
+        parts = f"{files.qualified(self.spark, self.folder)}/{{{','.join(state['parts'])}}}"
+        if self.key is None:
+            return self.spark.read.schema(schema).parquet(parts)
+        with self._table_name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+                f"CLUSTERED BY ({quoted(self.key)}) INTO {state['buckets']} BUCKETS LOCATION {sql_text(parts)}"
+            )
+            return self.spark.table(name)

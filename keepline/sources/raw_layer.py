@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +47,16 @@ class RawLayer:
         """One row per loaded file, with its accepted, quarantined and churned lines."""
         return self._read("ledger")
 
-    def load(self, uploads: Uploads, load_no: int) -> None:
-        """Add uploads as one load, unless a load of that number is already there."""
+    def load_new(self, open_uploads: Callable[[DataFrame | None], Uploads]) -> None:
+        """Add the files that the ledger doesn't know as the next load, if there are any.
+
+        ``open_uploads`` is given the ledger and leaves out its paths. Since the ledger alone decides, batch
+        runs and streams can take turns. Of two that load at the same moment, one fails and can be run again.
+        """
+        loads = self.loads()
+        uploads = open_uploads(self._read("ledger", loads) if loads else None)
+        if loads and uploads.paths.isEmpty():
+            return
 
         def fill(staging: str) -> None:
             side_by_side(
@@ -60,13 +70,13 @@ class RawLayer:
             accepted = self._table("records", staging).select("path", F.lit(True).alias("good"), CHURN)
             rejected = self._table("quarantine", staging).select("path", F.lit(False).alias("good"))
             lines = accepted.unionByName(rejected, allowMissingColumns=True)
-            lines.unionByName(uploads.files.select("path"), allowMissingColumns=True).groupBy("path").agg(
+            lines.unionByName(uploads.paths, allowMissingColumns=True).groupBy("path").agg(
                 F.count_if("good").alias("accepted"),
                 F.count_if(~F.col("good")).alias("quarantined"),
                 F.count_if(F.trim(CHURN) == LEFT).alias("churned"),
             ).write.parquet(f"{staging}/ledger")
 
-        files.publish(self.spark, f"{self.folder}/load-{load_no}", fill)
+        files.publish(self.spark, f"{self.folder}/load-{max(loads, default=0) + 1}", fill, {"run": uuid.uuid4().hex})
 
     def register(self, database: str, table: str) -> str:
         """Publish the accepted lines as a catalog table with one partition per load; return its quoted name."""
@@ -81,8 +91,8 @@ class RawLayer:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
         return name
 
-    def _read(self, table: str) -> DataFrame:
-        loads = [f"{self.folder}/load-{load_no}" for load_no in self.loads()]
+    def _read(self, table: str, load_numbers: list[int] | None = None) -> DataFrame:
+        loads = [f"{self.folder}/load-{load_no}" for load_no in load_numbers or self.loads()]
         return self._table(table, *loads) if loads else small_table(self.spark, [], _SCHEMAS[table])
 
     def _table(self, table: str, *loads: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """CSV uploads of customer records, each read by its own header.
 
-Uploads come as a folder of ``.csv`` files, or bundled in a Parquet table with one row per file.
+Uploads come as a folder of ``.csv`` files, which may be compressed, or bundled in a Parquet table with
+one row per file. A file must be complete when it appears; until then its name should start with a dot.
 Line 1 of a file is its header. A line ends in LF or CRLF and no field spans lines, so a broken
 quote spoils one line and not the rest of its file.
 """
@@ -17,12 +18,14 @@ from keepline.functions.csv import count_fields, header_names, split_fields
 from keepline.functions.text import DECIMAL, INTEGER, matches
 from keepline.operators.skew import broadcast_if_small
 from keepline.schema import CUSTOMER_COLUMNS, UPLOAD_SCHEMA
-from keepline.session import checkpoint_counted, cores
+from keepline.session import checkpoint_counted, cores, small_table
 
 # Files up to this size are read whole by one task; larger ones are read in splits.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
-CSV_FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
+FOLDER_OPTIONS = {"recursiveFileLookup": "true"}
 
+_PLAIN_NAME = r"\.(?i:csv)\z"
+_COMPRESSED_NAME = r"\.(?i:csv)\.(?:gz|bz2|deflate)\z"
 _LINES_PER_PIECE = 1000
 _BYTE_ORDER_MARK = "\\A\ufeff"
 _FILE = ("path", "landed_at", "names")
@@ -34,10 +37,11 @@ def is_bundle(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def as_upload_rows(binary_files: DataFrame) -> DataFrame:
-    """Give the rows of Spark's ``binaryFile`` source the layout of a bundle."""
-    content = F.make_valid_utf8(F.col("content").cast("string"))
-    return binary_files.select(*_file_identity(), content.alias("content"))
+def read_listing(spark: SparkSession, location: str) -> DataFrame:
+    """The table behind a bundle, or the files at any depth below a folder."""
+    if is_bundle(location):
+        return spark.read.schema(UPLOAD_SCHEMA).parquet(location)
+    return spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(location)
 
 
 @dataclass(frozen=True)
@@ -45,17 +49,19 @@ class Uploads:
     """A set of uploaded files.
 
     ``files`` has ``path``, ``landed_at`` and the header's ``names``, with null in place of an empty
-    or repeated name. ``lines`` adds ``line_no`` and ``line`` for every non-empty data line.
+    or repeated name. ``lines`` adds ``line_no`` and ``line`` for every non-empty data line, and a
+    line 0 for every file that isn't CSV. ``paths`` lists all files, even those without a header.
     """
 
     files: DataFrame
     lines: DataFrame
+    paths: DataFrame
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, loaded: DataFrame | None = None) -> Uploads:
         """The uploads in a folder or bundle, without those whose ``path`` is in ``loaded``."""
         if is_bundle(location):
-            return cls.from_rows(spark.read.schema(UPLOAD_SCHEMA).parquet(location), loaded)
+            return cls.from_rows(read_listing(spark, location), loaded)
         return cls.from_folder(spark, location, loaded)
 
     @classmethod
@@ -75,30 +81,38 @@ class Uploads:
             .select(*_LAYOUT, "first_no", F.posexplode_outer("lines").alias("place", "line"))
             .select(*_LAYOUT, (F.col("first_no") + F.col("place")).cast("bigint").alias("line_no"), "line")
         )
-        return cls(_with_layout(pending).select(*_FILE), _data_lines(lines))
+        return cls(_with_layout(pending).select(*_FILE), _data_lines(lines), pending.select("path"))
 
     @classmethod
     def from_folder(
         cls, spark: SparkSession, folder: str, loaded: DataFrame | None = None, whole_bytes: int = WHOLE_FILE_BYTES
     ) -> Uploads:
-        """The CSV files at any depth below a folder. Spark doesn't list files of zero bytes."""
-        listing = spark.read.format("binaryFile").options(**CSV_FOLDER_OPTIONS).load(folder)
-        pending = _unless_loaded(listing.select(*_file_identity(), "length"), loaded)
-        oldest, largest = pending.agg(F.min(F.unix_micros("landed_at")), F.max("length")).first()
+        """Every file at any depth below a folder. A last line that ends in CR alone loses it, at any file size."""
+        listing = read_listing(spark, folder)
+        path = F.col("_metadata.file_path")
+        is_csv = path.rlike(_PLAIN_NAME) | path.rlike(_COMPRESSED_NAME)
+        is_whole = path.rlike(_PLAIN_NAME) & (F.col("_metadata.file_size") <= whole_bytes)
+        kinds = is_csv.alias("csv"), (is_csv & ~is_whole).alias("in_splits")
+        pending = _unless_loaded(listing.select(*_file_identity(), *kinds), loaded)
+        oldest, in_splits = pending.agg(F.min(F.unix_micros("landed_at")), F.bool_or("in_splits")).first()
         # Filters on a file's metadata keep Spark from opening it, so old files cost only their listing.
         recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
-        small = F.col("_metadata.file_size") <= whole_bytes
 
-        uploads = cls.from_rows(as_upload_rows(listing.where(recent & small)), loaded)
-        if (largest or 0) <= whole_bytes:
-            return uploads
-        text = spark.read.options(**CSV_FOLDER_OPTIONS).text(folder, lineSep="\n")
-        large = cls._from_splits(text.where(recent & ~small), loaded)
-        return cls(uploads.files.unionByName(large.files), uploads.lines.unionByName(large.lines))
+        content = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\r\z", "").alias("content")
+        whole = cls.from_rows(listing.where(recent & is_whole).select(*_file_identity(), content), loaded)
+        foreign = pending.where(~F.col("csv")).select("path", "landed_at", F.lit(0).cast("bigint").alias("line_no"))
+        headers, lines = whole.files, whole.lines.unionByName(foreign, allowMissingColumns=True)
+        if in_splits:
+            text = spark.read.options(**FOLDER_OPTIONS).text(folder, lineSep="\n")
+            large = cls._from_splits(text.where(recent & is_csv & ~is_whole), loaded)
+            headers, lines = headers.unionByName(large.files), lines.unionByName(large.lines)
+        # Spark scans no file of zero bytes, so the names come from the listing that it keeps for planning.
+        names = small_table(spark, [(uri.replace(":///", ":/", 1),) for uri in listing.inputFiles()], "path string")
+        return cls(headers, lines, _unless_loaded(names, loaded))
 
     @classmethod
     def _from_splits(cls, text: DataFrame, loaded: DataFrame | None) -> Uploads:
-        """Number the lines of large files: a first pass counts each split and finds the headers."""
+        """Number the lines of large or compressed files: a first pass counts each split and finds the headers."""
         rows = text.select(
             *_file_identity(),
             F.col("_metadata.file_block_start").alias("split"),
@@ -116,7 +130,8 @@ class Uploads:
         )
         lines = rows.drop("landed_at").join(broadcast_if_small(splits, n_splits), ["path", "split"])
         numbered = lines.select(*_LAYOUT, (F.col("row") + F.col("shift")).alias("line_no"), "line")
-        return cls(splits.where(F.col("split") == 0).select(*_FILE), _data_lines(numbered))
+        headers = splits.where(F.col("split") == 0).select(*_FILE)
+        return cls(headers, _data_lines(numbered), headers.select("path"))
 
     def records(self) -> DataFrame:
         """The accepted lines: the customer fields as text, and any further ones in ``extra_fields``.
@@ -139,7 +154,8 @@ class Uploads:
     def quarantined(self) -> DataFrame:
         """The lines that can't be read, each with its ``reason``."""
         reason = (
-            F.when(F.col("names").isNull(), "broken_header")
+            F.when(F.col("line_no") == 0, "not_csv")
+            .when(F.col("names").isNull(), "broken_header")
             .when(F.col("fields").isNull(), "broken_quoting")
             .when(F.col("fields") != F.size("names"), "field_count")
         )

@@ -2,30 +2,40 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keepline.schema import UPLOAD_SCHEMA
 from keepline.sources.raw_layer import RawLayer
-from keepline.sources.uploads import CSV_FOLDER_OPTIONS, Uploads, as_upload_rows, is_bundle
+from keepline.sources.uploads import FOLDER_OPTIONS, Uploads, is_bundle
 from keepline.streaming.runtime import for_each_batch, read_arrivals, source_options
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_uploads(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the CSV files that arrive in a folder, or the rows of a bundle, one row per upload."""
+    """Stream the rows of a bundle, or for a folder only the news that a file has arrived in it."""
     if is_bundle(location):
         return read_arrivals(spark, location, UPLOAD_SCHEMA, files_per_batch)
-    options = {**CSV_FOLDER_OPTIONS, **source_options(spark, files_per_batch)}
-    return as_upload_rows(spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(location, **options))
+    options = {**FOLDER_OPTIONS, **source_options(spark, files_per_batch)}
+    arrivals = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(location, **options)
+    return arrivals.select(F.lit(location).alias("folder"))
 
 
 def start_ingest(uploads: DataFrame, raw_folder: str, every: str | None = None) -> StreamingQuery:
-    """Make each micro-batch one load of a :class:`RawLayer`. A path in its ledger is never loaded again."""
+    """Load into a :class:`RawLayer` with every micro-batch. A path in its ledger is never loaded again.
+
+    Files in a folder are read just as the batch job reads them, so large ones are split.
+    """
 
-    def load(batch: DataFrame, batch_no: int) -> None:
-        layer = RawLayer(batch.sparkSession, raw_folder)
-        layer.load(Uploads.from_rows(batch, layer.ledger() if layer.loads() else None), batch_no + 1)
+    def load(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
+        if "folder" not in batch.columns:
+            RawLayer(spark, raw_folder).load_new(partial(Uploads.from_rows, batch))
+        elif arrival := batch.first():
+            RawLayer(spark, raw_folder).load_new(partial(Uploads.from_folder, spark, arrival.folder))
 
     return for_each_batch(uploads, load, raw_folder, every, stateful=False)

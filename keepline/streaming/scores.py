@@ -38,6 +38,7 @@ def watch_list(spark: SparkSession, folder: str) -> MergedTable:
         "customerid string, first_high_at timestamp, peak_score double, latest_score double, still_high boolean, "
         "batch_no bigint",
         lambda rows: latest(rows, [KEY], ["batch_no"]),
+        KEY,
     )
 
 
@@ -71,7 +72,6 @@ def weekly_metrics(spark: SparkSession, folder: str) -> MergedTable:
         "model string, week_start date, n_scores bigint, n_invalid bigint, mean_score double, "
         "tp bigint, fp bigint, fn bigint, tn bigint, recall double, batch_no bigint",
         lambda rows: latest(rows, ["model", "week_start"], ["batch_no"]),
-        whole=True,
     )
 
 

@@ -78,7 +78,6 @@ def current_churn(spark: SparkSession, folder: str) -> MergedTable:
         f"{folder}/report",
         "contract string, tenure_group string, customers bigint, labelled bigint, churned bigint, churn_rate double",
         lambda rows: _sum_with_rate(rows, _GROUP, ["customers", "labelled", "churned"], []).where("customers != 0"),
-        whole=True,
     )
 
 
@@ -91,7 +90,7 @@ def start_current_churn(updates: DataFrame, folder: str, every: str | None = Non
 
     def update_report(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
-        customers = MergedTable(spark, f"{folder}/customers", _STATE_SCHEMA, newest_per_customer)
+        customers = MergedTable(spark, f"{folder}/customers", _STATE_SCHEMA, newest_per_customer, KEY)
         arrived = newest_per_customer(batch).persist()
         try:
             former = newest_per_customer(customers.rows_before(batch_no).join(arrived, KEY, "left_semi"))
@@ -116,7 +115,6 @@ def weekly_churn(spark: SparkSession, folder: str) -> MergedTable:
         "week_start date, contract string, updates bigint, labelled bigint, churned bigint, churn_rate double, "
         "late_updates bigint",
         lambda rows: _sum_with_rate(rows, _WEEK, ["updates", "labelled", "churned"], ["late_updates"]),
-        whole=True,
     )
 
 

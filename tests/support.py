@@ -74,12 +74,12 @@ def stopped_before_publishing(folder_suffix: str) -> Iterator[None]:
     """Stop the job in the block once it has written a folder's data, but before the folder is published."""
     publish = files.publish
 
-    def stopping(spark, folder, fill, made_from=None):
+    def stopping(spark, folder, fill, *inputs, **named):
         def fill_then_stop(staging):
             fill(staging)
             raise Stopped(folder)
 
-        return publish(spark, folder, fill_then_stop if folder.endswith(folder_suffix) else fill, made_from)
+        return publish(spark, folder, fill_then_stop if folder.endswith(folder_suffix) else fill, *inputs, **named)
 
     with mock.patch.object(files, "publish", stopping), pytest.raises(Exception, match=folder_suffix):
         yield

@@ -8,6 +8,7 @@ import pytest
 
 from keepline import cli
 from keepline.models.registry import ModelRegistry
+from keepline.plans.etl import current_customers
 from keepline.queries.tables import location
 from keepline.schema import CATEGORY_COLUMNS, NUMBER_COLUMNS
 
@@ -52,6 +53,10 @@ def test_from_an_extract_to_a_retrained_model(spark, run, odd, odd_dir, tmp_path
     assert spark.read.parquet(str(tmp_path / "scores")).count() == len(odd["raw_customers"])
 
     run("upsert", processed=processed, updates=location(odd_dir, "customer_updates"), output=current, batch_no=1)
+    run("score", processed=current, registry=registry, output=tmp_path / "scores")
+    assert spark.read.parquet(str(tmp_path / "scores")).count() == current_customers(spark, str(current)).read().count()
+    assert "tenure_group" in run("report", processed=current, database=database)
+    assert json.loads(run("evaluate", processed=current, output=tmp_path / "metrics", rounds=1))["tn"] > 0
     decision = json.loads(run("retrain", current=current, registry=registry, rounds=2))
     assert ModelRegistry(spark, str(registry)).in_service() == (2 if decision["promoted"] else 1)
 

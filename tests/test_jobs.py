@@ -49,9 +49,9 @@ def test_incremental_runs_append_only_what_is_new(spark, tmp_path):
     def update(update_id: int, landed: float) -> dict:
         return {"update_id": update_id, "changed_at": day(-update_id), "landed_at": day(landed)}
 
-    def run(run_no: int, *updates: dict, **options) -> int:
+    def run(run_no: int, *updates: dict) -> int:
         delivered = frame(spark, "customer_updates", list(updates))
-        return etl.append_updates(delivered, str(tmp_path), run_no, **options)["rows"]
+        return etl.append_updates(delivered, str(tmp_path), run_no)["rows"]
 
     first = [update(1, 0), update(2, 10), update(2, 10)]
     assert run(1, *first) == 2
@@ -61,7 +61,7 @@ def test_incremental_runs_append_only_what_is_new(spark, tmp_path):
         run(3, *first, update(3, 10), update(4, 11))
     for _ in range(2):
         assert run(3, *first, update(3, 10), update(4, 11)) == 2
-    assert run(4, *first, update(5, -50), overlap=None) == 1
+    assert run(4, *first, update(5, -50)) == 1
     assert sorted(etl.read_appended(spark, str(tmp_path)).select("update_id", "run_no").collect()) == [
         (1, 1), (2, 1), (3, 3), (4, 3), (5, 4)
     ]
@@ -137,7 +137,7 @@ def test_the_flow_resumes_after_a_stop_in_every_stage(spark, odd, odd_dir, tmp_p
     ledger = duckdb_rows(streams_sql.STREAM_INGEST_FILES, odd_dir)
     labels = [(row["churn"] or "").strip(" ") for row in duckdb_rows(lake_sql.INGEST_RAW_FILES, odd_dir)]
     labelled = labels.count("Yes") + labels.count("No")
-    assert summary.files == sum(bool(upload["content"]) for upload in odd["landing_files"])
+    assert summary.files == len(odd["landing_files"])
     assert summary.processed_rows == len(labels) == scan_table(spark, database, "processed_customers").count()
     assert summary.quarantined_rows == sum(row["quarantined"] for row in ledger)
     assert (summary.labelled_rows, summary.churn_rate) == (labelled, labels.count("Yes") / labelled)
@@ -146,8 +146,8 @@ def test_the_flow_resumes_after_a_stop_in_every_stage(spark, odd, odd_dir, tmp_p
 
 
 def test_the_flow_stops_when_a_stage_loses_rows(spark, odd_dir, tmp_path, database, monkeypatch):
-    clean = flow.clean_customers
-    monkeypatch.setattr(flow, "clean_customers", lambda raw: clean(raw).where("churn = 'Yes'"))
+    clean = flow.clean_table
+    monkeypatch.setattr(flow, "clean_table", lambda raw: clean(raw).where("churn = 'Yes'"))
     with pytest.raises(flow.RowCountError, match="cleaning"):
         flow.run_flow(spark, tables.location(odd_dir, "landing_files"), str(tmp_path / "lake"), database, QUICK)
     assert not (tmp_path / "lake/processed").exists()

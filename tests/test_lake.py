@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -7,15 +8,19 @@ from pyspark.errors import AnalysisException
 
 from keepline.operators.skew import latest
 from keepline.session import shared_folder, small_table
-from keepline.sources import files, lake
+from keepline.sources import files, lake, merged_table
 from keepline.sources.channels import read_training_csv, write_training_csv
 from keepline.sources.merged_table import MergedTable
+from tests.support import file_times, plan_of
 
 
-def test_a_folder_is_published_once_and_never_replaced(spark, tmp_path):
+def test_a_folder_is_never_stale_and_never_taken_over(spark, tmp_path):
     folder = str(tmp_path / "result")
     assert lake.publish_table(spark.range(3), folder, {"input": "a"}).count() == 3
-    assert lake.publish_table(spark.range(9), folder, {"input": "a"}).count() == 3
+    written = file_times(tmp_path)
+    assert lake.publish_table(spark.range(3, numPartitions=1), folder, {"input": "a"}).count() == 3
+    assert file_times(tmp_path) == written
+    assert lake.publish_table(spark.range(9), folder, {"input": "a"}).count() == 9
     with pytest.raises(FileExistsError, match="made from"):
         lake.publish_table(spark.range(9), folder, {"input": "b"})
 
@@ -72,22 +77,36 @@ def test_training_csv_round_trip_and_strictness(spark, tmp_path):
         read_training_csv(spark, str(tmp_path / "set"), ["a"]).collect()
 
 
-def test_small_batches_are_stored_alone_until_they_pile_up(spark, tmp_path):
-    table = MergedTable(
-        spark, str(tmp_path), "id bigint, version int", lambda rows: latest(rows, ["id"], ["version"]), small_bytes=0
-    )
-    table.start(spark.range(4000, numPartitions=1).selectExpr("id", "0 AS version"))
-    stored = []
-    for batch_no, changed in enumerate([10, 3500, 20], start=1):
+def test_a_batch_stores_only_its_changes_and_reading_never_shuffles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "MAX_PARTS", 3)
+    newest = partial(latest, keys=["id"], order=["version"])
+    table = MergedTable(spark, str(tmp_path / "a table"), "id bigint, version int", newest, "id")
+    for batch_no, changed in enumerate([4000, 10, 3500, 20]):
         for _ in range(2):
             table.merge(spark.range(changed).selectExpr("id", f"{batch_no} AS version"), batch_no)
-        stored.append(spark.read.parquet(table.path(batch_no)).count())
-        assert table.read().count() == 4000
-        assert table.read().where(f"version = {batch_no}").count() == changed
-    assert stored == [10, 3500, 4000]
+        assert spark.read.parquet(f"{table.path(batch_no)}/changes").count() == changed
+        assert "Exchange" not in plan_of(table.read())
+        versions = [row.version for row in table.read().collect()]
+        assert (len(versions), versions.count(batch_no)) == (4000, changed)
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"compacted", "changes"}
+    assert table.rows_before(4).count() == 4020
     assert table.rows_before(1).where("version > 0").isEmpty()
 
 
+def test_the_newest_batch_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
+    table = MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
+    table.merge(spark.range(1), 1)
+    with monkeypatch.context() as patch:
+        patch.delattr(files, "numbered_children")
+        table.merge(spark.range(2), 2)
+        # What a stop between writing the hint and publishing batch 3 would leave.
+        files.write_json(spark, f"{tmp_path}/_NEWEST.json", [3, 2], overwrite=True)
+        assert (table.newest(), table.read().count()) == (2, 2)
+    (tmp_path / "._NEWEST.json.crc").unlink()
+    (tmp_path / "_NEWEST.json").write_text("")
+    assert table.newest() == 2
+
+
 def test_a_batch_from_the_past_is_refused(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
     table.merge(spark.range(1), 5)

@@ -118,13 +118,13 @@ def test_splits_learn_which_way_missing_values_go(spark):
         assert model.score_encoded(encoded).where("prediction != label").isEmpty()
 
 
-@pytest.mark.parametrize("labels", [[], ["Yes"], ["No", "No", "No"]])
-def test_too_little_to_learn_from_still_gives_scores(spark, labels):
+@pytest.mark.parametrize(("labels", "scored"), [([], False), (["Yes"], False), (["No", "No", "No"], True)])
+def test_there_are_scores_whenever_a_row_is_left_to_learn_from(spark, labels, scored):
     customers = small_table(
         spark, [(str(n), churn, None) for n, churn in enumerate(labels)], "customerid string, churn string, x double"
     )
     model, split = selection.fit_holdout(customers, TINY)
-    assert [0 <= row.score <= 1 for row in model.score(split).collect()] == [True] * len(labels)
+    assert [0 <= s <= 1 for *_, s, _ in model.score(split).collect() if s is not None] == [True] * scored * len(labels)
 
 
 def test_training_from_files_reports_true_losses(spark, tmp_path):
@@ -164,11 +164,9 @@ def test_a_model_fitted_on_exported_files_scores_processed_customers(spark, data
     short = replace(classifier.FROM_CHANNELS, rounds=3)
     last = max(training.train_from_channels(spark, f"{sets}/train", f"{sets}/test", output, features, short).collect())
     rejected = spark.read.parquet(f"{output}/rejected").count()
-    assert last.train_rows + last.validation_rows + rejected == exported["train_rows"] + exported["test_rows"] + 1
+    assert (last.train_rows, last.validation_rows, rejected) == (exported["train_rows"], exported["test_rows"], 1)
 
-    # Training files hold decimal numbers only, so customers with an infinite one are set aside.
-    finite = ~F.arrays_overlap(F.array_compact(features.values()), F.lit([math.inf, -math.inf]))
-    test = side(selection.split_labelled(read_processed(spark, layer)), TEST).where(finite)
+    test = side(selection.split_labelled(read_processed(spark, layer)), TEST)
     loss = log_loss(classifier.load_model(spark, f"{output}/model").score(test)).first()
     assert (loss.n, loss.log_loss) == (last.validation_rows, pytest.approx(last.validation_loss))
 
