@@ -103,7 +103,7 @@ def test_what_lands_after_the_second_cutoff_changes_no_score(spark):
     folder = data_folder("sf0.001")
     customers, updates = tables.customers(spark, folder), tables.updates(spark, folder)
     late = F.col("landed_at") >= F.lit(day(180))
-    rewritten = updates.withColumns({name: F.when(late, "Yes").otherwise(F.col(name)) for name in ("churn", "contract")})
+    rewritten = updates.withColumns({c: F.when(late, "Yes").otherwise(F.col(c)) for c in ("churn", "contract")})
     first, second = (backtest(customers, log, day(90), day(180), day(270), TINY) for log in (updates, rewritten))
     assert_same_rows(rows(first.drop("label", "test_auc")), rows(second.drop("label", "test_auc")), tolerance=0)
 
@@ -138,10 +138,11 @@ def test_no_trees_are_fitted_or_saved_without_labels(spark, tmp_path):
 
 def test_a_promoted_model_reads_further_columns_in_service(spark, tmp_path):
     customers = spark.range(400).selectExpr(
-        "string(id) AS customerid", "id % 9 AS age", "string(id % 4) AS kit", "if(age > 5 OR kit = '1', 'Yes', 'No') churn"
+        "string(id) customerid", "id % 9 age", "string(id % 4) kit", "if(age > 5 OR kit = '1', 'Yes', 'No') churn"
     )
     registry = ModelRegistry(spark, str(tmp_path))
-    registry.put_in_service(registry.add(frame(spark, "model_nodes", [{"tree_no": 1, "node_no": 1, "node_value": 0.0}])))
+    constant = frame(spark, "model_nodes", [{"tree_no": 1, "node_no": 1, "node_value": 0.0}])
+    registry.put_in_service(registry.add(constant))
     assert training.retrain_and_promote(customers, registry, replace(TINY, colsample=1.0))["promoted"]
     fitted = dict(spark.read.parquet(f"{registry.path(2)}/scores").select("customerid", "new_score").collect())
     in_service = dict(registry.load().score(customers).select("customerid", "score").collect())
