@@ -24,7 +24,7 @@ def test_overlaps_are_those_of_comparing_all_windows(spark, monkeypatch, broadca
     monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(11)
     items = [words(rng, length) for length in (7, 8, 12, 13, 14, 30, 45)]
-    texts = [["x" if at in changed else word for at, word in enumerate(items[3])] for changed in combinations(range(13), 2)]
+    texts = [["x" if at in pair else w for at, w in enumerate(items[3])] for pair in combinations(range(13), 2)]
     for _ in range(150):
         item, rate = rng.choice(items), rng.choice([0, 0, 0.1, 0.25])
         passage = ["x" if rng.random() < rate else word for word in item[rng.choice([0, 0, 3]) :]]

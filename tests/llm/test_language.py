@@ -23,7 +23,8 @@ def model(labelled):
 
 def test_held_out_accuracy(spark):
     folder = data_folder("sf0.01")
-    rows = queries.identify_languages(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id").collect()
+    docs = queries.read_table(spark, folder, "documents")
+    rows = queries.identify_languages(spark, folder).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) and 0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.98
 
@@ -45,7 +46,8 @@ def test_gradients_agree_with_differences():
 
 
 def test_the_whole_text_decides_and_not_its_start(spark, labelled, model):
-    texts = {lang: " ".join(row.text for row in labelled.where(F.col("lang") == lang).collect()) for lang in ("de", "fr")}
+    rows = labelled.collect()
+    texts = {lang: " ".join(row.text for row in rows if row.lang == lang) for lang in ("de", "fr")}
     mixed = documents(spark, [texts["de"][:20_000] + texts["fr"] * 10])
     assert language.identify(mixed, model).first().lang_pred == "fr"
 

@@ -39,7 +39,8 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     rng = random.Random(13)
-    pieces = [*" .-+@_(é🙂\n", "a@b.c", "x.y", "1", "25", "007", "256.", "10.0.", "1.2.3.4", "4111111111111111", "+49 30 "]
+    pieces = [*" .-+@_(é🙂\n", "a@b.c", "x.y", "1", "25", "007", "256.", "10.0."]
+    pieces += ["1.2.3.4", "4111111111111111", "+49 30 "]
     texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(1_500))]
     detected = pii.detect(documents(spark, texts))
     assert not runs_python(detected)
@@ -68,7 +69,8 @@ def test_reliabilities_are_recovered_without_labels():
     rng, reliabilities = np.random.default_rng(14), np.array([0.95, 0.85, 0.75, 0.65])
     truth = rng.choice([-1, 1], (50_000, 1))
     votes = np.where(rng.random((50_000, 4)) < reliabilities, truth, -truth) * (rng.random((50_000, 4)) < 0.7)
-    assert pii.estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(reliabilities, abs=0.02)
+    estimates = pii.estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
+    assert estimates == pytest.approx(reliabilities, abs=0.02)
 
 
 def test_very_long_and_repeated_rows_clashing_columns_and_no_rows(spark):
@@ -85,11 +87,12 @@ def test_very_long_and_repeated_rows_clashing_columns_and_no_rows(spark):
 
 def test_the_query(spark):
     folder = data_folder("sf0.01")
-    rows = queries.find_personal_data(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id").collect()
+    docs = queries.read_table(spark, folder, "documents")
+    rows = queries.find_personal_data(spark, folder).join(docs, "doc_id").collect()
     for row in rows:
         spans = base_spans(row.text)
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in BASE_PATTERNS] == [sum(s[0] == kind for s in spans) for kind in BASE_PATTERNS]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in BASE_PATTERNS)
         assert set(listed) <= set(row.spans.split(","))
     assert 0 < sum(bool(row.spans) for row in rows) < 0.15 * len(rows)

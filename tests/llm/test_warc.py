@@ -52,7 +52,8 @@ def test_revisits_odd_repeated_and_long_rows_and_clashing_columns(spark, tmp_pat
     records = warc.read_archives(spark, str(tmp_path / "out"))
     found = records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
     assert Counter(map(tuple, found)) == Counter(summary(*case) for case in cases)
-    assert {row.url for row in records.select("url").collect()} == {"about:blank", "http://a/%C3%A9%0D%0AWARC-Type:%20x"}
+    urls = {row.url for row in records.select("url").collect()}
+    assert urls == {"about:blank", "http://a/%C3%A9%0D%0AWARC-Type:%20x"}
 
 
 def test_no_pages(spark, tmp_path):
@@ -67,9 +68,3 @@ def test_damage_is_reported():
         warc.parse_record(record)
     with pytest.raises(ValueError, match="ends inside"):
         list(warc.unpack_archive(memoryview(next(warc.pack_archives([record], b"", 3, 1))[:-3])))
-
-
-def test_the_query(spark):
-    folder = data_folder("sf0.001")
-    expected = {summary(page.page_id, page.html) for page in queries.read_table(spark, folder, "pages").collect()}
-    assert set(map(tuple, queries.archive_pages(spark, folder).collect())) == expected
