@@ -13,8 +13,8 @@ from keepline.functions.columns import column
 
 def rows_digest(df: DataFrame) -> Column:
     """An aggregate that changes with any value of a table, but not with the order or partitioning of its rows."""
-    # Maps can't be hashed, and hashing passes over nulls without noting where they are.
-    values = [column(name).cast("string") if "map<" in kind else column(name) for name, kind in df.dtypes]
+    # Maps and variants can't be hashed, and hashing passes over nulls without noting where they are.
+    values = [column(c).cast("string") if re.search("map<|variant", kind) else column(c) for c, kind in df.dtypes]
     hashed = F.xxhash64(*values, *[value.isNull() for value in values])
     return F.concat_ws(":", F.count("*"), F.sum(hashed.cast("decimal(38, 0)")))
 
