@@ -1,31 +1,45 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components: tasks contract their own share of the links, and star steps join up the rest.
 
-See Kiveris et al., "Connected components in MapReduce and beyond" (2014). Both steps are a partial
+See Kiveris et al., "Connected components in MapReduce and beyond" (2014). Both star steps are a partial
 aggregate and a join here, so a node with very many neighbours is never gathered in one task.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepline.llm.tables import Stored, store
 
+LINKS_PER_TASK = 1_000_000
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.union(edges.select("root", "node"))
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by stars that connect the same nodes."""
+    ends = np.hstack([np.zeros((2, 0), np.int64), *(np.array([*map(np.asarray, batch.columns)]) for batch in batches)])
+    nodes, numbers = np.unique(ends.ravel(), return_inverse=True)
+    links, roots = numbers.reshape(ends.shape), np.arange(len(nodes))
+    while links.size:
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        links = roots[links]
+        links = links[:, links[0] != links[1]]
+    moved = roots != np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes[moved], "root": nodes[roots[moved]]})
 
-def connected_components(links: DataFrame) -> Stored:
-    """For links between two columns of ids, each linked ``node`` with its component's smallest id as ``root``.
 
-    A root has no row of its own. Links of a node to itself, and links with a null end, are ignored.
-    """
-    ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    edges = store(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
+def _star_steps(edges: Stored) -> Stored:
+    """Alternate large-star and small-star steps until the edges, each from a node to a smaller one, are stars."""
     while True:
-        # The edges are stars when every node with a smaller neighbour has no other neighbour.
-        neighbourhoods = _both_ways(edges.df).groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n"))
+        # They are stars when every node with a smaller neighbour has no other neighbour.
+        both_ways = edges.df.union(edges.df.select("root", "node"))
+        neighbourhoods = both_ways.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n"))
         smallest = store(neighbourhoods, tangled=F.count_if((F.col("least") < F.col("node")) & (F.col("n") > 1)))
         if not smallest.measures["tangled"]:
             return edges
@@ -36,3 +50,14 @@ def connected_components(links: DataFrame) -> Stored:
         least = store(large.df.groupBy("node").agg(F.min("root").alias("least")))
         moved = large.df.join(least.for_join(), "node").where(F.col("root") != F.col("least"))
         edges = store(least.df.union(moved.select("root", "least")).toDF("node", "root").distinct())
+
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Stored:
+    """For links between two columns of long ids, each linked ``node`` with its component's smallest id as ``root``.
+
+    A root has no row of its own. Links of a node to itself, and links with a null end, are ignored.
+    """
+    ends = store(links.toDF("a", "b").where(F.col("a") != F.col("b")))
+    tasks = max(math.ceil(ends.rows / links_per_task), 1)
+    stars = store(ends.df.repartition(tasks).mapInArrow(_contract, "node long, root long"))
+    return stars if tasks == 1 else _star_steps(stars)

@@ -84,8 +84,9 @@ def _prepare(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
     # Counting half as many again as a set may lack rules out every set that is mostly its own.
     share = 1.5 * (100 - similarity.percent) / 100
     private = count_private_shingles(texts.select("text"), similarity.width, share, members.measures["shingles"] or 0)
-    classes = members.df.where(F.col("n") >= SUBSET_SIZE).groupBy("digest", "n").agg(F.min("key").alias("key"))
-    classes = classes.join(private.hint("merge"), F.col("digest.high") == F.col("owner"), "left")
+    sized = members.df.where(F.col("n") >= SUBSET_SIZE).select(F.col("digest.high").alias("owner"), "key", "n")
+    classes = sized.unionByName(private, allowMissingColumns=True).groupBy("owner")
+    classes = classes.agg(F.min("key").alias("key"), F.max("n").alias("n"), F.sum("private").alias("private"))
     possible = store(classes.where(F.coalesce("private", F.lit(0)) <= similarity.spare(F.col("n"))).select("key"))
 
     chosen = join_by_row_key(texts, possible.for_join(), "id", "text", "left_semi")
@@ -151,10 +152,6 @@ def _list_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return entries.where(F.col("probes") | F.col("indexed")).withColumn("group", F.col("set_id"))
 
 
-def _other(entries: DataFrame) -> DataFrame:
-    return entries.select("signature", F.struct("set_id", "n", "reach", "group").alias("other"))
-
-
 def _may_link(similarity: Similarity) -> Column:
     """Whether an entry and the ``other`` one of its list are in different groups and could still overlap enough."""
     overlap = F.least("reach", "other.reach")
@@ -185,8 +182,8 @@ def _open_lists(entries: DataFrame, attempt: int) -> Stored:
 
 def _pivot_candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """For each set, the one pivot that it meets in the most lists."""
-    met = entries.where(_may_link(similarity)).groupBy("set_id", F.col("other.set_id").alias("other_id")).count()
-    return met.groupBy("set_id").agg(F.max(F.struct("count", "other_id"))["other_id"].alias("other_id"))
+    met = entries.where(_may_link(similarity)).groupBy("set_id")
+    return met.agg(F.mode("other.set_id", deterministic=True).alias("other_id"))
 
 
 def _all_candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
@@ -194,11 +191,11 @@ def _all_candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
 
     One end of such a pair is outside its list's largest group, so that group is never paired with itself.
     """
-    entries, outside = entries.drop("other"), F.col("group") != F.col("largest")
-    probing, indexed = entries.where("probes"), entries.where("indexed")
-    pairs = probing.join(_other(indexed.where(outside)), "signature").unionByName(
-        probing.where(outside).join(_other(indexed.where(~outside)), "signature")
-    )
+    outside = F.col("group") != F.col("largest")
+    other = F.struct("set_id", "n", "reach", "group").alias("other")
+    indexed = entries.where("indexed").select("signature", outside.alias("outside"), other)
+    wanted = F.explode(F.when(outside, F.lit([True, False])).otherwise(F.lit([True])))
+    pairs = entries.where("probes").drop("other").withColumn("outside", wanted).join(indexed, ["signature", "outside"])
     larger = F.struct("n", "set_id") > F.struct("other.n", "other.set_id")
     met = pairs.where(larger & _may_link(similarity)).groupBy("set_id", F.col("other.set_id").alias("other_id"))
     return met.agg(F.sum("hits").alias("hits")).where(F.col("hits") >= SUBSET_SIZE).drop("hits")
@@ -207,21 +204,19 @@ def _all_candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidates that link, with the sizes of their intersection and union."""
     pairs = store(candidates)
-
-    def side(id_col: str, name: str) -> DataFrame:
-        named = sets.select(F.col("set_id").alias(id_col), F.col("shingles").alias(name))
-        return named.join(pairs.for_join(id_col), id_col, "left_semi").hint("merge")
-
-    both = pairs.df.join(side("set_id", "own"), "set_id").join(side("other_id", "others"), "other_id")
+    owns = sets.select("set_id", F.col("shingles").alias("own")).join(pairs.for_join(row_bytes=32), "set_id")
+    partners = sets.select(F.col("set_id").alias("other_id"), F.col("shingles").alias("others"))
+    partners = partners.join(pairs.for_join("other_id", row_bytes=32), "other_id", "left_semi")
+    both = owns.join(partners.hint("merge"), "other_id")
     overlap, own, others = F.size(F.array_intersect("own", "others")), F.size("own"), F.size("others")
     linked = both.where(similarity.reached(overlap, own, others))
     return linked.select("set_id", "other_id", overlap.alias("intersection"), (own + others - overlap).alias("union"))
 
 
-def _group_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _group_sets(sets: DataFrame, similarity: Similarity) -> Stored:
     """Each linked set as ``node``, with the least set of its group as ``root``."""
     entries = store(_list_entries(sets, similarity)).df
-    groups = sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0)
+    groups = Stored(sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0), 0, {})
     affordable, earlier = None, float("inf")
     for attempt in count():
         lists = _open_lists(entries, attempt)
@@ -233,32 +228,28 @@ def _group_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
         finish = pairs <= affordable or pairs > 0.75 * earlier
         candidates = (_all_candidates if finish else _pivot_candidates)(entries, similarity)
         links = _verified(candidates, sets, similarity).select("set_id", "other_id")
-        merged = connected_components(groups.union(links))
+        groups = connected_components(groups.df.union(links))
         if finish:
-            return merged.df
-        regrouped = entries.join(merged.for_join(), F.col("set_id") == F.col("node"), "left")
+            return groups
+        regrouped = entries.join(groups.for_join(), F.col("set_id") == F.col("node"), "left")
         regrouped = regrouped.withColumn("group", F.coalesce("root", "set_id")).drop("node", "root", "largest", "other")
-        entries, groups, earlier = store(regrouped).df, merged.df, pairs
+        entries, earlier = store(regrouped).df, pairs
 
 
 def _with_leaders(corpus: _Corpus, similarity: Similarity) -> DataFrame:
     """Each row's ``key`` and ``n``, and as ``leader`` the least key of its group, where null ids come last."""
     groups = _group_sets(corpus.sets.df, similarity)
-    sets = corpus.sets.df.select("set_id", "digest")
-    roots = groups.union(groups.select("root", "root").distinct()).withColumnRenamed("node", "set_id")
-    linked = sets.join(roots, "set_id").select("digest", "root")
-
-    members = corpus.members.df
-    order = F.struct(F.col("key.id").isNull().alias("unnamed"), "key")
-    classes = members.where(F.col("n") > 0).groupBy("digest")
-    classes = classes.agg(F.min(order).alias("first"), F.count("*").alias("rows"))
-    classes = classes.join(linked, "digest", "left").where((F.col("rows") > 1) | F.col("root").isNotNull())
-    classes = store(classes).df
-    firsts = store(classes.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("first").alias("least")))
-    # Unlinked classes are kept out of the join, where their null root would be one hot key.
-    joined = classes.join(firsts.for_join(), "root").select("digest", F.col("least.key").alias("leader"))
-    leaders = store(joined.union(classes.where(F.col("root").isNull()).select("digest", "first.key")))
-    led = members.join(leaders.for_join(), "digest", "left")
+    sets = corpus.sets.df.join(groups.for_join(), F.col("set_id") == F.col("node"), "left")
+    # A group is named by its root if it may have links, and otherwise by the digest that all its rows share.
+    roots = store(sets.select("digest", F.coalesce("root", "set_id").alias("root")))
+    members = corpus.members.df.join(roots.for_join(), "digest", "left")
+    group = F.struct("root", F.when(F.col("root").isNull(), F.col("digest")).alias("digest"))
+    members = store(members.select("key", "n", group.alias("group"))).df
+
+    first = F.min(F.struct(F.col("key.id").isNull().alias("unnamed"), "key"))["key"]
+    sizes = members.where(F.col("n") > 0).groupBy("group").agg(first.alias("leader"), F.count("*").alias("rows"))
+    leaders = store(sizes.where(F.col("rows") > 1).drop("rows"))
+    led = members.join(leaders.for_join(row_bytes=128), "group", "left")
     return led.select("key", "n", F.coalesce("leader", "key").alias("leader"))
 
 

@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keepline.llm.workers import bound_batches, flat_bytes, offsets_of, ranges
 
@@ -100,11 +99,12 @@ def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray,
 
 
 def count_private_shingles(texts: DataFrame, width: int, share: float, total_shingles: int) -> DataFrame:
-    """For each set, named by the high half of its digest, a lower bound on the shingles that no other set has.
+    """Rows of ``private`` counts that add up, per ``owner``, to a lower bound on the shingles that no other set has.
 
-    The bound counts those shingles whose hash lies in the first ``share`` of its range; every document is
-    read for them. They travel as 32 bits in packed rows, and a collision only lowers the bound. Each batch
-    sends a shingle once, so a passage or text that fills a third of the corpus doesn't make a hot bucket.
+    An owner is the high half of a set's digest. The bound counts those shingles whose hash lies in the
+    first ``share`` of its range; every document is read for them. They travel as 32 bits in packed rows,
+    and a collision only lowers the bound. Each batch sends a shingle once, so a passage or text that fills
+    a third of the corpus doesn't make a hot bucket.
     """
     bound_batches(texts.sparkSession)
     buckets = max(_MIN_BUCKETS, int(total_shingles * share / _POSTINGS_PER_BUCKET))
@@ -132,5 +132,4 @@ def count_private_shingles(texts: DataFrame, width: int, share: float, total_shi
         return pa.table({"owner": owners, "private": counts})
 
     packed = texts.mapInArrow(scatter, "bucket int, shingles binary, owners binary")
-    counts = packed.groupBy("bucket").applyInArrow(gather, "owner long, private long")
-    return counts.groupBy("owner").agg(F.sum("private").alias("private"))
+    return packed.groupBy("bucket").applyInArrow(gather, "owner long, private long")
