@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.functions.columns import column
 from keepline.operators.features import FeatureList, bools_to_ints, encode_label, label_first, nan_to_null, one_hot
-from keepline.operators.splitting import TEST, TRAIN, split_train_test
+from keepline.operators.splitting import TEST, TRAIN, assign_split
 from keepline.schema import CHURN, KEY, NOT_FEATURES
-from keepline.session import side_by_side
 from keepline.sources import files
-from keepline.sources.channels import read_training_csv, write_training_csv
-from keepline.sources.lake import read_processed
+from keepline.sources.channels import read_training_csv
+from keepline.sources.lake import read_processed, write_apart
 from keepline.sources.versions import version_of_files
 
 log = logging.getLogger(__name__)
@@ -35,18 +33,14 @@ def export_training_sets(
 
     def fill(staging: str) -> files.Record:
         features = FeatureList.learn(processed, exclude=[*row_key, *NOT_FEATURES])
+        assigned = assign_split(encode_label(processed).where(F.col(CHURN).isNotNull()), row_key, exact=True)
+        table = one_hot(nan_to_null(assigned.select(*map(column, features.sources), CHURN, "split")), features)
+        written = write_apart(bools_to_ints(label_first(table)), staging, "split", [TRAIN, TEST], "csv")
         features.save(spark, f"{staging}/features.json")
         files.write_json(spark, f"{staging}/columns.json", ["label", *features.names])
 
-        def write(rows: DataFrame, channel: str) -> int:
-            table = one_hot(nan_to_null(rows.select(*map(column, features.sources), CHURN)), features)
-            return write_training_csv(bools_to_ints(label_first(table)), f"{staging}/{channel}")
-
-        encoded = encode_label(processed)
-        train, test = split_train_test(encoded.where(F.col(CHURN).isNotNull()), row_key, exact=True)
-        left_out = encoded.where(F.col(CHURN).isNull())
-        actions = [partial(write, train, TRAIN), partial(write, test, TEST), left_out.count]
-        train_rows, test_rows, unlabelled = side_by_side(spark, actions)
+        train_rows, test_rows = written[TRAIN], written[TEST]
+        unlabelled = processed.count() - train_rows - test_rows
         log.info("exported %d train and %d test rows; left out %d without a label", train_rows, test_rows, unlabelled)
         return {"train_rows": train_rows, "test_rows": test_rows, "unlabelled_rows": unlabelled}
 

@@ -56,6 +56,14 @@ def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int
     return sorted(map(int, re.findall(start + "([0-9]+)[,}]", listing)))
 
 
+def name_partition(spark: SparkSession, folder: str, column: str, value: str) -> None:
+    """Give the partition ``column=value`` of a folder that is being filled the name ``value``, even if it is empty."""
+    file_system, written = _locate(spark, f"{folder}/{column}={value}")
+    target = _locate(spark, f"{folder}/{value}")[1]
+    if not (file_system.rename(written, target) if file_system.exists(written) else file_system.mkdirs(target)):
+        raise OSError(f"could not create {folder}/{value}")
+
+
 def write_json(spark: SparkSession, path: str, value: Any, overwrite: bool = False) -> None:
     """Write a small JSON file, which must be new unless ``overwrite`` is set."""
     file_system, location = _locate(spark, path)

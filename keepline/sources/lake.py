@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from keepline.functions.columns import quoted
 from keepline.schema import KEY
+from keepline.session import settings
 from keepline.sources import files
 from keepline.sources.versions import rows_digest, version_of_rows
 
@@ -49,6 +50,21 @@ def write_counted(df: DataFrame, path: str, format: str = "parquet") -> int:
     return written.get["rows"]
 
 
+def write_apart(df: DataFrame, folder: str, by: str, parts: Sequence[str], format: str = "parquet") -> dict[str, int]:
+    """In one pass, write each row to the subfolder of a new ``folder`` that its column ``by`` names, and count them.
+
+    Every one of ``parts`` gets a subfolder, which holds no file if no row names it.
+    """
+    spark, written = df.sparkSession, Observation()
+    counted = df.observe(written, *[F.count_if(F.col(by) == part).alias(part) for part in parts])
+    # With a file open for each part, a task need not sort its rows.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(parts) + 1)}):
+        counted.write.partitionBy(by).save(folder, format)
+    for part in parts:
+        files.name_partition(spark, folder, by, part)
+    return written.get
+
+
 def write_processed(df: DataFrame, path: str, append: bool = False) -> None:
     """Write a Parquet folder. An existing one is an error unless ``append`` is set."""
     df.write.mode("append" if append else "errorifexists").parquet(path)

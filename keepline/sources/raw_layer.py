@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.schema import CHURN, CUSTOMER_COLUMNS, LEFT
-from keepline.session import side_by_side, small_table
+from keepline.session import small_table
 from keepline.sources import files
-from keepline.sources.lake import free_table_name, sql_text
+from keepline.sources.lake import free_table_name, sql_text, write_apart
 from keepline.sources.uploads import Uploads
 
 _SCHEMAS = {
@@ -22,14 +22,19 @@ _SCHEMAS = {
     "quarantine": "path string, line_no bigint, reason string, line string",
     "ledger": "path string, accepted bigint, quarantined bigint, churned bigint",
 }
+_EARLIER_LEDGER = "earlier_ledger"
 
 
 @dataclass(frozen=True)
 class RawLayer:
-    """Each load is one folder with all three tables, so a file is either wholly loaded or not at all."""
+    """Each load is one folder with all three tables, so a file is either wholly loaded or not at all.
+
+    Every ``compact_every``-th load also keeps the ledger of all before it, so that no later load opens theirs.
+    """
 
     spark: SparkSession
     folder: str
+    compact_every: int = 32
 
     def loads(self) -> list[int]:
         """The numbers of the finished loads."""
@@ -45,7 +50,7 @@ class RawLayer:
 
     def ledger(self) -> DataFrame:
         """One row per loaded file, with its accepted, quarantined and churned lines."""
-        return self._read("ledger")
+        return self._ledger_of(self.loads())
 
     def load_new(self, open_uploads: Callable[[DataFrame | None], Uploads]) -> None:
         """Add the files that the ledger doesn't know as the next load, if there are any.
@@ -54,18 +59,14 @@ class RawLayer:
         runs and streams can take turns. Of two that load at the same moment, one fails and can be run again.
         """
         loads = self.loads()
-        uploads = open_uploads(self._read("ledger", loads) if loads else None)
+        load_no, earlier = max(loads, default=0) + 1, self._ledger_of(loads) if loads else None
+        uploads = open_uploads(earlier)
         if loads and uploads.paths.isEmpty():
             return
 
         def fill(staging: str) -> None:
-            side_by_side(
-                self.spark,
-                [
-                    lambda: uploads.records().write.parquet(f"{staging}/records"),
-                    lambda: uploads.quarantined().write.parquet(f"{staging}/quarantine"),
-                ],
-            )
+            table = F.when(F.col("reason").isNull(), "records").otherwise("quarantine")
+            write_apart(uploads.parsed().withColumn("table", table), staging, "table", ["records", "quarantine"])
             # Counting what was written, rather than parsing again, makes the ledger a check on the write.
             accepted = self._table("records", staging).select("path", F.lit(True).alias("good"), CHURN)
             rejected = self._table("quarantine", staging).select("path", F.lit(False).alias("good"))
@@ -75,8 +76,10 @@ class RawLayer:
                 F.count_if(~F.col("good")).alias("quarantined"),
                 F.count_if(F.trim(CHURN) == LEFT).alias("churned"),
             ).write.parquet(f"{staging}/ledger")
+            if loads and load_no % self.compact_every == 0:
+                earlier.write.parquet(f"{staging}/{_EARLIER_LEDGER}")
 
-        files.publish(self.spark, f"{self.folder}/load-{max(loads, default=0) + 1}", fill, {"run": uuid.uuid4().hex})
+        files.publish(self.spark, f"{self.folder}/load-{load_no}", fill, {"run": uuid.uuid4().hex})
 
     def register(self, database: str, table: str) -> str:
         """Publish the accepted lines as a catalog table with one partition per load; return its quoted name."""
@@ -91,8 +94,19 @@ class RawLayer:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
         return name
 
-    def _read(self, table: str, load_numbers: list[int] | None = None) -> DataFrame:
-        loads = [f"{self.folder}/load-{load_no}" for load_no in load_numbers or self.loads()]
+    def _ledger_of(self, loads: list[int]) -> DataFrame:
+        parts = []
+        for load_no in reversed(loads):
+            load = f"{self.folder}/load-{load_no}"
+            parts.append(f"{load}/ledger")
+            if load_no % self.compact_every == 0 and files.exists(self.spark, f"{load}/{_EARLIER_LEDGER}"):
+                parts.append(f"{load}/{_EARLIER_LEDGER}")
+                break
+        schema = _SCHEMAS["ledger"]
+        return self.spark.read.schema(schema).parquet(*parts) if parts else small_table(self.spark, [], schema)
+
+    def _read(self, table: str) -> DataFrame:
+        loads = [f"{self.folder}/load-{load_no}" for load_no in self.loads()]
         return self._table(table, *loads) if loads else small_table(self.spark, [], _SCHEMAS[table])
 
     def _table(self, table: str, *loads: str) -> DataFrame:

@@ -138,29 +138,20 @@ class Uploads:
 
         An empty field is null, and so is a column that the file lacks.
         """
-
-        def field(place: Column) -> Column:
-            return F.nullif(F.get("fields", place), F.lit(""))
-
-        extra = F.transform("extra_places", lambda place: F.struct(F.get("names", place), field(place)))
-        return self._accepted().select(
-            "path",
-            "landed_at",
-            "line_no",
-            *[field(F.get("known_places", index)).alias(name) for index, name in enumerate(CUSTOMER_COLUMNS)],
-            F.map_from_entries(extra).alias("extra_fields"),
-        )
+        return self._accepted().select(*_record_columns())
 
     def quarantined(self) -> DataFrame:
         """The lines that can't be read, each with its ``reason``."""
-        reason = (
-            F.when(F.col("line_no") == 0, "not_csv")
-            .when(F.col("names").isNull(), "broken_header")
-            .when(F.col("fields").isNull(), "broken_quoting")
-            .when(F.col("fields") != F.size("names"), "field_count")
-        )
         counted = self.lines.withColumn("fields", evaluated_once(count_fields(F.col("line"))))
-        return counted.select("path", "line_no", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+        judged = counted.select("path", "line_no", _fault(F.col("fields")).alias("reason"), "line")
+        return judged.where(F.col("reason").isNotNull())
+
+    def parsed(self) -> DataFrame:
+        """:meth:`records` and :meth:`quarantined` from one reading. Only the latter have a ``reason`` and ``line``."""
+        judged = self._split().withColumn("reason", _fault(F.array_size("fields")))
+        good = F.col("reason").isNull()
+        kept = judged.withColumns({"fields": F.when(good, F.col("fields")), "line": F.when(~good, F.col("line"))})
+        return kept.select(*_record_columns(), "reason", "line")
 
     def detect_schema(self) -> DataFrame:
         """Per header name, the narrowest type that fits its values in every accepted line of every file."""
@@ -199,9 +190,32 @@ class Uploads:
             total("bigint", "double").alias("n_numeric"),
         )
 
+    def _split(self) -> DataFrame:
+        return self.lines.withColumn("fields", evaluated_once(split_fields(F.col("line"))))
+
     def _accepted(self) -> DataFrame:
-        split = self.lines.withColumn("fields", evaluated_once(split_fields(F.col("line"))))
-        return split.where(F.array_size("fields") == F.array_size("names"))
+        return self._split().where(F.array_size("fields") == F.array_size("names"))
+
+
+def _record_columns() -> list[Column | str]:
+    """A record, from a line's ``fields`` and its file's layout."""
+
+    def field(place: Column) -> Column:
+        return F.nullif(F.get("fields", place), F.lit(""))
+
+    known = [field(F.get("known_places", index)).alias(name) for index, name in enumerate(CUSTOMER_COLUMNS)]
+    extra = F.transform("extra_places", lambda place: F.struct(F.get("names", place), field(place)))
+    return ["path", "landed_at", "line_no", *known, F.map_from_entries(extra).alias("extra_fields")]
+
+
+def _fault(n_fields: Column) -> Column:
+    """Why a line with so many fields can't be read, or null if it can."""
+    return (
+        F.when(F.col("line_no") == 0, "not_csv")
+        .when(F.col("names").isNull(), "broken_header")
+        .when(n_fields.isNull(), "broken_quoting")
+        .when(n_fields != F.size("names"), "field_count")
+    )
 
 
 def _file_identity() -> list[Column]:

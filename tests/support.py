@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -106,6 +107,23 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """Gather the plan of every table that the block writes or checkpoints, which its result's plan no longer shows."""
+    plans = []
+
+    def recorded(method):
+        def record(df, *arguments, **named):
+            plans.append(df._jdf.queryExecution().simpleString())
+            return method(df, *arguments, **named)
+
+        return record
+
+    write, checkpoint = property(recorded(ClassicDataFrame.write.fget)), recorded(ClassicDataFrame.checkpoint)
+    with mock.patch.multiple(ClassicDataFrame, write=write, checkpoint=checkpoint):
+        yield plans
+
+
 def _sort_key(value):
     if isinstance(value, list):
         return 1, [_sort_key(item) for item in value]

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
 from keepline.cli import named_queries
-from keepline.plans import etl
+from keepline.plans import etl, export
 from keepline.queries import tables
+from keepline.sources.raw_layer import RawLayer
 from keepline.sources.uploads import Uploads
-from tests.support import day, plan_of
+from tests.support import day, plan_of, stored_plans
 
 QUERIES = named_queries()
 
@@ -53,9 +55,32 @@ def test_filters_reach_the_scan(spark, odd_dir):
 
 def test_uploads_are_not_parsed_again_inside_a_filter(spark, odd_dir):
     uploads = Uploads.open(spark, tables.location(odd_dir, "landing_files"))
-    for result in (uploads.records(), uploads.quarantined(), uploads.detect_schema()):
+    for result in (uploads.records(), uploads.quarantined(), uploads.parsed(), uploads.detect_schema()):
         assert not re.search(r"Condition : .*(split|regexp_replace)\(", plan_of(result, "formatted"))
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan_of(QUERIES["high_risk_customers"](spark, odd_dir)))
+
+
+def test_an_export_writes_both_sides_from_one_scan(spark, odd_dir, tmp_path):
+    processed = tables.processed_layer(spark, odd_dir)
+    with stored_plans() as plans:
+        export.export_training_sets(spark, processed, str(tmp_path / "sets"))
+    assert [(plan.count("FileScan"), plan.count("Exchange")) for plan in plans] == [(1, 0)]
+
+
+def test_a_load_reads_the_content_of_its_uploads_once(spark, odd_dir, tmp_path):
+    with stored_plans() as plans:
+        RawLayer(spark, str(tmp_path)).load_new(partial(Uploads.open, spark, tables.location(odd_dir, "landing_files")))
+    assert len(re.findall(r"FileScan parquet \[[^]]*content#", "".join(plans))) == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["etl_raw_to_processed", "validate_training_channels", "scores_with_state_at_scoring", "roc_curve"]
+)
+def test_what_jobs_store_needs_no_cross_join_or_python_rows(spark, odd_dir, name):
+    with stored_plans() as plans:
+        QUERIES[name](spark, odd_dir)
+    assert plans
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))

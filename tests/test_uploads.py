@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from keepline.functions.csv import count_fields, header_names, split_fields
 from keepline.plans.ingest import crawl_uploads, ingest_uploads
 from keepline.session import checkpoint, cores, settings, small_table
 from keepline.sources.lake import scan_table
+from keepline.sources.raw_layer import RawLayer
 from keepline.sources.uploads import Uploads
 from tests.support import assert_same_rows, frame, rows, write_uploads
 
@@ -98,6 +100,26 @@ def test_a_rerun_loads_only_new_files_even_old_looking_ones(spark, tmp_path, dat
     assert [row.line for row in layer.quarantine().collect()] == ["bad"]
 
 
+def test_one_reading_gives_the_records_and_the_quarantine(spark, odd_dir):
+    uploads = Uploads.open(spark, f"{odd_dir}/landing_files.parquet")
+    parsed = rows(uploads.parsed())
+    for wanted, rejected in ((uploads.records(), False), (uploads.quarantined(), True)):
+        names = wanted.columns
+        found = [{name: row[name] for name in names} for row in parsed if (row["reason"] is not None) == rejected]
+        assert found and Counter(map(repr, found)) == Counter(map(repr, rows(wanted)))
+
+
+def test_a_compacted_ledger_knows_every_file_without_opening_old_loads(spark, tmp_path):
+    layer = RawLayer(spark, str(tmp_path), compact_every=2)
+    uploads = [{"path": name, "content": "customerid\nC1\n"} for name in "abc"]
+    for landed in (1, 2, 3, 3):
+        layer.load_new(partial(Uploads.from_rows, frame(spark, "landing_files", uploads[:landed])))
+    assert layer.loads() == [1, 2, 3]
+    assert sorted(map(tuple, layer.ledger().collect())) == [(name, 1, 0, 0) for name in "abc"]
+    assert not any("/load-1/" in path for path in layer.ledger().inputFiles())
+    assert (layer.records().count(), layer.quarantine().count()) == (3, 0)
+
+
 def test_the_crawler_defines_a_catalog_table(spark, odd_dir, tmp_path, database):
     crawl_uploads(spark, f"{odd_dir}/landing_files.parquet", str(tmp_path / "crawl"), database, "uploads")
     types = dict(scan_table(spark, database, "uploads").dtypes)
