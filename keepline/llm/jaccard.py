@@ -165,11 +165,13 @@ def _open_lists(entries: DataFrame, attempt: int) -> Stored:
     have in common. Later ones are drawn at random.
     """
     priority = F.struct(F.col("common") * int(attempt == 0), F.xxhash64("set_id", F.lit(attempt)))
-    groups = entries.groupBy("signature", "group").agg(
-        F.count_if("indexed").alias("indexed"),
-        F.count_if("probes").alias("probes"),
-        F.max(F.struct(priority.alias("priority"), "set_id", "n", "reach", "group")).alias("pivot"),
-    )
+    pivot = F.struct(priority.alias("priority"), "set_id", "n", "reach", "group")
+    counted = {name: F.col(name).cast("long") for name in ("indexed", "probes")}
+    groups = entries.withColumns({**counted, "pivot": pivot})
+    # At first every set is a group of its own, so there is nothing to add up.
+    if attempt:
+        totals = [F.sum(name).alias(name) for name in counted]
+        groups = groups.groupBy("signature", "group").agg(*totals, F.max("pivot").alias("pivot"))
     indexed, probes = F.col("indexed").cast("double"), F.col("probes")
     lists = groups.groupBy("signature").agg(
         (F.sum(indexed) * F.sum(probes) - F.sum(indexed * probes)).alias("pairs"),
