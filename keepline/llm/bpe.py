@@ -11,6 +11,7 @@ import heapq
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepline.llm.tables import spare_names
 from keepline.llm.workers import batch_function, flat_bytes, offsets_of, ranges, slices
 
 # The pre-token pattern that the rank files were trained with.
@@ -68,6 +70,12 @@ class PairTable:
             slots[probing] = (slots[probing] + 1) % len(self.keys)
         return self.merged[slots].reshape(left.shape)
 
+    @cached_property
+    def as_dict(self) -> dict[int, int]:
+        """The table for looking up one pair at a time, made when a task first needs it."""
+        filled = self.keys >= 0
+        return dict(zip(self.keys[filled].tolist(), self.merged[filled].tolist()))
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -150,10 +158,8 @@ class Tokenizer:
                     counts[done] = filled.sum(axis=1)
                     ids[ranges(starts[done], counts[done])] = merged[filled]
 
-        long_pieces = np.flatnonzero(buckets == len(BUCKET_WIDTHS))
-        merges = dict(zip(self.pairs.keys.tolist(), self.pairs.merged.tolist())) if len(long_pieces) else {}
-        for piece in long_pieces:
-            merged = merge_long_row(ids[starts[piece] : starts[piece] + counts[piece]].tolist(), merges)
+        for piece in np.flatnonzero(buckets == len(BUCKET_WIDTHS)):
+            merged = merge_long_row(ids[starts[piece] : starts[piece] + counts[piece]].tolist(), self.pairs.as_dict)
             ids[starts[piece] : starts[piece] + len(merged)], counts[piece] = merged, len(merged)
         return ids, starts, counts
 
@@ -223,3 +229,22 @@ def decode(docs: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids", by
     from a text can end inside a character.
     """
     return docs.withColumn(bytes_col, batch_function(docs.sparkSession, tokenizer.decode, "binary")(F.col(ids_col)))
+
+
+def encode_and_decode(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    text_col: str = "text",
+    ids_col: str = "token_ids",
+    bytes_col: str = "decoded",
+) -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one Python call. Chaining the two keeps two workers per task alive."""
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts.to_pylist())
+        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["ids", "bytes"])
+
+    function = batch_function(docs.sparkSession, both_ways, "struct<ids: array<int>, bytes: binary>")
+    [coded] = spare_names(docs, "coded", besides=[ids_col, bytes_col])
+    results = {ids_col: F.col(coded)["ids"], bytes_col: F.col(coded)["bytes"]}
+    return docs.withColumn(coded, function(F.coalesce(F.col(text_col), F.lit("")))).withColumns(results).drop(coded)

@@ -7,6 +7,7 @@ windows, weighted by their lengths. The network is fitted on a bounded sample an
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,14 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.llm.tables import bounded_sample
+from keepline.llm.tables import bounded_sample, spare_names, store
 from keepline.llm.workers import batch_function, flat_bytes, offsets_of, ranges, slices
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
 FILTER_WIDTHS = (1, 2, 3, 5)
 FILTERS_PER_WIDTH = 16
-EXCERPT_CHARS = 512
 
 _PADDING = 256
 _WINDOWS_PER_STEP = 32
@@ -150,29 +150,35 @@ def fit(
     steps: int = 600,
     seed: int = 42,
 ) -> LanguageModel:
-    """Learn from at most ``texts_per_language`` excerpts of ``EXCERPT_CHARS`` characters for each language.
+    """Learn from at most ``texts_per_language`` distinct texts of each language.
 
-    Texts and the places of their excerpts are chosen by a hash of the text, so neither ids nor partitioning
-    matter. Rows with a null language, or without a letter in their text, teach nothing.
+    The training steps draw their windows from anywhere in those texts. Spark cuts the windows, so that no whole
+    text is collected. Texts and places are chosen by hashes of the text, so neither ids nor partitioning matter.
+    Rows with a null language, or without a letter in their text, teach nothing.
     """
-    text = F.col(text_col)
-    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(0)) + 1) + 1
-    rows = labelled.where(_has_letter(text_col)).select(
-        F.col(lang_col).cast("string").alias("language"),
-        F.substring(text, start.cast("int"), EXCERPT_CHARS).alias("excerpt"),
-        F.xxhash64(text, F.lit(seed)).alias("draw"),
+    texts = labelled.where(_has_letter(text_col)).select(
+        F.col(lang_col).cast("string").alias("language"), F.col(text_col).alias("text")
     )
-    sample = bounded_sample(rows, texts_per_language, F.col("draw"), per="language").toArrow()
-    if sample.num_rows == 0:
+    sample = store(bounded_sample(texts, texts_per_language, F.xxhash64("text", F.lit(seed)), per="language"))
+    if sample.rows == 0:
         return LanguageModel([], None)
-    sample = sample.sort_by([("language", "ascending"), ("draw", "ascending")])
-    classes = sample["language"].combine_chunks().dictionary_encode()
-    windows, owners, lengths = _windows(sample["excerpt"].combine_chunks())
-    # The few bytes that an excerpt leaves over say little, unless they are all of it.
-    telling = (lengths >= WINDOW_BYTES // 4) | (np.diff(owners, prepend=-1) > 0)
-    labels = classes.indices.to_numpy()[owners[telling]]
-    languages = classes.dictionary.to_pylist()
-    return LanguageModel(languages, train_network(windows[telling], labels, len(languages), steps, seed))
+    drawn = _draw_windows(sample.df, math.ceil(steps * _TRAINING_BATCH / sample.rows), seed).toArrow()
+    drawn = drawn.sort_by([("language", "ascending"), ("lot", "ascending")])
+    classes = drawn["language"].combine_chunks().dictionary_encode()
+    windows, owners, _ = _windows(drawn["cut"].combine_chunks())
+    # Texts are cut by characters, so a cut may run on past the window that starts at its place.
+    windows, languages = windows[np.diff(owners, prepend=-1) > 0], classes.dictionary.to_pylist()
+    return LanguageModel(languages, train_network(windows, classes.indices.to_numpy(), len(languages), steps, seed))
+
+
+def _draw_windows(texts: DataFrame, per_text: int, seed: int) -> DataFrame:
+    """Cut each text at random places. A window holds at least a quarter as many characters as bytes."""
+    places = F.greatest(F.length("text") - WINDOW_BYTES // 4, F.lit(0)) + 1
+    measured = texts.withColumns({"hash": F.xxhash64("text", F.lit(seed)), "places": places})
+    drawn = measured.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(per_text))))
+    lot = F.xxhash64("hash", "draw")
+    cut = F.substring("text", (F.pmod(lot, F.col("places")) + 1).cast("int"), WINDOW_BYTES)
+    return drawn.select("language", lot.alias("lot"), cut.alias("cut"))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -185,8 +191,9 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     if model.network is not None:
         predict = batch_function(docs.sparkSession, model.predict, "struct<language: string, score: double>")
         guess = F.when(_has_letter(text_col), predict(F.col(text_col))).otherwise(guess)
-    results = {"lang_pred": F.col("_guess.language"), "lang_score": F.col("_guess.score")}
-    return docs.withColumn("_guess", guess).withColumns(results).drop("_guess")
+    [name] = spare_names(docs, "guess")
+    results = {"lang_pred": F.col(name)["language"], "lang_score": F.col(name)["score"]}
+    return docs.withColumn(name, guess).withColumns(results).drop(name)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keepline.llm import pii_labelers
 from keepline.llm.pii_labelers import KINDS, PATTERNS
-from keepline.llm.tables import join_by_row_key, row_key, store
+from keepline.llm.tables import join_by_row_key, row_key, spare_names, store
 
 CONTEXT_CHARS = 40
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, base: boolean, score: double>>"
@@ -230,18 +230,19 @@ def redact(
     spans, null ones included, and all other columns and rows stay as they are.
     """
     spans = _learned_spans(docs, classifier, threshold, id_col, text_col).where(F.col("end_byte") > F.col("covered"))
-    cuts = _per_document(spans, "_cuts", "covered", "start_byte", "end_byte", F.upper("kind").alias("kind"))
-    joined = join_by_row_key(docs, cuts, id_col, text_col, "left")
+    cuts, raw = spare_names(docs, "cuts", "bytes")
+    listed = _per_document(spans, cuts, "covered", "start_byte", "end_byte", F.upper("kind").alias("kind"))
+    joined = join_by_row_key(docs, listed, id_col, text_col, "left")
 
     # Cutting bytes takes constant time per span, where cutting characters would walk the text for each.
     def between(start: Column, end: Column) -> Column:
         length = F.greatest(end - start, F.lit(0))
-        return F.substring("_bytes", (start + 1).cast("int"), length.cast("int")).cast("string")
+        return F.substring(raw, (start + 1).cast("int"), length.cast("int")).cast("string")
 
     def marked(cut: Column) -> Column:
         return F.concat(between(cut["covered"], cut["start_byte"]), F.lit("["), cut["kind"], F.lit("]"))
 
-    tail = between(F.element_at("_cuts", -1)["end_byte"], F.length("_bytes"))
-    redacted = F.concat(F.array_join(F.transform("_cuts", marked), ""), tail)
-    with_bytes = joined.withColumn("_bytes", F.when(F.col("_cuts").isNotNull(), F.col(text_col).cast("binary")))
-    return with_bytes.withColumn(text_col, F.coalesce(redacted, F.col(text_col))).drop("_cuts", "_bytes")
+    tail = between(F.element_at(cuts, -1)["end_byte"], F.length(raw))
+    redacted = F.concat(F.array_join(F.transform(cuts, marked), ""), tail)
+    with_bytes = joined.withColumn(raw, F.when(F.col(cuts).isNotNull(), F.col(text_col).cast("binary")))
+    return with_bytes.withColumn(text_col, F.coalesce(redacted, F.col(text_col))).drop(cuts, raw)

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.llm.tables import bounded_sample
+from keepline.llm.tables import bounded_sample, spare_names
 
 MAX_TRAINING_ROWS = 200_000
 STATISTICS = (
@@ -91,7 +91,8 @@ def with_statistics(docs: DataFrame, text_col: str = "text", out: str = "statist
         F.array_remove(F.split(text, "\n"), "").alias("lines"),
         F.length(text).alias("chars"),
     )
-    words, lines, chars = (F.col("_parts")[name] for name in ("words", "lines", "chars"))
+    [split] = spare_names(docs, "parts", besides=[out])
+    words, lines, chars = (F.col(split)[name] for name in ("words", "lines", "chars"))
 
     def share(part: Column, whole: Column) -> Column:
         return part / F.greatest(whole, F.lit(1))
@@ -114,7 +115,7 @@ def with_statistics(docs: DataFrame, text_col: str = "text", out: str = "statist
         "finished_line_share": share(F.size(F.filter(lines, lambda line: line.endswith("."))), F.size(lines)),
     }
     statistics = F.struct(*[values[name].cast("double").alias(name) for name in STATISTICS])
-    return docs.withColumn("_parts", parts).withColumn(out, statistics).drop("_parts")
+    return docs.withColumn(split, parts).withColumn(out, statistics).drop(split)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -230,5 +231,6 @@ def score(docs: DataFrame, model: RuleEnsemble, text_col: str = "text", out: str
 
     A null text scores as an empty one. Every row stays, repeated ones too.
     """
-    measured = with_statistics(docs, text_col, "_statistics")
-    return measured.withColumn(out, model.probability(F.col("_statistics"))).drop("_statistics")
+    [statistics] = spare_names(docs, "statistics", besides=[out])
+    measured = with_statistics(docs, text_col, statistics)
+    return measured.withColumn(out, model.probability(F.col(statistics))).drop(statistics)

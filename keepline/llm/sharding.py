@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.llm.tables import Stored, store
+from keepline.llm.tables import Stored, spare_names, store
 
 ADDRESS_BITS = 63
 SHARD_BYTES = 16 << 20
@@ -43,14 +43,15 @@ class Directory:
 
     def look_up(self, rows: DataFrame, address: str) -> DataFrame:
         """Add the columns of :meth:`buckets` to the rows that the directory was built on."""
-        rows = rows.withColumn("_entry", F.lit(None))
+        entry, slot, found = spare_names(rows, "entry", "slot", "found")
+        rows = rows.withColumn(entry, F.lit(None))
         for bits, table in self.levels:
             slots = table.for_join(row_bytes=128).where(F.col("shard").isNotNull())
-            slots = slots.select(F.col("slot").alias("_slot"), F.struct(*_ENTRY).alias("_found"))
-            rows = rows.withColumn("_slot", _prefix(F.col(address), ADDRESS_BITS, F.lit(bits)))
-            rows = rows.join(slots, "_slot", "left")
-            rows = rows.withColumn("_entry", F.coalesce("_entry", "_found")).drop("_slot", "_found")
-        return rows.withColumns({name: F.col("_entry")[name] for name in _ENTRY}).drop("_entry")
+            slots = slots.select(F.col("slot").alias(slot), F.struct(*_ENTRY).alias(found))
+            rows = rows.withColumn(slot, _prefix(F.col(address), ADDRESS_BITS, F.lit(bits)))
+            rows = rows.join(slots, slot, "left")
+            rows = rows.withColumn(entry, F.coalesce(entry, found)).drop(slot, found)
+        return rows.withColumns({name: F.col(entry)[name] for name in _ENTRY}).drop(entry)
 
 
 def _address(key: Column) -> Column:
@@ -117,18 +118,19 @@ def assign_shards(
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
-    rows = docs.withColumns({"_address": _address(F.col(key_col)), "_bytes": size})
-    directory = build_directory(rows, F.col("_address"), F.col("_bytes"), max_bytes)
-    assigned = directory.look_up(rows, "_address")
+    address, row_bytes = spare_names(docs, "address", "bytes")
+    rows = docs.withColumns({address: _address(F.col(key_col)), row_bytes: size})
+    directory = build_directory(rows, F.col(address), F.col(row_bytes), max_bytes)
+    assigned = directory.look_up(rows, address)
 
     if any(table.measures["overflowing"] for _, table in directory.levels):
         # Stored numbers are the same for every later reader, even after an executor is lost.
         crowded = assigned.where(_overflows(max_bytes))
-        crowded = store(crowded.withColumn("_address", _address(F.monotonically_increasing_id()))).df
-        overflow = build_directory(crowded, F.col("_address"), F.col("_bytes"), max_bytes)
-        moved = overflow.look_up(crowded, "_address").withColumn("shard", F.concat(F.lit("overflow-"), "shard"))
+        crowded = store(crowded.withColumn(address, _address(F.monotonically_increasing_id()))).df
+        overflow = build_directory(crowded, F.col(address), F.col(row_bytes), max_bytes)
+        moved = overflow.look_up(crowded, address).withColumn("shard", F.concat(F.lit("overflow-"), "shard"))
         assigned = assigned.where(~_overflows(max_bytes)).unionByName(moved)
-    return assigned.drop("_address", "_bytes")
+    return assigned.drop(address, row_bytes)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

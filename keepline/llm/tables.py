@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -41,6 +43,12 @@ def store(df: DataFrame, **measures: Column) -> Stored:
     return Stored(spark.read.schema(df.schema).parquet(folder), seen.get["rows"], seen.get)
 
 
+def spare_names(df: DataFrame, *stems: str, besides: Iterable[str] = ()) -> list[str]:
+    """Names for working columns that neither ``df`` nor ``besides`` uses, in any spelling of upper and lower case."""
+    taken = {name.lower() for name in (*df.columns, *besides)}
+    return [next(name for number in count() if (name := f"_{stem}{number}") not in taken) for stem in stems]
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """A narrow value that identifies a document even if its id is null or repeats. Equal rows share it."""
     return F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"))
@@ -52,16 +60,16 @@ def join_by_row_key(docs: DataFrame, found: DataFrame, id_col: str, text_col: st
     The table's other columns replace any of the documents' columns that have the same names.
     """
     added = [name for name in found.columns if name != "key"]
-    keyed = docs.withColumn("_row_key", row_key(id_col, text_col)).drop(*added)
-    joined = keyed.join(found.withColumnRenamed("key", "_found_key"), F.col("_row_key") == F.col("_found_key"), how)
-    return joined.drop("_row_key", "_found_key")
+    own, other = spare_names(docs, "row_key", "found_key", besides=added)
+    keyed = docs.withColumn(own, row_key(id_col, text_col)).drop(*added)
+    return keyed.join(found.withColumnRenamed("key", other), F.col(own) == F.col(other), how).drop(own, other)
 
 
 def bounded_sample(df: DataFrame, size: int, draw: Column, per: str | None = None) -> DataFrame:
     """At most ``size`` rows, or as many for each non-null value of ``per``: those with the lowest hash of ``draw``.
 
-    The choice doesn't depend on partitioning. Rows are thinned by their hash before they are ranked,
-    so no task sees much more than the sample. More than ``MAX_CLASSES`` values of ``per`` are an error.
+    The choice doesn't depend on partitioning. Rows are thinned by their hash and equal ones are merged before they
+    are ranked, so no task sees much more than the sample. More than ``MAX_CLASSES`` values of ``per`` are an error.
     """
     classed = df.withColumns({"_class": F.col(per).cast("string") if per else F.lit(""), "_draw": F.xxhash64(draw)})
     classed = classed.where(F.col("_class").isNotNull())
@@ -70,8 +78,8 @@ def bounded_sample(df: DataFrame, size: int, draw: Column, per: str | None = Non
         raise ValueError(f"{per} has more than {MAX_CLASSES} values")
     if not counts:
         return df.limit(0)
-    shares = F.create_map(*[F.lit(v) for name, count in counts for v in (name, (2 * size + 100) / count)])
-    thinned = classed.where(F.col("_draw") / 2.0**64 + 0.5 <= shares[F.col("_class")])
+    shares = F.create_map(*[F.lit(v) for name, rows in counts for v in (name, (2 * size + 100) / rows)])
+    thinned = classed.where(F.col("_draw") / 2.0**64 + 0.5 <= shares[F.col("_class")]).distinct()
     order = Window.partitionBy("_class").orderBy("_draw", *df.columns)
     return thinned.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= size).select(*df.columns)
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepline.llm.bpe import SPLIT_PATTERN, Tokenizer
+from keepline.llm.tables import spare_names
 from keepline.llm.workers import batch_function
 
 LEAF_CHARS = 256
@@ -207,10 +208,11 @@ def apply_edits(
 
     function = batch_function(counted.sparkSession, edit, f"struct<text: string, tree: {TREE_TYPE}, reencoded: long>")
     edited = function(F.coalesce(F.col(text_col), F.lit("")), F.col("token_tree"), F.col(edits_col).cast(EDITS_TYPE))
+    [name] = spare_names(counted, "edited")
     results = {
-        text_col: F.col("_edited.text"),
-        "token_tree": F.col("_edited.tree"),
-        "n_tokens": F.col("_edited.tree.tokens")[1].cast("long"),
-        "reencoded_chars": F.col("_edited.reencoded"),
+        text_col: F.col(name)["text"],
+        "token_tree": F.col(name)["tree"],
+        "n_tokens": F.col(name)["tree"]["tokens"][1].cast("long"),
+        "reencoded_chars": F.col(name)["reencoded"],
     }
-    return counted.withColumn("_edited", edited).withColumns(results).drop("_edited")
+    return counted.withColumn(name, edited).withColumns(results).drop(name)

@@ -43,6 +43,8 @@ def test_odd_repeated_and_very_long_rows_with_clashing_columns(spark):
         (expected_ids(text), (text or "").encode()) for text in texts
     ]
     assert bpe.decode(bpe.encode(docs.limit(0), tokenizer()), tokenizer()).count() == 0
+    in_one_call = bpe.encode_and_decode(docs, tokenizer())
+    assert in_one_call.collect() == result.collect() and plan_of(in_one_call).count("ArrowEvalPython") == 1
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):

@@ -70,3 +70,38 @@ def test_a_model_without_labels_rejects_only_texts_without_letters(spark):
 def test_the_model_does_not_depend_on_partitioning(labelled):
     first, second = (language.fit(labelled.repartition(parts), texts_per_language=9, steps=5) for parts in (1, 5))
     assert np.array_equal(first.network.dense, second.network.dense)
+
+
+def test_predictions_are_those_of_a_forward_pass_written_as_loops(spark, labelled, model):
+    def window_probabilities(window: list[int]) -> np.ndarray:
+        pooled = []
+        for weights in model.network.filters:
+            places = range(len(window) - len(weights) + 1)
+            responses = [sum(table[window[at + offset]] for offset, table in enumerate(weights)) for at in places]
+            pooled += list(np.maximum(np.max(responses, axis=0), 0))
+        odds = np.exp(np.float64(pooled) @ model.network.dense + model.network.bias)
+        return odds / odds.sum()
+
+    texts = [row.text for row in labelled.take(6)]
+    texts += [texts[0] + texts[3], "Éa"]
+    for text, row in zip(texts, language.identify(documents(spark, texts), model).collect()):
+        data = list(text.lower().encode())
+        cuts = [data[start : start + 128] for start in range(0, len(data), 128)]
+        mean = sum(len(cut) * window_probabilities(cut + [256] * (128 - len(cut))) for cut in cuts) / len(data)
+        assert (row.lang_pred, row.lang_score) == (model.languages[mean.argmax()], pytest.approx(mean.max(), abs=1e-5))
+
+
+def test_every_part_of_a_long_text_teaches(spark):
+    # Two made-up languages of one text each, in which every letter has a stretch of its own.
+    alphabets = {"first": "acegikmo", "second": "bdfhjlnp"}
+    texts = ["".join(letter * 5_000 for letter in letters) for letters in alphabets.values()]
+    docs = documents(spark, texts).withColumn("lang", F.lit(list(alphabets))[F.col("doc_id").cast("int")])
+    probes = documents(spark, [letter * 128 for letters in alphabets.values() for letter in letters])
+    found = language.identify(probes, language.fit(docs, steps=100)).collect()
+    assert [row.lang_pred for row in found] == ["first"] * 8 + ["second"] * 8
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = language.ByteNetwork(model.network.filters, 0 * model.network.dense, 0 * model.network.bias)
+    row = language.identify(documents(spark, ["text"]), language.LanguageModel(model.languages, undecided)).first()
+    assert (row.lang_pred, row.lang_score) == (min(model.languages), 0.25)
