@@ -10,6 +10,7 @@ See Ma, Tromp and Li, "PatternHunter: faster and more sensitive homology search"
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -18,18 +19,24 @@ from pyspark.sql import functions as F
 
 from keepline.llm.tables import Stored, join_by_row_key, row_key, store
 
+_WORD_CHARS = r"\p{L}\p{M}\p{N}"
+# The blocks of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_WORD = f"[{_WORD_CHARS}&&[^{_UNSPACED}]]+|[{_WORD_CHARS}]"
+
 
 @dataclass(frozen=True)
 class Overlap:
     """A text overlaps an item if ``window`` consecutive words of each differ in at most ``substitutions`` places.
 
-    A shorter item must occur whole and unchanged, and one of under ``min_words`` words is no evidence at
-    all. Words are runs of letters, marks and digits, in lower case.
+    A shorter item must occur whole, with at most the same share of its words substituted. Every item with a word
+    counts, unless ``min_words`` is raised to spare documents from items such as "Yes". Words are runs of letters,
+    marks and digits, in lower case; in scripts without spaces, each character is one.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_words: int = 8
+    min_words: int = 1
     masks: tuple[str, ...] = ("1011111", "1110001101")
 
     def __post_init__(self) -> None:
@@ -41,26 +48,30 @@ class Overlap:
         for changed in combinations(range(self.window), self.substitutions):
             if not any(picked.isdisjoint(changed) for picked in placed):
                 raise ValueError(f"the masks miss a window with substitutions at {changed}")
-        if min(map(len, self.masks)) > self.min_words:
-            raise ValueError("no mask fits into an item of min_words words")
+
+    def masks_for(self, words: int) -> tuple[str, ...]:
+        """The masks for an item of so many words. A short one takes the longest run that substitutions must spare."""
+        if words >= self.window:
+            return self.masks
+        return ("1" * (words // (words * self.substitutions // self.window + 1)),)
 
 
 def _words(text_col: str) -> Column:
     """The hashes of a text's words."""
     # Lower-casing word by word lets Spark take its fast path for every word that is plain ASCII.
-    words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(_WORD), 0)
     return F.transform(words, lambda word: F.xxhash64(F.lower(word)))
 
 
-def _seeds(texts: DataFrame, name: str, masks: tuple[str, ...]) -> DataFrame:
-    """One row for each ``place`` in ``words`` and each mask that fits there, with its ``seed``."""
+def _seeds(texts: DataFrame, name: str, masks: Mapping[str, Column]) -> DataFrame:
+    """One row for each ``place`` in ``words`` and each mask that fits there and is wanted, with its ``seed``."""
     # The outer forms keep the optimiser from adding a filter that would split every text twice.
     places = texts.select(name, "words", F.posexplode_outer("words").alias("place", "word"))
     place = F.col("place")
 
     def seed(number: int, mask: str) -> Column:
         picked = [F.get("words", place + at) for at, bit in enumerate(mask) if bit == "1"]
-        return F.when(place + len(mask) <= F.size("words"), F.xxhash64(F.lit(number), *picked))
+        return F.when(masks[mask] & (place + len(mask) <= F.size("words")), F.xxhash64(F.lit(number), *picked))
 
     seeds = F.array(*[seed(number, mask) for number, mask in enumerate(masks)])
     return places.select(name, "place", F.explode_outer(seeds).alias("seed")).where(F.col("seed").isNotNull())
@@ -70,7 +81,13 @@ def _items(benchmark: DataFrame, overlap: Overlap, id_col: str, text_col: str) -
     """The distinct word sequences that are long enough, each under the least of its ids."""
     items = benchmark.select(F.col(id_col).cast("long").alias("item_id"), _words(text_col).alias("words"))
     distinct = items.where(F.size("words") >= overlap.min_words).groupBy("words").agg(F.min("item_id").alias("item_id"))
-    return store(distinct.withColumn("item", F.monotonically_increasing_id()), words=F.sum(F.size("words")))
+    numbered = distinct.withColumn("item", F.monotonically_increasing_id())
+    return store(numbered, words=F.sum(F.size("words")), windows=F.collect_set(_window(overlap)))
+
+
+def _window(overlap: Overlap) -> Column:
+    """How many of an item's ``words`` a text must overlap."""
+    return F.least(F.size("words"), F.lit(overlap.window))
 
 
 def find_overlaps(
@@ -92,13 +109,20 @@ def find_overlaps(
     The benchmark's seeds are broadcast if they are few, and then only hits are shuffled.
     """
     items = _items(benchmark, overlap, item_id_col, item_text_col)
-    item_seeds = store(_seeds(items.df, "item", overlap.masks).withColumnRenamed("place", "item_place"))
+    # The corpus is hashed with a short mask only if some item needs it.
+    served: dict[str, list[int]] = {}
+    for window in sorted({overlap.window, *items.measures["windows"]}):
+        for mask in overlap.masks_for(window):
+            served.setdefault(mask, []).append(window)
+    wanted = {mask: _window(overlap).isin(windows) for mask, windows in served.items()}
+    item_seeds = store(_seeds(items.df, "item", wanted).withColumnRenamed("place", "item_place"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def split(rows: DataFrame, *others: str) -> DataFrame:
         return rows.select(row_key("id", "text").alias("key"), _words("text").alias("words"), *others)
 
-    hits = _seeds(split(texts), "key", overlap.masks).join(item_seeds.for_join(row_bytes=48), "seed")
+    text_seeds = _seeds(split(texts), "key", dict.fromkeys(wanted, F.lit(True)))
+    hits = text_seeds.join(item_seeds.for_join(row_bytes=48), "seed")
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     aligned = hits.groupBy("key", "item", shift)
     aligned = aligned.agg(F.min("item_place").alias("first"), F.max("item_place").alias("last"))
@@ -123,8 +147,8 @@ def _verify(aligned: DataFrame, overlap: Overlap) -> DataFrame:
     same = F.zip_with(
         F.slice("nearby", 1, length), F.slice("words", F.col("start") + 1, length), lambda a, b: (a == b).cast("int")
     )
-    window = F.least(F.size("words"), F.lit(overlap.window))
-    needed = F.when(F.size("words") >= overlap.window, overlap.window - overlap.substitutions).otherwise(window)
+    window = _window(overlap)
+    needed = window - F.floor(window * overlap.substitutions / overlap.window)
     compared = aligned.withColumns({"same": same, "window": window, "needed": needed})
 
     def matches(first: Column, words: Column) -> Column:

@@ -14,8 +14,8 @@ ITEMS = "item_id long, text string"
 
 
 def overlapping_windows(doc: list[str], item: list[str]) -> list[tuple[int, int]]:
-    window, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-    starts = [(i, j) for i in range(len(doc) - window + 1) for j in range(len(item) - window + 1) if len(item) >= 8]
+    window, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 7))
+    starts = [(i, j) for i in range(len(doc) - window + 1) for j in range(len(item) - window + 1)]
     return [(i, j) for i, j in starts if sum(a != b for a, b in zip(doc[i : i + window], item[j:])) <= allowed]
 
 
@@ -23,9 +23,9 @@ def overlapping_windows(doc: list[str], item: list[str]) -> list[tuple[int, int]
 def test_overlaps_are_those_of_comparing_all_windows(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(11)
-    items = [words(rng, length) for length in (7, 8, 12, 13, 14, 30, 45)]
+    items = [words(rng, length) for length in (7, 8, 12, 13, 14, 30, 45, 1, 2, 6, 9)]
     texts = [["x" if at in pair else w for at, w in enumerate(items[3])] for pair in combinations(range(13), 2)]
-    for _ in range(150):
+    for _ in range(300):
         item, rate = rng.choice(items), rng.choice([0, 0, 0.1, 0.25])
         passage = ["x" if rng.random() < rate else word for word in item[rng.choice([0, 0, 3]) :]]
         texts.append(words(rng, rng.choice([0, 20])) + passage + words(rng, rng.choice([0, 20])))
@@ -59,6 +59,20 @@ def test_odd_repeated_and_long_rows_and_clashing_columns(spark):
     assert decontamination.find_overlaps(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_and_unspaced_items_and_a_tie_between_items(spark):
+    # Made-up questions. One document holds two items of equal length, and one an item with a character changed.
+    short, unspaced, other = "Which planet is closest to the sun?", "哪一颗行星离太阳最近，为什么？", "a b c d e f g"
+    benchmark = small_table(spark, [(5, short), (6, unspaced), (4, other), (7, "Yes")], ITEMS)
+    docs = documents(spark, [short, "yes", "哪一颗", f"{short} {other}", "请问" + unspaced.replace("近", "远") + "谢谢"])
+
+    def items_found(overlap: decontamination.Overlap) -> list:
+        flagged = decontamination.flag_contaminated(docs, decontamination.find_overlaps(docs, benchmark, overlap))
+        return [row.item_id for row in flagged.orderBy("doc_id").collect()]
+
+    assert items_found(decontamination.Overlap()) == [5, 7, None, 4, 6]
+    assert items_found(decontamination.Overlap(min_words=2)) == [5, None, None, 4, 6]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         decontamination.Overlap(masks=("111111",))
