@@ -8,6 +8,7 @@ have in common. This is the layout of "Zstandard Compression for WARC Files 1.0"
 from __future__ import annotations
 
 import hashlib
+import math
 import struct
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 
 from keepline.llm.tables import bounded_sample, store
 from keepline.llm.workers import bound_batches
+from keepline.sources import files
 
 SUFFIX = ".warc.zst"
 MIN_REVISIT_BYTES = 100
 SAMPLE_RECORD_BYTES = 8192
+COMPLETION_FILE = "_ARCHIVES.json"
 
 # Values from the WARC 1.1 and Zstandard specifications.
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -34,6 +37,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-di
 _FRAME_HEADER = "<II"
 _BLANK_LINE = b"\r\n\r\n"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
+# Zstandard's trainer refuses fewer samples than this.
+_LEAST_SAMPLES = 7
 _READ_BYTES = 1 << 14
 _BATCH_BYTES = 4 << 20
 _RECORDS = pa.schema(
@@ -161,16 +166,16 @@ def _with_revisits(pages: DataFrame) -> DataFrame:
 
 
 def train_dictionary(pages: DataFrame, date: str, sample_records: int, dictionary_bytes: int) -> bytes:
-    """A dictionary from the starts and ends of a bounded sample of records; empty if they are too few to learn from."""
+    """A dictionary from the starts and ends of a bounded sample of records; empty only if there are none."""
     half, payload = SAMPLE_RECORD_BYTES // 2, F.col("payload")
     ends = F.concat(F.substring(payload, 1, half), F.substring(payload, -half, half))
     cut = {"payload": F.when(F.col("size") > 2 * half, ends).otherwise(payload), "url": F.substring("url", 1, 256)}
     sample = bounded_sample(pages.withColumns(cut), sample_records, F.struct("page_id", "url")).collect()
     records = sorted(format_record({**page.asDict(), "refers_to": None}, date) for page in sample)
-    try:
-        return zstandard.train_dictionary(dictionary_bytes, records, k=1024, d=8).as_bytes()
-    except zstandard.ZstdError:
+    if not records:
         return b""
+    enough = records * math.ceil(_LEAST_SAMPLES / len(records))
+    return zstandard.train_dictionary(dictionary_bytes, enough, k=1024, d=8).as_bytes()
 
 
 def _name_archives(spark: SparkSession, folder: str) -> None:
@@ -184,6 +189,13 @@ def _name_archives(spark: SparkSession, folder: str) -> None:
                 raise OSError(f"could not rename {name} in {folder}")
 
 
+def _archive_files(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, int]]:
+    """A folder's archives, and their number and bytes, for which none is opened."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
+    totals = listed.agg(F.count("*").alias("archives"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
+    return listed, totals.first().asDict()
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -201,6 +213,7 @@ def write_archives(
     Repeated rows give repeated records, other columns are ignored, and an empty table gives no archive.
 
     The dictionary is trained on at most ``sample_records`` records, cut to ``SAMPLE_RECORD_BYTES`` of payload.
+    The folder is finished once it has a ``COMPLETION_FILE``, which is written last.
     """
     bound_batches(pages.sparkSession)
     stamp = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -221,14 +234,23 @@ def write_archives(
     separator = struct.pack(_FRAME_HEADER, SKIPPABLE_MAGIC, 0).decode("ascii")
     archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep=separator)
     _name_archives(pages.sparkSession, folder)
+    files.write_json(pages.sparkSession, f"{folder}/{COMPLETION_FILE}", _archive_files(pages.sparkSession, folder)[1])
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, require_complete: bool = True) -> DataFrame:
     """One row per record of a folder's archives, with the file and offset at which it can be read alone.
 
-    A revisit has a null ``payload``, but the size and digest of the payload that it stands for.
+    A revisit has a null ``payload``, but the size and digest of the payload that it stands for. A folder whose
+    writer was stopped, or that has since lost or gained archives, is an error. Turn ``require_complete`` off to
+    read archives that another program wrote.
     """
     bound_batches(spark)
+    archives, found = _archive_files(spark, folder)
+    if require_complete:
+        completion = f"{folder}/{COMPLETION_FILE}"
+        written = files.read_json(spark, completion) if files.exists(spark, completion) else None
+        if found != written:
+            raise OSError(f"{folder} is not a complete set of archives: it holds {found}, and records {written}")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
@@ -241,5 +263,4 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
-    return files.select("path", "content").mapInArrow(unpack, _RECORDS_DDL)
+    return archives.select("path", "content").mapInArrow(unpack, _RECORDS_DDL)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import struct
 from collections import Counter
+from unittest import mock
 
 import pytest
 import zstandard
@@ -61,6 +62,26 @@ def test_no_pages(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "out")).count() == 0
 
 
+def test_even_one_empty_page_gets_a_dictionary(spark, tmp_path):
+    warc.write_archives(small_table(spark, [(1, None, None)], PAGES), str(tmp_path / "out"))
+    [archive] = (tmp_path / "out").glob("*.warc.zst")
+    assert struct.unpack_from("<I", archive.read_bytes()) == (warc.DICTIONARY_MAGIC,)
+    assert warc.read_archives(spark, str(tmp_path / "out")).count() == 1
+
+
+def test_a_half_written_or_changed_folder_is_refused(spark, tmp_path):
+    pages = small_table(spark, [(1, "u", "text")], PAGES)
+    with mock.patch.object(warc, "_name_archives", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+        warc.write_archives(pages, str(tmp_path / "stopped"))
+    warc.write_archives(pages, str(tmp_path / "changed"))
+    [archive] = (tmp_path / "changed").glob("*.warc.zst")
+    archive.with_name("copy.warc.zst").write_bytes(archive.read_bytes())
+    for name in ("stopped", "changed"):
+        with pytest.raises(OSError, match="not a complete set"):
+            warc.read_archives(spark, str(tmp_path / name))
+    assert warc.read_archives(spark, str(tmp_path / "changed"), require_complete=False).count() == 2
+
+
 def test_damage_is_reported():
     page = {"page_id": 1, "url": "u", "payload": b"text", "size": 4, "digest": "0" * 64, "refers_to": None}
     record = warc.format_record(page, "2025-01-01T00:00:00Z")
