@@ -1,16 +1,32 @@
-"""Ready-made runs of the corpus operators, each a function of ``(spark, data_dir)``.
+"""Ready-made runs of the corpus operators, most of them functions of ``(spark, data_dir)``.
 
 ``data_dir`` holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each as
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label), each as
 ``<table>.parquet``.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.llm import bpe, decontamination, jaccard, language, neighbours, pii, quality, sharding, warc
+from keepline.llm import (
+    bpe,
+    chat,
+    decontamination,
+    divergence,
+    jaccard,
+    language,
+    neighbours,
+    pii,
+    quality,
+    sharding,
+    token_counts,
+    vector_codes,
+    warc,
+)
 from keepline.llm.tables import held_out
 from keepline.session import scratch_folder
 
@@ -22,6 +38,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def count_through_edits(docs: DataFrame, edits: Column) -> DataFrame:
+    """Every document's tokens as it is and after its ``edits``, and the characters that these had encoded again."""
+    tokenizer = bpe.Tokenizer.load()
+    counted = token_counts.count_tokens(docs.select("doc_id", "text", edits.alias("edits")), tokenizer)
+    return token_counts.apply_edits(counted.withColumn("unedited", F.col("n_tokens")), tokenizer).select(
+        "doc_id", F.col("unedited").alias("n_tokens"), F.col("n_tokens").alias("n_tokens_edited"), "reencoded_chars"
+    )
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others of largest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -65,7 +90,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; returns the number of ids and digests of the ids and the decoded bytes."""
     tokenizer = bpe.Tokenizer.load()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, tokenizer).drop("text"), tokenizer).select(
+    return bpe.encode_and_decode(docs, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -87,7 +112,7 @@ def flag_benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's counts and digest of base spans, and all its spans as ``kind:start:end``."""
+    """Every document's counts and digest of base spans, and all its spans as ``kind:start:end`` with their number."""
     detected = pii.detect(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     base = F.filter("pii_spans", lambda span: span["base"])
 
@@ -102,4 +127,46 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(number_of, ("email", "ip", "card", "phone")),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("pii_spans")).alias("spans"),
+        F.size("pii_spans").cast("long").alias("n_spans"),
+    )
+
+
+def summarize_formatted(turns: DataFrame) -> DataFrame:
+    """Format rows of (conv_id, turn, role, text), and read each conversation's turns and loss mask back as digests.
+
+    A digest takes a whole conversation at once, so here one must fit in a Spark string, unlike in the formatting.
+    """
+    parts = chat.format_conversations(turns).groupBy("conv_id")
+    in_order = F.sort_array(F.collect_list(F.struct("first_turn", "segments")))
+    whole = parts.agg(F.flatten(in_order["segments"]).alias("segments"), F.max("verdict").alias("verdict"))
+    segments = F.col("segments")
+    written = whole.withColumns({"text": chat.formatted_text(segments), "learned": chat.learned_text(segments)})
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return written.withColumn("turns", chat.parse_turns(F.col("text"))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        "verdict",
+    )
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance from every other source and its 50 most distinctive terms."""
+    counts = divergence.count_terms(read_table(spark, data_dir, "documents"))
+    pairs = divergence.source_distances(counts).select("lang", "source", F.lit("pair"), "other", "distance", "rank")
+    terms = divergence.distinctive_terms(counts).select("lang", "source", F.lit("term"), "term", "excess", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code of eight bytes and its error, the error of its label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = vector_codes.fit(vectors)
+    encoded = vector_codes.encode(vectors, codebooks).select("vec_id", "label", "code", "error")
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return vector_codes.with_group_error(encoded, "label", "label_error").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )

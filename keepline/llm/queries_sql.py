@@ -1,4 +1,4 @@
-"""The results of two queries of :mod:`keepline.llm.queries` in DuckDB SQL. Each table is a view under its own name."""
+"""The results of some queries of :mod:`keepline.llm.queries` in DuckDB SQL. Each table is a view under its own name."""
 
 ARCHIVE_PAGES = """
 WITH payloads AS (
@@ -33,3 +33,33 @@ reached (doc_id, reaches) AS (
     SELECT doc_id, other FROM reached JOIN links ON one = reaches)
 SELECT doc_id, n AS n_shingles, min(reaches) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+AUDIT_SOURCES = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+terms AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS lang_count FROM terms GROUP BY ALL HAVING count(DISTINCT doc) >= 30),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+cells AS (
+    SELECT lang, source, term, lang_count, coalesce(n, 0) AS n
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM terms GROUP BY ALL) USING (lang, source, term)),
+shares AS (
+    SELECT *, 1 + 1000000000 * (n + 5)::HUGEINT // sum(n + 5) OVER in_group AS p,
+              1 + 1000000000 * (lang_count + 5)::HUGEINT // sum(lang_count + 5) OVER in_group AS q
+    FROM cells WINDOW in_group AS (PARTITION BY lang, source)),
+differences AS (
+    SELECT lang, a.source, b.source AS item, abs(a.p - b.p) AS f FROM shares a JOIN shares b USING (lang, term)
+    UNION ALL
+    SELECT lang, a.source, b.source, 0 FROM sources a JOIN sources b USING (lang)),
+findings AS (
+    SELECT lang, source, 'pair' AS part, item, sum(f)::BIGINT AS value
+    FROM differences WHERE source <> item GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE n > 0 AND p > q)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 50
+"""

@@ -7,7 +7,10 @@ from keepline.llm import queries, queries_sql
 from tests.support import assert_same_rows, data_folder, rows
 
 
-@pytest.mark.parametrize(("name", "table"), [("archive_pages", "pages"), ("group_near_duplicates", "documents")])
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("archive_pages", "pages"), ("group_near_duplicates", "documents"), ("audit_sources", "documents")],
+)
 def test_against_sql(spark, name, table):
     folder = data_folder("sf0.01")
     with duckdb.connect() as connection:

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from keepline.llm.queries import count_through_edits
 from keepline.llm.token_counts import EDITS_TYPE, apply_edits, count_tokens
 from keepline.session import small_table
 from tests.llm.support import ODD_TEXTS, documents, expected_ids, tokenizer, words
@@ -80,3 +81,19 @@ def test_odd_and_repeated_rows_clashing_columns_and_no_rows(spark):
     docs = documents(spark, texts, [None] * len(texts)).withColumns({"n_tokens": F.lit("x"), "token_tree": F.lit(1)})
     assert [row.n_tokens for row in count_tokens(docs, tokenizer()).collect()] == [len(expected_ids(t)) for t in texts]
     assert apply_edits(count_tokens(small_table(spark, [], EDITED), tokenizer()), tokenizer()).count() == 0
+
+
+def test_stored_trees_are_edited_by_a_later_job(spark, tmp_path):
+    text = " ".join(words(random.Random(3), 5_000))
+    count_tokens(documents(spark, [text]), tokenizer()).write.parquet(str(tmp_path / "counted"))
+    edits = small_table(spark, [(0, [edit(900, 905, "later")])], f"doc_id long, edits {EDITS_TYPE}")
+    row = apply_edits(spark.read.parquet(str(tmp_path / "counted")).join(edits, "doc_id"), tokenizer()).first()
+    assert row.n_tokens == len(expected_ids(text[:900] + "later" + text[905:])) and row.reencoded_chars < 1_000
+
+
+def test_counts_before_and_after_edits(spark):
+    appended = F.array(F.struct(F.lit(10**6).alias("start"), F.lit(None).alias("end"), F.lit(" more").alias("text")))
+    rows = count_through_edits(documents(spark, ODD_TEXTS), appended).collect()
+    assert [(row.n_tokens, row.n_tokens_edited) for row in rows] == [
+        (len(expected_ids(text)), len(expected_ids(f"{text or ''} more"))) for text in ODD_TEXTS
+    ]
