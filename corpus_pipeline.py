@@ -47,8 +47,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no ids.
     """
-    tokenizer = bpe.Tokenizer.load()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, bytes_col="round_trip")
+    decoded = bpe.encode_and_decode(docs, bpe.Tokenizer.load(), bytes_col="round_trip")
     original = F.coalesce("text", F.lit("")).cast("binary")
     return decoded.withColumns(
         {"round_trip": F.col("round_trip") == original, "n_tokens": F.size("token_ids").cast("long")}
