@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Sequence
+from itertools import count, islice
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,11 +21,30 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_names(df: DataFrame, stem: str, number: int) -> list[str]:
+    """So many names for working columns that ``df`` doesn't have, in any spelling of upper and lower case."""
+    taken = {name.lower() for name in df.columns}
+    return list(islice((name for n in count() if (name := f"_{stem}{n}") not in taken), number))
+
+
 def text_array(values: Iterable[str]) -> Column:
     """A constant array of strings, sent to Spark in one piece rather than element by element."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def place_among(text: Column, values: Sequence[str]) -> Column:
+    """The place of a text among distinct constant values, from 0, or null if it isn't one of them.
+
+    Spark searches arrays and maps from the start. So the values go into as many buckets as there are of them, by a
+    checksum that Python and Spark both know, and a row looks into one bucket however long the list is.
+    """
+    buckets: list[dict[str, int]] = [{} for _ in range(max(len(values), 1))]
+    for place, value in enumerate(values):
+        buckets[zlib.crc32(value.encode()) % len(buckets)][value] = place
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
+    return F.try_element_at(F.get(table, (F.crc32(text.cast("binary")) % len(buckets)).cast("int")), text)
+
+
 def evaluated_once(costly: Column) -> Column:
     """Shield a costly expression from being copied into every later filter on its result.
 

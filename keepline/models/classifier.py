@@ -4,37 +4,42 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.functions.columns import column, evaluated_once
+from keepline.functions.columns import evaluated_once, unused_names
 from keepline.functions.measures import clip
 from keepline.models.stored_trees import StoredTrees
-from keepline.operators.features import FeatureList
+from keepline.models.training_rows import TrainingRows, keep_inputs, tasks_for
+from keepline.operators.features import FeatureList, number_or_null
 from keepline.operators.predictions import apply_threshold
-from keepline.schema import KEY, TREE_NODE_SCHEMA
-from keepline.session import checkpoint, scratch_folder, small_table
+from keepline.operators.vectors import with_packed_array, with_vector
+from keepline.schema import TREE_NODE_SCHEMA
+from keepline.session import scratch_folder, small_table
 from keepline.sources import files
 
 log = logging.getLogger(__name__)
 
+# The score of a model that had nothing to learn from.
+EVEN_ODDS = 0.5
+
 # Stands in for a missing number. The midpoint of two such values is still finite.
 _EXTREME = 1e300
-# Every tree level is one Spark job, so small tasks cost more than they save and large ones don't fit.
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 1_000_000
-_USUAL_TASKS = 8
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Settings of a fit. MLlib doesn't penalise leaf values, so a least leaf size keeps trees from memorising.
 
-    With ``max_fit_rows``, the trees learn from about that many rows at most, chosen by their hash.
+    With ``max_fit_rows``, the trees learn from about that many rows at most, chosen by their hash. The rows
+    are spread over a number of ``tasks`` that by default grows with them; a fit is repeatable for any one number.
+    ``cache_node_ids`` keeps each row's node between tree levels instead of walking down from the root again. It
+    changes the time that a fit takes, and never its result.
     """
 
     rounds: int = 100
@@ -45,6 +50,8 @@ class Boosting:
     seed: int = 42
     min_leaf_rows: int = 20
     max_fit_rows: int | None = None
+    tasks: int | None = None
+    cache_node_ids: bool = True
 
 
 # The settings of the model that is measured on held-out customers, and of the one fitted from training files.
@@ -52,53 +59,85 @@ EVALUATION = Boosting()
 FROM_CHANNELS = Boosting(max_depth=6, learning_rate=0.3, subsample=1.0, colsample=1.0)
 
 
-def _tree_input(features: FeatureList) -> Column:
-    """The vector that the trees see. MLlib takes no missing values, so each number is given twice.
+def _both_ways(numbers: Sequence[Column]) -> list[Column]:
+    """MLlib takes no missing values, so the trees are given each number twice.
 
     In one copy a missing value is lowest and in the other highest. By choosing a copy, each split
     learns which way missing values go (Twala, Jones and Hand, 2008), and nothing is imputed.
     """
-    known = [F.nanvl(F.get("features", place), F.lit(None)) for place in range(len(features.numbers))]
-    numbers = [clip(number, -_EXTREME, _EXTREME) for number in known]
-    copies = [F.coalesce(number, F.lit(missing)) for missing in (-_EXTREME, _EXTREME) for number in numbers]
-    indicators = F.slice("features", len(numbers) + 1, len(features.indicators))
-    return array_to_vector(F.concat(F.array(*copies).cast("array<double>"), indicators)).alias("_input")
+    finite = [clip(number, -_EXTREME, _EXTREME) for number in numbers]
+    return [F.coalesce(number, F.lit(missing)) for missing in (-_EXTREME, _EXTREME) for number in finite]
+
+
+def _with_input(rows: DataFrame, features: FeatureList, encoded: bool) -> tuple[DataFrame, str]:
+    """Add the sparse vector that the trees see, from a ``features`` array or else from the processed columns."""
+    [name] = unused_names(rows, "input", 1)
+    if not encoded:
+        return with_vector(rows, name, _both_ways(list(map(number_or_null, features.numbers))), features.slots()), name
+    numbers = _both_ways([F.nanvl(F.get("features", place), F.lit(None)) for place in range(len(features.numbers))])
+    indicators = F.slice("features", len(features.numbers) + 1, len(features.indicators))
+    values = F.concat(F.array(*numbers).cast("array<double>"), indicators)
+    return with_packed_array(rows, name, values, len(numbers) + len(features.indicators)), name
 
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Fitted trees with their feature list and settings. With nothing to learn from there are none, and no scores."""
+    """Trees with their feature list and settings, and the number of ``rows`` that they were fitted on.
+
+    ``inputs`` are the places of the input vector that the trees were shown, or None for all. Without rows there are
+    no trees, and everyone scores ``EVEN_ODDS``.
+    """
 
     features: FeatureList
     settings: Boosting
-    trees: GBTClassificationModel | None
+    trees: GBTClassificationModel | None = None
+    rows: int = 0
+    inputs: Sequence[int] | None = None
 
     def score(self, processed: DataFrame) -> DataFrame:
         """Add ``score``, the probability of churn, and ``prediction`` to processed customers."""
-        return self.score_encoded(processed.withColumn("features", self.features.values())).drop("features")
+        return self._scored(processed, encoded=False)
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction`` to rows that already have a ``features`` array."""
+        return self._scored(encoded, encoded=True)
+
+    def if_learned(self, score: str = "score") -> Column:
+        """A score column, or null if the model learned nothing, for reports that mustn't pass a guess as a result."""
+        return F.when(F.lit(self.rows > 0), F.col(score))
+
+    def _scored(self, rows: DataFrame, encoded: bool) -> DataFrame:
         if self.trees is None:
-            return apply_threshold(encoded.withColumn("score", F.lit(None).cast("double")))
-        scored = self.trees.transform(encoded.select("*", _tree_input(self.features)))
-        score = evaluated_once(vector_to_array("_probability")[1])
-        return apply_threshold(scored.select(*map(column, encoded.columns), score.alias("score")))
+            return apply_threshold(rows.withColumn("score", F.lit(EVEN_ODDS)))
+        prepared, vector = _with_input(rows, self.features, encoded)
+        [both] = unused_names(rows, "probabilities", 1)
+        trees = self.trees.copy().setFeaturesCol(vector).setProbabilityCol(both).setRawPredictionCol("")
+        scored = trees.setPredictionCol("").transform(keep_inputs(prepared, vector, self.inputs))
+        return apply_threshold(scored.withColumn("score", evaluated_once(vector_to_array(both)[1])).drop(vector, both))
+
+
+def fit_on(customers: DataFrame, features: FeatureList, settings: Boosting = EVALUATION) -> ChurnModel:
+    """Fit the classifier on processed customers that have a ``label``."""
+    return _fit(*_with_input(customers, features, encoded=False), features, settings)
 
 
 def train_classifier(encoded: DataFrame, features: FeatureList, settings: Boosting = EVALUATION) -> ChurnModel:
-    """Fit the classifier on rows of ``label`` and ``features``, as :meth:`FeatureList.values` gives them."""
-    # An id spreads customers who are alike in everything else.
-    known_by = [name for name in ("label", "features", KEY) if name in encoded.columns]
-    rows, total = encoded.select("label", "features", F.xxhash64(*known_by).alias("lot")), encoded.count()
-    if settings.max_fit_rows is not None and total > settings.max_fit_rows:
-        rows = rows.where(F.col("lot") / 2.0**64 + 0.5 < settings.max_fit_rows / total)
-        total = rows.count()
-    if total == 0:
-        log.warning("there is nothing to learn from; no trees are fitted and every score will be null")
-        return ChurnModel(features, settings, None)
+    """Fit the classifier on rows of ``label`` and ``features``, as training files give them."""
+    return _fit(*_with_input(encoded, features, encoded=True), features, settings)
+
+
+def _fit(prepared: DataFrame, vector: str, features: FeatureList, settings: Boosting) -> ChurnModel:
+    pairs = prepared.select(F.col("label").cast("int"), F.col(vector).alias("input"))
+    rows = TrainingRows.of(pairs, settings.max_fit_rows)
+    if rows.total == 0:
+        log.warning("there is nothing to learn from; every score will be %s", EVEN_ODDS)
+        return ChurnModel(features, settings)
+    # An indicator that fewer rows set than a leaf must hold can never be split on, yet would cost as much as any other.
+    sums, always = rows.sums(), max(2 * len(features.numbers), 1)
+    useful = [place for place, total in enumerate(sums) if place < always or total >= settings.min_leaf_rows]
+    inputs = useful if len(useful) < len(sums) else None
     learner = GBTClassifier(
-        featuresCol="_input",
+        featuresCol="input",
         maxIter=settings.rounds,
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
@@ -106,32 +145,19 @@ def train_classifier(encoded: DataFrame, features: FeatureList, settings: Boosti
         featureSubsetStrategy="all" if settings.colsample >= 1 else str(settings.colsample),
         seed=settings.seed,
         minInstancesPerNode=settings.min_leaf_rows,
+        cacheNodeIds=settings.cache_node_ids,
     )
-    trees = learner.fit(_training_set(rows, total, features))
-    trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
-    return ChurnModel(features, settings, trees)
-
-
-def _training_set(rows: DataFrame, total: int, features: FeatureList) -> DataFrame:
-    """Store the ``total`` rows as the trees see them, in partitions of even size.
-
-    MLlib samples by position, so each row's place follows from its ``lot`` and from nothing about the
-    input's layout or the cluster. The checkpoint keeps that order if an executor is lost.
-    """
-    enough = max(_USUAL_TASKS, math.ceil(total / _MAX_ROWS_PER_TASK))
-    tasks = max(1, min(math.ceil(total / _MIN_ROWS_PER_TASK), enough))
-    ordered = rows.repartition(tasks, "lot").sortWithinPartitions("lot")
-    return checkpoint(ordered.select("label", _tree_input(features)))
+    trees = learner.fit(rows.laid_out(settings.tasks or tasks_for(rows.total, len(useful)), inputs))
+    return ChurnModel(features, settings, trees, rows.total, inputs)
 
 
 def write_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
     """Write a model's trees, feature list and settings into a folder that doesn't hold them yet."""
-    if model.trees is None:
-        files.write_json(spark, f"{folder}/not_fitted.json", "there were no labelled rows")
-    else:
+    if model.trees is not None:
         model.trees.write().session(spark).save(f"{folder}/trees")
     model.features.save(spark, f"{folder}/features.json")
     files.write_json(spark, f"{folder}/settings.json", asdict(model.settings))
+    files.write_json(spark, f"{folder}/fit.json", {"rows": model.rows, "inputs": model.inputs})
 
 
 def save_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
@@ -142,23 +168,28 @@ def save_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
 
 def load_model(spark: SparkSession, folder: str) -> ChurnModel:
     """Load a saved model. Nothing but its folder is needed to score with it."""
-    fitted = not files.exists(spark, f"{folder}/not_fitted.json")
+    fit = files.read_json(spark, f"{folder}/fit.json")
     return ChurnModel(
         FeatureList.load(spark, f"{folder}/features.json"),
         Boosting(**files.read_json(spark, f"{folder}/settings.json")),
-        GBTClassificationModel.read().session(spark).load(f"{folder}/trees") if fitted else None,
+        GBTClassificationModel.read().session(spark).load(f"{folder}/trees") if fit["rows"] else None,
+        **fit,
     )
 
 
-def node_table(spark: SparkSession, model: ChurnModel) -> DataFrame:
-    """The model as a table of nodes that :class:`StoredTrees` can score, explain and replay."""
+def node_table(spark: SparkSession, model: ChurnModel, names: Sequence[str] | None = None) -> DataFrame:
+    """The model as a table of nodes that :class:`StoredTrees` can score, explain and replay.
+
+    ``names`` replaces those of the features. A model without trees has a lone leaf of 0 for every round.
+    """
     if model.trees is None:
-        return small_table(spark, [], TREE_NODE_SCHEMA)
+        leaves = [(tree + 1, 1, None, None, None, 0.0) for tree in range(model.settings.rounds)]
+        return small_table(spark, leaves, TREE_NODE_SCHEMA)
     # Python sees the nodes of MLlib's trees only in their saved form. The settings bound their number.
     saved = scratch_folder(spark)
     model.trees.write().session(spark).save(saved)
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{saved}/data").collect()}
-    names = [*model.features.numbers, *model.features.names]
+    names, numbers = names or model.features.names, len(model.features.numbers)
     table = []
     for tree, weight in enumerate(model.trees.treeWeights):
         waiting = [(0, 1)]
@@ -168,8 +199,9 @@ def node_table(spark: SparkSession, model: ChurnModel) -> DataFrame:
             if node.leftChild >= 0:
                 # MLlib sends a value equal to the threshold left; the table sends it right.
                 threshold = math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf)
-                missing_left = node.split.featureIndex < len(model.features.numbers)
-                split = (names[node.split.featureIndex], threshold, missing_left)
+                place = model.inputs[node.split.featureIndex] if model.inputs else node.split.featureIndex
+                missing_left = place < numbers
+                split = (names[place if missing_left else place - numbers], threshold, missing_left)
                 waiting += [(node.leftChild, 2 * node_no), (node.rightChild, 2 * node_no + 1)]
             # MLlib's margin is half the log-odds.
             table.append((tree + 1, node_no, *split, 2 * weight * node.prediction))
@@ -181,7 +213,9 @@ def train_with_validation(
 ) -> tuple[ChurnModel, DataFrame]:
     """Fit on ``train`` alone, and report the loss on both tables after every boosting round."""
     model = train_classifier(train, features, settings)
-    replay = StoredTrees.load(node_table(train.sparkSession, model), encoded_as=features.names)
+    # Features are known by their places, since a column and an indicator can have the same name.
+    places = [str(place) for place in range(len(features.names))]
+    replay = StoredTrees.load(node_table(train.sparkSession, model, places), encoded_as=places)
 
     def history(rows: DataFrame, name: str) -> DataFrame:
         return replay.loss_by_tree(rows).select(

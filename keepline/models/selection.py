@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepline.functions.columns import column
-from keepline.models.classifier import EVALUATION, Boosting, ChurnModel, train_classifier
-from keepline.operators.features import FeatureList, assemble_features, labelled
+from keepline.models.classifier import EVALUATION, Boosting, ChurnModel, fit_on
+from keepline.operators.features import FeatureList, labelled
 from keepline.operators.ranking import auc_of, roc_auc
 from keepline.operators.skew import top_k
 from keepline.operators.splitting import TEST, TRAIN, assign_fold, assign_split, draw, side
@@ -31,11 +31,6 @@ def split_labelled(processed: DataFrame) -> DataFrame:
     return assign_split(labelled(processed), exact=True)
 
 
-def fit_on(customers: DataFrame, features: FeatureList, settings: Boosting = EVALUATION) -> ChurnModel:
-    """Fit the classifier on processed customers that have a ``label``."""
-    return train_classifier(assemble_features(customers, features), features, settings)
-
-
 def fit_holdout(processed: DataFrame, settings: Boosting = EVALUATION) -> tuple[ChurnModel, DataFrame]:
     """Learn the features from all customers and the trees from the train side; return the model and the split."""
     customers = split_labelled(processed)
@@ -55,7 +50,7 @@ def cross_validate(processed: DataFrame, folds: int = 5, settings: Boosting = EV
     scored = checkpoint(reduce(DataFrame.unionByName, per_fold))
     # There is one area per fold, so the table is safe to broadcast.
     areas = roc_auc(scored, ["fold"]).select("fold", F.col("auc").alias("fold_auc"))
-    return scored.join(F.broadcast(areas), "fold").select(*scored.columns, "fold_auc")
+    return scored.join(F.broadcast(areas), "fold", "left").select(*scored.columns, "fold_auc")
 
 
 def tune(

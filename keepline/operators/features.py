@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType
+from pyspark.sql.types import BooleanType, NumericType
 
-from keepline.functions.columns import column, stack, text_array
+from keepline.functions.columns import column, place_among, stack, text_array, unused_names
 from keepline.functions.measures import churn_label
 from keepline.operators.cleaning import string_columns
 from keepline.operators.ordered import accumulate
+from keepline.operators.vectors import with_vector
 from keepline.schema import CHURN, LEFT, NOT_FEATURES, STAYED
 from keepline.sources import files
 
-# An encoded row is as wide as the feature list. Beyond this, a column is an id rather than a category.
+# An exported row is as wide as the feature list. Beyond this, a column is an id rather than a category.
 MAX_FEATURES = 100_000
 
 
@@ -51,12 +52,6 @@ def bools_to_ints(df: DataFrame) -> DataFrame:
     return df.withColumns({name: column(name).cast("int") for name in flags})
 
 
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Make null the only way in which a floating-point column is missing."""
-    reals = [field.name for field in df.schema if isinstance(field.dataType, (FloatType, DoubleType))]
-    return df.withColumns({name: number_or_null(name) for name in reals})
-
-
 def number_or_null(name: str) -> Column:
     """A numeric or boolean column as a double, with null for NaN."""
     return F.nanvl(column(name).cast("double"), F.lit(None).cast("double"))
@@ -153,12 +148,12 @@ class FeatureList:
         """The table columns that the features come from."""
         return [*self.numbers, *self.categories]
 
-    @property
+    @cached_property
     def indicators(self) -> list[tuple[str, str]]:
         """The column and value behind each indicator."""
         return [(name, value) for name, values in self.categories.items() for value in values]
 
-    @property
+    @cached_property
     def names(self) -> list[str]:
         """The features' names; an indicator's is ``<column>_<value>``."""
         return [*self.numbers, *(f"{name}_{value}" for name, value in self.indicators)]
@@ -172,36 +167,75 @@ class FeatureList:
         for name, values in self.categories.items():
             # Sliding a window over the constant 0..0 1 0..0 keeps the generated code small at any width.
             zeros = F.array_repeat(F.lit(0.0), len(values))
-            start = len(values) + 2 - F.coalesce(self._slot(name), F.lit(0))
+            start = len(values) + 1 - F.coalesce(self.slot(name), F.lit(-1))
             blocks.append(F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), start, len(values)))
         return F.concat(*blocks)
 
+    def csv_fields(self) -> list[Column]:
+        """A row's features as pieces of text that commas join into CSV: one piece per column, however many values.
+
+        Booleans are 0 and 1, and a null or NaN is an empty field.
+        """
+
+        def number(name: str) -> Column:
+            text = column(name).cast("string")
+            spelt = F.when(text == "true", "1").when(text == "false", "0").when(text != "NaN", text)
+            return F.coalesce(spelt, F.lit(""))
+
+        def indicators(name: str, size: int) -> Column:
+            # Bytes are found by position, where characters would be counted from the start.
+            zeros = F.repeat(F.lit("0,"), size)
+            window = F.concat(zeros, F.lit("1,"), zeros).cast("binary")
+            start = 2 * (size - F.coalesce(self.slot(name), F.lit(size))) + 1
+            return F.substring(window, start, 2 * size - 1).cast("string")
+
+        sizes = {name: len(values) for name, values in self.categories.items() if values}
+        return [*map(number, self.numbers), *(indicators(name, size) for name, size in sizes.items())]
+
     def unseen(self) -> Column:
         """How many of a row's text columns hold a value that isn't listed."""
-        return reduce(add, [self._slot(name).eqNullSafe(0).cast("int") for name in self.categories], F.lit(0))
+        unlisted = [column(name).isNotNull() & self.slot(name).isNull() for name in self.categories]
+        return reduce(add, [flag.cast("int") for flag in unlisted], F.lit(0))
+
+    def slot(self, name: str) -> Column:
+        """Which of a text column's indicators a row sets, counting from 0; null for a null or unlisted value."""
+        return place_among(column(name).cast("string"), self.categories[name])
 
-    def _slot(self, name: str) -> Column:
-        return F.array_position(text_array(self.categories[name]), column(name)).cast("int")
+    def slots(self) -> list[tuple[Column, int]]:
+        """Each text column's :meth:`slot` and number of indicators."""
+        return [(self.slot(name), len(values)) for name, values in self.categories.items()]
 
 
 def one_hot(df: DataFrame, features: FeatureList) -> DataFrame:
     """Replace each listed text column by boolean indicators, placed after the other columns.
 
-    Spark ignores case in column names, so a name that is already taken gets ``_2``, ``_3`` and so on.
+    Spark ignores case in column names, so a name that is already taken gets ``_2``, ``_3`` and so on. Spark plans
+    tables of many thousand columns slowly; for those, see :func:`assemble_features` and :meth:`FeatureList.csv_fields`.
     """
     kept = [name for name in df.columns if name not in features.categories]
     taken = {name.lower() for name in kept}
+    slots = dict(zip(features.categories, unused_names(df, "slot", len(features.categories))))
     indicators = []
-    for source, value in features.indicators:
-        name, copies = f"{source}_{value}", 1
-        while name.lower() in taken:
-            copies += 1
-            name = f"{source}_{value}_{copies}"
-        taken.add(name.lower())
-        indicators.append(column(source).eqNullSafe(value).alias(name))
-    return df.select(*map(column, kept), *indicators)
-
-
-def assemble_features(df: DataFrame, features: FeatureList) -> DataFrame:
-    """Replace the predictors by one ``features`` array. The label, the key and other columns stay."""
-    return df.withColumn("features", features.values()).drop(*features.sources)
+    for source, values in features.categories.items():
+        for place, value in enumerate(values):
+            name, copies = f"{source}_{value}", 1
+            while name.lower() in taken:
+                copies += 1
+                name = f"{source}_{value}_{copies}"
+            taken.add(name.lower())
+            indicators.append(F.col(slots[source]).eqNullSafe(place).alias(name))
+    located = df.withColumns({slot: features.slot(source) for source, slot in slots.items()})
+    return located.select(*map(column, kept), *indicators)
+
+
+def assemble_features(df: DataFrame, features: FeatureList, sparse: bool = False) -> DataFrame:
+    """Replace the predictors by one ``features`` column. The label, the key and other columns stay.
+
+    It is an array with every feature or, if ``sparse``, an MLlib vector with NaN for missing numbers, whose size
+    in memory grows with the columns and not with their values.
+    """
+    if sparse:
+        assembled = with_vector(df, "features", list(map(number_or_null, features.numbers)), features.slots())
+    else:
+        assembled = df.withColumn("features", features.values())
+    return assembled.drop(*[name for name in features.sources if name != "features"])

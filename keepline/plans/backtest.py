@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.models.classifier import EVALUATION, Boosting
-from keepline.models.selection import fit_on
+from keepline.models.classifier import EVALUATION, Boosting, fit_on
 from keepline.operators.cleaning import identified
 from keepline.operators.features import FeatureList
 from keepline.operators.history import merge_updates
@@ -38,11 +37,12 @@ def backtest(
     """Learn who left between the first two times, predict who leaves before the third, and score both periods.
 
     Nothing that landed from ``predict_from`` on reaches the fit or a score, not even a late report that
-    a customer left in the first period. ``test_auc`` is the ROC area of the second period.
+    a customer left in the first period. ``test_auc`` is the ROC area of the second period. With nobody to learn
+    from, scores are null.
     """
     train = checkpoint(customers_at(processed, landed_before(updates, predict_from), learn_from, predict_from))
     test = customers_at(processed, updates, predict_from, until)
     model = fit_on(train, FeatureList.learn(train, exclude=[*NOT_FEATURES, "label"]), settings)
     both = train.withColumn("split", F.lit(TRAIN)).unionByName(test.withColumn("split", F.lit(TEST)))
-    scored = checkpoint(model.score(both).select("split", KEY, "update_id", "label", "score"))
+    scored = checkpoint(model.score(both).select("split", KEY, "update_id", "label", model.if_learned().alias("score")))
     return scored.withColumn("test_auc", F.lit(auc_of(side(scored, TEST))).cast("double"))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.functions.columns import column
-from keepline.operators.features import FeatureList, bools_to_ints, encode_label, label_first, nan_to_null, one_hot
+from keepline.functions.measures import churn_label
+from keepline.operators.features import FeatureList
 from keepline.operators.splitting import TEST, TRAIN, assign_split
-from keepline.schema import CHURN, KEY, NOT_FEATURES
+from keepline.schema import CHURN, KEY, LEFT, NOT_FEATURES, STAYED
 from keepline.sources import files
 from keepline.sources.channels import read_training_csv
 from keepline.sources.lake import read_processed, write_apart
@@ -33,9 +34,12 @@ def export_training_sets(
 
     def fill(staging: str) -> files.Record:
         features = FeatureList.learn(processed, exclude=[*row_key, *NOT_FEATURES])
-        assigned = assign_split(encode_label(processed).where(F.col(CHURN).isNotNull()), row_key, exact=True)
-        table = one_hot(nan_to_null(assigned.select(*map(column, features.sources), CHURN, "split")), features)
-        written = write_apart(bools_to_ints(label_first(table)), staging, "split", [TRAIN, TEST], "csv")
+        keys = {f"key_{place}": column(name) for place, name in enumerate(row_key)}
+        line = F.concat_ws(",", churn_label(), *features.csv_fields())
+        lines = processed.where(F.col(CHURN).isin(LEFT, STAYED)).select(*keys.values(), line).toDF(*keys, "line")
+        assigned = assign_split(lines, list(keys), exact=True).drop(*keys)
+        # Each line is one value, so the writer is given a separator that doesn't make it quote the commas.
+        written = write_apart(assigned, staging, "split", [TRAIN, TEST], "csv", sep="\t")
         features.save(spark, f"{staging}/features.json")
         files.write_json(spark, f"{staging}/columns.json", ["label", *features.names])
 

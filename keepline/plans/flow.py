@@ -16,7 +16,7 @@ from keepline.plans.findings import PROCESSED_TABLE, churn_findings
 from keepline.plans.ingest import ingest_uploads
 from keepline.plans.training import write_metrics
 from keepline.schema import CUSTOMER_COLUMNS
-from keepline.session import checkpoint, checkpoint_counted, small_table
+from keepline.session import checkpoint, small_table
 from keepline.sources import files
 from keepline.sources.lake import register_table, scan_table, write_counted
 from keepline.sources.raw_layer import RawLayer
@@ -92,15 +92,16 @@ def run_flow(
         return {"labelled_rows": labelled, "churn_rate": churned / labelled if labelled else None}
 
     def train(staging: str) -> None:
-        rows, found = checkpoint_counted(read_exported(spark, training, TRAIN))
-        _require_rows("training", found, facts["train_rows"])
-        write_model(spark, train_classifier(rows, exported_features(spark, training), settings), staging)
+        model = train_classifier(read_exported(spark, training, TRAIN), exported_features(spark, training), settings)
+        if settings.max_fit_rows is None:
+            _require_rows("training", model.rows, facts["train_rows"])
+        write_model(spark, model, staging)
 
     def evaluate(staging: str) -> files.Record:
         scored = load_model(spark, f"{lake_root}/model").score_encoded(read_exported(spark, training, TEST))
         metrics = write_metrics(checkpoint(scored.select("label", "score")), staging)
         predicted = sum(metrics[cell] for cell in ("tn", "fp", "fn", "tp"))
-        _require_rows("evaluation", predicted, facts["test_rows"] if facts["train_rows"] else 0)
+        _require_rows("evaluation", predicted, facts["test_rows"])
         return metrics
 
     # A restart may run against a fresh catalog, so tables are registered outside the stages too.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import asdict
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from keepline.models.classifier import (
     FROM_CHANNELS,
     Boosting,
     ChurnModel,
+    fit_on,
     load_model,
     node_table,
     train_classifier,
@@ -22,11 +25,18 @@ from keepline.models.classifier import (
     write_model,
 )
 from keepline.models.registry import ModelRegistry, load_version
-from keepline.models.selection import fit_holdout, fit_on
+from keepline.models.selection import fit_holdout
 from keepline.operators.features import FeatureList, labelled
-from keepline.operators.predictions import classification_report, confusion_counts, confusion_matrix, log_loss
+from keepline.operators.predictions import (
+    apply_threshold,
+    classification_report,
+    confusion_counts,
+    confusion_matrix,
+    log_loss,
+)
 from keepline.operators.ranking import auc_of, roc_curve
 from keepline.operators.splitting import TEST, assign_split, side
+from keepline.operators.vectors import with_packed_array
 from keepline.schema import CHURN, KEY, LEFT, STAYED
 from keepline.session import checkpoint, side_by_side
 from keepline.sources import files
@@ -82,7 +92,8 @@ def train_from_channels(
         checked = check_lines(lines, features.names, len(features.indicators), infinite=features != HANDOVER)
         # The files are parsed once, and only the rejected lines keep their text.
         good = F.col("status") == OK
-        checked = checkpoint(checked.withColumns({name: F.when(~good, F.col(name)) for name in ("path", "line")}))
+        checked = checked.withColumns({name: F.when(~good, F.col(name)) for name in ("path", "line")})
+        checked = _checkpoint_without_zeros(checked, len(features.names))
         rejected_lines(checked).write.parquet(f"{staging}/rejected")
         usable = checked.where(good).select("channel", "label", "features")
         train, validation = (usable.where(F.col("channel") == channel) for channel in (TRAIN, VALIDATION))
@@ -96,6 +107,13 @@ def train_from_channels(
     return spark.read.parquet(f"{output}/history")
 
 
+def _checkpoint_without_zeros(encoded: DataFrame, width: int) -> DataFrame:
+    """Checkpoint rows with their ``features`` arrays packed. They come back with NaN for null, and zeros for none."""
+    values = F.transform("features", lambda value: F.coalesce(value, F.lit(math.nan)))
+    packed = with_packed_array(encoded, "features", F.coalesce(values, F.array_repeat(F.lit(0.0), width)), width)
+    return checkpoint(packed).withColumn("features", vector_to_array("features"))
+
+
 def _require_same_scores(fitted: ChurnModel, loaded: ChurnModel, encoded: DataFrame) -> None:
     first = fitted.score_encoded(encoded).select("features", F.col("score").alias("fitted"))
     if not loaded.score_encoded(first).where(F.col("score") != F.col("fitted")).isEmpty():
@@ -157,7 +175,8 @@ def train_on_uploads(
         fitted = train_classifier(side(encoded, TRAIN), features, settings)
         write_model(spark, fitted, f"{staging}/model")
         loaded = load_model(spark, f"{staging}/model")
-        loaded.score_encoded(encoded).write.parquet(f"{staging}/scores")
+        scored = apply_threshold(loaded.score_encoded(encoded).withColumn("score", loaded.if_learned()))
+        scored.write.parquet(f"{staging}/scores")
         test = side(spark.read.parquet(f"{staging}/scores"), TEST)
         _require_same_scores(fitted, loaded, test.select("features"))
         return {"test_auc": auc_of(test)}

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, StructField, StructType
 
 from keepline.functions.columns import evaluated_once
 from keepline.functions.csv import count_commas
@@ -26,8 +25,9 @@ HANDOVER_FEATURES = (
 )
 
 
-def _line_schema(width: int, label_type: DataType) -> StructType:
-    return StructType([StructField("label", label_type), *(StructField(f"f{i}", DoubleType()) for i in range(width))])
+def _features(line: Column, width: int) -> Column:
+    """The fields after the label, as one expression of the same size at any width."""
+    return F.transform(F.slice(F.split(line, ","), 2, width), lambda text: F.nullif(text, F.lit("")).cast("double"))
 
 
 def write_training_csv(df: DataFrame, path: str) -> int:
@@ -37,9 +37,10 @@ def write_training_csv(df: DataFrame, path: str) -> int:
 
 def read_training_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read trusted training files as ``label`` and a ``features`` array; a malformed line is an error."""
-    schema = _line_schema(len(columns), IntegerType())
-    rows = spark.read.csv(path, schema, mode="FAILFAST", maxColumns=len(schema) + 1)
-    return rows.select("label", F.array(*schema.names[1:]).cast("array<double>").alias("features"))
+    checked = check_lines(read_channel_lines(spark, path, TRAIN), columns, infinite=True)
+    complaint = F.raise_error(F.concat(F.lit("malformed line ("), "status", F.lit(") in "), "path"))
+    good = F.col("status") == OK
+    return checked.select(*[F.when(good, F.col(c)).otherwise(complaint).alias(c) for c in ("label", "features")])
 
 
 def read_channel_lines(spark: SparkSession, folder: str, channel: str) -> DataFrame:
@@ -68,19 +69,10 @@ def check_lines(
         .when(~matches(line, well_formed), "bad_feature")
         .otherwise(OK)
     )
-    schema = _line_schema(len(columns), DoubleType())
     good = F.col("status") == OK
-    return (
-        lines.withColumn("status", evaluated_once(status))
-        .withColumn("fields", F.when(good, F.from_csv(line, schema.toDDL())))
-        .withColumns(
-            {
-                "label": F.col("fields.label").cast("int"),
-                "features": F.when(good, F.array(*[F.col("fields")[name] for name in schema.names[1:]])),
-            }
-        )
-        .drop("fields")
-    )
+    values = {"label": label.cast("double").cast("int"), "features": _features(line, len(columns))}
+    judged = lines.withColumn("status", evaluated_once(status))
+    return judged.withColumns({name: F.when(good, value) for name, value in values.items()})
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

@@ -50,7 +50,9 @@ def write_counted(df: DataFrame, path: str, format: str = "parquet") -> int:
     return written.get["rows"]
 
 
-def write_apart(df: DataFrame, folder: str, by: str, parts: Sequence[str], format: str = "parquet") -> dict[str, int]:
+def write_apart(
+    df: DataFrame, folder: str, by: str, parts: Sequence[str], format: str = "parquet", **options: str
+) -> dict[str, int]:
     """In one pass, write each row to the subfolder of a new ``folder`` that its column ``by`` names, and count them.
 
     Every one of ``parts`` gets a subfolder, which holds no file if no row names it.
@@ -59,7 +61,7 @@ def write_apart(df: DataFrame, folder: str, by: str, parts: Sequence[str], forma
     counted = df.observe(written, *[F.count_if(F.col(by) == part).alias(part) for part in parts])
     # With a file open for each part, a task need not sort its rows.
     with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(parts) + 1)}):
-        counted.write.partitionBy(by).save(folder, format)
+        counted.write.partitionBy(by).save(folder, format, **options)
     for part in parts:
         files.name_partition(spark, folder, by, part)
     return written.get

@@ -2,17 +2,22 @@ from __future__ import annotations
 
 import hashlib
 import math
+import zlib
+from collections import Counter
 
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from keepline.functions.columns import place_among
 from keepline.operators import features, splitting
 from keepline.operators.cleaning import clean_customers
 from keepline.operators.features import FeatureList
+from keepline.plans import export
 from keepline.queries import steps
-from keepline.session import small_table
+from keepline.session import checkpoint, small_table
+from keepline.sources.lake import write_processed
 from tests.support import frame, rows
 
 
@@ -57,6 +62,34 @@ def test_thousands_of_categories_are_all_kept(spark):
     assert all(area == f"v{place - 1:04d}" for area, place in wide.select("area", hot_place).collect())
 
 
+def test_a_value_is_looked_for_in_one_small_bucket(spark):
+    values = [*(f"v{n}" for n in range(20_000)), "", "é", "\U0001f4f6", 'a"\\b']
+    texts = checkpoint(small_table(spark, [(text,) for text in [*values, None, "V1", "other"]], "text string"))
+    located = texts.select(place_among(F.col("text"), values))
+    assert [place for (place,) in located.collect()] == [*range(len(values)), None, None, None]
+    assert max(Counter(zlib.crc32(value.encode()) % len(values) for value in values).values()) < 12
+
+
+def test_sparse_features_hold_the_dense_ones(spark, odd):
+    customers = clean_customers(frame(spark, "raw_customers", odd["raw_customers"]))
+    customers = customers.withColumns({"a.b": F.col("gender"), "_place0": F.lit(None).cast("string")})
+    learned = FeatureList.learn(customers.where("contract != 'Monthly'"))
+    dense, sparse = (features.assemble_features(customers, learned, sparse=flag) for flag in (False, True))
+    assert sparse.columns == dense.columns == ["customerid", "churn", "features"]
+    unpacked = [[None if math.isnan(x) else x for x in row.features.toArray()] for row in sparse.collect()]
+    assert unpacked == [row.features for row in dense.collect()]
+
+
+def test_a_column_of_20_000_values_is_exported_and_read_back(spark, tmp_path):
+    customers = spark.range(20_000).selectExpr(
+        "string(id) customerid", "id n", "format_string('v%05d', id) area", "if(id % 400 = 399, 'Yes', NULL) churn"
+    )
+    write_processed(customers, str(tmp_path / "processed"))
+    assert export.export_training_sets(spark, str(tmp_path / "processed"), str(tmp_path / "sets"))["train_rows"] == 40
+    for label, (n, *indicators) in export.read_exported(spark, str(tmp_path / "sets"), "train").collect():
+        assert (label, len(indicators), sum(indicators), indicators[int(n)]) == (1, 20_000, 1, 1)
+
+
 def test_an_id_column_is_refused_as_a_category(spark, monkeypatch):
     monkeypatch.setattr(features, "MAX_FEATURES", 10)
     with pytest.raises(ValueError, match="serial"):

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from keepline.cli import named_queries
 from keepline.models import classifier, selection
 from keepline.models.registry import ModelRegistry
+from keepline.models.stored_trees import StoredTrees
 from keepline.operators.features import FeatureList
 from keepline.plans import training
 from keepline.plans.backtest import backtest
 from keepline.queries import lake, modelling, tables
 from keepline.queries.modelling_sql import BACKTEST_CASES
-from tests.support import assert_same_rows, data_folder, day, duckdb_rows, frame, pairwise_auc, rows
+from tests.support import assert_same_rows, data_folder, day, duckdb_rows, frame, pairwise_auc, rows, write_tables
 
 QUERIES = named_queries()
 TINY = replace(classifier.EVALUATION, rounds=2)
@@ -127,13 +128,38 @@ def test_the_saved_settings_are_the_ones_used_and_a_fit_can_be_bounded(spark):
     assert model.score_encoded(encoded).where("score IS NOT NULL").count() == 3_000
 
 
-def test_no_trees_are_fitted_or_saved_without_labels(spark, tmp_path):
+def test_without_labels_every_form_of_the_model_gives_even_odds(spark, tmp_path):
     encoded = spark.range(3).selectExpr("1 AS label", "array(double(id)) AS features")
     model = classifier.train_classifier(encoded.limit(0), FeatureList(["x"], {}))
     classifier.save_model(spark, model, str(tmp_path / "model"))
     assert not (tmp_path / "model/trees").exists()
     scored = classifier.load_model(spark, str(tmp_path / "model")).score_encoded(encoded)
-    assert scored.select("score", "prediction").collect() == [(None, None)] * 3
+    assert scored.select("score", "prediction").collect() == [(0.5, 1)] * 3
+    assert StoredTrees.load(classifier.node_table(spark, model)).score(encoded).collect() == scored.collect()
+    _, history = classifier.train_with_validation(encoded.limit(0), encoded, model.features, TINY)
+    assert sorted(history.collect()) == [(n, 0, 3, None, pytest.approx(math.log(2)), 0.0) for n in (1, 2)]
+
+
+@pytest.mark.parametrize("labels", [[], ["Yes"], ["Yes", "No"]])
+def test_queries_score_everyone_with_hardly_any_labelled_customer(spark, tmp_path, monkeypatch, labels):
+    monkeypatch.setattr(classifier, "GBTClassifier", lambda **params: GBTClassifier(**{**params, "maxIter": 1}))
+    churns = [*labels, "Pending"]
+    folder = write_tables(
+        tmp_path,
+        raw_customers=[{"customerid": f"C{n}", "churn": churn} for n, churn in enumerate(churns)],
+        customer_updates=[{"update_id": 1, "changed_at": day(0), "landed_at": day(0), "customerid": "new"}],
+        landing_files=[{"path": "a.csv", "landed_at": day(0), "content": "\n".join(["churn", *churns])}],
+        model_nodes=[{"tree_no": 1, "node_no": 1, "node_value": 0.0}],
+    )
+    for name, score, expected in [
+        ("score_with_saved_model", "score", 1),
+        ("train_and_evaluate", "score", len(labels)),
+        ("cross_validate_classifier", "score", len(labels)),
+        ("retrain_and_promote", "new_score", len(labels)),
+    ]:
+        assert [0 <= row[score] <= 1 for row in QUERIES[name](spark, folder).collect()] == [True] * expected
+    flow = lake.files_to_metrics_flow(spark, folder).first()
+    assert flow.tn + flow.fp + flow.fn + flow.tp == flow.test_rows == math.ceil(len(labels) / 5)
 
 
 def test_a_promoted_model_reads_further_columns_in_service(spark, tmp_path):

@@ -118,13 +118,13 @@ def test_splits_learn_which_way_missing_values_go(spark):
         assert model.score_encoded(encoded).where("prediction != label").isEmpty()
 
 
-@pytest.mark.parametrize(("labels", "scored"), [([], False), (["Yes"], False), (["No", "No", "No"], True)])
-def test_there_are_scores_whenever_a_row_is_left_to_learn_from(spark, labels, scored):
+@pytest.mark.parametrize("labels", [[], ["Yes"], ["No", "No", "No"]])
+def test_there_are_scores_however_few_rows_are_left_to_learn_from(spark, labels):
     customers = small_table(
         spark, [(str(n), churn, None) for n, churn in enumerate(labels)], "customerid string, churn string, x double"
     )
     model, split = selection.fit_holdout(customers, TINY)
-    assert [0 <= s <= 1 for *_, s, _ in model.score(split).collect() if s is not None] == [True] * scored * len(labels)
+    assert [0 <= row.score <= 1 for row in model.score(split).collect()] == [True] * len(labels)
 
 
 def test_training_from_files_reports_true_losses(spark, tmp_path):
