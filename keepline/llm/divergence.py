@@ -27,6 +27,7 @@ from keepline.operators.skew import top_k
 TERM_PATTERN = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 BLOCK_TERMS = 1 << 16
 KINDS = ("shared", "only_source", "only_other", "absent")
+_LANES = 64
 _TASK = ("lang", "vocabulary", "block", "first", "first_total", "second", "second_total")
 
 # Whole-number prices for terms, from their probabilities in one group and in the other.
@@ -123,7 +124,10 @@ def _vocabulary(counts: DataFrame, min_documents: int, block_terms: int) -> tupl
     languages = store(kept.groupBy("lang").agg(F.count("*").alias("vocabulary")))
     block = F.pmod(F.xxhash64("term"), F.ceil(F.col("vocabulary") / block_terms))
     blocked = kept.join(languages.for_join(), "lang").withColumn("block", block).drop("vocabulary")
-    numbered = blocked.withColumn("term_id", F.row_number().over(Window.partitionBy("lang", "block").orderBy("term")))
+    # Ids need not be consecutive, so many tasks can number a block, each giving out those of one remainder.
+    lane = F.pmod(F.hash("term"), F.lit(_LANES))
+    place = F.row_number().over(Window.partitionBy("lang", "block", lane).orderBy("term"))
+    numbered = blocked.withColumn("term_id", place * _LANES + lane)
     return store(numbered, bytes=F.sum(F.octet_length("term"))), languages
 
 
