@@ -8,17 +8,23 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.models.classifier import EVALUATION, FROM_CHANNELS
+from keepline.models.offers import standard_offers
 from keepline.models.registry import ModelRegistry
+from keepline.operators import timeline
 from keepline.operators.features import FeatureList
-from keepline.plans import etl, export, findings, flow, ingest, refresh, scoring, training
+from keepline.plans import etl, export, findings, flow, ingest, open_flow, refresh, scoring, training
+from keepline.plans.customer_history import CustomerHistory
+from keepline.plans.release import publish_release
 from keepline.queries import lake, modelling, reports, scores, steps, streams, training_data
-from keepline.schema import KEY, TREE_NODE_SCHEMA
+from keepline.schema import KEY, PROCESSED_COLUMNS, TREE_NODE_SCHEMA
 from keepline.session import build_session
-from keepline.sources.lake import lower_case_names, publish_table, read_processed
+from keepline.sources import files
+from keepline.sources.lake import lower_case_names, publish_table, read_processed, read_published
 from keepline.streaming import ingest as upload_stream
 from keepline.streaming import scores as score_streams
 from keepline.streaming import updates as update_streams
@@ -76,6 +82,19 @@ def refresh_sets(spark: SparkSession, database: str, table: str, processed: str,
     return refresh.refresh_layers(spark, database, table, processed, output)
 
 
+@command
+def release(spark: SparkSession, processed: str, destination: str, row_key: str = KEY):
+    """Publish the processed layer and its training files as one version under a storage URI."""
+    customers = read_processed(spark, etl.as_processed_folder(spark, processed))
+    return publish_release(customers, destination, row_key.split(","))
+
+
+@command
+def locate(spark: SparkSession, name: str):
+    """Print where the files of a published name, or of a path below it, are now, for tools that read plain folders."""
+    return files.resolve(spark, name)
+
+
 @command
 def append(spark: SparkSession, updates: str, output: str, run_no: int):
     """Clean and append the updates that no earlier run loaded."""
@@ -89,6 +108,21 @@ def upsert(spark: SparkSession, processed: str, updates: str, output: str, batch
     etl.upsert_customers(_read_updates(spark, updates), output, batch_no)
 
 
+@command
+def track_history(spark: SparkSession, processed: str, updates: str, output: str):
+    """Merge new updates into every customer's dated versions, which start as the processed extract."""
+    history = CustomerHistory(spark, output)
+    history.start(read_processed(spark, processed))
+    return history.merge(_read_updates(spark, updates))
+
+
+@command
+def as_of(spark: SparkSession, history: str, moment: str, output: str):
+    """Publish the customers as they stood at an ISO time, such as 2025-06-01T00:00+00:00, as a processed layer."""
+    versions = timeline.as_of(CustomerHistory(spark, history).versions(), datetime.fromisoformat(moment))
+    return publish_table(versions.select(*PROCESSED_COLUMNS), output, {"history": history})
+
+
 @command
 def report(spark: SparkSession, processed: str, database: str):
     """Report churn by contract, tenure band and monthly charge."""
@@ -147,7 +181,7 @@ def score_updates(spark: SparkSession, updates: str, model: str, output: str):
 def deploy(spark: SparkSession, nodes: str, registry: str):
     """Add a table of tree nodes to a registry and put it in service."""
     models = ModelRegistry(spark, registry)
-    models.put_in_service(models.add(spark.read.schema(TREE_NODE_SCHEMA).parquet(nodes)))
+    models.put_in_service(models.add(read_published(spark, nodes, TREE_NODE_SCHEMA)))
     return {"in_service": models.in_service()}
 
 
@@ -158,6 +192,13 @@ def score(spark: SparkSession, processed: str, registry: str, output: str):
     return scoring.score_customers(customers, ModelRegistry(spark, registry).load(), output)
 
 
+@command
+def offers(spark: SparkSession, processed: str, registry: str, output: str, bill_factor: float = 0.9):
+    """Find each remaining customer's most valuable retention offer, by the model in service."""
+    customers = read_processed(spark, etl.as_processed_folder(spark, processed))
+    return scoring.choose_offers(customers, ModelRegistry(spark, registry).load(), standard_offers(bill_factor), output)
+
+
 @command
 def retrain(spark: SparkSession, current: str, registry: str, rounds: int = EVALUATION.rounds):
     """Retrain on the output of upsert, and replace the model in service if the new one is better."""
@@ -171,6 +212,13 @@ def run_flow(spark: SparkSession, uploads: str, lake_root: str, database: str, r
     return flow.run_flow(spark, uploads, lake_root, database, replace(EVALUATION, rounds=rounds))
 
 
+@command
+def run_open_flow(spark: SparkSession, uploads: str, lake_root: str, database: str, rounds: int = EVALUATION.rounds):
+    """Go from uploads to both models in one restartable run, with every column that the uploads bring."""
+    monitored, evaluated = (replace(settings, rounds=rounds) for settings in (FROM_CHANNELS, EVALUATION))
+    return open_flow.run_open_flow(spark, uploads, lake_root, database, monitored, evaluated).orderBy("feature_no")
+
+
 @command
 def stream(spark: SparkSession, name: str, source: str, output: str, every: str = "", registry: str = ""):
     """Run a stream (ingest, clean, score, current-churn, weekly-churn, watch-list or monitor) until it has

@@ -22,9 +22,12 @@ def split_fields(line: Column) -> Column:
     # No line holds a line feed, so one can stand in for each comma that separates fields.
     separated = F.regexp_replace(F.concat(F.lit(","), line), rf'\G,(?:"({_BETWEEN_QUOTES})"|({_BARE}))', "\n$1$2")
     unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        matches(line, rf"{_FIELD}(?:,{_FIELD})*+"), F.split(unquoted, "\n")
-    )
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted(line), F.split(unquoted, "\n"))
+
+
+def is_well_quoted(line: Column) -> Column:
+    """Whether every quote in a line opens a field, closes one or is doubled inside one."""
+    return ~line.contains('"') | matches(line, rf"{_FIELD}(?:,{_FIELD})*+")
 
 
 def count_commas(line: Column) -> Column:

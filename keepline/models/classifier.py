@@ -39,7 +39,7 @@ class Boosting:
     With ``max_fit_rows``, the trees learn from about that many rows at most, chosen by their hash. The rows
     are spread over a number of ``tasks`` that by default grows with them; a fit is repeatable for any one number.
     ``cache_node_ids`` keeps each row's node between tree levels instead of walking down from the root again. It
-    changes the time that a fit takes, and never its result.
+    never changes the result, and is off because at the standard depths the caching costs more than the walk.
     """
 
     rounds: int = 100
@@ -51,7 +51,7 @@ class Boosting:
     min_leaf_rows: int = 20
     max_fit_rows: int | None = None
     tasks: int | None = None
-    cache_node_ids: bool = True
+    cache_node_ids: bool = False
 
 
 # The settings of the model that is measured on held-out customers, and of the one fitted from training files.
@@ -168,6 +168,7 @@ def save_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
 
 def load_model(spark: SparkSession, folder: str) -> ChurnModel:
     """Load a saved model. Nothing but its folder is needed to score with it."""
+    folder = files.resolve(spark, folder)
     fit = files.read_json(spark, f"{folder}/fit.json")
     return ChurnModel(
         FeatureList.load(spark, f"{folder}/features.json"),

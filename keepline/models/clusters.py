@@ -39,7 +39,7 @@ class Segments:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Segments:
         """Read segments written by :meth:`save`."""
-        return cls(**files.read_json(spark, f"{folder}/segments.json"))
+        return cls(**files.read_json(spark, f"{files.resolve(spark, folder)}/segments.json"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the scaling and the centres to a new folder."""

@@ -14,6 +14,7 @@ from keepline.sources import files
 
 def load_version(spark: SparkSession, folder: str) -> StoredTrees:
     """Load a version's nodes, with the feature list that was saved beside them if it was trained here."""
+    folder = files.resolve(spark, folder)
     saved = f"{folder}/model/features.json"
     features = FeatureList.load(spark, saved) if files.exists(spark, saved) else None
     return StoredTrees.load(spark.read.schema(TREE_NODE_SCHEMA).parquet(f"{folder}/nodes"), fitted_on=features)
@@ -36,12 +37,12 @@ class ModelRegistry:
 
     def next_version(self) -> int:
         """The first number after all saved versions."""
-        return max(files.numbered_children(self.spark, f"{self.folder}/versions", "v"), default=0) + 1
+        return files.last_published(self.spark, f"{self.folder}/versions/v") + 1
 
     def in_service(self) -> int | None:
         """The version that scoring jobs should use; None in a new registry."""
-        switches = self._switches()
-        return files.read_record(self.spark, self._switch_path(switches[-1]))["version"] if switches else None
+        switch = files.read_record(self.spark, f"{self.folder}/service")
+        return switch and switch["version"]
 
     def load(self, version: int | None = None) -> StoredTrees:
         """Load a version, by default the one in service."""
@@ -61,11 +62,4 @@ class ModelRegistry:
         if files.read_record(self.spark, self.path(version)) is None:
             raise LookupError(f"there is no version {version} in {self.folder}")
         if self.in_service() != version:
-            entry = self._switch_path(max(self._switches(), default=0) + 1)
-            files.publish(self.spark, entry, lambda _: {"version": version}, {"version": version})
-
-    def _switches(self) -> list[int]:
-        return files.numbered_children(self.spark, f"{self.folder}/service", "switch-")
-
-    def _switch_path(self, number: int) -> str:
-        return f"{self.folder}/service/switch-{number}"
+            files.commit(self.spark, f"{self.folder}/service", lambda _: {"version": version}, files.OVERWRITE)

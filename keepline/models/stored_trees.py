@@ -85,15 +85,15 @@ class StoredTrees:
         inputs = F.array(*[value.cast("double") for _, value in meanings.values()] or [F.lit(0.0)])
         return cls(list(roots), forest, values, inputs, sources, credits)
 
-    def probability(self) -> Column:
-        """A processed customer's probability of churn."""
+    def probability(self, inputs: Column | None = None) -> Column:
+        """A processed customer's probability of churn, or that of ``inputs`` which were worked out earlier."""
         forest, values = self.forest, self.values
 
         @F.arrow_udf("double")
-        def log_odds(inputs: pa.Array) -> pa.Array:
-            return pa.array(forest.leaf_sums(inputs, values))
+        def log_odds(rows: pa.Array) -> pa.Array:
+            return pa.array(forest.leaf_sums(rows, values))
 
-        return 1 / (1 + F.exp(-log_odds(self.inputs)))
+        return 1 / (1 + F.exp(-log_odds(self.inputs if inputs is None else inputs)))
 
     def score(self, processed: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction``. Works on streams too."""

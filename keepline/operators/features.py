@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -136,7 +137,7 @@ class FeatureList:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureList:
         """Read a list written by :meth:`save`."""
-        saved = files.read_json(spark, path)
+        saved = files.read_json(spark, files.resolve(spark, path))
         return cls(saved["numbers"], saved["categories"])
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -239,3 +240,20 @@ def assemble_features(df: DataFrame, features: FeatureList, sparse: bool = False
     else:
         assembled = df.withColumn("features", features.values())
     return assembled.drop(*[name for name in features.sources if name != "features"])
+
+
+def summarize_features(encoded: DataFrame, names: Sequence[str], rows: int) -> DataFrame:
+    """For each element of the ``features`` of so many rows, the rows that have it and the mean of its finite values.
+
+    Zeros, which most elements are, are accounted for without being aggregated.
+    """
+    value = F.col("value")
+    cells = encoded.select(F.posexplode_outer("features").alias("place", "value")).where(~value.eqNullSafe(0))
+    every = encoded.sparkSession.range(len(names), numPartitions=1).select(F.col("id").cast("int"), F.lit(0.0))
+    finite = F.when(F.abs(value) < math.inf, value)
+    summary = cells.union(every).groupBy("place").agg(
+        (rows - F.count_if(value.isNull())).alias("n_filled"),
+        F.try_divide(F.sum(finite), rows - F.count_if(finite.isNull())).alias("mean_value"),
+    )
+    named = (F.col("place") + 1).alias("feature_no"), F.get(text_array(names), "place").alias("feature")
+    return summary.select(*named, "n_filled", "mean_value")

@@ -50,8 +50,15 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, r
     return first_rows(df, *keys) if keys else first_rows(df.orderBy(*order).limit(k))
 
 
-def join_hot_keys_salted(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Inner-join facts to a table with one row per key, spreading each hot key over many tasks.
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, rows: int, how: str = "inner") -> DataFrame:
+    """Join facts to a narrow table of ``rows`` distinct keys: by broadcast if it is small, and else with salt."""
+    if rows <= BROADCAST_ROWS:
+        return facts.join(F.broadcast(dimension), key, how)
+    return join_hot_keys_salted(facts, dimension, key, how)
+
+
+def join_hot_keys_salted(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner- or left-join facts to a table with one row per key, spreading each hot key over many tasks.
 
     One pass over the facts' key column finds the hot keys. Their facts are salted by the input
     split they come from, which also separates identical rows, and only their dimension rows are
@@ -62,4 +69,4 @@ def join_hot_keys_salted(facts: DataFrame, dimension: DataFrame, key: str) -> Da
     salts = shuffle_partitions(facts.sparkSession)
     salted = facts.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -26,8 +26,8 @@ PREVIEW_COLUMNS = (*BLANK_MEANS_UNKNOWN, "tenure", "tenure_group")
 def run_etl(spark: SparkSession, job_name: str, database: str, table: str, output: str) -> files.Record:
     """Clean a raw catalog table into a Parquet folder; return the row count, schema and a preview.
 
-    The folder appears only once it is complete, so a restart after a stop leaves each row once. It is
-    replaced if the table's files have changed since, and otherwise left untouched.
+    The layer is published only once it is complete, so a restart after a stop leaves each row once. It is
+    replaced in one step if the table's files have changed since, and otherwise left untouched.
     """
     raw = scan_table(spark, database, table)
 
@@ -64,7 +64,7 @@ def append_updates(updates: DataFrame, folder: str, run_no: int) -> files.Record
             raise ValueError(f"{folder} already holds a run later than {run_no}")
         return {"rows": write_counted(clean_customers(fresh.distinct()), staging)}
 
-    return files.publish(spark, partition, fill)
+    return files.add_part(spark, partition, fill)
 
 
 def landed_before(updates: DataFrame, cutoff: datetime | None) -> DataFrame:
@@ -92,12 +92,12 @@ def upsert_customers(updates: DataFrame, folder: str, batch_no: int) -> None:
     """
     spark, made_from = updates.sparkSession, {"updates": version_of_rows(updates)}
     nameless = updates.where(non_blank(F.col(KEY)).isNull())
-    files.publish(spark, f"{folder}/quarantine/batch_no={batch_no}", nameless.write.parquet, made_from)
+    files.add_part(spark, f"{folder}/quarantine/batch_no={batch_no}", nameless.write.parquet, made_from)
     current_customers(spark, folder).merge(clean_updates(updates), batch_no, made_from)
 
 
 def as_processed_folder(spark: SparkSession, folder: str) -> str:
-    """A plain Parquet folder of customers: ``folder`` itself, or a snapshot if it holds :func:`current_customers`.
+    """A processed layer of customers: ``folder`` itself, or a snapshot if it holds :func:`current_customers`.
 
     The snapshot is written without a shuffle, and again only after another batch.
     """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,34 +22,44 @@ from keepline.sources.versions import version_of_files
 log = logging.getLogger(__name__)
 
 
+def write_training_sets(
+    processed: DataFrame, folder: str, row_key: Sequence[str] = (KEY,), exclude: Sequence[str] = NOT_FEATURES
+) -> files.Record:
+    """Write an exact 80/20 split as headerless, label-first CSV under ``train`` and ``test`` of a new folder.
+
+    ``row_key`` tells rows apart for the split; it and the columns to ``exclude`` are not exported. The column order
+    is saved beside the files. Returns the rows written to each side, and the number left out for want of a label.
+    """
+    spark, features = processed.sparkSession, FeatureList.learn(processed, exclude=[*row_key, *exclude])
+    keys = {f"key_{place}": column(name) for place, name in enumerate(row_key)}
+    line = F.concat_ws(",", churn_label(), *features.csv_fields())
+    lines = processed.where(F.col(CHURN).isin(LEFT, STAYED)).select(*keys.values(), line).toDF(*keys, "line")
+    assigned = assign_split(lines, list(keys), exact=True).drop(*keys)
+    # Each line is one value, so the writer is given a separator that doesn't make it quote the commas.
+    written = write_apart(assigned, folder, "split", [TRAIN, TEST], "csv", sep="\t")
+    features.save(spark, f"{folder}/features.json")
+    files.write_json(spark, f"{folder}/columns.json", ["label", *features.names])
+
+    train_rows, test_rows = written[TRAIN], written[TEST]
+    unlabelled = processed.count() - train_rows - test_rows
+    log.info("exported %d train and %d test rows; left out %d without a label", train_rows, test_rows, unlabelled)
+    return {"train_rows": train_rows, "test_rows": test_rows, "unlabelled_rows": unlabelled}
+
+
 def export_training_sets(
-    spark: SparkSession, processed_folder: str, output: str, row_key: Sequence[str] = (KEY,)
+    spark: SparkSession,
+    processed_folder: str,
+    output: str,
+    row_key: Sequence[str] = (KEY,),
+    exclude: Sequence[str] = NOT_FEATURES,
 ) -> files.Record:
-    """Write an exact 80/20 split as headerless, label-first CSV under ``output/train`` and ``output/test``.
+    """Publish :func:`write_training_sets` of the processed layer under the name ``output``.
 
-    ``row_key`` tells rows apart for the split and is not exported. The column order is saved beside
-    the files. Returns the rows written to each side, and the number left out for want of a label.
-    Files and column order are replaced together when the processed layer has changed.
+    Files and column order are replaced together, in one step, when the layer has changed.
     """
     processed = read_processed(spark, processed_folder)
-
-    def fill(staging: str) -> files.Record:
-        features = FeatureList.learn(processed, exclude=[*row_key, *NOT_FEATURES])
-        keys = {f"key_{place}": column(name) for place, name in enumerate(row_key)}
-        line = F.concat_ws(",", churn_label(), *features.csv_fields())
-        lines = processed.where(F.col(CHURN).isin(LEFT, STAYED)).select(*keys.values(), line).toDF(*keys, "line")
-        assigned = assign_split(lines, list(keys), exact=True).drop(*keys)
-        # Each line is one value, so the writer is given a separator that doesn't make it quote the commas.
-        written = write_apart(assigned, staging, "split", [TRAIN, TEST], "csv", sep="\t")
-        features.save(spark, f"{staging}/features.json")
-        files.write_json(spark, f"{staging}/columns.json", ["label", *features.names])
-
-        train_rows, test_rows = written[TRAIN], written[TEST]
-        unlabelled = processed.count() - train_rows - test_rows
-        log.info("exported %d train and %d test rows; left out %d without a label", train_rows, test_rows, unlabelled)
-        return {"train_rows": train_rows, "test_rows": test_rows, "unlabelled_rows": unlabelled}
-
-    made_from = {"processed": processed_folder, "row_key": row_key}
+    fill = partial(write_training_sets, processed, row_key=row_key, exclude=exclude)
+    made_from = {"processed": processed_folder, "row_key": row_key, "exclude": exclude}
     return files.publish(spark, output, fill, made_from, version_of_files(processed))
 
 
@@ -59,4 +70,5 @@ def exported_features(spark: SparkSession, folder: str) -> FeatureList:
 
 def read_exported(spark: SparkSession, folder: str, channel: str) -> DataFrame:
     """One side of an export, as ``label`` and ``features``."""
+    folder = files.resolve(spark, folder)
     return read_training_csv(spark, f"{folder}/{channel}", exported_features(spark, folder).names)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import asdict
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +15,12 @@ from keepline.plans.export import export_training_sets, exported_features, read_
 from keepline.plans.findings import PROCESSED_TABLE, churn_findings
 from keepline.plans.ingest import ingest_uploads
 from keepline.plans.training import write_metrics
-from keepline.schema import CUSTOMER_COLUMNS
+from keepline.schema import CUSTOMER_COLUMNS, NOT_FEATURES
 from keepline.session import checkpoint, small_table
 from keepline.sources import files
 from keepline.sources.lake import register_table, scan_table, write_counted
 from keepline.sources.raw_layer import RawLayer
-from keepline.sources.uploads import read_listing
-from keepline.sources.versions import version_of_files
+from keepline.sources.uploads import version_of_uploads
 
 RAW_TABLE = "raw_customers"
 
@@ -48,7 +47,8 @@ class RowCountError(RuntimeError):
     """A stage gained or lost rows."""
 
 
-def _require_rows(stage: str, found: int, expected: int) -> None:
+def require_rows(stage: str, found: int, expected: int) -> None:
+    """Stop a flow whose stage didn't account for every row."""
     if found != expected:
         raise RowCountError(f"{stage}: {found} rows where the stage before gave {expected}")
 
@@ -57,21 +57,90 @@ def _totals(df: DataFrame, *names: str) -> tuple[int, ...]:
     return tuple(df.agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in names]).first())
 
 
+@dataclass(frozen=True)
+class Flow:
+    """The stages that follow cleaning, and the ``facts`` that they have recorded so far.
+
+    Each stage publishes one name under ``lake_root`` when it has finished and its row count agrees with the stage
+    before. It is skipped as long as the stage that it reads has published nothing newer.
+    """
+
+    spark: SparkSession
+    raw_folder: str
+    lake_root: str
+    database: str
+    facts: files.Record = field(default_factory=dict)
+
+    @property
+    def processed(self) -> str:
+        """The name of the processed layer."""
+        return f"{self.lake_root}/processed"
+
+    @property
+    def training(self) -> str:
+        """The name of the training files."""
+        return f"{self.lake_root}/training"
+
+    def stage(self, name: str, source: str | None, fill: files.Fill, **made_from: object) -> None:
+        """Bring a stage up to date with the stage ``source``, or without one with the uploads."""
+        if source is None:
+            version = version_of_uploads(self.spark, self.raw_folder)
+        else:
+            version = files.read_record(self.spark, f"{self.lake_root}/{source}")["data"][-1]
+        made_from = {"uploads": self.raw_folder, **made_from}
+        self.facts.update(files.publish(self.spark, f"{self.lake_root}/{name}", fill, made_from, version))
+
+    def report(self) -> None:
+        """Register the processed layer and publish the standard findings."""
+
+        def fill(staging: str) -> files.Record:
+            churn_findings(self.spark, self.processed, self.database).write.parquet(staging)
+            by_contract = self.spark.read.parquet(staging).where(F.col("dimension") == "contract")
+            customers, labelled, churned = _totals(by_contract, "customers", "labelled", "churned")
+            require_rows("findings", customers, self.facts["processed_rows"])
+            return {"labelled_rows": labelled, "churn_rate": churned / labelled if labelled else None}
+
+        # A restart may run against a fresh catalog, so tables are registered outside the stages too.
+        register_table(self.spark, self.database, PROCESSED_TABLE, self.processed)
+        self.stage("findings", "processed", fill)
+
+    def export(self, exclude: Sequence[str] = NOT_FEATURES) -> None:
+        """Publish the training files."""
+        self.facts.update(export_training_sets(self.spark, self.processed, self.training, _ROW_KEY, exclude))
+        require_rows("export", self.facts["train_rows"] + self.facts["test_rows"], self.facts["labelled_rows"])
+
+    def fit_and_evaluate(self, settings: Boosting) -> None:
+        """Publish a model fitted on the train files, and then its metrics on the test files."""
+        spark = self.spark
+
+        def train(staging: str) -> None:
+            features = exported_features(spark, self.training)
+            model = train_classifier(read_exported(spark, self.training, TRAIN), features, settings)
+            if settings.max_fit_rows is None:
+                require_rows("training", model.rows, self.facts["train_rows"])
+            write_model(spark, model, staging)
+
+        def evaluate(staging: str) -> files.Record:
+            model = load_model(spark, f"{self.lake_root}/model")
+            scored = model.score_encoded(read_exported(spark, self.training, TEST))
+            metrics = write_metrics(checkpoint(scored.select("label", "score")), staging)
+            require_rows("evaluation", sum(metrics[cell] for cell in ("tn", "fp", "fn", "tp")), self.facts["test_rows"])
+            return metrics
+
+        self.stage("model", "training", train, settings=asdict(settings))
+        self.stage("metrics", "model", evaluate)
+
+
 def run_flow(
     spark: SparkSession, raw_folder: str, lake_root: str, database: str, settings: Boosting = EVALUATION
 ) -> DataFrame:
     """Ingest, clean, report, export, train and evaluate; return a one-row summary.
 
-    Each stage publishes one folder under ``lake_root`` when it has finished and its row count
-    agrees with the stage before. A restart skips those and redoes the first that is missing. Once
-    more uploads have landed, only these are ingested and every later stage is replaced.
+    A restart skips the finished stages and redoes the first that is missing. Once more uploads have landed, only
+    these are ingested and every later stage is replaced. Only the fourteen customer fields reach the model;
+    :mod:`keepline.plans.open_flow` carries further columns too.
     """
-    raw, processed, training = (f"{lake_root}/{name}" for name in ("raw", "processed", "training"))
-    facts: files.Record = {}
-    version = version_of_files(read_listing(spark, raw_folder))
-
-    def stage(name: str, fill: Callable[[str], files.Record | None], **made_from: object) -> None:
-        facts.update(files.publish(spark, f"{lake_root}/{name}", fill, {"uploads": raw_folder, **made_from}, version))
+    flow, raw = Flow(spark, raw_folder, lake_root, database), f"{lake_root}/raw"
 
     def ingest(_: str) -> files.Record:
         ledger = ingest_uploads(spark, raw_folder, raw, database, RAW_TABLE).ledger()
@@ -81,38 +150,14 @@ def run_flow(
     def clean(staging: str) -> files.Record:
         records = scan_table(spark, database, RAW_TABLE).select(*CUSTOMER_COLUMNS, *_ROW_KEY)
         rows = write_counted(clean_table(records), staging)
-        _require_rows("cleaning", rows, facts["accepted_rows"])
+        require_rows("cleaning", rows, flow.facts["accepted_rows"])
         return {"processed_rows": rows}
 
-    def report(staging: str) -> files.Record:
-        churn_findings(spark, processed, database).write.parquet(staging)
-        by_contract = spark.read.parquet(staging).where(F.col("dimension") == "contract")
-        customers, labelled, churned = _totals(by_contract, "customers", "labelled", "churned")
-        _require_rows("findings", customers, facts["processed_rows"])
-        return {"labelled_rows": labelled, "churn_rate": churned / labelled if labelled else None}
-
-    def train(staging: str) -> None:
-        model = train_classifier(read_exported(spark, training, TRAIN), exported_features(spark, training), settings)
-        if settings.max_fit_rows is None:
-            _require_rows("training", model.rows, facts["train_rows"])
-        write_model(spark, model, staging)
-
-    def evaluate(staging: str) -> files.Record:
-        scored = load_model(spark, f"{lake_root}/model").score_encoded(read_exported(spark, training, TEST))
-        metrics = write_metrics(checkpoint(scored.select("label", "score")), staging)
-        predicted = sum(metrics[cell] for cell in ("tn", "fp", "fn", "tp"))
-        _require_rows("evaluation", predicted, facts["test_rows"])
-        return metrics
-
-    # A restart may run against a fresh catalog, so tables are registered outside the stages too.
-    stage("ingested", ingest)
+    flow.stage("ingested", None, ingest)
     RawLayer(spark, raw).register(database, RAW_TABLE)
-    stage("processed", clean)
-    register_table(spark, database, PROCESSED_TABLE, processed)
-    stage("findings", report)
-    facts.update(export_training_sets(spark, processed, training, _ROW_KEY))
-    _require_rows("export", facts["train_rows"] + facts["test_rows"], facts["labelled_rows"])
-    stage("model", train, settings=asdict(settings))
-    stage("metrics", evaluate, settings=asdict(settings))
+    flow.stage("processed", "ingested", clean)
+    flow.report()
+    flow.export()
+    flow.fit_and_evaluate(settings)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _SUMMARY.items())
-    return small_table(spark, [[facts[name] for name in _SUMMARY]], schema)
+    return small_table(spark, [[flow.facts[name] for name in _SUMMARY]], schema)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from keepline.schema import CUSTOMER_COLUMNS, KEY
 from keepline.session import side_by_side
 from keepline.sources import files
-from keepline.sources.lake import RAW_CSV_OPTIONS, ingest_raw, register_table
+from keepline.sources.extracts import RAW_CSV_OPTIONS
+from keepline.sources.lake import ingest_raw, read_published, register_table
 from keepline.sources.raw_layer import RawLayer
-from keepline.sources.uploads import Uploads, read_listing
-from keepline.sources.versions import version_of_files
+from keepline.sources.uploads import Uploads, version_of_uploads
 
 # Far more header names than this means that files came without a header.
 MAX_COLUMNS = 100_000
@@ -75,6 +75,6 @@ def crawl_uploads(
         side_by_side(spark, [partial(rows.write.parquet, f"{staging}/{name}") for name, rows in tables.items()])
 
     made_from = {"uploads": uploads, "with_rows": with_rows}
-    files.publish(spark, output, fill, made_from, version_of_files(read_listing(spark, uploads)))
+    files.publish(spark, output, fill, made_from, version_of_uploads(spark, uploads))
     register_table(spark, database, table, f"{output}/table")
-    return spark.read.parquet(f"{output}/columns")
+    return read_published(spark, f"{output}/columns")

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 
 from keepline.functions.measures import churn_label
 from keepline.models.classifier import load_model
+from keepline.models.offers import Offers, simulate_offers
 from keepline.models.stored_trees import StoredTrees
 from keepline.operators.cleaning import clean_customers
 from keepline.operators.features import FeatureList
 from keepline.operators.history import newest_records
 from keepline.schema import CUSTOMER_COLUMNS, KEY
-from keepline.sources.lake import publish_table
+from keepline.sources import files
+from keepline.sources.lake import publish_table, read_published, version_to_compare, write_with_version
 
 
 def score_newest_records(updates: DataFrame, model_folder: str, output: str) -> DataFrame:
@@ -26,6 +28,19 @@ def score_customers(processed: DataFrame, model: StoredTrees, output: str) -> Da
     return publish_table(model.score(processed).select(KEY, "score", "prediction"), output)
 
 
+def choose_offers(processed: DataFrame, model: StoredTrees, offers: Offers, output: str) -> DataFrame:
+    """Simulate the offers and return their rows. ``output`` gets ``all`` of them, and each customer's ``best``."""
+    spark, simulated = processed.sparkSession, simulate_offers(processed, model, offers)
+
+    def fill(staging: str) -> files.Record:
+        written = write_with_version(simulated, f"{staging}/all")
+        spark.read.parquet(f"{staging}/all").where("best").drop("best").write.parquet(f"{staging}/best")
+        return written
+
+    files.publish(spark, output, fill, version=version_to_compare(simulated, output))
+    return read_published(spark, f"{output}/all")
+
+
 def encode_updates(updates: DataFrame, features: FeatureList) -> DataFrame:
     """Encode each update once with an earlier feature list, counting the values that the list doesn't know."""
     return clean_customers(updates.select("update_id", *CUSTOMER_COLUMNS).drop(KEY).distinct()).select(

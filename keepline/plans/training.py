@@ -50,7 +50,7 @@ from keepline.sources.channels import (
     read_channel_lines,
     rejected_lines,
 )
-from keepline.sources.lake import publish_table, read_processed
+from keepline.sources.lake import publish_table, read_processed, read_published
 from keepline.sources.versions import version_of_files
 
 log = logging.getLogger(__name__)
@@ -84,8 +84,9 @@ def train_from_channels(
     ``features`` of an export, every exported line is used and the model can go on to score processed
     customers. It is replaced when the files have changed.
     """
-    lines = read_channel_lines(spark, train_folder, TRAIN).unionByName(
-        read_channel_lines(spark, validation_folder, VALIDATION)
+    train_files, validation_files = files.resolve_together(spark, train_folder, validation_folder)
+    lines = read_channel_lines(spark, train_files, TRAIN).unionByName(
+        read_channel_lines(spark, validation_files, VALIDATION)
     )
 
     def fill(staging: str) -> None:
@@ -104,7 +105,7 @@ def train_from_channels(
 
     made_from = {"train": train_folder, "validation": validation_folder, "settings": asdict(settings)}
     files.publish(spark, output, fill, made_from, version_of_files(lines))
-    return spark.read.parquet(f"{output}/history")
+    return read_published(spark, f"{output}/history")
 
 
 def _checkpoint_without_zeros(encoded: DataFrame, width: int) -> DataFrame:

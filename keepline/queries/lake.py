@@ -11,7 +11,9 @@ from keepline.functions.text import read_double
 from keepline.operators import quality
 from keepline.operators.history import newest_records
 from keepline.plans import etl, ingest
+from keepline.plans.customer_history import CustomerHistory
 from keepline.plans.flow import RAW_TABLE, run_flow
+from keepline.plans.open_flow import run_open_flow
 from keepline.queries import tables
 from keepline.schema import CATEGORY_COLUMNS, CHURN, CUSTOMER_COLUMNS, KEY, PROCESSED_COLUMNS
 from keepline.session import scratch_folder
@@ -90,6 +92,21 @@ def files_to_metrics_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_flow(spark, uploads, scratch_folder(spark), tables.scratch_database(spark))
 
 
+def crawl_to_model_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run everything from the uploads to both models with every column that they bring, and describe the features."""
+    uploads = tables.location(data_dir, "landing_files")
+    return run_open_flow(spark, uploads, scratch_folder(spark), tables.scratch_database(spark))
+
+
+def build_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the updates into a stored history in three runs, and return every customer's dated versions."""
+    history, updates = CustomerHistory(spark, scratch_folder(spark)), tables.updates(spark, data_dir)
+    history.start(tables.raw_customers(spark, data_dir))
+    for run_time in RUN_TIMES:
+        history.merge(etl.landed_before(updates, run_time))
+    return history.versions()
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per column what cleaning changes or silently loses."""
     return quality.cleaning_audit(tables.raw_customers(spark, data_dir))

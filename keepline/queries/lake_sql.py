@@ -78,6 +78,20 @@ UNION ALL
 SELECT {FIELDS}, tenure_group, NULL FROM {CUSTOMERS} ANTI JOIN newest USING (customerid)
 """
 
+BUILD_CUSTOMER_HISTORY = f"""
+WITH records AS (
+    SELECT {FIELDS}, tenure_group, update_id, changed_at FROM {UPDATES} WHERE customerid <> ''
+    QUALIFY update_id = max(update_id) OVER (PARTITION BY customerid, changed_at)
+    UNION ALL
+    SELECT {FIELDS}, tenure_group, NULL, NULL FROM {CUSTOMERS}),
+starts AS (
+    FROM records QUALIFY row({FIELDS}) IS DISTINCT FROM
+        lag(row({FIELDS})) OVER (PARTITION BY customerid ORDER BY changed_at NULLS FIRST))
+SELECT {FIELDS}, tenure_group, (row_number() OVER in_time)::INTEGER AS version_no, update_id,
+       changed_at AS valid_from, lead(changed_at) OVER in_time AS valid_to
+FROM starts WINDOW in_time AS (PARTITION BY customerid ORDER BY changed_at NULLS FIRST)
+"""
+
 _UNREADABLE = {
     "tenure": f"{whole_number('raw')} IS NULL",
     "totalcharges": f"{number('raw')} IS NULL",

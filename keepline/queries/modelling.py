@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keepline.models import clusters, selection
 from keepline.models.classifier import save_model
 from keepline.models.logistic import odds_ratios
+from keepline.models.offers import standard_offers
 from keepline.models.registry import ModelRegistry
 from keepline.operators.features import labelled
 from keepline.operators.history import merge_updates
@@ -20,7 +21,7 @@ from keepline.plans.backtest import backtest
 from keepline.queries import tables
 from keepline.schema import PROCESSED_COLUMNS
 from keepline.session import scratch_folder
-from keepline.sources.lake import publish_table, read_processed
+from keepline.sources.lake import publish_table, read_processed, read_published
 
 # The backtest learns from the second quarter of the year and predicts the third.
 QUARTER_STARTS = tuple(datetime(2025, month, 1, tzinfo=timezone.utc) for month in (4, 7, 10))
@@ -30,7 +31,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on 80% of the customers and return everyone's score with the ROC area of the other 20%."""
     output = scratch_folder(spark)
     metrics = training.train_and_evaluate(spark, tables.processed_layer(spark, data_dir), output)
-    return spark.read.parquet(f"{output}/scores").withColumn("test_auc", F.lit(metrics["test_auc"]).cast("double"))
+    return read_published(spark, f"{output}/scores").withColumn("test_auc", F.lit(metrics["test_auc"]).cast("double"))
 
 
 def train_from_exported_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def train_with_further_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark)
     metrics = training.train_on_uploads(spark, tables.processed_uploads(spark, data_dir), output)
     area = F.lit(metrics["test_auc"]).cast("double").alias("test_auc")
-    scores = spark.read.parquet(f"{output}/scores")
+    scores = read_published(spark, f"{output}/scores")
     return scores.select("path", F.col("line_no").cast("int"), "label", "features", "split", "score", area)
 
 
@@ -88,7 +89,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_updates(tables.customers(spark, data_dir), tables.updates(spark, data_dir))
     current = publish_table(merged.select(*PROCESSED_COLUMNS), scratch_folder(spark))
     decision = training.retrain_and_promote(current, registry)
-    scores = spark.read.parquet(f"{registry.path(decision['version'])}/scores")
+    scores = read_published(spark, f"{registry.path(decision['version'])}/scores")
     return scores.withColumn("promoted", F.lit(decision["promoted"]))
 
 
@@ -118,3 +119,9 @@ def stored_trees_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three attributes that raise each customer's stored-model score most."""
     return tables.stored_trees(spark, data_dir).explain(spread(tables.customers(spark, data_dir)))
+
+
+def simulate_retention_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every remaining customer as if given a term contract or a lower bill, and store the offer worth most."""
+    customers, model = spread(tables.customers(spark, data_dir)), tables.stored_trees(spark, data_dir)
+    return scoring.choose_offers(customers, model, standard_offers(), scratch_folder(spark))

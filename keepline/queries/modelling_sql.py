@@ -16,6 +16,21 @@ FROM walkers LEFT JOIN margins USING ({key})
 
 SCORE_WITH_STORED_TREES = stored_scores(CUSTOMERS, "customerid", "customerid")
 
+_VARIANTS = f"""(
+    SELECT c.* REPLACE (coalesce(offered, contract) AS contract, monthlycharges * factor::DOUBLE AS monthlycharges),
+           offer, place, place || customerid AS variant
+    FROM {CUSTOMERS} c, (VALUES (1, 'none', NULL, 1), (2, 'annual', 'Annual', 1), (3, 'two_year', 'Two-year', 1),
+                                (4, 'discount', NULL, 0.9)) offers (place, offer, offered, factor)
+    WHERE churn = 'No' AND isfinite(monthlycharges))"""
+SIMULATE_RETENTION_OFFERS = f"""
+WITH RECURSIVE {tree_walk(_VARIANTS, "variant")},
+margins AS (SELECT variant, sum(node_value ORDER BY tree_no) AS margin FROM walk WHERE feature IS NULL GROUP BY variant)
+SELECT customerid, offer, 1 / (1 + exp(-coalesce(margin, 0))) AS score,
+       (1 - score) * monthlycharges AS expected_revenue,
+       row_number() OVER (PARTITION BY customerid ORDER BY expected_revenue DESC, place) = 1 AS best
+FROM walkers LEFT JOIN margins USING (variant)
+"""
+
 STORED_TREES_LOSS_BY_ROUND = f"""
 WITH RECURSIVE {tree_walk(LABELLED, "customerid")}
 SELECT tree_no, count(*) AS n, avg({cross_entropy("score")}) AS log_loss,

@@ -74,6 +74,20 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """A scan that every later pass reads in the same splits and order.
+
+    Spark otherwise cuts files anew for each pass, by the settings and the number of executors at that moment.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
+def jvm_texts(df: DataFrame):
+    """A table of one text column as the JVM's ``Dataset[String]``, for which PySpark has no counterpart."""
+    return getattr(df._jdf, "as")(df.sparkSession._jvm.org.apache.spark.sql.Encoders.STRING())
+
+
 def cores(spark: SparkSession) -> int:
     """The number of tasks that can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keepline.functions.columns import evaluated_once
 from keepline.functions.csv import count_commas
 from keepline.functions.text import DECIMAL, matches
+from keepline.sources import files
 from keepline.sources.lake import write_counted
 
 TRAIN, VALIDATION = "train", "validation"
@@ -30,9 +31,12 @@ def _features(line: Column, width: int) -> Column:
     return F.transform(F.slice(F.split(line, ","), 2, width), lambda text: F.nullif(text, F.lit("")).cast("double"))
 
 
-def write_training_csv(df: DataFrame, path: str) -> int:
-    """Write a new folder of CSV parts without header or index and count the lines. A null is an empty field."""
-    return write_counted(df, path, "csv")
+def write_training_csv(df: DataFrame, path: str, mode: str = files.ERROR_IF_EXISTS) -> int:
+    """Publish CSV parts without header or index under a name, all at once, and count the lines written.
+
+    A null is an empty field. ``mode`` is 'errorifexists', 'append' or 'overwrite'.
+    """
+    return files.commit(df.sparkSession, path, lambda new: {"rows": write_counted(df, new, "csv")}, mode)["rows"]
 
 
 def read_training_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -45,7 +49,7 @@ def read_training_csv(spark: SparkSession, path: str, columns: Sequence[str]) ->
 
 def read_channel_lines(spark: SparkSession, folder: str, channel: str) -> DataFrame:
     """The lines of a channel's files, each with the file that it came from."""
-    return spark.read.text(folder).select(
+    return spark.read.text(files.resolve(spark, folder)).select(
         F.lit(channel).alias("channel"), F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
     )
 

@@ -1,9 +1,13 @@
-"""All-or-nothing output folders on any Hadoop file system.
+"""All-or-nothing outputs on any Hadoop file system, object stores included.
 
-Jobs never delete. They fill a hidden folder and rename it into place, so readers see a whole result
-or none, and a restart can tell finished work from unfinished. A result that is out of date is kept
-in ``_replaced`` beside its successor. This needs a file system that renames folders atomically, such
-as HDFS or an object store with real directories.
+A published name is a folder of versions that never change, and of numbered pointer files::
+
+    <name>/_versions/<random id>/...
+    <name>/_commits/<number>
+
+A job writes a new version and then one new pointer. Readers follow the last whole pointer, so at every moment they
+get the old version or the new one, and one who has started keeps theirs. Only writing a single file need be atomic,
+and a pointer that a stop has cut short is passed over. Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -12,13 +16,18 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping
+from functools import cache, partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-RECORD_FILE = "_COMPLETE.json"
+VERSIONS, COMMITS = "_versions", "_commits"
+PART_RECORD_FILE = "_COMPLETE.json"
+ERROR_IF_EXISTS, APPEND, OVERWRITE = "errorifexists", "append", "overwrite"
 
 Record = dict[str, Any]
+Fill = Callable[[str], Mapping[str, Any] | None]
 
 
 def _locate(spark: SparkSession, path: str):
@@ -57,7 +66,10 @@ def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int
 
 
 def name_partition(spark: SparkSession, folder: str, column: str, value: str) -> None:
-    """Give the partition ``column=value`` of a folder that is being filled the name ``value``, even if it is empty."""
+    """Give the partition ``column=value`` of a folder that is being filled the name ``value``, even if it is empty.
+
+    No pointer leads to the folder yet, so it doesn't matter if the storage moves the files one by one.
+    """
     file_system, written = _locate(spark, f"{folder}/{column}={value}")
     target = _locate(spark, f"{folder}/{value}")[1]
     if not (file_system.rename(written, target) if file_system.exists(written) else file_system.mkdirs(target)):
@@ -66,10 +78,11 @@ def name_partition(spark: SparkSession, folder: str, column: str, value: str) ->
 
 def write_json(spark: SparkSession, path: str, value: Any, overwrite: bool = False) -> None:
     """Write a small JSON file, which must be new unless ``overwrite`` is set."""
+    content = json.dumps(value, indent=1).encode()
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, overwrite)
     try:
-        stream.write(json.dumps(value, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
 
@@ -84,45 +97,158 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def read_record(spark: SparkSession, folder: str) -> Record | None:
-    """What the job that published a folder recorded about it; None if it isn't published."""
-    path = f"{folder}/{RECORD_FILE}"
-    return read_json(spark, path) if exists(spark, path) else None
+def _read_pointer(spark: SparkSession, path: str) -> Record | None:
+    """A pointer, or None if it is only half written. Any other failure mustn't lead back to an older version."""
+    try:
+        return read_json(spark, path)
+    except json.JSONDecodeError:
+        return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            return None
+        raise
+
+
+def _newest(spark: SparkSession, folder: str, version_no: int | None = None) -> tuple[Record | None, int]:
+    """The record of a version, by default the newest, and the number that the next pointer must take."""
+    numbers = numbered_children(spark, f"{folder}/{COMMITS}", "")
+    records = (_read_pointer(spark, f"{folder}/{COMMITS}/{number}") for number in reversed(numbers))
+    wanted = (record for record in records if record and version_no in (None, record["version_no"]))
+    return next(wanted, None), max(numbers, default=0) + 1
+
+
+def read_record(spark: SparkSession, folder: str, version_no: int | None = None) -> Record | None:
+    """What the job that published a version, by default the newest, recorded about it; None if there is none."""
+    return _newest(spark, folder, version_no)[0]
+
+
+def last_published(spark: SparkSession, prefix: str) -> int:
+    """How many of ``<prefix>1``, ``<prefix>2`` and so on are published, which must happen in order. Few are opened."""
+    known, stride = 0, 1
+    while read_record(spark, f"{prefix}{known + stride}"):
+        known, stride = known + stride, 2 * stride
+    while (stride := stride // 2) > 0:
+        if read_record(spark, f"{prefix}{known + stride}"):
+            known += stride
+    return known
+
+
+def data_path(folder: str, record: Record) -> str:
+    """Where a version's files are. After appends it is a pattern, which Spark's readers take like a path."""
+    names = ",".join(record["data"])
+    return f"{folder}/{VERSIONS}/" + (names if len(record["data"]) == 1 else f"{{{names}}}")
+
+
+def resolve_together(spark: SparkSession, *paths: str) -> list[str]:
+    """Like :func:`resolve`, with paths below one name all in the same version."""
+    record_of = cache(partial(read_record, spark))
+
+    def resolved(path: str) -> str:
+        name, inside = path.rstrip("/"), ""
+        while name and not name.endswith((":", "/")):
+            if exists(spark, name):
+                if is_file(spark, name) or not exists(spark, f"{name}/{VERSIONS}"):
+                    break
+                if record_of(name) is None:
+                    raise FileNotFoundError(f"nothing has been published as {name} yet")
+                return data_path(name, record_of(name)) + inside
+            name, _, last = name.rpartition("/")
+            inside = f"/{last}{inside}"
+        return path
+
+    return list(map(resolved, paths))
+
+
+def resolve(spark: SparkSession, path: str) -> str:
+    """Where a published name, or a path below it such as ``<name>/train``, now is. Any other path stays as it is."""
+    return resolve_together(spark, path)[0]
+
+
+def _commit(spark: SparkSession, folder: str, fill: Fill, earlier: Record | None, number: int, append: bool) -> Record:
+    file_system, location = _locate(spark, folder)
+    if number == 1 and file_system.exists(location) and not exists(spark, f"{folder}/{VERSIONS}"):
+        if file_system.listStatusIterator(location).hasNext():
+            raise FileExistsError(f"{folder} exists but holds no finished result")
+    name = uuid.uuid4().hex
+    record = {
+        **(fill(f"{qualified(spark, folder)}/{VERSIONS}/{name}") or {}),
+        "version_no": earlier["version_no"] + 1 if earlier else 1,
+        "data": [*earlier["data"], name] if earlier and append else [name],
+    }
+    # Where creating a file fails if it exists, that also settles a race that comes after this check.
+    if _newest(spark, folder) != (earlier, number):
+        raise FileExistsError(f"could not publish {folder}, because another run has done so meanwhile")
+    write_json(spark, f"{folder}/{COMMITS}/{number}", record)
+    return record
+
+
+def commit(
+    spark: SparkSession, folder: str, fill: Fill, mode: str = ERROR_IF_EXISTS, after: int | None = None
+) -> Record:
+    """Publish a new version under the name ``folder``, and return its record.
+
+    ``fill`` writes into the path it is given and may return facts to record. An earlier version is an error,
+    is kept as part of the new one or is replaced, as ``mode`` is 'errorifexists', 'append' or 'overwrite'. Of two
+    runs that overlap, the second to finish fails; one that read a version beforehand gives its number as ``after``.
+    A folder that holds other people's files is never taken over.
+    """
+    if mode not in (ERROR_IF_EXISTS, APPEND, OVERWRITE):
+        raise ValueError(f"unknown mode {mode!r}")
+    earlier, number = _newest(spark, folder)
+    if earlier and mode == ERROR_IF_EXISTS:
+        raise FileExistsError(f"{folder} is already published; append to it or overwrite it")
+    if after is not None and earlier["version_no"] != after:
+        raise FileExistsError(f"could not publish {folder}, because another run has done so since version {after}")
+    return _commit(spark, folder, fill, earlier, number, mode == APPEND)
 
 
 def publish(
-    spark: SparkSession,
-    folder: str,
-    fill: Callable[[str], Mapping[str, Any] | None],
-    made_from: Mapping[str, Any] | None = None,
-    version: str | None = None,
+    spark: SparkSession, folder: str, fill: Fill, made_from: Mapping[str, Any] | None = None, version: str | None = None
 ) -> Record:
-    """Create ``folder`` once for each version of its input, and return its record.
+    """:func:`commit` a job's result once for each version of its input, and return the record.
 
-    ``fill`` writes into the hidden path it is given and may return facts to record. ``made_from`` names
-    the job's inputs and settings: a folder made from others, or by someone else, is an error rather than
-    a finished result. If the folder was made from this ``version`` of the inputs, ``fill`` isn't called;
-    if from another, the new result takes its place.
+    ``made_from`` names the job's inputs and settings: a result made from others is an error rather than finished
+    work. If it was made from this ``version`` of the inputs, ``fill`` isn't called; if from another, it is replaced.
     """
+    earlier, number = _newest(spark, folder)
+    made_from = _require_origin(folder, earlier, made_from)
+    if earlier and earlier["input_version"] == version:
+        return earlier
+
+    def recorded(path: str) -> Record:
+        return {"input_version": version, **(fill(path) or {}), "made_from": made_from}
+
+    return _commit(spark, folder, recorded, earlier, number, append=False)
+
+
+def _require_origin(folder: str, earlier: Record | None, made_from: Mapping[str, Any] | None) -> Record:
     made_from = json.loads(json.dumps(dict(made_from or {})))
-    earlier = read_record(spark, folder)
-    if earlier is not None:
-        if earlier["made_from"] != made_from:
-            raise FileExistsError(f"{folder} was made from {earlier['made_from']}, not {made_from}")
-        if earlier.get("input_version") == version:
-            return earlier
+    if earlier and earlier.get("made_from") != made_from:
+        raise FileExistsError(f"{folder} was made from {earlier.get('made_from')}, not {made_from}")
+    return made_from
 
+
+def read_part_record(spark: SparkSession, folder: str) -> Record | None:
+    """What :func:`add_part` recorded about a folder; None if it isn't there."""
+    path = f"{folder}/{PART_RECORD_FILE}"
+    return read_json(spark, path) if exists(spark, path) else None
+
+
+def add_part(spark: SparkSession, folder: str, fill: Fill, made_from: Mapping[str, Any] | None = None) -> Record:
+    """Create a plain folder that is never replaced, such as a table's partition, unless an earlier run did.
+
+    Readers find such parts by listing, with no pointer, so this alone needs storage that renames a folder atomically.
+    """
+    earlier = read_part_record(spark, folder)
+    made_from = _require_origin(folder, earlier, made_from)
+    if earlier:
+        return earlier
     file_system, target = _locate(spark, folder)
-    if earlier is None and file_system.exists(target):
+    if file_system.exists(target):
         raise FileExistsError(f"{folder} exists but holds no finished result")
-    parent, run = file_system.makeQualified(target).getParent().toString(), uuid.uuid4().hex
-    staging = f"{parent}/_staging/{run}"
-    record = {"input_version": version, **(fill(staging) or {}), "made_from": made_from}
-    write_json(spark, f"{staging}/{RECORD_FILE}", record)
-    if earlier is not None:
-        kept = _locate(spark, f"{parent}/_replaced/{target.getName()}-{run}")[1]
-        file_system.mkdirs(kept.getParent())
-        file_system.rename(target, kept)
+    staging = f"{file_system.makeQualified(target).getParent().toString()}/_staging/{uuid.uuid4().hex}"
+    record = {**(fill(staging) or {}), "made_from": made_from}
+    write_json(spark, f"{staging}/{PART_RECORD_FILE}", record)
     if file_system.exists(target) or not file_system.rename(_locate(spark, staging)[1], target):
-        raise FileExistsError(f"could not publish {folder}; is another run writing it?")
+        raise FileExistsError(f"could not add {folder}; is another run writing it?")
     return record

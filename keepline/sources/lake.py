@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from keepline.functions.columns import quoted
-from keepline.schema import KEY
 from keepline.session import settings
-from keepline.sources import files
+from keepline.sources import extracts, files
+from keepline.sources.extracts import RAW_CSV_OPTIONS
 from keepline.sources.versions import rows_digest, version_of_rows
 
-# Raw CSV follows RFC 4180: a header line, doubled inner quotes and line breaks inside quotes. A record
-# that doesn't is an error. Such a file can't be split, so a large extract should come in several.
-RAW_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
-
 
 def lower_case_names(df: DataFrame) -> DataFrame:
     """Give every column its trimmed, lower-case name."""
@@ -30,17 +28,12 @@ def ingest_raw(
 ) -> DataFrame:
     """Read well-formed raw files that share one layout, detecting types unless a schema is given.
 
-    The id always stays text. For uploads with differing headers or damaged lines, see
-    :mod:`keepline.sources.uploads`.
+    The id always stays text, and a large CSV file is read by many tasks. For uploads with differing headers or
+    damaged lines, see :mod:`keepline.sources.uploads`.
     """
-    reader = spark.read.format(format)
-    if format == "csv":
-        reader = reader.options(**RAW_CSV_OPTIONS, enforceSchema=False)
-        if schema is None:
-            detected = reader.option("inferSchema", True).load(path).schema
-            is_id = [field.name.strip().lower() == KEY for field in detected]
-            schema = StructType([StructField(f.name, StringType()) if id_ else f for f, id_ in zip(detected, is_id)])
-    return lower_case_names((reader if schema is None else reader.schema(schema)).load(path))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = extracts.read_extract(spark, path, schema) if format == "csv" else spark.read.load(path, format, schema)
+    return lower_case_names(rows)
 
 
 def write_counted(df: DataFrame, path: str, format: str = "parquet") -> int:
@@ -67,30 +60,51 @@ def write_apart(
     return written.get
 
 
-def write_processed(df: DataFrame, path: str, append: bool = False) -> None:
-    """Write a Parquet folder. An existing one is an error unless ``append`` is set."""
-    df.write.mode("append" if append else "errorifexists").parquet(path)
+def write_processed(df: DataFrame, path: str, mode: str = files.ERROR_IF_EXISTS) -> int:
+    """Publish Parquet files under a name, all at once, and return the number of rows written.
+
+    ``mode`` is 'errorifexists', 'append' or 'overwrite'. A table may be overwritten by one that is read from it.
+    """
+    return files.commit(df.sparkSession, path, lambda staging: {"rows": write_counted(df, staging)}, mode)["rows"]
+
+
+def read_published(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a Parquet table that is published under a name or below one, or a plain Parquet folder.
+
+    The result stays with the version that is current now, whatever is published later.
+    """
+    return spark.read.load(files.resolve(spark, path), "parquet", schema)
+
+
+def read_processed(spark: SparkSession, path: str, version_no: int | None = None) -> DataFrame:
+    """Read the processed layer as it is now, or as it was in an earlier version."""
+    if version_no is None:
+        return read_published(spark, path)
+    if (record := files.read_record(spark, path, version_no)) is None:
+        raise FileNotFoundError(f"{path} has no version {version_no}")
+    return spark.read.parquet(files.data_path(path, record))
+
+
+def write_with_version(df: DataFrame, path: str) -> files.Record:
+    """Write a new Parquet folder, and return its ``rows`` and their ``input_version``, taken on their way out."""
+    written = Observation()
+    df.observe(written, rows_digest(df).alias("input_version"), F.count("*").alias("rows")).write.parquet(path)
+    return written.get
 
 
-def read_processed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet folder as one table."""
-    return spark.read.parquet(path)
+def version_to_compare(df: DataFrame, folder: str) -> str | None:
+    """The version of a table's rows, which is worth a pass of its own only if something is already published."""
+    return version_of_rows(df) if files.read_record(df.sparkSession, folder) else None
 
 
 def publish_table(df: DataFrame, folder: str, made_from: Mapping[str, Any] | None = None) -> DataFrame:
-    """Make a Parquet folder hold ``df``, and return the stored rows.
+    """Publish ``df`` as Parquet under a name, and return the stored rows.
 
     A rerun that gives the same rows leaves the folder untouched, and one that gives others replaces it.
     """
     spark = df.sparkSession
-
-    def fill(staging: str) -> files.Record:
-        written = Observation()
-        df.observe(written, rows_digest(df).alias("input_version")).write.parquet(staging)
-        return written.get
-
-    files.publish(spark, folder, fill, made_from, version_of_rows(df) if files.exists(spark, folder) else None)
-    return spark.read.schema(df.schema).parquet(folder)
+    files.publish(spark, folder, partial(write_with_version, df), made_from, version_to_compare(df, folder))
+    return read_published(spark, folder, df.schema)
 
 
 def table_name(database: str, table: str) -> str:
@@ -113,12 +127,49 @@ def register_table(
     schema: StructType | None = None,
     **options: str,
 ) -> str:
-    """Publish a lake folder as a catalog table, in place of any earlier definition, and return its quoted name."""
-    name = free_table_name(spark, database, table)
-    spark.catalog.createTable(name, files.qualified(spark, path), format, schema, **options)
+    """Make a catalog table show a lake folder, or the current version of a published one; return its quoted name.
+
+    An existing table is moved to the new files, and given any columns that follow its own, while it stays readable.
+    Spark's catalog can change nothing else in place, so after other changes the table is dropped and defined anew.
+    """
+    name, location = table_name(database, table), files.qualified(spark, files.resolve(spark, path))
+    if earlier := describe_table(spark, name):
+        schema = schema or spark.read.load(location, format, **options).schema
+    if not (earlier and _alter_table(spark, name, earlier, location, format, schema, options)):
+        spark.catalog.createTable(free_table_name(spark, database, table), location, format, schema, **options)
+    if "partition_columns" in describe_table(spark, name):
+        spark.catalog.recoverPartitions(name)
     return name
 
 
+def describe_table(spark: SparkSession, name: str) -> dict[str, Any] | None:
+    """What the catalog knows of a table, with its reader's ``options``; None if there is none. No file is listed."""
+    if not spark.catalog.tableExists(name):
+        return None
+    described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    stored = described.get("storage_properties", {})
+    return {**described, "options": {key: stored[key] for key in stored.keys() - {"path", "serialization.format"}}}
+
+
+def _alter_table(
+    spark: SparkSession, name: str, table: dict, location: str, format: str, schema: StructType, options: Mapping
+) -> bool:
+    """Bring a described table up to date in place, if that is possible."""
+    known = [tuple(row[:2]) for row in spark.sql(f"DESCRIBE TABLE {name}").take(len(table["columns"]))]
+    wanted = [(field.name, field.dataType.simpleString()) for field in schema]
+    same_kind = (table["type"], table.get("provider"), table["options"]) == ("EXTERNAL", format, options)
+    if not same_kind or wanted[: len(known)] != known:
+        return False
+    if "partition_columns" in table:
+        return table["location"] == location and wanted == known
+    if wanted != known:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(schema.fields[len(known):]).toNullable().toDDL()})")
+    if table["location"] != location:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
+    spark.catalog.refreshTable(name)
+    return True
+
+
 def free_table_name(spark: SparkSession, database: str, table: str) -> str:
     """Make room for a table definition and return its quoted name.
 
@@ -126,17 +177,22 @@ def free_table_name(spark: SparkSession, database: str, table: str) -> str:
     """
     create_database(spark, database)
     name = table_name(database, table)
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    if earlier := describe_table(spark, name):
+        if earlier["type"] != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
     return name
 
 
 def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Read a whole catalog table as its files are now, with lower-case column names."""
-    spark.catalog.refreshTable(table_name(database, table))
-    return lower_case_names(spark.table(table_name(database, table)))
+    """Read a whole catalog table as its files are now, with lower-case names. Large CSV extracts are split."""
+    name = table_name(database, table)
+    spark.catalog.refreshTable(name)
+    rows, described = spark.table(name), describe_table(spark, name)
+    is_extract = described["options"] == RAW_CSV_OPTIONS and "partition_columns" not in described
+    if is_extract and extracts.needs_splitting(spark, described["location"]):
+        rows = extracts.read_in_splits(spark, described["location"], rows.schema)
+    return lower_case_names(rows)
 
 
 def run_sql(

@@ -93,7 +93,7 @@ class MergedTable:
             files.write_json(self.spark, self._hint, [batch_no, previous], overwrite=True)
             return {**state, "parts": parts, "schema": schema.jsonValue(), "previous": previous}
 
-        files.publish(self.spark, self.path(batch_no), fill, made_from)
+        files.add_part(self.spark, self.path(batch_no), fill, made_from)
 
     @property
     def _hint(self) -> str:
@@ -101,7 +101,7 @@ class MergedTable:
 
     def _state(self, batch_no: int | None) -> files.Record:
         if batch_no is not None:
-            return files.read_record(self.spark, self.path(batch_no))
+            return files.read_part_record(self.spark, self.path(batch_no))
         schema = StructType.fromDDL(self.schema).jsonValue()
         return {"parts": [], "schema": schema, "buckets": shuffle_partitions(self.spark)}
 

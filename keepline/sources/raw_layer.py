@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keepline.schema import CHURN, CUSTOMER_COLUMNS, LEFT
 from keepline.session import small_table
 from keepline.sources import files
-from keepline.sources.lake import free_table_name, sql_text, write_apart
+from keepline.sources.lake import describe_table, free_table_name, sql_text, table_name, write_apart
 from keepline.sources.uploads import Uploads
 
 _SCHEMAS = {
@@ -23,6 +23,9 @@ _SCHEMAS = {
     "ledger": "path string, accepted bigint, quarantined bigint, churned bigint",
 }
 _EARLIER_LEDGER = "earlier_ledger"
+# The table property that says up to which load a catalog table has its partitions.
+_REGISTERED = "keepline.loads"
+_PARTITIONS_PER_STATEMENT = 100
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class RawLayer:
 
     def loads(self) -> list[int]:
         """The numbers of the finished loads."""
-        return files.numbered_children(self.spark, self.folder, "load-")
+        return list(range(1, files.last_published(self.spark, f"{self.folder}/load-") + 1))
 
     def records(self) -> DataFrame:
         """The accepted lines of all loads."""
@@ -79,25 +82,37 @@ class RawLayer:
             if loads and load_no % self.compact_every == 0:
                 earlier.write.parquet(f"{staging}/{_EARLIER_LEDGER}")
 
-        files.publish(self.spark, f"{self.folder}/load-{load_no}", fill, {"run": uuid.uuid4().hex})
+        files.publish(self.spark, f"{self.folder}/load-{load_no}", fill, made_from={"run": uuid.uuid4().hex})
 
     def register(self, database: str, table: str) -> str:
-        """Publish the accepted lines as a catalog table with one partition per load; return its quoted name."""
-        name, root = free_table_name(self.spark, database, table), files.qualified(self.spark, self.folder)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({_SCHEMAS['records']}, load_no int) "
-            f"USING parquet PARTITIONED BY (load_no) LOCATION {sql_text(root)}"
-        )
-        locations = {load_no: sql_text(f"{root}/load-{load_no}/records") for load_no in self.loads()}
-        partitions = [f"PARTITION (load_no = {load_no}) LOCATION {location}" for load_no, location in locations.items()]
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+        """Show the accepted lines in a catalog table with one partition per load; return its quoted name.
+
+        The table is defined once. From then on it stays readable, and gets only the partitions that it lacks.
+        """
+        spark, name, root = self.spark, table_name(database, table), files.qualified(self.spark, self.folder)
+        described = describe_table(spark, name)
+        if not described or (described.get("location"), described.get("partition_columns")) != (root, ["load_no"]):
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {free_table_name(spark, database, table)} "
+                f"({_SCHEMAS['records']}, load_no int) USING parquet PARTITIONED BY (load_no) LOCATION {sql_text(root)}"
+            )
+            described = {}
+        lacking = self.loads()[int(described.get("table_properties", {}).get(_REGISTERED, 0)) :]
+        for start in range(0, len(lacking), _PARTITIONS_PER_STATEMENT):
+            loads = lacking[start : start + _PARTITIONS_PER_STATEMENT]
+            locations = {n: sql_text(files.qualified(spark, f"{self._load(n)}/records")) for n in loads}
+            partitions = " ".join(f"PARTITION (load_no = {n}) LOCATION {where}" for n, where in locations.items())
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_REGISTERED}' = '{loads[-1]}')")
         return name
 
+    def _load(self, load_no: int) -> str:
+        return files.resolve(self.spark, f"{self.folder}/load-{load_no}")
+
     def _ledger_of(self, loads: list[int]) -> DataFrame:
         parts = []
         for load_no in reversed(loads):
-            load = f"{self.folder}/load-{load_no}"
+            load = self._load(load_no)
             parts.append(f"{load}/ledger")
             if load_no % self.compact_every == 0 and files.exists(self.spark, f"{load}/{_EARLIER_LEDGER}"):
                 parts.append(f"{load}/{_EARLIER_LEDGER}")
@@ -106,7 +121,7 @@ class RawLayer:
         return self.spark.read.schema(schema).parquet(*parts) if parts else small_table(self.spark, [], schema)
 
     def _read(self, table: str) -> DataFrame:
-        loads = [f"{self.folder}/load-{load_no}" for load_no in self.loads()]
+        loads = list(map(self._load, self.loads()))
         return self._table(table, *loads) if loads else small_table(self.spark, [], _SCHEMAS[table])
 
     def _table(self, table: str, *loads: str) -> DataFrame:

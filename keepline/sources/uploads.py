@@ -8,6 +8,7 @@ quote spoils one line and not the rest of its file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,10 +19,11 @@ from keepline.functions.csv import count_fields, header_names, split_fields
 from keepline.functions.text import DECIMAL, INTEGER, matches
 from keepline.operators.skew import broadcast_if_small
 from keepline.schema import CUSTOMER_COLUMNS, UPLOAD_SCHEMA
-from keepline.session import checkpoint_counted, cores, small_table
+from keepline.session import checkpoint_counted, cores, with_fixed_splits
+from keepline.sources import manifest
+from keepline.sources.extracts import WHOLE_FILE_BYTES
+from keepline.sources.versions import version_of_files, version_of_rows
 
-# Files up to this size are read whole by one task; larger ones are read in splits.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
 FOLDER_OPTIONS = {"recursiveFileLookup": "true"}
 
 _PLAIN_NAME = r"\.(?i:csv)\z"
@@ -44,6 +46,12 @@ def read_listing(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(location)
 
 
+def version_of_uploads(spark: SparkSession, location: str) -> str:
+    """A version that changes whenever a file lands."""
+    listing = read_listing(spark, location)
+    return version_of_files(listing) if is_bundle(location) else version_of_rows(manifest.describe(listing))
+
+
 @dataclass(frozen=True)
 class Uploads:
     """A set of uploaded files.
@@ -87,47 +95,51 @@ class Uploads:
     def from_folder(
         cls, spark: SparkSession, folder: str, loaded: DataFrame | None = None, whole_bytes: int = WHOLE_FILE_BYTES
     ) -> Uploads:
-        """Every file at any depth below a folder. A last line that ends in CR alone loses it, at any file size."""
+        """Every file at any depth below a folder. Those over ``whole_bytes`` are read in splits.
+
+        A manifest of the files that aren't ``loaded`` is stored first. Only it meets the ledger, and a file that lands
+        later waits for the next load. A last line that ends in CR alone loses it, at any file size.
+        """
         listing = read_listing(spark, folder)
-        path = F.col("_metadata.file_path")
-        is_csv = path.rlike(_PLAIN_NAME) | path.rlike(_COMPRESSED_NAME)
-        is_whole = path.rlike(_PLAIN_NAME) & (F.col("_metadata.file_size") <= whole_bytes)
-        kinds = is_csv.alias("csv"), (is_csv & ~is_whole).alias("in_splits")
-        pending = _unless_loaded(listing.select(*_file_identity(), *kinds), loaded)
-        oldest, in_splits = pending.agg(F.min(F.unix_micros("landed_at")), F.bool_or("in_splits")).first()
-        # Filters on a file's metadata keep Spark from opening it, so old files cost only their listing.
-        recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
+        pending, count = checkpoint_counted(_unless_loaded(manifest.describe(listing), loaded))
+        filled = pending.where(F.col("size") > 0).withColumn("kind", _kind(F.col("path"), F.col("size"), whole_bytes))
+        oldest, kinds = filled.agg(F.min(F.unix_micros("modified")), F.collect_set("kind")).first()
+
+        def opened(scan: DataFrame, kind: str) -> DataFrame:
+            # Filters on a file's metadata keep Spark from opening it, so old files cost only their listing.
+            recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
+            own_kind = _kind(F.col("_metadata.file_path"), F.col("_metadata.file_size"), whole_bytes)
+            return scan.where(recent & (own_kind == kind))
+
+        def if_pending(files: DataFrame) -> DataFrame:
+            return files.join(broadcast_if_small(pending.select("path"), count), "path", "left_semi")
 
         content = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\r\z", "").alias("content")
-        whole = cls.from_rows(listing.where(recent & is_whole).select(*_file_identity(), content), loaded)
-        foreign = pending.where(~F.col("csv")).select("path", "landed_at", F.lit(0).cast("bigint").alias("line_no"))
+        contents = opened(listing, "whole").select(*_file_identity(), content)
+        whole = cls.from_rows(contents if loaded is None else if_pending(contents))
+        foreign = filled.where(F.col("kind") == "foreign").select(
+            "path", F.col("modified").alias("landed_at"), F.lit(0).cast("bigint").alias("line_no")
+        )
         headers, lines = whole.files, whole.lines.unionByName(foreign, allowMissingColumns=True)
-        if in_splits:
+        if "in_splits" in kinds:
             text = spark.read.options(**FOLDER_OPTIONS).text(folder, lineSep="\n")
-            large = cls._from_splits(text.where(recent & is_csv & ~is_whole), loaded)
+            large = cls._from_splits(opened(text, "in_splits"), if_pending)
             headers, lines = headers.unionByName(large.files), lines.unionByName(large.lines)
-        # Spark scans no file of zero bytes, so the names come from the listing that it keeps for planning.
-        names = small_table(spark, [(uri.replace(":///", ":/", 1),) for uri in listing.inputFiles()], "path string")
-        return cls(headers, lines, _unless_loaded(names, loaded))
+        return cls(headers, lines, pending.select("path"))
 
     @classmethod
-    def _from_splits(cls, text: DataFrame, loaded: DataFrame | None) -> Uploads:
+    def _from_splits(cls, text: DataFrame, if_pending: Callable[[DataFrame], DataFrame]) -> Uploads:
         """Number the lines of large or compressed files: a first pass counts each split and finds the headers."""
-        rows = text.select(
-            *_file_identity(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row"),
-            F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
-        )
+        line = F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line")
+        rows = text.select(*_file_identity(), F.col("_metadata.file_block_start").alias("split"), line)
+        rows = with_fixed_splits(rows).withColumn("row", F.monotonically_increasing_id())
         in_file = Window.partitionBy("path").orderBy("split")
         counted = rows.groupBy("path", "landed_at", "split").agg(
             F.count("*").alias("lines"), F.min("row").alias("first_row"), F.min_by("line", "row").alias("first_line")
         )
         shift = F.sum("lines").over(in_file) - F.col("lines") - F.col("first_row") + 1
         placed = counted.withColumns({"shift": shift, "header": F.first("first_line").over(in_file)})
-        splits, n_splits = checkpoint_counted(
-            _with_layout(_unless_loaded(placed, loaded)).select(*_LAYOUT, "split", "shift")
-        )
+        splits, n_splits = checkpoint_counted(_with_layout(if_pending(placed)).select(*_LAYOUT, "split", "shift"))
         lines = rows.drop("landed_at").join(broadcast_if_small(splits, n_splits), ["path", "split"])
         numbered = lines.select(*_LAYOUT, (F.col("row") + F.col("shift")).alias("line_no"), "line")
         headers = splits.where(F.col("split") == 0).select(*_FILE)
@@ -218,6 +230,12 @@ def _fault(n_fields: Column) -> Column:
     )
 
 
+def _kind(path: Column, size: Column, whole_bytes: int) -> Column:
+    """How a file is read."""
+    plain, compressed = path.rlike(_PLAIN_NAME), path.rlike(_COMPRESSED_NAME)
+    return F.when(plain & (size <= whole_bytes), "whole").when(plain | compressed, "in_splits").otherwise("foreign")
+
+
 def _file_identity() -> list[Column]:
     return [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("landed_at")]
 

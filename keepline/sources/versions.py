@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.functions.columns import column
+from keepline.sources import files, manifest
 
 
 def rows_digest(df: DataFrame) -> Column:
@@ -27,11 +27,13 @@ def version_of_rows(df: DataFrame) -> str:
 def version_of_files(df: DataFrame) -> str:
     """A version of a stored table from its columns and the paths, sizes and times of its files, which stay unread.
 
-    It doesn't notice filters on the table. A table without files is known by its rows.
+    It doesn't notice filters on the table. A table without files is known by its rows. The files of a published
+    version never change, so their paths are enough.
     """
-    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in df.inputFiles()]
-    if not paths:
+    columns = F.lit(df.schema.simpleString())
+    paths = manifest.file_paths(df).withColumn("columns", columns)
+    published = F.bool_and(F.col("path").rlike(f"/{files.VERSIONS}/[0-9a-f]{{32}}/"))
+    all_published, version = paths.agg(published, rows_digest(paths)).first()
+    if all_published is None:
         return version_of_rows(df)
-    listing = df.sparkSession.read.format("binaryFile").load(paths)
-    described = listing.select("path", "length", "modificationTime", F.lit(df.schema.simpleString()).alias("columns"))
-    return f"{len(paths)}:{version_of_rows(described)}"
+    return version if all_published else version_of_rows(manifest.files_of(df).withColumn("columns", columns))

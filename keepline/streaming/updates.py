@@ -16,7 +16,7 @@ from keepline.operators.cleaning import clean_customers
 from keepline.operators.history import clean_updates, newest_per_customer
 from keepline.schema import CHURN, CUSTOMER_COLUMNS, KEY, PROCESSED_SCHEMA, UPDATE_ORDER, UPDATE_SCHEMA
 from keepline.session import side_by_side
-from keepline.sources.lake import publish_table
+from keepline.sources import files
 from keepline.sources.merged_table import MergedTable
 from keepline.streaming.runtime import append_to_parquet, for_each_batch, once_per, read_arrivals
 
@@ -136,10 +136,11 @@ def start_weekly_churn(
             *_counted(churn_label(F.trim(CHURN)), (~late).cast("int"), "updates"),
             late.cast("bigint").alias("late_updates"),
         )
+        set_aside = f"{folder}/late/batch_no={batch_no}"
         side_by_side(
             batch.sparkSession,
             [
-                lambda: publish_table(batch.where(late), f"{folder}/late/batch_no={batch_no}"),
+                lambda: files.add_part(batch.sparkSession, set_aside, batch.where(late).write.parquet),
                 lambda: weekly_churn(batch.sparkSession, folder).merge(counts, batch_no),
             ],
         )

@@ -8,6 +8,7 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -73,16 +74,16 @@ class Stopped(Exception):
 @contextmanager
 def stopped_before_publishing(folder_suffix: str) -> Iterator[None]:
     """Stop the job in the block once it has written a folder's data, but before the folder is published."""
-    publish = files.publish
 
-    def stopping(spark, folder, fill, *inputs, **named):
+    def stopping(publish, spark, folder, fill, *inputs, **named):
         def fill_then_stop(staging):
             fill(staging)
             raise Stopped(folder)
 
         return publish(spark, folder, fill_then_stop if folder.endswith(folder_suffix) else fill, *inputs, **named)
 
-    with mock.patch.object(files, "publish", stopping), pytest.raises(Exception, match=folder_suffix):
+    ways = {name: partial(stopping, getattr(files, name)) for name in ("publish", "commit", "add_part")}
+    with mock.patch.multiple(files, **ways), pytest.raises(Exception, match=folder_suffix):
         yield
 
 

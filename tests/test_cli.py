@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from keepline.models.registry import ModelRegistry
 from keepline.plans.etl import current_customers
 from keepline.queries.tables import location
 from keepline.schema import CATEGORY_COLUMNS, NUMBER_COLUMNS
+from keepline.sources.lake import read_published
 
 
 @pytest.fixture
@@ -23,8 +25,8 @@ def run(spark, capsys):
     return run_job
 
 
-def feature_sources(sets) -> tuple[tuple, tuple]:
-    saved = json.loads((sets / "features.json").read_text())
+def feature_sources(run, sets) -> tuple[tuple, tuple]:
+    saved = json.loads(Path(json.loads(run("locate", name=sets / "features.json"))).read_text())
     return tuple(saved["numbers"]), tuple(saved["categories"])
 
 
@@ -34,13 +36,13 @@ def test_from_uploads_to_scores(spark, run, odd_dir, tmp_path, database):
     assert json.loads(run("clean", job_name="nightly", output=processed, **table))["rows"] > 0
     assert "tenure_group" in run("report", processed=processed, database=database)
     run("export-sets", processed=processed, output=sets, row_key="path,line_no")
-    assert feature_sources(sets) == (NUMBER_COLUMNS, CATEGORY_COLUMNS)
+    assert feature_sources(run, sets) == (NUMBER_COLUMNS, CATEGORY_COLUMNS)
 
     channels = {"train": sets / "train", "validation": sets / "test", "features": sets / "features.json"}
     run("train", output=tmp_path / "fit", rounds=2, **channels)
     updates = location(odd_dir, "customer_updates")
     run("score-updates", updates=updates, model=tmp_path / "fit/model", output=tmp_path / "scores")
-    assert {0 <= row.score <= 1 for row in spark.read.parquet(str(tmp_path / "scores")).collect()} == {True}
+    assert {0 <= row.score <= 1 for row in read_published(spark, f"{tmp_path}/scores").collect()} == {True}
 
 
 def test_from_an_extract_to_a_retrained_model(spark, run, odd, odd_dir, tmp_path, database):
@@ -50,11 +52,15 @@ def test_from_an_extract_to_a_retrained_model(spark, run, odd, odd_dir, tmp_path
     assert record["rows"] == len(odd["raw_customers"])
     run("deploy", nodes=location(odd_dir, "model_nodes"), registry=registry)
     run("score", processed=processed, registry=registry, output=tmp_path / "scores")
-    assert spark.read.parquet(str(tmp_path / "scores")).count() == len(odd["raw_customers"])
+    assert read_published(spark, f"{tmp_path}/scores").count() == len(odd["raw_customers"])
 
     run("upsert", processed=processed, updates=location(odd_dir, "customer_updates"), output=current, batch_no=1)
     run("score", processed=current, registry=registry, output=tmp_path / "scores")
-    assert spark.read.parquet(str(tmp_path / "scores")).count() == current_customers(spark, str(current)).read().count()
+    customers = current_customers(spark, str(current)).read().count()
+    assert read_published(spark, f"{tmp_path}/scores").count() == customers
+    assert json.loads(run("release", processed=current, destination=tmp_path / "release"))["rows"] == customers
+    run("offers", processed=tmp_path / "release/processed", registry=registry, output=tmp_path / "o")
+    assert 4 * read_published(spark, f"{tmp_path}/o/best").count() == read_published(spark, f"{tmp_path}/o/all").count()
     assert "tenure_group" in run("report", processed=current, database=database)
     assert json.loads(run("evaluate", processed=current, output=tmp_path / "metrics", rounds=1))["tn"] > 0
     decision = json.loads(run("retrain", current=current, registry=registry, rounds=2))
@@ -67,7 +73,7 @@ def test_bookkeeping_columns_never_become_features(run, odd_dir, tmp_path):
     run("stream", name="clean", source=updates, output=tmp_path / "streamed")
     for number, processed in enumerate([tmp_path / "appended", tmp_path / "streamed/processed"]):
         run("export-sets", processed=processed, output=tmp_path / f"sets-{number}", row_key="update_id")
-        assert feature_sources(tmp_path / f"sets-{number}") == (NUMBER_COLUMNS, CATEGORY_COLUMNS)
+        assert feature_sources(run, tmp_path / f"sets-{number}") == (NUMBER_COLUMNS, CATEGORY_COLUMNS)
 
 
 def test_an_unknown_query_is_answered_with_the_known_ones(run, odd_dir):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -14,7 +15,8 @@ from keepline.plans import etl, export, flow
 from keepline.plans.training import validate_channels
 from keepline.queries import lake_sql, streams_sql, tables
 from keepline.schema import PROCESSED_COLUMNS
-from keepline.sources.lake import read_processed, register_table, scan_table
+from keepline.sources import files
+from keepline.sources.lake import read_processed, read_published, register_table, scan_table
 from tests.support import (
     assert_same_rows,
     day,
@@ -34,7 +36,8 @@ def test_the_cleaning_job_restarts_to_each_row_once(spark, odd_dir, tmp_path, da
     register_table(spark, database, "raw", tables.location(odd_dir, "raw_customers"))
     with stopped_before_publishing("processed"):
         etl.run_etl(spark, "nightly", database, "raw", str(output))
-    assert not output.exists()
+    with pytest.raises(FileNotFoundError, match="nothing has been published"):
+        read_processed(spark, str(output))
 
     record = etl.run_etl(spark, "nightly", database, "raw", str(output))
     written = file_times(output)
@@ -95,6 +98,7 @@ def test_upserts_survive_stops_replays_and_any_batching(spark, odd, odd_dir, tmp
 def test_exported_files_are_headerless_and_label_first(spark, odd, odd_dir, tmp_path):
     output = tmp_path / "sets"
     record = export.export_training_sets(spark, tables.processed_layer(spark, odd_dir), str(output))
+    output = Path(files.resolve(spark, str(output)))
     columns = json.loads((output / "columns.json").read_text())
     labelled = sum((row["churn"] or "").strip(" ") in ("Yes", "No") for row in odd["raw_customers"])
     assert columns[:2] == ["label", "tenure"]
@@ -118,7 +122,7 @@ def test_bad_training_lines_are_quarantined_with_their_id(spark, tmp_path):
     )
     counts = validate_channels(table, str(tmp_path / "bad"), ["a", "b"])
     assert tuple(counts.where("status = 'ok'").first()) == ("train", "ok", 1, 1, 1)
-    quarantined = dict(spark.read.parquet(str(tmp_path / "bad")).select("line_id", "status").collect())
+    quarantined = dict(read_published(spark, str(tmp_path / "bad")).select("line_id", "status").collect())
     assert quarantined == {1: "empty", 2: "field_count", 3: "bad_label", 4: "bad_feature"}
 
 
@@ -129,7 +133,7 @@ def test_the_flow_resumes_after_a_stop_in_every_stage(spark, odd, odd_dir, tmp_p
     for stage in ("raw/load-1", "ingested", "processed", "findings", "training", "model", "metrics"):
         with stopped_before_publishing(f"lake/{stage}"):
             flow.run_flow(spark, str(inbox), str(lake_root), database, QUICK)
-        assert not (lake_root / stage).exists()
+        assert files.read_record(spark, str(lake_root / stage)) is None
         assert finished.items() <= file_times(lake_root).items()
         finished = file_times(lake_root)
     summary = flow.run_flow(spark, str(inbox), str(lake_root), database, QUICK).first()
@@ -150,7 +154,7 @@ def test_the_flow_stops_when_a_stage_loses_rows(spark, odd_dir, tmp_path, databa
     monkeypatch.setattr(flow, "clean_table", lambda raw: clean(raw).where("churn = 'Yes'"))
     with pytest.raises(flow.RowCountError, match="cleaning"):
         flow.run_flow(spark, tables.location(odd_dir, "landing_files"), str(tmp_path / "lake"), database, QUICK)
-    assert not (tmp_path / "lake/processed").exists()
+    assert files.read_record(spark, str(tmp_path / "lake/processed")) is None
 
 
 def test_the_flow_without_any_upload(spark, empty_dir, tmp_path, database):

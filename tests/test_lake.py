@@ -4,7 +4,6 @@ from functools import partial
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from keepline.operators.skew import latest
 from keepline.session import shared_folder, small_table
@@ -56,9 +55,9 @@ def test_registering_again_repoints_a_table_and_deletes_nothing(spark, tmp_path,
 def test_writing_to_an_existing_folder_must_be_an_append(spark, tmp_path):
     path = str(tmp_path / "processed")
     lake.write_processed(spark.range(2), path)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         lake.write_processed(spark.range(2), path)
-    lake.write_processed(spark.range(2), path, append=True)
+    lake.write_processed(spark.range(2), path, mode="append")
     assert lake.read_processed(spark, path).count() == 4
 
 

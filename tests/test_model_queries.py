@@ -18,6 +18,7 @@ from keepline.plans import training
 from keepline.plans.backtest import backtest
 from keepline.queries import lake, modelling, tables
 from keepline.queries.modelling_sql import BACKTEST_CASES
+from keepline.sources.lake import read_published
 from tests.support import assert_same_rows, data_folder, day, duckdb_rows, frame, pairwise_auc, rows, write_tables
 
 QUERIES = named_queries()
@@ -74,6 +75,11 @@ def held_out_auc(result: list[dict], score: str = "score") -> float:
             "files processed_rows quarantined_rows labelled_rows churn_rate train_rows test_rows tn fp fn tp test_auc",
             lambda r: r[0]["test_auc"] >= 0.76,
         ),
+        (
+            "crawl_to_model_flow",
+            "feature_no feature n_filled mean_value train_rows test_rows validation_loss test_auc",
+            lambda r: r[0]["test_auc"] >= 0.76 and r[0]["validation_loss"] <= 0.52,
+        ),
     ],
 )
 def test_columns_and_quality(spark, few_rounds, name, columns, holds):
@@ -170,6 +176,6 @@ def test_a_promoted_model_reads_further_columns_in_service(spark, tmp_path):
     constant = frame(spark, "model_nodes", [{"tree_no": 1, "node_no": 1, "node_value": 0.0}])
     registry.put_in_service(registry.add(constant))
     assert training.retrain_and_promote(customers, registry, replace(TINY, colsample=1.0))["promoted"]
-    fitted = dict(spark.read.parquet(f"{registry.path(2)}/scores").select("customerid", "new_score").collect())
+    fitted = dict(read_published(spark, f"{registry.path(2)}/scores").select("customerid", "new_score").collect())
     in_service = dict(registry.load().score(customers).select("customerid", "score").collect())
     assert in_service == pytest.approx(fitted, abs=1e-9) and len(set(fitted.values())) > 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,7 +22,8 @@ from keepline.plans import export, scoring, training
 from keepline.queries import modelling, scores, tables
 from keepline.queries.tables_sql import CUSTOMERS, LABELLED, NEWEST_UPDATES
 from keepline.session import small_table
-from keepline.sources.lake import read_processed
+from keepline.sources import files
+from keepline.sources.lake import read_processed, read_published
 from tests.support import data_folder, duckdb_rows, frame, pairwise_auc, stopped_before_publishing
 
 SHORT = replace(classifier.EVALUATION, rounds=8)
@@ -56,15 +58,15 @@ def newton(x: np.ndarray, y: np.ndarray, ridge: np.ndarray) -> np.ndarray:
 
 def test_the_classifier_ranks_held_out_customers(spark, evaluated):
     output, metrics = evaluated
-    scored = spark.read.parquet(f"{output}/scores").collect()
+    scored = read_published(spark, f"{output}/scores").collect()
     test = [(row.label, row.score) for row in scored if row.split == "test"]
     assert len(test) == math.ceil(len(scored) / 5) == sum(metrics[cell] for cell in ("tn", "fp", "fn", "tp"))
     assert all(0 <= row.score <= 1 and row.prediction == (row.score >= 0.5) for row in scored)
     assert metrics["test_auc"] == pytest.approx(pairwise_auc(test))
     assert metrics["test_auc"] >= 0.78
-    assert spark.read.parquet(f"{output}/confusion_matrix").count() == 4
-    assert spark.read.parquet(f"{output}/classification_report").count() == 5
-    assert spark.read.parquet(f"{output}/roc_curve").agg(F.max("fpr"), F.max("tpr")).first() == (1.0, 1.0)
+    assert read_published(spark, f"{output}/confusion_matrix").count() == 4
+    assert read_published(spark, f"{output}/classification_report").count() == 5
+    assert read_published(spark, f"{output}/roc_curve").agg(F.max("fpr"), F.max("tpr")).first() == (1.0, 1.0)
 
 
 def test_a_loaded_model_and_its_node_table_score_like_the_fitted_one(spark, evaluated, layer, odd_dir):
@@ -72,7 +74,7 @@ def test_a_loaded_model_and_its_node_table_score_like_the_fitted_one(spark, eval
     model = classifier.load_model(spark, f"{output}/model")
     assert (model.settings, model.trees.getNumTrees) == (classifier.EVALUATION, 100)
     reloaded = dict(model.score(labelled(read_processed(spark, layer))).select("customerid", "score").collect())
-    assert reloaded == dict(spark.read.parquet(f"{output}/scores").select("customerid", "score").collect())
+    assert reloaded == dict(read_published(spark, f"{output}/scores").select("customerid", "score").collect())
 
     customers = read_processed(spark, layer).unionByName(tables.customers(spark, odd_dir))
     both = model.score(customers).select("score", StoredTrees.load(classifier.node_table(spark, model)).probability())
@@ -141,7 +143,7 @@ def test_training_from_files_reports_true_losses(spark, tmp_path):
     last = history[-1]
     assert [row.round_no for row in history] == [1, 2, 3, 4, 5, 6]
     assert last.train_loss < history[0].train_loss
-    rejected = spark.read.parquet(f"{folders[2]}/rejected").count()
+    rejected = read_published(spark, f"{folders[2]}/rejected").count()
     assert last.train_rows + last.validation_rows + rejected == sum(map(len, lines.values()))
 
     checked = training.check_lines(training.read_channel_lines(spark, folders[1], "validation")).where("status = 'ok'")
@@ -160,10 +162,10 @@ def test_a_model_fitted_on_exported_files_scores_processed_customers(spark, data
     exported = export.export_training_sets(spark, layer, sets)
     # A made-up line whose indicators are deliberately missing.
     features = export.exported_features(spark, sets)
-    (tmp_path / "sets/train/corrupted.csv").write_text("1" + "," * len(features.names) + "\n")
+    Path(files.resolve(spark, f"{sets}/train/corrupted.csv")).write_text("1" + "," * len(features.names) + "\n")
     short = replace(classifier.FROM_CHANNELS, rounds=3)
     last = max(training.train_from_channels(spark, f"{sets}/train", f"{sets}/test", output, features, short).collect())
-    rejected = spark.read.parquet(f"{output}/rejected").count()
+    rejected = read_published(spark, f"{output}/rejected").count()
     assert (last.train_rows, last.validation_rows, rejected) == (exported["train_rows"], exported["test_rows"], 1)
 
     test = side(selection.split_labelled(read_processed(spark, layer)), TEST)

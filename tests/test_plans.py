@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 
 from keepline.cli import named_queries
+from keepline.models.offers import simulate_offers, standard_offers
 from keepline.plans import etl, export
 from keepline.queries import tables
 from keepline.sources.raw_layer import RawLayer
@@ -47,6 +48,12 @@ def test_cleaning_and_scoring_never_shuffle(spark, odd_dir):
     assert shuffles(plan_of(scored, "formatted")) == 0
 
 
+def test_offers_are_scored_in_one_python_step_without_a_shuffle(spark, odd_dir):
+    customers, model = tables.customers(spark, odd_dir), tables.stored_trees(spark, odd_dir)
+    plan = plan_of(simulate_offers(customers, model, standard_offers()))
+    assert (plan.count("Exchange"), plan.count("ArrowEvalPython"), plan.count("log_odds(")) == (0, 1, 4)
+
+
 def test_filters_reach_the_scan(spark, odd_dir):
     assert "In(label, [0,1])" in plan_of(QUERIES["log_loss"](spark, odd_dir), "formatted")
     assert "EqualTo(model,primary)" in plan_of(QUERIES["revenue_at_risk"](spark, odd_dir), "formatted")

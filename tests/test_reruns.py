@@ -5,16 +5,19 @@ from __future__ import annotations
 import gzip
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from keepline.models.classifier import EVALUATION
+from keepline.models.classifier import EVALUATION, load_model
 from keepline.models.stored_trees import StoredTrees
 from keepline.plans import etl, flow, ingest, scoring
+from keepline.plans.open_flow import run_open_flow
 from keepline.plans.refresh import refresh_layers
-from keepline.sources.lake import read_processed, register_table
+from keepline.sources import files
+from keepline.sources.lake import read_processed, read_published, register_table
 from keepline.sources.raw_layer import RawLayer
 from keepline.sources.uploads import Uploads
 from keepline.streaming.ingest import read_uploads, start_ingest
@@ -39,8 +42,9 @@ def test_a_new_extract_replaces_the_layer_and_the_training_files(spark, tmp_path
 
     def refresh() -> tuple:
         record = refresh_layers(spark, database, "raw", str(processed), str(sets))
-        contracts = json.loads((sets / "features.json").read_text())["categories"]["contract"]
-        lines = [spark.read.text(str(sets / side)).count() for side in ("train", "test")]
+        current = Path(files.resolve(spark, str(sets)))
+        contracts = json.loads((current / "features.json").read_text())["categories"]["contract"]
+        lines = [spark.read.text(str(current / side)).count() for side in ("train", "test")]
         assert [read_processed(spark, str(processed)).count(), *lines] == list(record.values())
         return *record.values(), contracts
 
@@ -55,7 +59,8 @@ def test_a_new_extract_replaces_the_layer_and_the_training_files(spark, tmp_path
     assert refresh() == (5, 4, 1, ["New"])
     deliver([])
     assert refresh() == (0, 0, 0, [])
-    assert len(list((tmp_path / "_replaced").iterdir())) == 4
+    assert [read_processed(spark, str(processed), version_no).count() for version_no in (1, 2, 3)] == [10, 5, 0]
+    assert [files.read_record(spark, str(sets), version_no)["train_rows"] for version_no in (1, 2, 3)] == [8, 4, 0]
 
 
 def test_scores_follow_new_customers_and_a_new_model(spark, tmp_path):
@@ -111,6 +116,30 @@ def test_the_flow_takes_up_a_later_upload(spark, tmp_path, database):
     assert run("b.csv") == ((2, 4), 3)
 
 
+def test_the_open_flow_resumes_and_carries_new_columns_through_every_stage(spark, tmp_path, database):
+    lake, brief = tmp_path / "lake", replace(EVALUATION, rounds=1)
+
+    def run() -> list[tuple]:
+        summary = run_open_flow(spark, str(tmp_path / "inbox"), str(lake), database, brief, brief)
+        return [row[1:6] for row in sorted(summary.collect())[5:]]
+
+    write_uploads(tmp_path / "inbox", [{"path": "a.csv", "content": "churn,split\nYes,1\nNo,\nbad\n"}])
+    with stopped_before_publishing("lake/metrics"):
+        run()
+    finished = {name: file_times(lake / name) for name in ("crawl", "processed", "training", "monitored", "model")}
+    assert run() == [("split", 1, 1.0, 1, 1), ("tenure_group_5+yr", 2, 1.0, 1, 1)]
+    assert finished == {name: file_times(lake / name) for name in finished}
+
+    later = "note,churn,split,customerid\n x ,Yes,1e999,\ny,No,4,\nz,,9,\n"
+    write_uploads(tmp_path / "inbox", [{"path": "b.csv", "content": later}])
+    features = [("split", 3, 2.5), ("note_x", 4, 0.25), ("note_y", 4, 0.25), ("note_z", 4, 0.0)]
+    assert run() == [(*feature, 3, 1) for feature in [*features, ("tenure_group_5+yr", 4, 1.0)]]
+    for table in ("raw_customers", "processed_customers"):
+        assert spark.table(f"{database}.{table}").where("note IS NOT NULL").count() == 3
+    assert all("note" in load_model(spark, f"{lake}/{name}").features.sources for name in ("model", "monitored/model"))
+    assert read_published(spark, f"{lake}/crawl/quarantine").first()[1:3] == (4, "field_count")
+
+
 def test_batch_runs_and_the_stream_take_turns_and_account_for_every_file(spark, tmp_path, database):
     inbox, raw = tmp_path / "in box", str(tmp_path / "raw")
     write_uploads(inbox, [{"path": "a.csv", "content": "churn\nYes\n"}, {"path": "empty file.csv", "content": ""}])
@@ -155,7 +184,7 @@ def test_a_later_crawl_brings_new_files_columns_and_types_to_the_processed_layer
     assert sorted(second.select("customerid", "age", "path_field", "supportcalls").collect()) == [
         ("007", 3.0, None, 1), ("7", 4.0, None, 2), ("8", 1.5, "x", None)
     ]
-    assert spark.read.parquet(str(tmp_path / "crawl/quarantine")).first().line == "bad"
+    assert read_published(spark, str(tmp_path / "crawl/quarantine")).first().line == "bad"
 
 
 def test_a_csv_extract_keeps_its_ids_and_quoted_line_breaks(spark, tmp_path, database):
