@@ -17,8 +17,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepline.llm.bloom import bloom_filter
 from keepline.llm.tables import Stored, join_by_row_key, row_key, store
 
+_SEED_BYTES = 48
 _WORD_CHARS = r"\p{L}\p{M}\p{N}"
 # The blocks of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
 _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
@@ -106,7 +108,8 @@ def find_overlaps(
     ``matched_words`` in it. Items with the same words count once, under their least id. Null and empty
     texts overlap nothing, repeated rows are reported once, and other columns are ignored.
 
-    The benchmark's seeds are broadcast if they are few, and then only hits are shuffled.
+    The benchmark's seeds are broadcast if they are few, and up to 33 million of them are stood in for by a Bloom
+    filter. So of the corpus's seeds, hardly more than the hits are shuffled.
     """
     items = _items(benchmark, overlap, item_id_col, item_text_col)
     # The corpus is hashed with a short mask only if some item needs it.
@@ -122,7 +125,10 @@ def find_overlaps(
         return rows.select(row_key("id", "text").alias("key"), _words("text").alias("words"), *others)
 
     text_seeds = _seeds(split(texts), "key", dict.fromkeys(wanted, F.lit(True)))
-    hits = text_seeds.join(item_seeds.for_join(row_bytes=48), "seed")
+    may_hit = None if item_seeds.is_small(_SEED_BYTES) else bloom_filter(item_seeds.df.select("seed"), item_seeds.rows)
+    if may_hit:
+        text_seeds = text_seeds.where(may_hit(F.col("seed")))
+    hits = text_seeds.join(item_seeds.for_join(row_bytes=_SEED_BYTES), "seed")
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     aligned = hits.groupBy("key", "item", shift)
     aligned = aligned.agg(F.min("item_place").alias("first"), F.max("item_place").alias("last"))
@@ -131,7 +137,7 @@ def find_overlaps(
 
     # Only the documents with hits are split again, and only the words around their hits go on.
     row_bytes = 64 + 48 * (suspects.measures["alignments"] or 0) / max(suspects.rows, 1)
-    found = split(join_by_row_key(texts, suspects.for_join(row_bytes=row_bytes), "id", "text", "inner"), "alignments")
+    found = split(join_by_row_key(texts, suspects, "id", "text", "inner", row_bytes), "alignments")
     found = found.select("key", "words", F.inline_outer("alignments"))
     start = F.greatest(F.col("first") - overlap.window, -F.col("shift"), F.lit(0))
     length = F.col("last") + overlap.window - start
@@ -185,7 +191,7 @@ def flag_contaminated(
         best["item_id"].alias("item_id"),
         F.max("matched_words").cast("long").alias("matched_words"),
     )
-    flagged = join_by_row_key(docs, store(summary).for_join(), id_col, text_col, "left")
+    flagged = join_by_row_key(docs, store(summary), id_col, text_col, "left")
     counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_items", "matched_words")}
     return flagged.withColumns({"contaminated": F.col("n_items").isNotNull(), **counts})
 
@@ -194,4 +200,4 @@ def drop_contaminated(
     docs: DataFrame, overlaps: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Keep the rows, with all their columns, for which :func:`find_overlaps` found nothing."""
-    return join_by_row_key(docs, store(overlaps.select("key").distinct()).for_join(), id_col, text_col, "left_anti")
+    return join_by_row_key(docs, store(overlaps.select("key").distinct()), id_col, text_col, "left_anti")

@@ -6,7 +6,7 @@
    short prefixes.
 3. Light sets enumerate the two-shingle subsets of their prefix and meet on those. Heavy sets scan the
    inverted lists of their prefix shingles and count hits. The size that divides them is chosen by cost.
-4. Candidates are verified on their whole sets.
+4. Candidates are verified on their whole sets, after a bound from small bitmaps if they are many.
 
 To find groups, not every link is needed. Long lists are first checked against one pivot each, and from
 then on only pairs from different groups are formed. So a large group of near copies costs linear work.
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.llm.components import connected_components
-from keepline.llm.shingles import SET_TYPE, count_private_shingles, describe_sets
+from keepline.llm.shingles import BITMAP_WORDS, SET_TYPE, count_private_shingles, describe_sets, parity_bitmaps
 from keepline.llm.tables import Stored, join_by_row_key, row_key, store
 from keepline.llm.workers import batch_function
 
@@ -37,6 +37,11 @@ _SCAN_DEPTH = 8
 # Sets beyond this size have so many subsets that the cost model need not consider them as light.
 _LARGEST_LIGHT_SIZE = 1_000
 _CLASS_SHIFT = 57
+# A long list is paired in tiles of this many entries, and a popular set is compared in runs of this many pairs.
+_ENTRIES_PER_TILE = 256
+_PAIRS_PER_PARTNER = 10_000
+# Bitmaps cost a pass over all sets, which pays from this many candidates a set.
+_PAIRS_WORTH_BITMAPS = 4
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,7 @@ def _prepare(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
     classes = classes.agg(F.min("key").alias("key"), F.max("n").alias("n"), F.sum("private").alias("private"))
     possible = store(classes.where(F.coalesce("private", F.lit(0)) <= similarity.spare(F.col("n"))).select("key"))
 
-    chosen = join_by_row_key(texts, possible.for_join(), "id", "text", "left_semi")
+    chosen = join_by_row_key(texts, possible, "id", "text", "left_semi")
     sets = described(chosen, True).drop("key").dropDuplicates(["digest"])
     return _Corpus(members, _rarest_first(store(sets.withColumn("set_id", F.monotonically_increasing_id())).df))
 
@@ -192,55 +197,90 @@ def _all_candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair from different groups that shares a subset or enough shingles of their prefixes.
 
     One end of such a pair is outside its list's largest group, so that group is never paired with itself.
+    That end goes to every tile of its list and the other to one, so many tasks share a long list.
     """
-    outside = F.col("group") != F.col("largest")
+    outside, tiles = F.col("group") != F.col("largest"), F.ceil(F.col("entries") / _ENTRIES_PER_TILE)
+    every_tile, own_tile = F.sequence(F.lit(0), tiles - 1), F.array(F.pmod(F.xxhash64("set_id"), tiles))
+
+    def tile(everywhere: Column) -> Column:
+        return F.explode(F.when(everywhere, every_tile).otherwise(own_tile)).alias("tile")
+
     other = F.struct("set_id", "n", "reach", "group").alias("other")
-    indexed = entries.where("indexed").select("signature", outside.alias("outside"), other)
+    indexed = entries.where("indexed").select("signature", outside.alias("outside"), other, tile(outside))
     wanted = F.explode(F.when(outside, F.lit([True, False])).otherwise(F.lit([True])))
-    pairs = entries.where("probes").drop("other").withColumn("outside", wanted).join(indexed, ["signature", "outside"])
+    probes = entries.where("probes").drop("other").withColumn("outside", wanted).select("*", tile(~F.col("outside")))
+    pairs = probes.join(indexed, ["signature", "outside", "tile"])
     larger = F.struct("n", "set_id") > F.struct("other.n", "other.set_id")
     met = pairs.where(larger & _may_link(similarity)).groupBy("set_id", F.col("other.set_id").alias("other_id"))
     return met.agg(F.sum("hits").alias("hits")).where(F.col("hits") >= SUBSET_SIZE).drop("hits")
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates that link, with the sizes of their intersection and union."""
+def _plausible(candidates: DataFrame, sets: Stored, similarity: Similarity) -> Stored:
+    """The candidates, without those whose bitmaps differ in more places than linked sets can differ in shingles.
+
+    Texts from one template have only frequent shingles, so nearly all their pairs are candidates. This spares
+    moving two whole sets for each.
+    """
     pairs = store(candidates)
-    owns = sets.select("set_id", F.col("shingles").alias("own")).join(pairs.for_join(row_bytes=32), "set_id")
+    if pairs.rows <= _PAIRS_WORTH_BITMAPS * sets.rows:
+        return pairs
+    bitmap = batch_function(pairs.df.sparkSession, parity_bitmaps, "array<long>")("shingles")
+    sketches = store(sets.df.select("set_id", "n", bitmap.alias("bits"))).for_join(row_bytes=64 + 8 * BITMAP_WORDS)
+    both = pairs.df.join(sketches, "set_id").join(sketches.toDF("other_id", "other_n", "other_bits"), "other_id")
+    differing = sum(F.bit_count(F.get("bits", at).bitwiseXOR(F.get("other_bits", at))) for at in range(BITMAP_WORDS))
+    n, other_n = F.col("n"), F.col("other_n")
+    return store(both.where(similarity.reached((n + other_n - differing) / 2, n, other_n)).select("set_id", "other_id"))
+
+
+def _salted(pairs: Stored) -> Stored:
+    """Add a ``salt`` that spreads the pairs of one ``other_id``, such as a large group's pivot, over tasks."""
+    if pairs.rows > _PAIRS_PER_PARTNER:
+        popular = store(pairs.df.groupBy("other_id").count().where(F.col("count") > _PAIRS_PER_PARTNER))
+        if popular.rows:
+            salt = F.coalesce(F.pmod(F.xxhash64("set_id"), F.ceil(F.col("count") / _PAIRS_PER_PARTNER)), F.lit(0))
+            return store(pairs.df.join(popular.for_join(), "other_id", "left").withColumn("salt", salt).drop("count"))
+    return Stored(pairs.df.withColumn("salt", F.lit(0)), pairs.rows, {})
+
+
+def _verified(candidates: Stored, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidates that link, with the sizes of their intersection and union."""
+    pairs = _salted(candidates)
+    owns = sets.select("set_id", F.col("shingles").alias("own")).join(pairs.for_join(row_bytes=40), "set_id")
     partners = sets.select(F.col("set_id").alias("other_id"), F.col("shingles").alias("others"))
-    partners = partners.join(pairs.for_join("other_id", row_bytes=32), "other_id", "left_semi")
-    both = owns.join(partners.hint("merge"), "other_id")
+    partners = partners.join(pairs.for_join("other_id", "salt", row_bytes=40).distinct(), "other_id")
+    both = owns.join(partners.hint("merge"), ["other_id", "salt"])
     overlap, own, others = F.size(F.array_intersect("own", "others")), F.size("own"), F.size("others")
     linked = both.where(similarity.reached(overlap, own, others))
     return linked.select("set_id", "other_id", overlap.alias("intersection"), (own + others - overlap).alias("union"))
 
 
-def _group_sets(sets: DataFrame, similarity: Similarity) -> Stored:
+def _group_sets(sets: Stored, similarity: Similarity) -> Stored:
     """Each linked set as ``node``, with the least set of its group as ``root``."""
-    entries = store(_list_entries(sets, similarity)).df
-    groups = Stored(sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0), 0, {})
+    entries = store(_list_entries(sets.df, similarity)).df
+    groups = Stored(sets.df.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0), 0, {})
     affordable, earlier = None, float("inf")
     for attempt in count():
         lists = _open_lists(entries, attempt)
         if not lists.rows:
             return groups
-        entries = entries.join(lists.for_join("signature", "largest", "other", row_bytes=128), "signature")
+        of_list = ("largest", "entries", "other")
+        entries = entries.join(lists.for_join("signature", *of_list, row_bytes=128), "signature")
         # Pivots are tried while the pairs left are many and the last try removed a good part of them.
         pairs, affordable = lists.measures["pairs"], affordable or 2 * lists.measures["entries"]
         finish = pairs <= affordable or pairs > 0.75 * earlier
         candidates = (_all_candidates if finish else _pivot_candidates)(entries, similarity)
-        links = _verified(candidates, sets, similarity).select("set_id", "other_id")
+        links = _verified(_plausible(candidates, sets, similarity), sets.df, similarity).select("set_id", "other_id")
         groups = connected_components(groups.df.union(links))
         if finish:
             return groups
         regrouped = entries.join(groups.for_join(), F.col("set_id") == F.col("node"), "left")
-        regrouped = regrouped.withColumn("group", F.coalesce("root", "set_id")).drop("node", "root", "largest", "other")
+        regrouped = regrouped.withColumn("group", F.coalesce("root", "set_id")).drop("node", "root", *of_list)
         entries, earlier = store(regrouped).df, pairs
 
 
 def _with_leaders(corpus: _Corpus, similarity: Similarity) -> DataFrame:
     """Each row's ``key`` and ``n``, and as ``leader`` the least key of its group, where null ids come last."""
-    groups = _group_sets(corpus.sets.df, similarity)
+    groups = _group_sets(corpus.sets, similarity)
     sets = corpus.sets.df.join(groups.for_join(), F.col("set_id") == F.col("node"), "left")
     # A group is named by its root if it may have links, and otherwise by the digest that all its rows share.
     roots = store(sets.select("digest", F.coalesce("root", "set_id").alias("root")))
@@ -283,8 +323,10 @@ def similar_pairs(
     membership = members.join(classes, "digest", "left").select(
         F.col("key.id").alias(id_col), F.coalesce("class_id", "key.id").alias("class_id")
     )
-    entries = store(_list_entries(corpus.sets.df, similarity).withColumn("largest", F.lit(-1))).df
-    links = _verified(_all_candidates(entries, similarity), corpus.sets.df, similarity)
+    entries = store(_list_entries(corpus.sets.df, similarity)).df
+    entries = entries.join(_open_lists(entries, 0).for_join("signature", "largest", "entries"), "signature")
+    candidates = _plausible(_all_candidates(entries, similarity), corpus.sets, similarity)
+    links = _verified(candidates, corpus.sets.df, similarity)
     names = corpus.sets.df.join(classes, "digest").select("set_id", "class_id")
     links = links.join(names.toDF("set_id", "one"), "set_id").join(names.toDF("other_id", "two"), "other_id")
     ends = F.least("one", "two").alias("class_id"), F.greatest("one", "two").alias("other_class_id")
@@ -301,9 +343,9 @@ def drop_near_duplicates(
     led = _with_leaders(_prepare(docs, similarity, id_col, text_col), similarity)
     fates = led.groupBy("key").agg(F.bool_or(F.col("key") == F.col("leader")).alias("leads"), F.count("*").alias("n"))
     affected = store(fates.where(~F.col("leads") | (F.col("n") > 1)), repeated=F.count_if("leads"))
-    kept = join_by_row_key(docs, affected.for_join("key"), id_col, text_col, "left_anti")
+    kept = join_by_row_key(docs, affected, id_col, text_col, "left_anti")
     if not affected.measures["repeated"]:
         return kept
-    leaders = affected.for_join().where("leads").select("key")
+    leaders = Stored(affected.df.where("leads"), affected.measures["repeated"], {})
     repeated = join_by_row_key(docs, leaders, id_col, text_col, "left_semi")
     return kept.union(repeated.dropDuplicates([id_col, text_col]))

@@ -1,26 +1,30 @@
 """Finding and redacting personal data by weak supervision, in DataFrame operations only.
 
-Patterns propose candidate spans, and regex, gazetteer and context labelers vote on each. Spark counts the
-candidates of the whole corpus by their combination of votes and features. On these few counts,
-expectation-maximisation estimates how reliable each labeler is, and its soft labels train a logistic span
-classifier, which is applied as a column expression.
+Patterns propose candidate spans, and regex, gazetteer and context labelers vote on each. Spark counts the candidates
+of the whole corpus by their combination of votes, and on these few counts expectation-maximisation estimates how
+reliable each labeler is. Words and contexts that often come with spans so judged personal become two more labelers.
+All of them together then train a logistic span classifier.
 
-See Ratner et al., "Data programming: creating large training sets, quickly" (2016).
+Applying it is one column expression over a text, so documents are neither joined nor shuffled.
+
+See Ratner et al., "Data programming: creating large training sets, quickly" (2016), and Collins and Singer,
+"Unsupervised models for named entity classification" (1999).
 """
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepline.functions.columns import place_among, stack
 from keepline.llm import pii_labelers
 from keepline.llm.pii_labelers import KINDS, PATTERNS
-from keepline.llm.tables import join_by_row_key, row_key, spare_names, store
+from keepline.llm.tables import store
 
 CONTEXT_CHARS = 40
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, base: boolean, score: double>>"
@@ -28,92 +32,124 @@ SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, base: boole
 # Before any evidence, a labeler counts as having been right in this share of so many votes. Many things
 # happen to have the right format or a listed word, so those labelers start lower and yield to the others.
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.9, 20
-_WEAKER_PRIORS = {"format": 0.75, "known_value": 0.8, "known_surname": 0.8}
+_WEAKER_PRIORS = {"format": 0.75, "known_value": 0.8, "known_surname": 0.8, "learned_word": 0.7, "learned_context": 0.7}
 _RELIABILITY_RANGE = (0.6, 0.99)
+# A word or context is learned once it has come with so many different personal spans, being this share of its uses.
+_LEAST_EVIDENCE, _LEAST_SHARE = 3, 0.25
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Each labeler's estimated reliability, and the logistic weights of the features that were trained with them."""
+    """Each labeler's estimated reliability, the hashed terms of the learned ones, and the features' weights."""
 
     reliabilities: dict[str, float]
+    gazetteers: dict[str, list[str]]
     weights: dict[str, float]
 
-    def probability(self) -> Column:
-        """The probability that a row of :func:`find_candidates` is personal data."""
-        margin = reduce(operator.add, (F.col("features")[name] * weight for name, weight in self.weights.items()))
-        return 1 / (1 + F.exp(-margin))
-
-
-def _matches(texts: DataFrame) -> DataFrame:
-    """Each match of each pattern in order, with the lengths of the text since the match before it."""
-
-    def found(pattern: pii_labelers.Pattern) -> Column:
-        values = F.regexp_extract_all("text", F.lit(pattern.regex), 0)
-        return F.when(F.col(f"holds.`{pattern.needs}`"), values)
-
-    holds = F.struct(*[F.col("text").rlike(needs).alias(needs) for needs in sorted({p.needs for p in PATTERNS})])
-    # The outer forms keep the optimiser from adding a filter that would search every text twice.
-    per_pattern = texts.withColumn("holds", holds).select(
-        "key", "text", F.posexplode_outer(F.array(*map(found, PATTERNS))).alias("pattern", "values")
-    )
-    gaps = F.coalesce(*[F.when(F.col("pattern") == at, F.split("text", p.regex)) for at, p in enumerate(PATTERNS)])
-    split = per_pattern.where(F.size("values") > 0).select("key", "pattern", "values", gaps.alias("gaps"))
-    matches = split.select("key", "pattern", "gaps", F.posexplode_outer("values").alias("number", "value"))
-    gap, following = F.get("gaps", F.col("number")), F.get("gaps", F.col("number") + 1)
-    return matches.select(
-        "key",
-        "pattern",
-        "number",
-        "value",
-        F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
-        F.left(following, F.lit(CONTEXT_CHARS)).alias("after"),
-        F.length(gap).alias("gap_chars"),
-        F.octet_length(gap).alias("gap_bytes"),
-    )
-
-
-def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per candidate span of every whole text, with its ``features``, which include the labelers' votes.
-
-    A row has the document's row ``key``, the ``kind``, whether it is a ``base`` span, and its ``start`` and
-    ``end`` in code points and in bytes. Null and empty texts have none, and repeated rows count once. The
-    result holds no text.
-    """
-    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    def probability(self, candidate: Column) -> Column:
+        """The probability that a candidate, as :func:`find_candidates` describes it, is personal data."""
+        given = [name for name in self.reliabilities if name not in (*self.gazetteers, "unsupported")]
+        votes = _all_votes(candidate, given, self.gazetteers)
+        features = {name: votes[name] if name in votes else candidate["shape"][name] for name in self.weights}
+        return 1 / (1 + F.exp(-sum(features[name] * weight for name, weight in self.weights.items())))
+
+
+def _all_votes(candidate: Column, given: Sequence[str], gazetteers: Mapping[str, Sequence[str]]) -> dict[str, Column]:
+    """The votes of the given and the learned labelers, and one against a candidate for which none of them speaks."""
+
+    def learned(name: str) -> Column:
+        listed = F.exists(candidate["terms"][name], lambda term: place_among(term, gazetteers[name]).isNotNull())
+        return listed.cast("int")
+
+    votes = {name: candidate["votes"][name] for name in given} | {name: learned(name) for name in gazetteers}
+    return {**votes, "unsupported": F.when(F.greatest(*votes.values()) > 0, 0).otherwise(-1)}
+
+
+def _struct(fields: Mapping[str, Column]) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def _with_value(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """Work out a value once, however often ``use`` refers to it, even inside a loop over an array."""
+    return F.get(F.transform(F.array(costly), lambda value: use(value)), 0)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima of non-negative numbers. Each step doubles the run that an element has taken in."""
+
+    def doubled(so_far: Column, step: Column) -> Column:
+        shifted = F.concat(F.array_repeat(F.lit(0), F.pow(2, step).cast("int")), so_far)
+        return F.zip_with(so_far, F.slice(shifted, 1, F.size(so_far)), lambda own, earlier: combine(own, earlier))
+
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1), values, doubled)
+
+
+def _matches(text: Column) -> Column:
+    """Every match of every pattern, with the text around it and its place in code points and in bytes."""
+    needs = sorted({pattern.needs for pattern in PATTERNS})
     kinds, bases = (F.lit([getattr(pattern, name) for pattern in PATTERNS]) for name in ("kind", "base"))
-    matches = _matches(texts).withColumn("kind", kinds[F.col("pattern")])
-    checked = matches.withColumn("well_formed", pii_labelers.well_formed())
-    features = {**pii_labelers.votes(), **pii_labelers.shape_features()}
-    described = checked.select(
-        "key",
-        "pattern",
-        "number",
-        "kind",
-        "gap_chars",
-        "gap_bytes",
-        F.length("value").alias("chars"),
-        F.octet_length("value").alias("bytes"),
-        (bases[F.col("pattern")] & F.col("well_formed")).alias("base"),
-        *[feature.alias(name) for name, feature in features.items()],
-    ).distinct()
-
-    so_far = Window.partitionBy("key", "pattern").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    end, end_byte = (F.sum(F.col(f"gap_{unit}") + F.col(unit)).over(so_far) for unit in ("chars", "bytes"))
-    # A candidate for which no labeler speaks gets one vote against it.
-    unsupported = F.when(F.greatest(*pii_labelers.votes()) > 0, 0).otherwise(-1).alias("unsupported")
-    of_kind = [(F.col("kind") == kind).cast("int").alias(f"is_{kind}") for kind in KINDS]
-    located = described.select(
-        "key",
-        "kind",
-        "base",
-        (end - F.col("chars")).alias("start"),
-        end.alias("end"),
-        (end_byte - F.col("bytes")).alias("start_byte"),
-        end_byte.alias("end_byte"),
-        F.struct(*features, unsupported, *of_kind).alias("features"),
-    )
-    return store(located).df
+
+    def searched(holds: Column) -> Column:
+        found = [(holds[needs.index(p.needs)], F.regexp_extract_all(text, F.lit(p.regex), 0)) for p in PATTERNS]
+        return F.array(*[F.when(worthwhile, values) for worthwhile, values in found])
+
+    def located(values: Column, gaps: Column, pattern: Column) -> Column:
+        def ends(length: Callable[[Column], Column]) -> Column:
+            return _running(F.transform(values, lambda value, n: length(F.get(gaps, n)) + length(value)), operator.add)
+
+        def match(end: Column, number: Column) -> Column:
+            value = F.get(values, number)
+            fields = {
+                "kind": F.get(kinds, pattern),
+                "base": F.get(bases, pattern),
+                "value": value,
+                "before": F.right(F.get(gaps, number), F.lit(CONTEXT_CHARS)),
+                "after": F.left(F.get(gaps, number + 1), F.lit(CONTEXT_CHARS)),
+                "start": end[0] - F.length(value),
+                "end": end[0],
+                "start_byte": end[1] - F.octet_length(value),
+                "end_byte": end[1],
+            }
+            return _struct(fields)
+
+        return F.transform(F.zip_with(ends(F.length), ends(F.octet_length), lambda a, b: F.array(a, b)), match)
+
+    def of_pattern(values: Column, pattern: Column) -> Column:
+        between = F.coalesce(*[F.when(pattern == at, F.split(text, p.regex)) for at, p in enumerate(PATTERNS)])
+        return F.when(F.size(values) > 0, _with_value(between, lambda gaps: located(values, gaps, pattern)))
+
+    per_pattern = _with_value(F.array(*map(text.rlike, needs)), searched)
+    return F.flatten(F.array_compact(F.transform(per_pattern, of_pattern)))
+
+
+def _candidates(text: Column) -> Column:
+    """Each ``match`` in a text, with whether it is a ``base`` span and its ``votes``, ``shape`` and ``terms``."""
+
+    def described(match: Column) -> Column:
+        of_kind = {f"is_{kind}": (match["kind"] == kind).cast("int") for kind in KINDS}
+        fields = {
+            "match": match,
+            "base": match["base"] & match["well_formed"],
+            "votes": _struct(pii_labelers.votes(match)),
+            "shape": _struct(pii_labelers.shape_features(match) | of_kind),
+            "terms": _struct(pii_labelers.terms(match)),
+        }
+        return _struct(fields)
+
+    checked = F.transform(_matches(text), lambda match: match.withField("well_formed", pii_labelers.well_formed(match)))
+    return F.transform(checked, described)
+
+
+def find_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The distinct candidate spans of all whole texts, each with its ``votes``, ``shape`` and hashed ``terms``.
+
+    Null and empty texts have none. A span that recurs in the same surroundings counts once, so that copies and
+    boilerplate don't outweigh the rest. The result holds no text.
+    """
+    # The outer form keeps the optimiser from adding a filter that would search every text twice.
+    found = docs.select(F.inline_outer(_candidates(F.col(text_col)))).where(F.col("match").isNotNull())
+    span = F.xxhash64("match.before", "match.value", "match.after").alias("span")
+    return store(found.select(span, "votes", "shape", "terms").distinct()).df
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -147,59 +183,66 @@ def _fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray,
     return weights
 
 
-def fit(candidates: DataFrame) -> SpanClassifier:
-    """Learn from the votes on all candidates, without labels. With no candidates, all labelers weigh the same.
+def _weigh(candidates: DataFrame, gazetteers: dict[str, list[str]]) -> SpanClassifier:
+    """Estimate all labelers' reliabilities, and fit the classifier to the labels that they then give."""
+    given, shapes = (candidates.schema[name].dataType.names for name in ("votes", "shape"))
+    votes = _all_votes(F.struct("votes", "terms"), given, gazetteers)
+    rows = candidates.select(*[vote.alias(name) for name, vote in votes.items()], "shape.*")
+    counted = np.array(sorted(rows.groupBy(*rows.columns).count().collect()), float).reshape(-1, len(rows.columns) + 1)
+    features, counts = counted[:, :-1], counted[:, -1]
 
-    Only the counts of distinct feature rows are collected. A kind, eight votes and three shape features
-    allow fewer than 30,000 of them, however large the corpus.
-    """
-    names = candidates.schema["features"].dataType.names
-    labelers = [*pii_labelers.votes(), "unsupported"]
-    counted = sorted(candidates.groupBy("features").count().collect())
-    features = np.array([row["features"] for row in counted], float).reshape(len(counted), len(names))
-    counts = np.array([row["count"] for row in counted], float)
-
-    voting = [names.index(name) for name in labelers]
-    priors = np.array([_WEAKER_PRIORS.get(name, _PRIOR_RELIABILITY) for name in labelers])
-    reliabilities = estimate_reliabilities(features[:, voting], counts, priors)
-    label_weights = np.zeros(len(names))
-    label_weights[voting] = _log_odds(reliabilities)
+    priors = np.array([_WEAKER_PRIORS.get(name, _PRIOR_RELIABILITY) for name in votes])
+    reliabilities = estimate_reliabilities(features[:, : len(votes)], counts, priors)
+    label_weights = np.concatenate([_log_odds(reliabilities), np.zeros(len(shapes))])
     # The classifier learns the label model's decisions, each weighted by how sure that is of it.
     soft_labels = _sigmoid(features @ label_weights)
     weights = _fit_logistic(features, soft_labels.round(), counts * np.abs(2 * soft_labels - 1), label_weights)
-    return SpanClassifier(dict(zip(labelers, reliabilities.tolist())), dict(zip(names, weights.tolist())))
+    named_weights = dict(zip(rows.columns, weights.tolist()))
+    return SpanClassifier(dict(zip(votes, reliabilities.tolist())), gazetteers, named_weights)
 
 
-def _accepted(candidates: DataFrame, classifier: SpanClassifier, threshold: float) -> DataFrame:
-    """Base spans, and the classifier's spans that don't lie inside another. ``covered`` bytes precede each."""
-    scored = candidates.withColumn("score", classifier.probability()).drop("features")
-    chosen = scored.where(F.col("base") | (F.col("score") > threshold))
-    order = Window.partitionBy("key").orderBy("start", F.desc("end"), F.desc("base"), "kind", F.desc("score"))
-    covered = F.coalesce(F.max("end_byte").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return chosen.withColumn("covered", covered).where(F.col("base") | (F.col("end_byte") > F.col("covered")))
+def _learn_gazetteers(candidates: DataFrame, teacher: SpanClassifier, size: int) -> dict[str, list[str]]:
+    """The terms that came most often, and in a good share of their uses, with spans that the teacher finds personal."""
+    views = candidates.schema["terms"].dataType.names
+    probability = teacher.probability(F.struct("votes", "shape", "terms"))
+    by_view = stack(view=map(F.lit, views), found=[F.col("terms")[view] for view in views])
+    uses = candidates.select(probability.alias("p"), by_view).withColumn("term", F.explode("found"))
+    counted = uses.groupBy("view", "term").agg(F.count_if(F.col("p") > 0.5).alias("evidence"), F.count("*").alias("n"))
+    trusted = counted.where(F.col("evidence") >= F.greatest(F.lit(_LEAST_EVIDENCE), _LEAST_SHARE * F.col("n")))
+    best = trusted.orderBy(F.desc("evidence"), "term").take(size)
+    return {view: [row.term for row in best if row.view == view] for view in views}
 
 
-def _per_document(spans: DataFrame, name: str, *fields: Column | str) -> DataFrame:
-    """Each document's spans as one array, sorted by their fields and sized for a join."""
-    listed = store(
-        spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name)), spans=F.sum(F.size(name))
-    )
-    return listed.for_join(row_bytes=64 + 80 * (listed.measures["spans"] or 0) / max(listed.rows, 1))
+def fit(candidates: DataFrame, gazetteer_size: int = 20_000) -> SpanClassifier:
+    """Learn from the votes on all candidates, without labels. With no candidates, the labelers keep their priors.
 
+    The model holds at most ``gazetteer_size`` learned terms. Besides those, only the counts of distinct feature rows
+    are collected, of which a kind, the votes and three shape features allow under 250,000 however large the corpus.
+    """
+    return _weigh(candidates, _learn_gazetteers(candidates, _weigh(candidates, {}), gazetteer_size))
 
-def _learned_spans(
-    docs: DataFrame, classifier: SpanClassifier | None, threshold: float, id_col: str, text_col: str
-) -> DataFrame:
-    candidates = find_candidates(docs, id_col, text_col)
-    return _accepted(candidates, classifier or fit(candidates), threshold)
+
+def _spans(docs: DataFrame, classifier: SpanClassifier | None, threshold: float, text_col: str) -> Column:
+    """Base spans, and the classifier's that don't lie inside another, from the left. ``covered`` bytes precede each."""
+    classifier = classifier or fit(find_candidates(docs, text_col))
+
+    def scored(candidate: Column) -> Column:
+        match, base = candidate["match"], candidate["base"]
+        order = F.struct(match["start"], -match["end"], ~base)
+        located = {name: match[name] for name in ("kind", "start", "end", "start_byte", "end_byte")}
+        return _struct({"order": order, **located, "base": base, "score": classifier.probability(candidate)})
+
+    def outermost(spans: Column) -> Column:
+        reached = F.slice(F.array_prepend(_running(spans["end_byte"], F.greatest), 0), 1, F.size(spans))
+        measured = F.zip_with(spans, reached, lambda span, covered: span.withField("covered", covered))
+        return F.filter(measured, lambda span: span["base"] | (span["end_byte"] > span["covered"]))
+
+    everything = F.transform(_candidates(F.col(text_col)), scored)
+    return _with_value(F.sort_array(F.filter(everything, lambda s: s["base"] | (s["score"] > threshold))), outermost)
 
 
 def detect(
-    docs: DataFrame,
-    classifier: SpanClassifier | None = None,
-    threshold: float = 0.5,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    docs: DataFrame, classifier: SpanClassifier | None = None, threshold: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
     """Add ``pii_spans``, an array of ``SPANS_TYPE`` ordered by kind as in ``KINDS``, then start.
 
@@ -208,41 +251,35 @@ def detect(
     above ``threshold``, by a classifier that is fitted on ``docs`` unless one is given. Null and empty texts
     have no spans, every row stays, repeated ones too, and a column of the same name is replaced.
     """
-    spans = _learned_spans(docs, classifier, threshold, id_col, text_col)
-    rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
-    listed = _per_document(spans, "pii_spans", rank, "start", "end", "kind", "base", "score")
-    fields = ("kind", "start", "end", "base", "score")
-    public = F.transform("pii_spans", lambda span: F.struct(*[span[name].alias(name) for name in fields]))
-    joined = join_by_row_key(docs, listed, id_col, text_col, "left")
-    return joined.withColumn("pii_spans", F.coalesce(public, F.array().cast(SPANS_TYPE)))
+
+    def ranked(span: Column) -> Column:
+        public = _struct({name: span[name] for name in ("kind", "start", "end", "base", "score")})
+        return _struct({"rank": F.array_position(F.lit(list(KINDS)), span["kind"]), "span": public})
+
+    ordered = F.sort_array(F.transform(_spans(docs, classifier, threshold, text_col), ranked))
+    return docs.withColumn("pii_spans", ordered["span"].cast(SPANS_TYPE))
 
 
 def redact(
-    docs: DataFrame,
-    classifier: SpanClassifier | None = None,
-    threshold: float = 0.5,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    docs: DataFrame, classifier: SpanClassifier | None = None, threshold: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
     """Replace every span of :func:`detect` in the text by its kind, as in ``[EMAIL]``.
 
     A span inside another goes with it, and spans that overlap in part give one mark each. Texts without
     spans, null ones included, and all other columns and rows stay as they are.
     """
-    spans = _learned_spans(docs, classifier, threshold, id_col, text_col).where(F.col("end_byte") > F.col("covered"))
-    cuts, raw = spare_names(docs, "cuts", "bytes")
-    listed = _per_document(spans, cuts, "covered", "start_byte", "end_byte", F.upper("kind").alias("kind"))
-    joined = join_by_row_key(docs, listed, id_col, text_col, "left")
 
     # Cutting bytes takes constant time per span, where cutting characters would walk the text for each.
-    def between(start: Column, end: Column) -> Column:
-        length = F.greatest(end - start, F.lit(0))
-        return F.substring(raw, (start + 1).cast("int"), length.cast("int")).cast("string")
+    def rewritten(cuts: Column, raw: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.substring(raw, start + 1, F.greatest(end - start, F.lit(0))).cast("string")
+
+        def marked(cut: Column) -> Column:
+            return F.concat(between(cut["covered"], cut["start_byte"]), F.lit("["), F.upper(cut["kind"]), F.lit("]"))
 
-    def marked(cut: Column) -> Column:
-        return F.concat(between(cut["covered"], cut["start_byte"]), F.lit("["), cut["kind"], F.lit("]"))
+        tail = between(F.coalesce(F.array_max(cuts["end_byte"]), F.lit(0)), F.length(raw))
+        return F.concat(F.array_join(F.transform(cuts, marked), ""), tail)
 
-    tail = between(F.element_at(cuts, -1)["end_byte"], F.length(raw))
-    redacted = F.concat(F.array_join(F.transform(cuts, marked), ""), tail)
-    with_bytes = joined.withColumn(raw, F.when(F.col(cuts).isNotNull(), F.col(text_col).cast("binary")))
-    return with_bytes.withColumn(text_col, F.coalesce(redacted, F.col(text_col))).drop(cuts, raw)
+    visible = F.filter(_spans(docs, classifier, threshold, text_col), lambda span: span["end_byte"] > span["covered"])
+    both = _struct({"cuts": visible, "raw": F.col(text_col).cast("binary")})
+    return docs.withColumn(text_col, _with_value(both, lambda given: rewritten(given["cuts"], given["raw"])))

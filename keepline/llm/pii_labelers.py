@@ -1,6 +1,6 @@
 """What may be personal data, and the weak labelers that vote on it. Everything here is a column expression.
 
-A candidate is a row with its ``kind``, its ``value``, and the text ``before`` and ``after`` it. A labeler
+A candidate is a struct with its ``kind``, its ``value``, and the text ``before`` and ``after`` it. A labeler
 votes 1 (personal), -1 (not personal) or 0 (no opinion).
 """
 
@@ -92,9 +92,9 @@ CUES = {
 COUNTER_CUES = "version|release|build|isbn|order|invoice|part|sku|serial|commit|checksum|sha[0-9]*|md5|chapter"
 
 
-def _by_kind(tests: Mapping[str, Column]) -> Column:
+def _by_kind(candidate: Column, tests: Mapping[str, Column]) -> Column:
     """The test for the candidate's kind; null for a kind without one."""
-    return F.coalesce(*[F.when(F.col("kind") == kind, test) for kind, test in tests.items()])
+    return F.coalesce(*[F.when(candidate["kind"] == kind, test) for kind, test in tests.items()])
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -104,24 +104,25 @@ def _passes_luhn(digits: Column) -> Column:
     return reduce(operator.add, terms) % 10 == 0
 
 
-def well_formed() -> Column:
+def well_formed(candidate: Column) -> Column:
     """Whether a candidate passes its kind's format check or checksum; null for a kind without one."""
-    value = F.col("value")
+    value = candidate["value"]
     digits = F.regexp_replace(value, "[^0-9]+", "")
     return _by_kind(
+        candidate,
         {
             "email": F.lit(True),
             "ip": value.rlike(rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"),
             "card": F.length(digits).between(13, 19) & _passes_luhn(digits),
             "phone": F.length(digits).between(9, 15),
             "national_id": ~value.rlike("^(?:000|666|9)|-00-|-0000"),
-        }
+        },
     )
 
 
-def votes() -> dict[str, Column]:
-    """Every labeler's vote, by name. Needs a ``well_formed`` column."""
-    value, before, after = F.col("value"), F.col("before"), F.col("after")
+def votes(candidate: Column) -> dict[str, Column]:
+    """Every labeler's vote, by name. Needs a ``well_formed`` field."""
+    kind, value, before, after, valid = (candidate[f] for f in ("kind", "value", "before", "after", "well_formed"))
 
     def vote(test: Column, sign: int) -> Column:
         return F.when(test, sign).otherwise(0)
@@ -135,24 +136,36 @@ def votes() -> dict[str, Column]:
         "secret": value.rlike(f"^{_any_of(KEY_PREFIXES)}"),
         "name": value.rlike(f"^{_any_of(GIVEN_NAMES)} "),
     }
-    worded = F.col("kind").isin("name", "address")
+    worded = kind.isin("name", "address")
     return {
-        "format": F.when(F.col("well_formed"), 1).when(~F.col("well_formed"), -1).otherwise(0),
+        "format": F.when(valid, 1).when(~valid, -1).otherwise(0),
         "placeholder": vote(value.rlike(r"^(\p{L}+) \1(?: |$)|^\W*(\w)(?:\W?\2){5,}+\W*$|(?i:xxxx|changeme)"), -1),
-        "known_value": vote(_by_kind(known), 1),
-        "known_surname": vote((F.col("kind") == "name") & value.rlike(f" {_any_of(SURNAMES)}$"), 1),
+        "known_value": vote(_by_kind(candidate, known), 1),
+        "known_surname": vote((kind == "name") & value.rlike(f" {_any_of(SURNAMES)}$"), 1),
         "organisation": vote(worded & value.rlike(rf"\b{_any_of(ORGANISATION_WORDS)}\b"), -1),
-        "cue": vote(_by_kind({kind: just_before(words) for kind, words in CUES.items()}), 1),
+        "cue": vote(_by_kind(candidate, {name: just_before(words) for name, words in CUES.items()}), 1),
         "counter_cue": vote(~worded & just_before(COUNTER_CUES), -1),
         "inside_code": vote(before.rlike(r"[\p{L}\p{N}/_]\z") | after.rlike(r"\A[\p{L}\p{N}/_]"), -1),
+        "inside_number": vote((kind == "phone") & (before.rlike(r"[0-9][ -]\z") | after.rlike(r"\A[ -][0-9]")), -1),
     }
 
 
-def shape_features() -> dict[str, Column]:
+def terms(candidate: Column) -> dict[str, Column]:
+    """Hashes of what the corpus can teach to trust: a name's or address's own words, and the words around a span."""
+    kind = candidate["kind"]
+    own = F.when(kind.isin("name", "address"), F.regexp_extract_all(candidate["value"], F.lit(_CAPITALISED), 0))
+    two_words = r"\p{L}++[^\p{L}\n]{1,3}+\p{L}++"
+    before = F.regexp_extract_all(candidate["before"], F.lit(rf"(?<!\p{{L}}){two_words}[^\p{{L}}\n]{{1,3}}\z"), 0)
+    after = F.regexp_extract_all(candidate["after"], F.lit(rf"\A[^\p{{L}}\n]{{1,3}}{two_words}"), 0)
+    views = {"learned_word": F.coalesce(own, F.array()), "learned_context": F.concat(before, after)}
+    return {name: F.transform(found, lambda term: F.hex(F.xxhash64(kind, term))) for name, found in views.items()}
+
+
+def shape_features(candidate: Column) -> dict[str, Column]:
     """Evidence that no labeler votes on, from which the classifier can learn beyond them."""
-    value = F.col("value")
+    value = candidate["value"]
     tests = {
-        "assigned": F.col("before").rlike(r"""[=:] ?["']?\z"""),
+        "assigned": candidate["before"].rlike(r"""[=:] ?["']?\z"""),
         "letters_and_digits": value.rlike("[0-9]") & value.rlike(r"\p{L}"),
         "long": F.length(value) >= 20,
     }

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from keepline.llm.workers import bound_batches, flat_bytes, offsets_of, ranges
 
 SET_TYPE = "struct<digest: struct<high: long, low: long>, n: int, shingles: array<long>>"
+BITMAP_WORDS = 32
 
 _SHARED = 0
 _POSTINGS_PER_BUCKET = 1_000_000
@@ -87,6 +88,18 @@ def describe_sets(texts: pa.Array, width: int, with_shingles: bool) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def parity_bitmaps(sets: pa.Array) -> pa.Array:
+    """For each set, ``BITMAP_WORDS`` words in which every shingle has flipped one bit.
+
+    Shingles that two sets share cancel, so their bitmaps differ in at most as many bits as they do in shingles.
+    """
+    shingles = sets.flatten().to_numpy()
+    owners = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+    words = np.zeros((len(sets), BITMAP_WORDS), np.int64)
+    np.bitwise_xor.at(words, (owners, (shingles >> 6) % BITMAP_WORDS), 1 << (shingles & 63))
+    return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BITMAP_WORDS, words.ravel())
+
+
 def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct shingle, in order, with its owner, or ``_SHARED`` if it has several."""
     order = shingles.argsort()

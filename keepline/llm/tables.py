@@ -9,6 +9,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from keepline.functions.columns import evaluated_once
+from keepline.llm.bloom import bloom_filter
 from keepline.session import scratch_folder, settings
 
 BROADCAST_BYTES = 16 << 20
@@ -24,10 +26,14 @@ class Stored:
     rows: int
     measures: dict
 
+    def is_small(self, row_bytes: float = 64) -> bool:
+        """Whether its counted rows, of about that size each, may be broadcast."""
+        return self.rows * row_bytes <= BROADCAST_BYTES
+
     def for_join(self, *columns: str, row_bytes: float = 64) -> DataFrame:
-        """The table or some of its columns, marked for broadcast only if its measured size allows that."""
+        """The table or some of its columns, marked for broadcast only if it :meth:`is_small`."""
         df = self.df.select(*columns) if columns else self.df
-        return F.broadcast(df) if self.rows * row_bytes <= BROADCAST_BYTES else df.hint("merge")
+        return F.broadcast(df) if self.is_small(row_bytes) else df.hint("merge")
 
 
 def store(df: DataFrame, **measures: Column) -> Stored:
@@ -54,15 +60,26 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
 
-def join_by_row_key(docs: DataFrame, found: DataFrame, id_col: str, text_col: str, how: str) -> DataFrame:
+def join_by_row_key(
+    docs: DataFrame, found: Stored, id_col: str, text_col: str, how: str, row_bytes: float = 64
+) -> DataFrame:
     """Join documents to a table with a ``key`` column of :func:`row_key` values.
 
-    The table's other columns replace any of the documents' columns that have the same names.
+    The table's other columns replace any of the documents' columns that have the same names. If it is too large to
+    broadcast but fits a Bloom filter, only the documents that pass this are shuffled.
     """
-    added = [name for name in found.columns if name != "key"]
-    own, other = spare_names(docs, "row_key", "found_key", besides=added)
+    added = [name for name in found.df.columns if name != "key" and how in ("inner", "left")]
+    own, other, hashed = spare_names(docs, "row_key", "found_key", "hashed", besides=added)
     keyed = docs.withColumn(own, row_key(id_col, text_col)).drop(*added)
-    return keyed.join(found.withColumnRenamed("key", other), F.col(own) == F.col(other), how).drop(own, other)
+
+    def joined(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows.join(table.withColumnRenamed("key", other), F.col(own) == F.col(other), how).drop(own, other)
+
+    table = found.for_join("key", *added, row_bytes=row_bytes)
+    if found.is_small(row_bytes) or not (may_match := bloom_filter(found.df.select(F.xxhash64("key")), found.rows)):
+        return joined(keyed, table)
+    tested, passes = keyed.withColumn(hashed, evaluated_once(F.xxhash64(own))), may_match(F.col(hashed))
+    return joined(tested.where(passes), table).union(joined(tested.where(~passes), table.limit(0))).drop(hashed)
 
 
 def bounded_sample(df: DataFrame, size: int, draw: Column, per: str | None = None) -> DataFrame:

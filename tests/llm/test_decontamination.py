@@ -43,7 +43,9 @@ def test_overlaps_are_those_of_comparing_all_windows(spark, monkeypatch, broadca
     assert 78 < len(expected) < len(texts)
 
 
-def test_odd_repeated_and_long_rows_and_clashing_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes", [tables.BROADCAST_BYTES, 0])
+def test_odd_repeated_and_long_rows_and_clashing_columns(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(12)
     passage, filler = " ".join(words(rng, 20)), " ".join(words(rng, 100_000))
     benchmark = small_table(spark, [(4, passage), (2, passage.upper()), (3, None), (5, ""), (None, passage)], ITEMS)

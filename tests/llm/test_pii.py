@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keepline.llm import pii, queries
-from tests.llm.support import ODD_TEXTS, documents, runs_python
-from tests.support import data_folder
+from keepline.llm import pii, pii_labelers, queries
+from keepline.session import checkpoint
+from tests.llm.support import ODD_TEXTS, documents, runs_python, words
+from tests.support import data_folder, plan_of
 
 BASE_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -60,11 +61,44 @@ def test_the_classifier_adds_spans_by_their_evidence(spark):
     }
     harmless = ["the Old Harbour and Boston University", "printed 03.04.1985", "order 555-867-5309", "1.2.3.400"]
     harmless += ["commit 9fceb02d0ae598e95dc970b74767f19372d61af8", "4111111111111112", "Maria Maria"]
+    harmless += ["DE89 3704 0044 0532 0130 00"]
     texts = [*redacted, *harmless]
     found = sorted(pii.redact(documents(spark, texts)).collect())
     assert [row.text for row in found] == [*redacted.values(), *harmless]
 
 
+def test_names_in_no_list_are_learned_from_the_corpus_and_beat_the_plain_vote(spark):
+    rng = random.Random(16)
+    given, family, things = ([word.title() for word in words(rng, 30)] for _ in range(3))
+
+    def sentence() -> tuple[str, list[tuple]]:
+        """A text and its planted name, if any. A third of the names follow a cue, and some never recur."""
+        start, end = " ".join(words(rng, 3)), " ".join(words(rng, 3))
+        if rng.random() < 0.4:
+            return f"{start}{rng.choice([' ', ' built near '])}{' '.join(rng.sample(things, 2))} {end}", []
+        lead = rng.choice([" Dear ", " as told by ", " "])
+        stranger = lead == " as told by " and rng.random() < 0.3
+        first = rng.choice(pii_labelers.GIVEN_NAMES if rng.random() < 0.5 else given)
+        name = " ".join(words(rng, 2)).title() if stranger else f"{first} {rng.choice(family)}"
+        return f"{start}{lead}{name} {end}", [("name", len(start + lead), len(start + lead + name))]
+
+    corpus = checkpoint(documents(spark, [sentence()[0] for _ in range(3_000)]))
+    texts, planted = zip(*(sentence() for _ in range(500)))
+    held_out, learned = checkpoint(documents(spark, texts)), pii.fit(pii.find_candidates(corpus))
+    truth = {(doc_id, *span) for doc_id, spans in enumerate(planted) for span in spans}
+
+    def precision_and_recall(classifier: pii.SpanClassifier) -> tuple[float, float]:
+        rows = pii.detect(held_out, classifier).collect()
+        found = {(row.doc_id, *span[:3]) for row in rows for span in row.pii_spans}
+        return len(found & truth) / len(found), len(found & truth) / len(truth)
+
+    equal_votes = {name: 1.0 for name in learned.reliabilities if name not in learned.gazetteers}
+    precision, recall = precision_and_recall(learned)
+    assert precision >= 0.98 and recall >= 0.97
+    assert precision_and_recall(pii.SpanClassifier(equal_votes, {}, equal_votes))[1] < 0.75
+    assert "Exchange" not in plan_of(pii.redact(held_out, learned))
+
+
 def test_reliabilities_are_recovered_without_labels():
     rng, reliabilities = np.random.default_rng(14), np.array([0.95, 0.85, 0.75, 0.65])
     truth = rng.choice([-1, 1], (50_000, 1))
