@@ -106,6 +106,10 @@ def test_the_backtest_labels_the_right_customers(spark, few_rounds, odd_dir, emp
     assert result.first().test_auc >= 0.59
 
 
+def test_the_backtest_anticipates_churn_with_all_its_rounds(spark):
+    assert modelling.backtest_future_churn(spark, data_folder("sf0.01")).first().test_auc >= 0.59
+
+
 def test_what_lands_after_the_second_cutoff_changes_no_score(spark):
     folder = data_folder("sf0.001")
     customers, updates = tables.customers(spark, folder), tables.updates(spark, folder)
