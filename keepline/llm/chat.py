@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import re
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,19 +68,18 @@ class _Machine:
         return F.coalesce(F.get(F.lit(self._verdicts), state), F.lit(OUT_OF_ORDER))
 
 
-def _escapes(template: Template) -> list[tuple[Column, Column]]:
-    numbered = [(control, f"{template.escape}{number};") for number, control in enumerate(template.controls)]
-    return [(F.lit(plain), F.lit(coded)) for plain, coded in [(template.escape, f"{template.escape};"), *numbered]]
-
-
 def escape(text: Column, template: Template = BRACKETED) -> Column:
-    """The text without any of the template's control strings."""
-    return reduce(lambda result, pair: F.replace(result, *pair), _escapes(template), text)
+    """The text with every control string, even one that overlaps another, broken after its first character."""
+    firsts = re.escape("".join(sorted({control[0] for control in template.controls})))
+    starts = f"(?s)(?=[{firsts}])(?={'|'.join(map(re.escape, template.controls))})."
+    own_marked = F.replace(text, F.lit(template.escape), F.lit(f"{template.escape};"))
+    return F.regexp_replace(own_marked, starts, f"$0\\{template.escape}")
 
 
 def unescape(text: Column, template: Template = BRACKETED) -> Column:
     """The exact inverse of :func:`escape`."""
-    return reduce(lambda result, pair: F.replace(result, *reversed(pair)), reversed(_escapes(template)), text)
+    mark = re.escape(template.escape)
+    return F.regexp_replace(text, f"({mark});|{mark}", "$1")
 
 
 def _segments(turn: Column, move: Column, template: Template) -> Column:

@@ -30,8 +30,8 @@ class Template:
     between the three ``misplaced`` markers, so nothing is lost. The texts of ``loss_roles`` are learned from, and
     with ``learn_closing`` also the marker that ends them.
 
-    Inside a text, the n-th of ``controls`` is written as ``escape``, n and a semicolon, and ``escape`` itself gets
-    just the semicolon. So no text can pose as a marker. A template that couldn't be read back is refused.
+    Inside a text, each of ``controls`` gets ``escape`` after its first character, and ``escape`` itself gets a
+    semicolon. So no text can pose as a marker. A template that couldn't be read back is refused.
     """
 
     moves: tuple[Move, ...]
@@ -72,10 +72,10 @@ class Template:
         return found and found.group()
 
     def _check_controls(self) -> None:
-        if len(self.escape) != 1 or self.escape in "0123456789;":
-            raise ValueError("the escape must be one character other than a digit or semicolon")
-        if any(not control or control.isdigit() or {self.escape, ";"} & set(control) for control in self.controls):
-            raise ValueError("a control string could be mistaken for an escape")
+        if len(self.escape) != 1 or self.escape == ";":
+            raise ValueError("the escape must be one character other than a semicolon")
+        if any(len(control) < 2 or {self.escape, ";"} & set(control) for control in self.controls):
+            raise ValueError("a control string can't be broken by an escape")
         if any(inner in outer for inner, outer in permutations(self.controls, 2)):
             raise ValueError("one control string contains another")
 

@@ -22,8 +22,9 @@ TURNS = "conv_id long, turn long, role string, text string"
 EVERY_THIRD = Template(
     moves=(Move("0", "user", "1", "", "<e>"), Move("1", "user", "2", "", "<e>"), Move("2", "user", "0", "<b>", "<e>")),
     final=("0",),
-    controls=("<b>", "<e>", "<r>", "<t>"),
+    controls=("<b>", "<e>", "<r>", "<t>", "]]"),
     misplaced=("<r>", "<t>", "<e>"),
+    escape="\\",
 )
 
 
@@ -32,9 +33,7 @@ def by_hand(turns: list[tuple[str, str]], template: Template) -> tuple[str, list
 
     def escaped(text: str) -> str:
         text = text.replace(template.escape, template.escape + ";")
-        for number, control in enumerate(template.controls):
-            text = text.replace(control, f"{template.escape}{number};")
-        return text
+        return "".join(char + template.escape * text.startswith(template.controls, at) for at, char in enumerate(text))
 
     state, written, misplaced = template.moves[0].state, "", []
     for place, (role, text) in enumerate(turns):
@@ -95,10 +94,10 @@ def test_a_worked_example(spark):
     turns = [("system", "Be brief."), ("user", "Say </s>"), ("assistant", "No."), ("user", "␛"), ("assistant", "Ok")]
     row = chat.format_conversations(table_of(spark, {1: turns})).first()
     assert "".join(segment.text for segment in row.segments) == (
-        "<s>[INST] <<SYS>>\nBe brief.\n<</SYS>>\n\nSay ␛1; [/INST] No. </s><s>[INST] ␛; [/INST] Ok </s>"
+        "<s>[INST] <<SYS>>\nBe brief.\n<</SYS>>\n\nSay <␛/s> [/INST] No. </s><s>[INST] ␛; [/INST] Ok </s>"
     )
     assert [segment.text for segment in row.segments if segment.loss] == ["No.", "Ok"]
-    assert [s.text for s in row.segments if not s.marker] == ["Be brief.", "Say ␛1;", "No.", "␛;", "Ok"]
+    assert [s.text for s in row.segments if not s.marker] == ["Be brief.", "Say <␛/s>", "No.", "␛;", "Ok"]
     assert (row.n_turns, row.misplaced_turns, row.verdict) == (5, [], "valid")
     row = chat.format_conversations(table_of(spark, {1: turns}), replace(BRACKETED, learn_closing=True)).first()
     assert [segment.text for segment in row.segments if segment.loss] == ["No.", " </s>", "Ok", " </s>"]
@@ -129,7 +128,7 @@ def test_large_conversations_come_in_bounded_parts(spark, tiny_slices, monkeypat
 
 
 def test_a_flood_of_one_row_is_cut_into_parts(spark, tiny_slices):
-    flood = spark.range(5_000).select(*[F.lit(v).alias(n) for n, v in dict(conv_id=1, turn=1, role="", text="").items()])
+    flood = spark.range(5_000).selectExpr("1 conv_id", "1 turn", "'' role", "'' text")
     parts = chat.format_conversations(flood).select("first_turn", "n_turns").orderBy("first_turn").collect()
     assert list(map(tuple, parts)) == [(0, 1024), (1024, 1024), (2048, 1024), (3072, 1024), (4096, 904)]
 
@@ -156,7 +155,7 @@ def test_nulls_ties_repeats_long_texts_clashing_columns_and_no_rows(spark):
         ({"moves": EVERY_THIRD.moves * 2}, "two moves"),
         ({"final": ("elsewhere",)}, "final state"),
         ({"escape": ";"}, "the escape"),
-        ({"controls": (*EVERY_THIRD.controls, "12")}, "mistaken for an escape"),
+        ({"controls": (*EVERY_THIRD.controls, "#")}, "broken by an escape"),
         ({"controls": (*EVERY_THIRD.controls, "<<b>>")}, "contains another"),
         ({"misplaced": ("<r>", ": ", "<e>")}, "of its own"),
         ({"misplaced": ("<r><e>", "<t>", "<e>")}, "also opens"),

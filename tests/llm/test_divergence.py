@@ -82,7 +82,7 @@ def test_results_are_those_of_a_dense_table(spark, monkeypatch, price, block_ter
     docs += [(text, "en", None) for text in ODD_TEXTS] + [(f"{vocabulary[0].upper()} " * 200_000, "en", "long")]
     docs += [(None, "en", "mute"), ("12", "en", "silent"), ("one", "rare", "a"), ("two", "rare", "b")]
     docs += [("語 🙂 ￮", "fr", twin) for twin in ("🙂", "￮")] * 3 + [("same", "alone", "only")] * 5
-    table = small_table(spark, docs, DOCUMENTS).withColumns({name: F.lit(1) for name in ("term", "terms", "n", "count")})
+    table = small_table(spark, docs, DOCUMENTS).withColumns(dict.fromkeys(["term", "terms", "n", "count"], F.lit(1)))
     assert audit(table, 4, price, 5, block_terms=block_terms) == dense_audit(docs, 4, price, 5)
 
 
