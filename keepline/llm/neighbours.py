@@ -5,6 +5,9 @@ directions, their projections as one sorted array. A query centres a window on i
 array. Vectors that fall into enough windows are verified exactly. If the k-th best of them lies beyond
 the radius that the windows stand for, the windows are widened (virtual rehashing) and counted again.
 
+Blocks are searched in growing waves. Each starts from a query's k-th best so far, so later blocks are counted once,
+with ever narrower windows, or not at all if their longest vector is too short to matter.
+
 See Huang et al., "Query-aware locality-sensitive hashing for approximate nearest neighbor search" (2015).
 """
 
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 import io
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +23,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepline.llm.tables import store
-from keepline.llm.workers import ranges, slices
+from keepline.llm.tables import Stored, store
+from keepline.llm.workers import bound_batches, ranges, slices
 
 # A window reaches this many radii to either side of the query.
 WINDOW_RADII = 1.2
 RADIUS_GROWTH = 2.0
+WAVE_GROWTH = 8
 _PROBE_ROWS = 16
 _QUERIES_PER_STEP = 32
 _PAIRS_PER_STEP = 2048
+_FOUND = pa.schema([("query_id", pa.int64()), ("ids", pa.list_(pa.int64())), ("scores", pa.list_(pa.float64()))])
+_FOUND_DDL = "query_id long, ids array<long>, scores array<double>"
 
 
 @dataclass(frozen=True)
@@ -117,9 +124,9 @@ def _collisions(block: dict[str, np.ndarray], centres: np.ndarray, radii: np.nda
 
 
 def _search_block(
-    block: dict[str, np.ndarray], query_ids: np.ndarray, queries: np.ndarray, k: int, threshold: int
+    block: dict[str, np.ndarray], query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int, threshold: int
 ) -> list[dict]:
-    """Each query's best ``k`` vectors in one block."""
+    """Each query's best ``k`` vectors in one block, of those that score at least its floor."""
     ids, vectors = block["ids"], block["vectors"]
     norms = _norms(queries)
     queries = np.pad(queries, [(0, 0), (0, max(vectors.shape[1] - queries.shape[1], 0))])[:, : vectors.shape[1]]
@@ -128,7 +135,9 @@ def _search_block(
     scores = np.full((len(queries), len(ids)), -np.inf)
     verified = ids == query_ids[:, None]
 
-    searching = np.arange(len(queries))
+    least_cosines = floors / norms / block["scale"]
+    radii = np.where(np.isfinite(floors), np.fmin(_distances(least_cosines), 2), radii)
+    searching = np.flatnonzero(~(least_cosines > 1 + 1e-9))
     while len(searching):
         frequent = _collisions(block, centres[:, searching], radii[searching]) >= threshold
         # No two points of the unit sphere are further apart than 2.
@@ -138,13 +147,13 @@ def _search_block(
         for step in slices(len(rows), _PAIRS_PER_STEP):
             scores[rows[step], columns[step]] = (queries[rows[step]] * vectors[columns[step]]).sum(axis=1)
         kth = np.partition(scores[searching], -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-        needed = np.fmin(_distances(kth / norms[searching] / block["scale"]), 2)
+        needed = np.fmin(_distances(np.fmax(kth / norms[searching] / block["scale"], least_cosines[searching])), 2)
         unsure = needed > radii[searching]
         searching = searching[unsure]
         radii[searching] = np.minimum(needed[unsure], RADIUS_GROWTH * radii[searching])
 
-    results = []
-    for query_id, row, seen in zip(query_ids, scores, verified & (ids != query_ids[:, None])):
+    results, wanted = [], verified & (ids != query_ids[:, None]) & ~(scores < floors[:, None])
+    for query_id, row, seen in zip(query_ids, scores, wanted):
         seen = np.flatnonzero(seen)
         best = seen[np.argsort(-row[seen], kind="stable")[:k]]
         results.append({"query_id": query_id, "ids": ids[best], "scores": row[best]})
@@ -155,8 +164,8 @@ def _dealt(id_column: str, groups: int) -> Column:
     return F.pmod(F.xxhash64(id_column), F.lit(groups)).cast("int")
 
 
-def _each_of(groups: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
 
 def build_index(
@@ -184,41 +193,63 @@ def build_index(
     return Index(store(blocks).df, n_blocks)
 
 
+def _search_wave(index: Index, wave: range, queries: Stored, k: int, miss_rate: float, batch_rows: int) -> DataFrame:
+    """What each block of a wave holds for each query."""
+
+    def meet(blocks: pa.Table | pa.RecordBatch, batch: pa.Table) -> pa.Table:
+        results = []
+        for packed in blocks["arrays"] if batch.num_rows else ():
+            block = dict(np.load(io.BytesIO(packed.as_py())))
+            threshold = _collision_threshold(len(block["places"]), miss_rate)
+            (ids, vectors), floors = _matrix(batch), batch.sort_by("id")["floor"].to_numpy()
+            for step in slices(len(ids), _QUERIES_PER_STEP):
+                results += _search_block(block, ids[step], vectors[step], floors[step], k, threshold)
+        return pa.Table.from_pylist(results, _FOUND)
+
+    blocks = index.blocks.where(F.col("block").between(wave[0], wave[-1]))
+    if queries.is_small(32 + 8 * (queries.measures["dimensions"] or 0)):
+        everyone = queries.df.toArrow()
+
+        def meet_everyone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (found for batch in batches for found in meet(batch, everyone).to_batches())
+
+        return blocks.mapInArrow(meet_everyone, _FOUND_DDL)
+    n_batches = math.ceil(queries.rows / batch_rows)
+    batches = queries.df.withColumn("batch", _dealt("id", n_batches)).withColumn("block", _each_of(wave))
+    cells = blocks.withColumn("batch", _each_of(range(n_batches))).groupBy("block", "batch")
+    return cells.cogroup(batches.groupBy("block", "batch")).applyInArrow(meet, _FOUND_DDL)
+
+
 def search(
     index: Index,
     queries: DataFrame,
     k: int = 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    miss_rate: float = 0.05,
+    miss_rate: float = 0.15,
     batch_rows: int = 4096,
 ) -> DataFrame:
     """Each query's ``k`` indexed vectors of largest inner product, as (query_id, rank, vec_id, score).
 
-    A true neighbour is missed with probability of about ``miss_rate`` or less; scores are exact. Ties go to
-    the smaller id, a query never finds its own id, and with fewer than ``k`` vectors all are returned.
-    Unusable queries are left out as in :func:`build_index`, and other columns are ignored.
+    The k-th true neighbour is missed with a probability of at most about ``miss_rate``, and nearer ones far more
+    rarely; scores are exact. Ties go to the smaller id, a query never finds its own id, and with fewer than ``k``
+    vectors all are returned. Unusable queries are left out as in :func:`build_index`, and other columns are ignored.
 
-    A task meets one block with one batch of about ``batch_rows`` queries, so neither side is broadcast.
+    Queries that are few enough to broadcast go to the index, which is read where it lies. Beyond that, a task meets
+    one block with one batch of about ``batch_rows`` queries.
     """
-    n_batches = max(math.ceil(queries.count() / batch_rows), 1)
-    found = pa.schema([("query_id", pa.int64()), ("ids", pa.list_(pa.int64())), ("scores", pa.list_(pa.float64()))])
-
-    def meet(blocks: pa.Table, batch: pa.Table) -> pa.Table:
-        results = []
-        if blocks.num_rows and batch.num_rows:
-            block = dict(np.load(io.BytesIO(blocks["arrays"][0].as_py())))
-            threshold = _collision_threshold(len(block["places"]), miss_rate)
-            ids, vectors = _matrix(batch)
-            for step in slices(len(ids), _QUERIES_PER_STEP):
-                results += _search_block(block, ids[step], vectors[step], k, threshold)
-        return pa.Table.from_pylist(results, found)
-
-    blocks = index.blocks.withColumn("batch", _each_of(n_batches))
-    batches = _usable(queries, id_col, vector_col).withColumn("batch", _dealt("id", n_batches))
-    batches = batches.withColumn("block", _each_of(index.n_blocks))
-    cells = blocks.groupBy("block", "batch").cogroup(batches.groupBy("block", "batch"))
-    per_block = cells.applyInArrow(meet, "query_id long, ids array<long>, scores array<double>")
-    pairs = per_block.select("query_id", F.inline(F.arrays_zip("ids", "scores"))).toDF("query_id", "vec_id", "score")
+    bound_batches(queries.sparkSession)
+    measure = {"dimensions": F.max(F.size("vector"))}
+    asking = store(_usable(queries, id_col, vector_col).withColumn("floor", F.lit(-math.inf)), **measure)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best, wave = None, range(1)
+    while True:
+        found = _search_wave(index, wave, asking, k, miss_rate, batch_rows)
+        pairs = found.select("query_id", F.inline(F.arrays_zip("ids", "scores"))).toDF("query_id", "vec_id", "score")
+        pairs = pairs if best is None else pairs.union(best.drop("rank"))
+        best = pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        if not (wave := range(wave.stop, min(WAVE_GROWTH * wave.stop, index.n_blocks))):
+            return best
+        best = store(best).df
+        floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
+        asking = store(asking.df.drop("floor").join(floors, "id", "left").fillna(-math.inf, "floor"), **measure)

@@ -2,14 +2,15 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keepline.llm import neighbours, queries
+from keepline.llm import neighbours, queries, tables
 from keepline.session import small_table
-from tests.support import data_folder
+from tests.support import data_folder, plan_of
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -37,7 +38,10 @@ def test_recall_of_the_query(spark):
     assert recall(queries.nearest_neighbours(spark, folder), vectors, range(0, len(vectors), 20), 20) >= 0.9
 
 
-def test_recall_over_many_blocks_with_unequal_norms_and_a_third_of_copies(spark):
+@pytest.mark.parametrize("broadcast_bytes", [tables.BROADCAST_BYTES, 0])
+def test_recall_over_many_blocks_with_unequal_norms_and_a_third_of_copies(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(neighbours, "WAVE_GROWTH", 3)
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 24)) * rng.lognormal(0, 0.7, (3000, 1))
     vectors[::3] = vectors[0]
@@ -45,6 +49,7 @@ def test_recall_over_many_blocks_with_unequal_norms_and_a_third_of_copies(spark)
     index = neighbours.build_index(table, block_rows=700)
     result = neighbours.search(index, table.where("vec_id % 50 = 0"), k=10, batch_rows=25)
     assert recall(result, vectors, range(0, 3000, 50), 10) >= 0.9
+    assert ("CoGroups" in plan_of(result)) == (broadcast_bytes == 0)
 
 
 def test_collisions_spare_most_of_the_verification():
@@ -55,6 +60,16 @@ def test_collisions_spare_most_of_the_verification():
     assert 0 < (counts >= neighbours._collision_threshold(96, 0.05)).mean() < 0.25
 
 
+def test_a_known_floor_takes_one_count_and_one_out_of_reach_takes_none():
+    vectors = np.random.default_rng(5).normal(size=(500, 16))
+    block, query = neighbours._build_block(np.arange(500), vectors, 96, 1), np.ones((1, 16))
+    scores = vectors @ query[0]
+    for floor, counts, expected in ((np.sort(scores)[-4:-2].mean(), 1, np.argsort(-scores)[:3]), (1e3, 0, [])):
+        with mock.patch.object(neighbours, "_collisions", wraps=neighbours._collisions) as counted:
+            [found] = neighbours._search_block(block, np.array([-1]), query, np.array([floor]), 10, 60)
+        assert (counted.call_count, list(found["ids"])) == (counts, list(expected))
+
+
 def test_odd_vectors_ties_repeated_rows_and_clashing_columns(spark):
     unusable = [(5, None), (6, []), (7, [0.0, 0.0]), (8, [1.0, None]), (9, [math.nan, 1.0]), (10, [math.inf, 1.0])]
     usable = [(0, [1.0, 0.0]), (2, [2.0, 1.0]), (1, [2.0, -1.0]), (1, [2.0, -1.0]), (3, [-1.0])]
