@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 from dataclasses import dataclass
 from itertools import count
 
@@ -16,6 +17,7 @@ from keepline.session import scratch_folder, settings
 BROADCAST_BYTES = 16 << 20
 MAX_CLASSES = 1_000
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_written: ContextVar[list[str]] = ContextVar("written")
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,32 @@ def store(df: DataFrame, **measures: Column) -> Stored:
     """
     spark, seen = df.sparkSession, Observation()
     folder = scratch_folder(spark)
+    _written.get([]).append(folder)
     named = [measure.alias(name) for name, measure in measures.items()]
     with settings(spark, _DROP_FINISHED_SHUFFLES):
         df.observe(seen, F.count("*").alias("rows"), *named).write.parquet(folder)
     return Stored(spark.read.schema(df.schema).parquet(folder), seen.get["rows"], seen.get)
 
 
+def run_steps(first: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps one after another, with each one's result stored and read back.
+
+    Once a result is stored, the tables that :func:`store` wrote on the way to it in this call are removed. So the
+    shared folder holds two corpora at most, however many steps there are.
+    """
+    written: list[str] = []
+    token, result = _written.set(written), first
+    try:
+        for step in steps:
+            result = store(step(result)).df
+            while len(written) > 1:
+                own = first.sparkSession._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+                own.getFileSystem(first.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(own, True)
+    finally:
+        _written.reset(token)
+    return result
+
+
 def spare_names(df: DataFrame, *stems: str, besides: Iterable[str] = ()) -> list[str]:
     """Names for working columns that neither ``df`` nor ``besides`` uses, in any spelling of upper and lower case."""
     taken = {name.lower() for name in (*df.columns, *besides)}
