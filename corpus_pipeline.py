@@ -1,25 +1,29 @@
 """From raw documents to token ids: identify languages, deduplicate, decontaminate, redact and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given. Every stage accepts an empty table.
+the last return the columns that they were given. Every stage accepts an empty table, reads texts of any length
+whole, and passes further columns through unchanged, whatever their names or nulls.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.functions.columns import column
 from keepline.llm import bpe, decontamination, jaccard, language, pii
 from keepline.llm.queries import read_table
-from keepline.llm.tables import store
+from keepline.llm.tables import run_steps
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, and give those without a ``lang`` the predicted one.
 
     The model learns from the documents' own labels. Null texts and texts without a letter go. If no
-    document is labelled, the others stay with the language ``und``.
+    document is labelled, the others stay with the language ``und``. All windows of a long text vote, a tie goes to
+    the first language by name, and repeated rows share one fate. A column named like a prediction keeps its values.
     """
     texts = docs.select(F.struct(*map(column, docs.columns)).alias("row"), "text")
     kept = language.keep_identified(texts, language.fit(docs))
@@ -27,25 +31,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies, and one of repeated rows."""
+    """Keep the document with the least id of each group of exact and near copies, and one of repeated rows.
+
+    Null and empty texts link with nothing and stay, a null id comes last in its group, and long texts are compared on
+    all their shingles. Columns named like the join's own keep their values.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the folder's ``benchmark``. Null and empty texts stay."""
+    """Drop documents that hold a passage of the folder's ``benchmark``, anywhere in a text of any length.
+
+    Null and empty texts stay, repeated rows share one fate even without an id, and no column is added or replaced.
+    """
     overlaps = decontamination.find_overlaps(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, overlaps)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]`` and measure ``n_chars`` anew. Null texts stay null."""
+    """Replace personal data by marks such as ``[EMAIL]`` and measure ``n_chars`` anew.
+
+    Null texts stay null and empty ones empty. Long texts are searched whole, every row stays, repeated ones too, and
+    no other column is touched.
+    """
     return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and whether decoding the ids gives the text back, replacing such columns.
 
-    A null text has no ids.
+    Null and empty texts have no ids, long ones are encoded whole, and every row stays, repeated ones too.
     """
     decoded = bpe.encode_and_decode(docs, bpe.Tokenizer.load(), bytes_col="round_trip")
     original = F.coalesce("text", F.lit("")).cast("binary")
@@ -65,7 +80,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``, writing each result as Parquet and reading it back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir)).df
-    return docs
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return run_steps(read_table(spark, sf_dir, "documents"), steps)
