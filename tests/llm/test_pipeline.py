@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from keepline.llm import queries
-from keepline.session import small_table
-from tests.llm.support import expected_ids
+from keepline.session import shared_folder, small_table
+from tests.llm.support import expected_ids, words
 from tests.support import data_folder
 from tests.test_lost_executors import losing_executors
 
@@ -33,8 +35,11 @@ def test_every_stage_takes_effect_while_executors_are_lost(spark, folder, tmp_pa
     everything.withColumn("token_ids", F.lit(0)).write.parquet(str(tmp_path / "documents.parquet"))
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
 
+    before = set(Path(shared_folder(spark)).iterdir())
     with losing_executors(spark):
         rows = sorted(corpus_pipeline.run(spark, str(tmp_path)).collect(), key=lambda row: row.doc_id)
+    after = set(Path(shared_folder(spark)).iterdir())
+    assert before < after and len(after - before) == 1
     assert [(row.doc_id, row.text, row.lang) for row in rows if row.doc_id >= 1000] == [
         (1000, clean, "en"),
         (1001, copied, "en"),
@@ -52,3 +57,30 @@ def test_every_stage_takes_an_empty_table(spark, folder, name, stage):
     result = stage(spark, docs, folder)
     assert result.count() == 0
     assert result.dtypes[:5] == docs.dtypes and (name == "bpe" or result.columns == docs.columns)
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("near_duplicates", [1, 2, 3, 4]),
+        ("decontamination", [1, 2, 3, 3]),
+        ("pii", [1, 2, 3, 3, 4, None]),
+        ("bpe", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_every_stage_alone_on_odd_repeated_and_very_long_rows_with_clashing_columns(spark, folder, name, kept):
+    # A made-up long text, whose end holds an address and a benchmark item.
+    item = queries.read_table(spark, folder, "benchmark").first().text
+    long_text = f"{' '.join(words(random.Random(18), 60_000))} me@example.org {item}"
+    texts = {1: None, 2: "", 3: "twice", 4: long_text, None: f"{long_text} more"}
+    rows = [(doc_id, texts[doc_id], "en" if doc_id == 3 else None, None, None) for doc_id in (*texts, 3)]
+    extra = {column: F.lit("kept") for column in ("lang_score", "key", "leads", "pii_spans", "_row_key0", "_coded0")}
+    result = dict(corpus_pipeline.STAGES)[name](spark, small_table(spark, rows, DOCUMENTS).withColumns(extra), folder)
+    found = result.collect()
+    assert Counter(row.doc_id for row in found) == Counter(kept)
+    for row in found:
+        text = texts[row.doc_id]
+        assert row.text == (text.replace("me@example.org", "[EMAIL]") if name == "pii" and text else text)
+        assert {row[column] for column in extra} == {"kept"}
+        assert name != "bpe" or (row.round_trip and row.token_ids == expected_ids(text))

@@ -1,7 +1,11 @@
 from __future__ import annotations
 
+import math
+import re
+
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from keepline.llm import quality, queries
@@ -28,6 +32,38 @@ def test_statistics_of_a_known_text(spark):
     assert (found.capital_share, found.digit_share, found.symbol_share) == (2 / 23, 2 / 23, 2 / 23)
 
 
+def plain_statistics(text: str) -> dict[str, float]:
+    words, lines = re.findall(r"[^ \t-\r]+", text), [line for line in text.split("\n") if line]
+    per_word, per_line, per_char = (1 / max(len(whole), 1) for whole in (words, lines, text))
+    return {
+        "words": len(words),
+        "lines": len(lines),
+        "word_length": len(text) * per_word,
+        "line_length": len(text) * per_line,
+        "distinct_word_share": len(set(words)) * per_word,
+        "distinct_line_share": len(set(lines)) * per_line,
+        "short_word_share": sum(len(word.encode()) <= 3 for word in words) * per_word,
+        "capital_share": len(regex.findall(r"\p{Lu}", text)) * per_char,
+        "digit_share": len(re.findall("[0-9]", text)) * per_char,
+        "symbol_share": len(regex.findall(r"[!#$%&*+/<=>@\\^_{|}~\p{So}]", text)) * per_char,
+        "sentence_ends_per_word": text.count(".") * per_word,
+        "finished_line_share": sum(line.endswith(".") for line in lines) * per_line,
+    }
+
+
+def test_a_fitted_model_scores_as_its_rules_do_in_plain_python(spark):
+    docs, labels = (queries.read_table(spark, data_folder("sf0.01"), table) for table in ("documents", "labels"))
+    model = quality.fit(docs, labels)
+    texts = docs.select("doc_id", "text").union(documents(spark, ODD_TEXTS))
+    assert model.weights
+    for row in quality.with_statistics(quality.score(texts, model)).collect():
+        assert row.statistics.asDict() == pytest.approx(plain_statistics(row.text or ""))
+        margin = model.intercept
+        for rule, weight in model.weights.items():
+            margin += weight * all((row.statistics[part.statistic] > part.threshold) == part.above for part in rule)
+        assert row.quality_score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
 def test_a_planted_conjunction_is_found_with_few_rules():
     values = np.random.default_rng(5).random((3000, len(quality.STATISTICS)))
     labels = ((values[:, 0] > 0.5) & (values[:, 3] <= 0.3)).astype(float)

@@ -51,3 +51,9 @@ def test_the_query_reads_every_document_back(spark):
     for row in rows:
         sizes[row.shard] += row.text_bytes
     assert len(sizes) > 1 and max(sizes.values()) <= sharding.SHARD_BYTES
+
+
+def test_a_very_long_text_gets_a_shard_of_its_own(spark):
+    docs = documents(spark, ["long " * 1_000_000, *["short"] * 50])
+    rows = sharding.assign_shards(docs, max_bytes=100).select("doc_id", "shard_rows", "shard_bytes").collect()
+    assert len(rows) == 51 and [tuple(row) for row in rows if row.shard_bytes > 100] == [(0, 1, 5_000_000)]
