@@ -176,7 +176,8 @@ def _commit(spark: SparkSession, folder: str, fill: Fill, earlier: Record | None
         "data": [*earlier["data"], name] if earlier and append else [name],
     }
     # Where creating a file fails if it exists, that also settles a race that comes after this check.
-    if _newest(spark, folder) != (earlier, number):
+    newest, next_number = _newest(spark, folder)
+    if next_number != number or (newest and newest["version_no"] >= record["version_no"]):
         raise FileExistsError(f"could not publish {folder}, because another run has done so meanwhile")
     write_json(spark, f"{folder}/{COMMITS}/{number}", record)
     return record
