@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keepline.llm.workers import bound_batches, flat_bytes, offsets_of, ranges
+from keepline.llm.workers import bound_batches, flat_bytes, offsets_of, ranges, release_memory
 
 SET_TYPE = "struct<digest: struct<high: long, low: long>, n: int, shingles: array<long>>"
 BITMAP_WORDS = 32
@@ -125,6 +125,7 @@ def count_private_shingles(texts: DataFrame, width: int, share: float, total_shi
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             shingles, offsets = _flattened(shingle_sets(batch[0], width))
             counted = shingles <= limit
             if not counted.any():
@@ -139,6 +140,7 @@ def count_private_shingles(texts: DataFrame, width: int, share: float, total_shi
             yield pa.record_batch({"bucket": numbers, **packed})
 
     def gather(bucket: pa.Table) -> pa.Table:
+        release_memory()
         shingles, owners = (flat_bytes(bucket[name].combine_chunks())[0] for name in ("shingles", "owners"))
         _, sole = _sole_owners(shingles.view(np.uint32), owners.view(np.int64))
         owners, counts = np.unique(sole[sole != _SHARED], return_counts=True)

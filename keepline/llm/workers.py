@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 import sys
 from collections.abc import Callable, Iterator
 
@@ -27,12 +29,21 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would each keep their largest need."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """Make a column function of one that maps Arrow arrays to an Arrow array of the same length."""
     bound_batches(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+        result = function(*columns)
+        release_memory()
+        return result
 
     # The mark keeps the optimiser from copying the call into filters and running it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()
