@@ -28,16 +28,26 @@ from keepline.llm import (
     warc,
 )
 from keepline.llm.tables import held_out
-from keepline.session import scratch_folder
+from keepline.session import cores, scratch_folder
 
 QUERY_VECTOR_STEP = 20
 
+_CORE_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of a folder's tables."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's documents. Some megabytes in a few row groups would leave most cores idle, so they are dealt out."""
+    docs = read_table(spark, data_dir, "documents")
+    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    few_splits = len(docs._jdf.inputFiles()) < cores(spark) and _CORE_BYTES < size < _CORE_BYTES * cores(spark)
+    return docs.repartition(cores(spark)) if few_splits else docs
+
+
 def count_through_edits(docs: DataFrame, edits: Column) -> DataFrame:
     """Every document's tokens as it is and after its ``edits``, and the characters that these had encoded again."""
     tokenizer = bpe.Tokenizer.load()
@@ -56,14 +66,14 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language and its probability, learned without the held-out third."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     identified = language.identify(docs, language.fit(docs.where(~held_out())))
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of good quality, learned without the labels of the held-out third."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = quality.fit(docs, read_table(spark, data_dir, "labels").where(~held_out()))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return quality.score(docs, model, out="score").select("doc_id", held_out().alias("held_out"), "score", predicted)
@@ -89,7 +99,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; returns the number of ids and digests of the ids and the decoded bytes."""
     tokenizer = bpe.Tokenizer.load()
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return bpe.encode_and_decode(docs, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -100,12 +110,12 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of five-word shingles, and its group at a Jaccard similarity of 0.75."""
-    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return jaccard.near_duplicate_groups(read_documents(spark, data_dir))
 
 
 def flag_benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, with the item that it overlaps most."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     overlaps = decontamination.find_overlaps(docs, read_table(spark, data_dir, "benchmark"))
     flagged = decontamination.flag_contaminated(docs, overlaps)
     return flagged.select("doc_id", "contaminated", "n_items", "item_id", "matched_words")
@@ -113,7 +123,7 @@ def flag_benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and digest of base spans, and all its spans as ``kind:start:end`` with their number."""
-    detected = pii.detect(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    detected = pii.detect(read_documents(spark, data_dir).select("doc_id", "text"))
     base = F.filter("pii_spans", lambda span: span["base"])
 
     def listed(spans: Column) -> Column:
@@ -155,7 +165,7 @@ def summarize_formatted(turns: DataFrame) -> DataFrame:
 
 def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language and source, its distance from every other source and its 50 most distinctive terms."""
-    counts = divergence.count_terms(read_table(spark, data_dir, "documents"))
+    counts = divergence.count_terms(read_documents(spark, data_dir))
     pairs = divergence.source_distances(counts).select("lang", "source", F.lit("pair"), "other", "distance", "rank")
     terms = divergence.distinctive_terms(counts).select("lang", "source", F.lit("term"), "term", "excess", "rank")
     return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
