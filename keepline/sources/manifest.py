@@ -41,8 +41,8 @@ def describe(binary_files: DataFrame) -> DataFrame:
 
 
 def files_of(table: DataFrame) -> DataFrame:
-    """The same for the files that any table is read from."""
+    """A ``binaryFile`` scan of the files that any table is read from."""
     # The paths are those of files that exist, so brackets and stars in them aren't patterns.
     reader = table.sparkSession.read.format("binaryFile").option("__globPaths__", False)
     paths = file_paths(table).select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
-    return describe(DataFrame(reader._jreader.load(jvm_texts(paths).collect()), table.sparkSession))
+    return DataFrame(reader._jreader.load(jvm_texts(paths).collect()), table.sparkSession)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from keepline.functions.columns import column
 from keepline.sources import files, manifest
 
+_PUBLISHED = f"/{files.VERSIONS}/[0-9a-f]{{32}}/"
+
 
 def rows_digest(df: DataFrame) -> Column:
     """An aggregate that changes with any value of a table, but not with the order or partitioning of its rows."""
@@ -30,10 +32,13 @@ def version_of_files(df: DataFrame) -> str:
     It doesn't notice filters on the table. A table without files is known by its rows. The files of a published
     version never change, so their paths are enough.
     """
-    columns = F.lit(df.schema.simpleString())
-    paths = manifest.file_paths(df).withColumn("columns", columns)
-    published = F.bool_and(F.col("path").rlike(f"/{files.VERSIONS}/[0-9a-f]{{32}}/"))
-    all_published, version = paths.agg(published, rows_digest(paths)).first()
-    if all_published is None:
+    listed = df._jdf.inputFiles()
+    if len(listed) == 0:
         return version_of_rows(df)
-    return version if all_published else version_of_rows(manifest.files_of(df).withColumn("columns", columns))
+    table = F.lit(f"{len(listed)} files of {df.schema.simpleString()}").alias("table")
+    if re.search(_PUBLISHED, listed[0]):
+        paths = manifest.file_paths(df).select("path", table)
+        all_published, version = paths.agg(F.bool_and(F.col("path").rlike(_PUBLISHED)), rows_digest(paths)).first()
+        if all_published:
+            return version
+    return version_of_rows(manifest.files_of(df).select("path", "length", "modificationTime", table))

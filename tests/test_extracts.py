@@ -84,7 +84,7 @@ def test_paths_stay_out_of_python_and_out_of_the_plan(spark, tmp_path, monkeypat
     listing = read_listing(spark, str(tmp_path))
     described = sorted(manifest.describe(listing).collect())
     assert [row.size for row in described] == list(sizes.values())
-    assert sorted(manifest.files_of(listing).collect()) == described
+    assert sorted(manifest.describe(manifest.files_of(listing)).collect()) == described
     assert manifest.file_paths(listing).rdd.getNumPartitions() == 3
     assert "LocalTableScan" not in plan_of(Uploads.from_folder(spark, str(tmp_path)).paths)
 
