@@ -31,6 +31,7 @@ NO_MERGE = np.iinfo(np.int32).max
 BUCKET_WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256)
 _MATRIX_CELLS = 1 << 17
 _PIECES_PER_STEP = 1 << 16
+_BYTES_PER_STEP = 1 << 20
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -241,8 +242,10 @@ def encode_and_decode(
     """:func:`encode` and then :func:`decode` in one Python call. Chaining the two keeps two workers per task alive."""
 
     def both_ways(texts: pa.Array) -> pa.Array:
-        ids = tokenizer.encode(texts.to_pylist())
-        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["ids", "bytes"])
+        rows = len(texts) * _BYTES_PER_STEP // max(texts.nbytes, 1) + 1
+        encoded = (tokenizer.encode(texts[step].to_pylist()) for step in slices(max(len(texts), 1), rows))
+        parts = [pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["ids", "bytes"]) for ids in encoded]
+        return pa.concat_arrays(parts)
 
     function = batch_function(docs.sparkSession, both_ways, "struct<ids: array<int>, bytes: binary>")
     [coded] = spare_names(docs, "coded", besides=[ids_col, bytes_col])
