@@ -97,7 +97,7 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
             "odd": ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2).cast("bigint"),
         }
     )
-    splits, any_odd = _survey(lines)
+    splits, any_odd = _count_splits(lines)
     counted = lines.withColumn("odd_so_far", _count_so_far("odd") if any_odd else F.lit(0))
     before = F.col("odd_so_far") + F.col("shift") - F.col("odd")
     starts_inside, ends_inside = before % 2 == 1, (before + F.col("odd")) % 2 == 1
@@ -116,7 +116,7 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     return whole.unionByName(pieces.agg(F.bool_or("first").alias("first"), joined.alias("record")).drop("record_no"))
 
 
-def _survey(lines: DataFrame) -> tuple[DataFrame, bool]:
+def _count_splits(lines: DataFrame) -> tuple[DataFrame, bool]:
     """A table of the splits, and whether any line is odd.
 
     A split's ``shift`` turns a count of the odd lines that its task has read into one of those in its file.
