@@ -24,7 +24,8 @@ _SEED_BYTES = 48
 _WORD_CHARS = r"\p{L}\p{M}\p{N}"
 # The blocks of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
 _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
-_WORD = f"[{_WORD_CHARS}&&[^{_UNSPACED}]]+|[{_WORD_CHARS}]"
+# Naming a to z first changes no match, but spares the commonest characters all the other tests.
+_WORD = f"[a-z[{_WORD_CHARS}&&[^{_UNSPACED}]]]+|[{_WORD_CHARS}]"
 
 
 @dataclass(frozen=True)
