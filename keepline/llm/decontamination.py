@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from keepline.llm.bloom import bloom_filter
 from keepline.llm.tables import Stored, join_by_row_key, row_key, store
 
+TILE_SEEDS = 64
+
 _SEED_BYTES = 48
 _WORD_CHARS = r"\p{L}\p{M}\p{N}"
 # The blocks of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
@@ -93,6 +95,27 @@ def _window(overlap: Overlap) -> Column:
     return F.least(F.size("words"), F.lit(overlap.window))
 
 
+def _hits(text_seeds: DataFrame, item_seeds: Stored) -> DataFrame:
+    """Join the corpus's seeds to the benchmark's.
+
+    Where that takes a shuffle, the places of a seed that many items share, as from a common instruction, are dealt
+    into tiles of about ``TILE_SEEDS``, and the corpus's seed goes to each tile. No shuffled row then stands for much
+    more work than another, so adaptive execution, which goes by bytes, also splits a seed that many documents share.
+    """
+    if item_seeds.is_small(_SEED_BYTES):
+        return text_seeds.join(item_seeds.for_join(row_bytes=_SEED_BYTES), "seed")
+    if may_hit := bloom_filter(item_seeds.df.select("seed"), item_seeds.rows):
+        text_seeds = text_seeds.where(may_hit(F.col("seed")))
+    counted = item_seeds.df.groupBy("seed").agg(F.ceil(F.count("*") / TILE_SEEDS).alias("tiles"))
+    shared, tiles = store(counted.where(F.col("tiles") > 1)), F.coalesce("tiles", F.lit(1))
+
+    def tiled(seeds: DataFrame, tile: Column) -> DataFrame:
+        return seeds.join(shared.for_join(row_bytes=_SEED_BYTES), "seed", "left").withColumn("tile", tile).drop("tiles")
+
+    dealt = tiled(item_seeds.df, F.pmod(F.xxhash64("item", "item_place"), tiles))
+    return tiled(text_seeds, F.explode(F.sequence(F.lit(0), tiles - 1))).join(dealt.hint("merge"), ["seed", "tile"])
+
+
 def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -125,11 +148,7 @@ def find_overlaps(
     def split(rows: DataFrame, *others: str) -> DataFrame:
         return rows.select(row_key("id", "text").alias("key"), _words("text").alias("words"), *others)
 
-    text_seeds = _seeds(split(texts), "key", dict.fromkeys(wanted, F.lit(True)))
-    may_hit = None if item_seeds.is_small(_SEED_BYTES) else bloom_filter(item_seeds.df.select("seed"), item_seeds.rows)
-    if may_hit:
-        text_seeds = text_seeds.where(may_hit(F.col("seed")))
-    hits = text_seeds.join(item_seeds.for_join(row_bytes=_SEED_BYTES), "seed")
+    hits = _hits(_seeds(split(texts), "key", dict.fromkeys(wanted, F.lit(True))), item_seeds)
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     aligned = hits.groupBy("key", "item", shift)
     aligned = aligned.agg(F.min("item_place").alias("first"), F.max("item_place").alias("last"))

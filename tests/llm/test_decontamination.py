@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keepline.llm import decontamination, tables
-from keepline.session import small_table
+from keepline.session import settings, small_table
 from tests.llm.support import ODD_TEXTS, documents, runs_python, words
 
 ITEMS = "item_id long, text string"
@@ -75,6 +75,28 @@ def test_short_and_unspaced_items_and_a_tie_between_items(spark):
     assert items_found(decontamination.Overlap(min_words=2)) == [5, None, None, 4, 6]
 
 
+def test_items_that_share_an_instruction_are_all_found_through_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", 4_000)
+    monkeypatch.setattr(decontamination, "TILE_SEEDS", 4)
+    rng = random.Random(13)
+    instruction = words(rng, 15)
+    items = [" ".join(instruction + words(rng, 10)) for _ in range(50)]
+    docs = documents(spark, [" ".join(instruction), " ".join(instruction[:10]), items[7]])
+    overlaps = decontamination.find_overlaps(docs, small_table(spark, enumerate(items), ITEMS))
+    found = sorted((row.key.id, row.item_id) for row in overlaps.collect())
+    assert found == [(doc_id, item_id) for doc_id in (0, 2) for item_id in range(50)]
+
+
+def test_the_hits_of_one_shared_seed_are_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", 4_000)
+    item_seeds = tables.store(spark.range(20_000).selectExpr("id item", "0 item_place", "7L seed"))
+    text_seeds = tables.store(spark.range(10).selectExpr("id key", "7L seed")).df
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        hits = decontamination._hits(text_seeds, item_seeds)
+        per_task = [rows for _, rows in hits.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200_000 and max(per_task) < 50_000
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         decontamination.Overlap(masks=("111111",))
