@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.operators.ordered import accumulate
@@ -39,7 +39,17 @@ def number_versions(records: DataFrame, compared: Sequence[str] = PROCESSED_COLU
     return backward.select(*records.columns, *dated)
 
 
+def _valid_at(moment: Column) -> Column:
+    started, ended = F.col("valid_from"), F.col("valid_to")
+    return (started.isNull() | (started <= moment)) & (ended.isNull() | (ended > moment))
+
+
 def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     """Each customer's version that was valid at a moment. Those who first appear later have none."""
-    started, ended = F.col("valid_from"), F.col("valid_to")
-    return versions.where((started.isNull() | (started <= F.lit(moment))) & (ended.isNull() | (ended > F.lit(moment))))
+    return versions.where(_valid_at(F.lit(moment)))
+
+
+def as_of_each(versions: DataFrame, moments: Sequence[datetime]) -> DataFrame:
+    """:func:`as_of` for several moments in one scan and without a shuffle, with the moment in the column ``as_of``."""
+    distinct = F.array(*map(F.lit, sorted(set(moments)))).cast("array<timestamp>")
+    return versions.withColumn("as_of", F.explode(F.filter(distinct, _valid_at)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.functions.text import read_double
-from keepline.operators import quality
+from keepline.operators import quality, timeline
 from keepline.operators.history import newest_records
 from keepline.plans import etl, ingest
 from keepline.plans.customer_history import CustomerHistory
@@ -24,6 +24,7 @@ from keepline.sources.uploads import Uploads
 RUN_TIMES = (datetime(2025, 5, 1, tzinfo=timezone.utc), datetime(2025, 9, 1, tzinfo=timezone.utc), None)
 # Updates are merged in two batches: those that landed before this time, then the rest.
 MID_YEAR = datetime(2025, 7, 1, tzinfo=timezone.utc)
+QUARTER_STARTS = tuple(datetime(2025, month, 1, tzinfo=timezone.utc) for month in (1, 4, 7, 10))
 
 
 def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +108,14 @@ def build_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.versions()
 
 
+def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every customer's history, and read from it the customer base at the start of each quarter of 2025."""
+    history = CustomerHistory(spark, scratch_folder(spark))
+    history.start(tables.raw_customers(spark, data_dir))
+    history.merge(tables.updates(spark, data_dir))
+    return timeline.as_of_each(history.versions(), QUARTER_STARTS).select("as_of", *PROCESSED_COLUMNS)
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per column what cleaning changes or silently loses."""
     return quality.cleaning_audit(tables.raw_customers(spark, data_dir))

@@ -92,6 +92,16 @@ SELECT {FIELDS}, tenure_group, (row_number() OVER in_time)::INTEGER AS version_n
 FROM starts WINDOW in_time AS (PARTITION BY customerid ORDER BY changed_at NULLS FIRST)
 """
 
+CUSTOMERS_AS_OF = f"""
+WITH records AS (
+    SELECT {FIELDS}, tenure_group, update_id, changed_at FROM {UPDATES} WHERE customerid <> ''
+    UNION ALL
+    SELECT {FIELDS}, tenure_group, NULL, NULL FROM {CUSTOMERS}),
+moments AS (SELECT ('2025-' || unnest(['01', '04', '07', '10']) || '-01 00:00:00+00')::TIMESTAMPTZ AS as_of)
+SELECT as_of, {FIELDS}, tenure_group FROM moments JOIN records ON coalesce(changed_at <= as_of, true)
+QUALIFY row_number() OVER (PARTITION BY as_of, customerid ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1
+"""
+
 _UNREADABLE = {
     "tenure": f"{whole_number('raw')} IS NULL",
     "totalcharges": f"{number('raw')} IS NULL",
