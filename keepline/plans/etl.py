@@ -14,7 +14,7 @@ from keepline.operators.history import as_first_records, clean_updates, newest_p
 from keepline.operators.quality import preview
 from keepline.schema import KEY, PROCESSED_SCHEMA
 from keepline.sources import files
-from keepline.sources.lake import scan_table, write_counted
+from keepline.sources.lake import read_parts, scan_table, write_counted
 from keepline.sources.merged_table import MergedTable
 from keepline.sources.versions import version_of_files, version_of_rows
 
@@ -43,7 +43,7 @@ def run_etl(spark: SparkSession, job_name: str, database: str, table: str, outpu
 
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that :func:`append_updates` has loaded, each with its ``run_no``, and every column that any run had."""
-    return spark.read.parquet(folder, mergeSchema=True)
+    return read_parts(spark, folder, "run_no")
 
 
 def append_updates(updates: DataFrame, folder: str, run_no: int) -> files.Record:
@@ -53,18 +53,18 @@ def append_updates(updates: DataFrame, folder: str, run_no: int) -> files.Record
     can hide an update. Repeating a finished run does nothing; offering it new updates is an error.
     """
     spark, partition = updates.sparkSession, f"{folder}/run_no={run_no}"
-    runs, fresh = files.numbered_children(spark, folder, "run_no="), updates.drop("note")
+    runs, fresh = files.published_parts(spark, folder, "run_no="), updates.drop("note")
     if runs:
-        fresh = fresh.join(spark.read.schema("update_id bigint").parquet(folder), "update_id", "left_anti")
+        fresh = fresh.join(spark.read.schema("update_id bigint").parquet(*runs.values()), "update_id", "left_anti")
     if run_no in runs and not fresh.isEmpty():
-        raise FileExistsError(f"{partition} is finished; load the new updates as run {runs[-1] + 1}")
+        raise FileExistsError(f"{partition} is finished; load the new updates as run {max(runs) + 1}")
 
     def fill(staging: str) -> files.Record:
-        if runs and runs[-1] > run_no:
+        if runs and max(runs) > run_no:
             raise ValueError(f"{folder} already holds a run later than {run_no}")
         return {"rows": write_counted(clean_customers(fresh.distinct()), staging)}
 
-    return files.add_part(spark, partition, fill)
+    return files.publish(spark, partition, fill)
 
 
 def landed_before(updates: DataFrame, cutoff: datetime | None) -> DataFrame:
@@ -92,10 +92,15 @@ def upsert_customers(updates: DataFrame, folder: str, batch_no: int) -> None:
     """
     spark, made_from = updates.sparkSession, {"updates": version_of_rows(updates)}
     nameless = updates.where(non_blank(F.col(KEY)).isNull())
-    files.add_part(spark, f"{folder}/quarantine/batch_no={batch_no}", nameless.write.parquet, made_from)
+    files.publish(spark, f"{folder}/quarantine/batch_no={batch_no}", nameless.write.parquet, made_from)
     current_customers(spark, folder).merge(clean_updates(updates), batch_no, made_from)
 
 
+def read_quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """The updates without an id that :func:`upsert_customers` has set aside, each with its ``batch_no``."""
+    return read_parts(spark, f"{folder}/quarantine", "batch_no")
+
+
 def as_processed_folder(spark: SparkSession, folder: str) -> str:
     """A processed layer of customers: ``folder`` itself, or a snapshot if it holds :func:`current_customers`.
 

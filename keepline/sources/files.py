@@ -23,7 +23,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 VERSIONS, COMMITS = "_versions", "_commits"
-PART_RECORD_FILE = "_COMPLETE.json"
 ERROR_IF_EXISTS, APPEND, OVERWRITE = "errorifexists", "append", "overwrite"
 
 Record = dict[str, Any]
@@ -229,27 +228,7 @@ def _require_origin(folder: str, earlier: Record | None, made_from: Mapping[str,
     return made_from
 
 
-def read_part_record(spark: SparkSession, folder: str) -> Record | None:
-    """What :func:`add_part` recorded about a folder; None if it isn't there."""
-    path = f"{folder}/{PART_RECORD_FILE}"
-    return read_json(spark, path) if exists(spark, path) else None
-
-
-def add_part(spark: SparkSession, folder: str, fill: Fill, made_from: Mapping[str, Any] | None = None) -> Record:
-    """Create a plain folder that is never replaced, such as a table's partition, unless an earlier run did.
-
-    Readers find such parts by listing, with no pointer, so this alone needs storage that renames a folder atomically.
-    """
-    earlier = read_part_record(spark, folder)
-    made_from = _require_origin(folder, earlier, made_from)
-    if earlier:
-        return earlier
-    file_system, target = _locate(spark, folder)
-    if file_system.exists(target):
-        raise FileExistsError(f"{folder} exists but holds no finished result")
-    staging = f"{file_system.makeQualified(target).getParent().toString()}/_staging/{uuid.uuid4().hex}"
-    record = {**(fill(staging) or {}), "made_from": made_from}
-    write_json(spark, f"{staging}/{PART_RECORD_FILE}", record)
-    if file_system.exists(target) or not file_system.rename(_locate(spark, staging)[1], target):
-        raise FileExistsError(f"could not add {folder}; is another run writing it?")
-    return record
+def published_parts(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """Where the files of each published name ``folder/<prefix>n`` are, by rising n. Stopped runs have none."""
+    names = {number: f"{folder}/{prefix}{number}" for number in numbered_children(spark, folder, prefix)}
+    return {number: data_path(name, record) for number, name in names.items() if (record := read_record(spark, name))}

@@ -76,6 +76,17 @@ def read_published(spark: SparkSession, path: str, schema: StructType | str | No
     return spark.read.load(files.resolve(spark, path), "parquet", schema)
 
 
+def read_parts(spark: SparkSession, folder: str, by: str) -> DataFrame:
+    """Read the published names ``folder/<by>=n`` as one Parquet table, with every column that any of them has.
+
+    ``by`` is its partition column, so a filter on it leaves the other parts' rows unread.
+    """
+    parts = files.published_parts(spark, folder, f"{by}=")
+    if not parts:
+        raise FileNotFoundError(f"nothing has been published in {folder} yet")
+    return spark.read.option("basePath", folder).parquet(*parts.values(), mergeSchema=True)
+
+
 def read_processed(spark: SparkSession, path: str, version_no: int | None = None) -> DataFrame:
     """Read the processed layer as it is now, or as it was in an earlier version."""
     if version_no is None:

@@ -12,17 +12,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keepline.functions.columns import quoted
-from keepline.session import shuffle_partitions, small_table
+from keepline.functions.columns import column, quoted
+from keepline.session import checkpoint, settings, shuffle_partitions, small_table
 from keepline.sources import files
 from keepline.sources.lake import sql_text
 
 MAX_PARTS = 16
+LOOKUP_KEYS = 500
+# The least that Parquet must read to find one key in a sorted file.
+PAGE_ROWS = 1_000
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """One folder per batch, none of which ever changes, so a stop never damages the table.
+    """One published name per batch, none of which ever changes, so a stop never damages the table.
 
     ``combine`` reduces rows to one per key, and must not care how they were batched. Columns that a
     batch brings beyond ``schema`` join the table.
@@ -42,7 +45,7 @@ class MergedTable:
     key: str | None = None
 
     def path(self, batch_no: int) -> str:
-        """The folder that a batch writes."""
+        """The name that a batch publishes."""
         return f"{self.folder}/batch-{batch_no}"
 
     def newest(self) -> int | None:
@@ -52,8 +55,8 @@ class MergedTable:
         except json.JSONDecodeError:
             candidates = None
         if candidates is None:
-            return max(files.numbered_children(self.spark, self.folder, "batch-"), default=None)
-        return next((n for n in candidates if n is not None and files.exists(self.spark, self.path(n))), None)
+            candidates = reversed(files.numbered_children(self.spark, self.folder, "batch-"))
+        return next((n for n in candidates if n is not None and files.read_record(self.spark, self.path(n))), None)
 
     def read(self) -> DataFrame:
         """The table: one row per key."""
@@ -67,6 +70,19 @@ class MergedTable:
             found = self._state(found)["previous"]
         return self._rows(self._state(found))
 
+    def look_up(self, keys: DataFrame, batch_no: int) -> DataFrame:
+        """The :meth:`rows_before` a batch that have one of its keys.
+
+        Up to ``LOOKUP_KEYS`` keys are handed to Parquet, which then reads about one page per key and part, however
+        large the table is. More are joined to one scan of the table, which isn't shuffled.
+        """
+        stored, few = self.rows_before(batch_no), keys.select(column(self.key)).take(LOOKUP_KEYS + 1)
+        if len(few) > LOOKUP_KEYS:
+            return stored.join(keys, self.key, "left_semi")
+        # Above this threshold, Parquet would read all pages between the least key and the greatest.
+        with settings(self.spark, {"spark.sql.parquet.pushdown.inFilterThreshold": str(LOOKUP_KEYS)}):
+            return checkpoint(stored.where(column(self.key).isin([key for (key,) in few])))
+
     def merge(self, rows: DataFrame, batch_no: int, made_from: Mapping[str, Any] | None = None) -> None:
         """Merge a batch, unless one of that number already was. One that was made from something else is an error."""
 
@@ -77,7 +93,7 @@ class MergedTable:
             state = self._state(previous)
             known = StructType.fromJson(state["schema"])
             schema = StructType([*known, *(f for f in rows.schema.toNullable() if f.name not in known.names)])
-            fresh, own = rows.to(schema), f"batch-{batch_no}"
+            fresh, own = rows.to(schema), staging.removeprefix(f"{files.qualified(self.spark, self.folder)}/")
             if self.key is None:
                 whole = self.combine(self._rows(state).unionByName(fresh, allowMissingColumns=True))
                 whole.to(schema).write.parquet(staging)
@@ -91,9 +107,9 @@ class MergedTable:
                 self._write_buckets(changes, f"{staging}/changes", buckets)
                 parts = [*parts, f"{own}/changes"]
             files.write_json(self.spark, self._hint, [batch_no, previous], overwrite=True)
-            return {**state, "parts": parts, "schema": schema.jsonValue(), "previous": previous}
+            return {"parts": parts, "schema": schema.jsonValue(), "buckets": state["buckets"], "previous": previous}
 
-        files.add_part(self.spark, self.path(batch_no), fill, made_from)
+        files.publish(self.spark, self.path(batch_no), fill, made_from)
 
     @property
     def _hint(self) -> str:
@@ -101,7 +117,7 @@ class MergedTable:
 
     def _state(self, batch_no: int | None) -> files.Record:
         if batch_no is not None:
-            return files.read_part_record(self.spark, self.path(batch_no))
+            return files.read_record(self.spark, self.path(batch_no))
         schema = StructType.fromDDL(self.schema).jsonValue()
         return {"parts": [], "schema": schema, "buckets": shuffle_partitions(self.spark)}
 
@@ -115,8 +131,9 @@ class MergedTable:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def _write_buckets(self, rows: DataFrame, path: str, buckets: int) -> None:
+        writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).bucketBy(buckets, self.key)
         with self._table_name() as name:
-            rows.write.bucketBy(buckets, self.key).saveAsTable(name, "parquet", path=files.qualified(self.spark, path))
+            writer.sortBy(self.key).saveAsTable(name, "parquet", path=files.qualified(self.spark, path))
 
     def _rows(self, state: files.Record) -> DataFrame:
         schema = StructType.fromJson(state["schema"])

@@ -17,6 +17,7 @@ from keepline.operators.history import clean_updates, newest_per_customer
 from keepline.schema import CHURN, CUSTOMER_COLUMNS, KEY, PROCESSED_SCHEMA, UPDATE_ORDER, UPDATE_SCHEMA
 from keepline.session import side_by_side
 from keepline.sources import files
+from keepline.sources.lake import read_parts
 from keepline.sources.merged_table import MergedTable
 from keepline.streaming.runtime import append_to_parquet, for_each_batch, once_per, read_arrivals
 
@@ -93,7 +94,7 @@ def start_current_churn(updates: DataFrame, folder: str, every: str | None = Non
         customers = MergedTable(spark, f"{folder}/customers", _STATE_SCHEMA, newest_per_customer, KEY)
         arrived = newest_per_customer(batch).persist()
         try:
-            former = newest_per_customer(customers.rows_before(batch_no).join(arrived, KEY, "left_semi"))
+            former = newest_per_customer(customers.look_up(arrived, batch_no))
             present = newest_per_customer(former.unionByName(arrived))
             signed = former.withColumn("sign", F.lit(-1)).unionByName(present.withColumn("sign", F.lit(1)))
             change = signed.select(*_GROUP, *_counted(churn_label(), F.col("sign"), "customers"))
@@ -118,6 +119,11 @@ def weekly_churn(spark: SparkSession, folder: str) -> MergedTable:
     )
 
 
+def read_late(spark: SparkSession, folder: str) -> DataFrame:
+    """The updates that :func:`start_weekly_churn` has set aside, each with its ``batch_no``."""
+    return read_parts(spark, f"{folder}/late", "batch_no")
+
+
 def start_weekly_churn(
     updates: DataFrame, folder: str, every: str | None = None, allowed_delay: timedelta = ALLOWED_DELAY
 ) -> StreamingQuery:
@@ -140,7 +146,7 @@ def start_weekly_churn(
         side_by_side(
             batch.sparkSession,
             [
-                lambda: files.add_part(batch.sparkSession, set_aside, batch.where(late).write.parquet),
+                lambda: files.publish(batch.sparkSession, set_aside, batch.where(late).write.parquet),
                 lambda: weekly_churn(batch.sparkSession, folder).merge(counts, batch_no),
             ],
         )

@@ -82,7 +82,7 @@ def stopped_before_publishing(folder_suffix: str) -> Iterator[None]:
 
         return publish(spark, folder, fill_then_stop if folder.endswith(folder_suffix) else fill, *inputs, **named)
 
-    ways = {name: partial(stopping, getattr(files, name)) for name in ("publish", "commit", "add_part")}
+    ways = {name: partial(stopping, getattr(files, name)) for name in ("publish", "commit")}
     with mock.patch.multiple(files, **ways), pytest.raises(Exception, match=folder_suffix):
         yield
 

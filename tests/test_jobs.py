@@ -62,6 +62,7 @@ def test_incremental_runs_append_only_what_is_new(spark, tmp_path):
     assert run(2, *first) == 0
     with stopped_before_publishing("run_no=3"):
         run(3, *first, update(3, 10), update(4, 11))
+    assert etl.read_appended(spark, str(tmp_path)).count() == 2
     for _ in range(2):
         assert run(3, *first, update(3, 10), update(4, 11)) == 2
     assert run(4, *first, update(5, -50)) == 1
@@ -87,7 +88,7 @@ def test_upserts_survive_stops_replays_and_any_batching(spark, odd, odd_dir, tmp
     for batch_no in (1, 2, 2, 3):
         etl.upsert_customers(batches[batch_no - 1], folder, batch_no)
     without_id = sum(not (update["customerid"] or "").strip() for update in updates)
-    assert spark.read.parquet(f"{folder}/quarantine").count() == without_id
+    assert etl.read_quarantined(spark, folder).count() == without_id
     etl.upsert_customers(batches[3], folder, 4)
     expected = duckdb_rows(lake_sql.UPSERT_PROCESSED_CUSTOMERS, odd_dir)
     assert_same_rows(current(), expected)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from functools import partial
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -10,7 +11,7 @@ from keepline.session import shared_folder, small_table
 from keepline.sources import files, lake, merged_table
 from keepline.sources.channels import read_training_csv, write_training_csv
 from keepline.sources.merged_table import MergedTable
-from tests.support import file_times, plan_of
+from tests.support import file_times, plan_of, stopped_before_publishing
 
 
 def test_a_folder_is_never_stale_and_never_taken_over(spark, tmp_path):
@@ -83,7 +84,7 @@ def test_a_batch_stores_only_its_changes_and_reading_never_shuffles(spark, tmp_p
     for batch_no, changed in enumerate([4000, 10, 3500, 20]):
         for _ in range(2):
             table.merge(spark.range(changed).selectExpr("id", f"{batch_no} AS version"), batch_no)
-        assert spark.read.parquet(f"{table.path(batch_no)}/changes").count() == changed
+        assert lake.read_published(spark, f"{table.path(batch_no)}/changes").count() == changed
         assert "Exchange" not in plan_of(table.read())
         versions = [row.version for row in table.read().collect()]
         assert (len(versions), versions.count(batch_no)) == (4000, changed)
@@ -92,15 +93,34 @@ def test_a_batch_stores_only_its_changes_and_reading_never_shuffles(spark, tmp_p
     assert table.rows_before(1).where("version > 0").isEmpty()
 
 
-def test_the_newest_batch_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
+def test_a_few_keys_are_looked_up_without_reading_the_table(spark, tmp_path):
+    def customers(count: int, step: int, version: int):
+        return spark.range(0, count * step, step).selectExpr("'C' || id AS id", f"{version} AS version")
+
+    newest = partial(latest, keys=["id"], order=["version"])
+    table = MergedTable(spark, str(tmp_path), "id string, version int", newest, "id")
+    table.merge(customers(1_000_000, 1, 0), 0)
+    table.merge(customers(5, 50_000, 1), 1)
+    with mock.patch.object(merged_table, "checkpoint", wraps=merged_table.checkpoint) as read:
+        found = table.look_up(customers(21, 50_000, 2), 2)
+    assert sorted(found.collect()) == sorted(customers(20, 50_000, 0).union(customers(5, 50_000, 1)).collect())
+    scan = read.call_args.args[0]._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 25 <= scan.metrics().apply("numOutputRows").value() < 200_000
+    for count in (0, merged_table.LOOKUP_KEYS, merged_table.LOOKUP_KEYS + 1):
+        assert sorted(table.look_up(customers(count, 7, 1), 1).collect()) == sorted(customers(count, 7, 0).collect())
+
+
+def test_the_newest_batch_is_found_without_listing_the_others(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
     table.merge(spark.range(1), 1)
-    with monkeypatch.context() as patch:
-        patch.delattr(files, "numbered_children")
+    with mock.patch.object(files, "numbered_children", wraps=files.numbered_children) as listed:
         table.merge(spark.range(2), 2)
         # What a stop between writing the hint and publishing batch 3 would leave.
         files.write_json(spark, f"{tmp_path}/_NEWEST.json", [3, 2], overwrite=True)
         assert (table.newest(), table.read().count()) == (2, 2)
+    assert all(call.args[1].endswith(files.COMMITS) for call in listed.call_args_list)
+    with stopped_before_publishing("batch-3"):
+        table.merge(spark.range(3), 3)
     (tmp_path / "._NEWEST.json.crc").unlink()
     (tmp_path / "_NEWEST.json").write_text("")
     assert table.newest() == 2

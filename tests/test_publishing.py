@@ -13,7 +13,7 @@ from keepline.sources import files, lake
 from keepline.sources.channels import read_training_csv, write_training_csv
 from keepline.sources.raw_layer import RawLayer
 from keepline.sources.uploads import Uploads
-from tests.support import Stopped, file_times, frame, stopped_before_publishing
+from tests.support import Stopped, file_times, frame, plan_of, stopped_before_publishing
 
 
 def ids(df) -> list[int]:
@@ -128,6 +128,19 @@ def test_the_last_of_many_names_is_found_by_opening_few(spark, tmp_path):
         assert files.last_published(spark, f"{tmp_path}/load-") == 20 and opened.call_count < 10
 
 
+def test_numbered_parts_show_only_what_was_published(spark, tmp_path):
+    folder = f"file:{tmp_path}/the parts"
+    with stopped_before_publishing("day=2"):
+        lake.write_processed(spark.range(9), f"{folder}/day=2")
+    with pytest.raises(FileNotFoundError, match="nothing has been published"):
+        lake.read_parts(spark, folder, "day")
+    lake.write_processed(spark.range(1), f"{folder}/day=2")
+    lake.write_processed(spark.range(1).selectExpr("id", "'x' note"), f"{folder}/day=10")
+    parts = lake.read_parts(spark, folder, "day")
+    assert sorted(parts.select("day", "id", "note").collect()) == [(2, 0, None), (10, 0, "x")]
+    assert "PartitionFilters: [isnotnull(day" in plan_of(parts.where("day = 10"))
+
+
 def test_a_table_follows_new_versions_and_columns_without_being_dropped(spark, tmp_path, database, statements):
     def shown(df) -> list:
         lake.write_processed(df, str(tmp_path / "layer"), "overwrite")

@@ -109,7 +109,7 @@ def test_late_updates_are_set_aside_whole_and_once(spark, odd, odd_dir, tmp_path
         for u in odd["customer_updates"]
         if (u["landed_at"] - u["changed_at"]).total_seconds() > 168 * 3600
     }
-    assert_same_rows(rows(spark.read.parquet(str(tmp_path / "late")).drop("batch_no")), list(late.values()))
+    assert_same_rows(rows(updates.read_late(spark, str(tmp_path)).drop("batch_no")), list(late.values()))
 
 
 def test_real_csv_files_are_ingested_as_they_land(spark, tmp_path):
