@@ -43,28 +43,34 @@ def run_etl(spark: SparkSession, job_name: str, database: str, table: str, outpu
 
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that :func:`append_updates` has loaded, each with its ``run_no``, and every column that any run had."""
-    return read_parts(spark, folder, "run_no")
+    return spark.read.parquet(files.resolve(spark, folder), mergeSchema=True)
 
 
 def append_updates(updates: DataFrame, folder: str, run_no: int) -> files.Record:
-    """Clean and append the updates that no earlier run loaded, as the partition ``run_no``.
+    """Clean the updates that no earlier run loaded, and append them with their ``run_no`` to a published name.
 
     Every offered id is compared with the stored ids, of which only that column is read, so no timestamp
-    can hide an update. Repeating a finished run does nothing; offering it new updates is an error.
+    can hide an update. Repeating a finished run does nothing; offering it new updates is an error. Of two runs
+    that overlap, the second to finish fails, so no update is loaded by both.
     """
-    spark, partition = updates.sparkSession, f"{folder}/run_no={run_no}"
-    runs, fresh = files.published_parts(spark, folder, "run_no="), updates.drop("note")
-    if runs:
-        fresh = fresh.join(spark.read.schema("update_id bigint").parquet(*runs.values()), "update_id", "left_anti")
-    if run_no in runs and not fresh.isEmpty():
-        raise FileExistsError(f"{partition} is finished; load the new updates as run {max(runs) + 1}")
+    spark, fresh, runs = updates.sparkSession, updates.drop("note"), []
+    if state := files.read_record(spark, folder):
+        loaded = spark.read.schema("update_id bigint").parquet(files.data_path(folder, state))
+        fresh, runs = fresh.join(loaded, "update_id", "left_anti"), state["runs"]
+    if run_no in runs:
+        if not fresh.isEmpty():
+            raise FileExistsError(f"run {run_no} of {folder} is finished; load the new updates as run {runs[-1] + 1}")
+        return files.read_record(spark, folder, version_no=runs.index(run_no) + 1)
+    if runs and runs[-1] > run_no:
+        raise ValueError(f"{folder} already holds a run later than {run_no}")
 
     def fill(staging: str) -> files.Record:
-        if runs and max(runs) > run_no:
-            raise ValueError(f"{folder} already holds a run later than {run_no}")
-        return {"rows": write_counted(clean_customers(fresh.distinct()), staging)}
+        numbered = clean_customers(fresh.distinct()).withColumn("run_no", F.lit(run_no))
+        return {"rows": write_counted(numbered, staging), "runs": [*runs, run_no]}
 
-    return files.publish(spark, partition, fill)
+    if state is None:
+        return files.commit(spark, folder, fill)
+    return files.commit(spark, folder, fill, files.APPEND, after=state["version_no"])
 
 
 def landed_before(updates: DataFrame, cutoff: datetime | None) -> DataFrame:

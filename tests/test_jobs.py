@@ -6,6 +6,7 @@ import json
 import math
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -58,9 +59,9 @@ def test_incremental_runs_append_only_what_is_new(spark, tmp_path):
 
     first = [update(1, 0), update(2, 10), update(2, 10)]
     assert run(1, *first) == 2
-    untouched = file_times(tmp_path / "run_no=1")
+    untouched = file_times(tmp_path)
     assert run(2, *first) == 0
-    with stopped_before_publishing("run_no=3"):
+    with stopped_before_publishing(tmp_path.name):
         run(3, *first, update(3, 10), update(4, 11))
     assert etl.read_appended(spark, str(tmp_path)).count() == 2
     for _ in range(2):
@@ -69,7 +70,26 @@ def test_incremental_runs_append_only_what_is_new(spark, tmp_path):
     assert sorted(etl.read_appended(spark, str(tmp_path)).select("update_id", "run_no").collect()) == [
         (1, 1), (2, 1), (3, 3), (4, 3), (5, 4)
     ]
-    assert file_times(tmp_path / "run_no=1") == untouched
+    assert untouched and untouched.items() <= file_times(tmp_path).items()
+
+
+def test_overlapping_runs_load_an_update_once_and_the_result_is_a_processed_layer(spark, tmp_path, database):
+    folder, write_counted = str(tmp_path / "appended"), etl.write_counted
+
+    def run(run_no: int, *ids: int) -> None:
+        etl.append_updates(frame(spark, "customer_updates", [{"update_id": n} for n in ids]), folder, run_no)
+
+    def overtaken(df, staging: str) -> int:
+        with mock.patch.object(etl, "write_counted", write_counted):
+            run(2, 1, 2)
+        return write_counted(df, staging)
+
+    run(1, 1)
+    with mock.patch.object(etl, "write_counted", overtaken), pytest.raises(FileExistsError, match="another run"):
+        run(3, 1, 2, 3)
+    run(3, 1, 2, 3)
+    for layer in (read_processed(spark, folder), spark.table(register_table(spark, database, "appended", folder))):
+        assert sorted(layer.select("update_id", "run_no").collect()) == [(1, 1), (2, 2), (3, 3)]
 
 
 def test_upserts_survive_stops_replays_and_any_batching(spark, odd, odd_dir, tmp_path):
