@@ -1,4 +1,4 @@
-"""The churn classifier: gradient-boosted trees with logistic loss, fitted by Spark MLlib."""
+"""The churn classifier: gradient-boosted trees with logistic loss, as a Spark MLlib model."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keepline.functions.columns import evaluated_once, unused_names
 from keepline.functions.measures import clip
+from keepline.models.binned_boosting import fit_binned
 from keepline.models.stored_trees import StoredTrees
 from keepline.models.training_rows import TrainingRows, keep_inputs, tasks_for
 from keepline.operators.features import FeatureList, number_or_null
@@ -31,6 +32,9 @@ EVEN_ODDS = 0.5
 # Stands in for a missing number. The midpoint of two such values is still finite.
 _EXTREME = 1e300
 
+# From this many rows, the work per row outweighs the cost of starting Python tasks for every tree level.
+BINNED_FROM_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -40,6 +44,9 @@ class Boosting:
     are spread over a number of ``tasks`` that by default grows with them; a fit is repeatable for any one number.
     ``cache_node_ids`` keeps each row's node between tree levels instead of walking down from the root again. It
     never changes the result, and is off because at the standard depths the caching costs more than the walk.
+
+    From ``BINNED_FROM_ROWS`` rows, :mod:`keepline.models.binned_boosting` grows the trees by the same rules. It draws
+    rows and columns by lots of its own, and then neither ``tasks`` nor ``cache_node_ids`` changes the result.
     """
 
     rounds: int = 100
@@ -147,7 +154,11 @@ def _fit(prepared: DataFrame, vector: str, features: FeatureList, settings: Boos
         minInstancesPerNode=settings.min_leaf_rows,
         cacheNodeIds=settings.cache_node_ids,
     )
-    trees = learner.fit(rows.laid_out(settings.tasks or tasks_for(rows.total, len(useful)), inputs))
+    trees = None
+    if rows.total >= BINNED_FROM_ROWS:
+        trees = fit_binned(rows, features, useful, learner, _EXTREME, settings.tasks)
+    if trees is None:
+        trees = learner.fit(rows.laid_out(settings.tasks or tasks_for(rows.total, len(useful)), inputs))
     return ChurnModel(features, settings, trees, rows.total, inputs)
 
 

@@ -59,11 +59,15 @@ class TrainingRows:
     def of(cls, rows: DataFrame, at_most: int | None = None) -> TrainingRows:
         """Read rows of ``label`` and ``input`` once. About ``at_most`` of them are kept, chosen by their hash."""
         everything = cls._stored(rows.groupBy("label", "input").agg(F.count("*").alias("copies")))
-        if at_most is None or everything.total <= at_most:
-            return everything
+        return everything if at_most is None else everything.thinned(at_most)
+
+    def thinned(self, at_most: int) -> TrainingRows:
+        """About ``at_most`` of the rows, chosen by their hash."""
+        if self.total <= at_most:
+            return self
         luck = F.xxhash64(F.lit("kept"), "label", "input") / 2.0**64 + 0.5
-        kept = F.floor(F.col("copies") * (at_most / everything.total) + luck)
-        return cls._stored(everything.distinct.withColumn("copies", kept).where(F.col("copies") > 0))
+        kept = F.floor(F.col("copies") * (at_most / self.total) + luck)
+        return self._stored(self.distinct.withColumn("copies", kept).where(F.col("copies") > 0))
 
     @classmethod
     def _stored(cls, distinct: DataFrame) -> TrainingRows:
