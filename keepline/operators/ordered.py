@@ -51,7 +51,7 @@ def accumulate(
     if cuts:
         cut_rows = rows.sparkSession.range(1, numPartitions=1).select(F.inline(_constant(cuts, position_type)))
         carried = _carry(sliced, cut_rows, keys, sums, maxima)
-        result = _join_small(result, carried, [*keys, "_slice"], "left").withColumns(
+        result = join_small(result, carried, [*keys, "_slice"], "left").withColumns(
             {f"{c}_before": F.col(f"{c}_before") + F.coalesce(f"_earlier_{c}", F.lit(0)) for c in sums}
             | {f"{c}_total": F.coalesce(f"_whole_{c}", f"{c}_total") for c in sums}
             | {f"{c}_before": F.greatest(f"{c}_before", f"_earlier_{c}") for c in maxima}
@@ -59,6 +59,32 @@ def accumulate(
     return result.select(*df.columns, *[f"{c}_before" for c in (*sums, *maxima)], *[f"{c}_total" for c in sums])
 
 
+def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that a plain window can take, and those of the larger groups, or None without any.
+
+    Sizes are judged from a sample, so only the keys of large groups are stored and no row of ``df`` is shuffled.
+    """
+    limit = _slice_rows(df)
+    share = min(1.0, _SAMPLES_PER_SLICE / limit)
+    sizes = df.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large, count = checkpoint_counted(sizes.where(F.col("_rows") > share * limit).select(*keys))
+    if not count:
+        return df, None
+    return join_small(df, large, keys, "left_anti"), join_small(df, large, keys, "left_semi")
+
+
+def with_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which cuts the rows evenly along ``order`` and keeps ties together. Nothing is stored."""
+    position = F.struct(*order)
+    position_type = df.select(position).schema[0].dataType.toNullable()
+    cuts = _choose_cuts(df, df.count(), position)
+    return _number_slices(df.withColumn("_position", position.cast(position_type)), cuts, position_type)
+
+
+def _slice_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
+
+
 def _folds(window: Window, sums: Sequence[str], maxima: Sequence[str]) -> dict[str, Column]:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -69,8 +95,8 @@ def _folds(window: Window, sums: Sequence[str], maxima: Sequence[str]) -> dict[s
     )
 
 
-def _join_small(rows: DataFrame, small: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join, with null matching null, to a table of at most two rows per cut."""
+def join_small(rows: DataFrame, small: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join, with null matching null, to a table of at most about two rows per slice."""
     renamed = small.withColumnsRenamed({name: f"_cut_{name}" for name in on})
     return rows.join(F.broadcast(renamed), [F.col(name).eqNullSafe(F.col(f"_cut_{name}")) for name in on], how)
 
@@ -79,7 +105,7 @@ def _carry(
     sliced: DataFrame, cut_rows: DataFrame, keys: Sequence[str], sums: Sequence[str], maxima: Sequence[str]
 ) -> DataFrame:
     """Per slice of each group that a cut runs through, what the group's other slices hold."""
-    cut_through = _join_small(sliced, cut_rows.select(*keys), keys, "left_semi") if keys else sliced
+    cut_through = join_small(sliced, cut_rows.select(*keys), keys, "left_semi") if keys else sliced
     per_slice = cut_through.groupBy(*keys, "_slice").agg(
         *[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in maxima]
     )
@@ -94,11 +120,7 @@ def _carry(
 
 def _choose_cuts(rows: DataFrame, total: int, position: Column) -> list[str]:
     """Pick 2**n - 1 ascending positions, as JSON, that cut the ``total`` rows into even slices."""
-    spark = rows.sparkSession
-    wanted = min(
-        -(-total // int(spark.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))),
-        _SLICES_PER_PARTITION * shuffle_partitions(spark),
-    )
+    wanted = min(-(-total // _slice_rows(rows)), _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     if wanted <= 1:
         return []
     slices = 2 ** min((wanted - 1).bit_length(), _MAX_HALVINGS)

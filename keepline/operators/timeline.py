@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepline.operators.ordered import accumulate
-from keepline.operators.skew import latest
-from keepline.schema import KEY, PROCESSED_COLUMNS
-
-_BEFORE_ALL_TIME = 2**63 - 1
+from keepline.operators.ordered import join_small, split_by_group_size, with_slices
+from keepline.schema import KEY, PROCESSED_COLUMNS, UPDATE_ORDER
+from keepline.session import checkpoint
 
 
 def number_versions(records: DataFrame, compared: Sequence[str] = PROCESSED_COLUMNS) -> DataFrame:
@@ -20,23 +18,49 @@ def number_versions(records: DataFrame, compared: Sequence[str] = PROCESSED_COLU
 
     Records go by ``changed_at``, with the extract's null first, and of those at one instant only the greatest
     ``update_id`` stays. One that changes none of the ``compared`` columns gets nulls. It stays all the same, because a
-    late record before it can make it a change. Both passes run in even slices, however long one history is.
+    late record before it can make it a change. Records are shuffled and sorted once, and a history too long for one
+    task is cut into even slices. ``records`` is read several times, so it should be a stored table.
     """
-    counting = latest(records, [KEY, "changed_at"], ["update_id"])
-    stated = counting.withColumn("_state", F.struct("changed_at", F.struct(*compared).alias("record")))
-    forward = accumulate(stated, [KEY], ["changed_at"], maxima=["_state"])
-    starts = ~F.col("_state.record").eqNullSafe(F.col("_state_before.record"))
-
-    # Seen from the newest record backwards, the start that was passed last is the next one in time.
-    age = F.coalesce(-F.unix_micros("changed_at"), F.lit(_BEFORE_ALL_TIME))
-    marks = age.alias("_age"), starts.cast("int").alias("_starts"), F.when(starts, age).alias("_start")
-    backward = accumulate(forward.select(*records.columns, *marks), [KEY], ["_age"], ["_starts"], ["_start"])
-    version = {
-        "version_no": (F.col("_starts_total") - F.col("_starts_before")).cast("int"),
-        "valid_to": F.timestamp_micros(-F.col("_start_before")),
-    }
-    dated = [F.when(F.col("_starts") == 1, value).alias(name) for name, value in version.items()]
-    return backward.select(*records.columns, *dated)
+    short, long = split_by_group_size(records, [KEY])
+    numbered = _in_one_sort(short, compared, [KEY], F.lit(None))
+    return numbered if long is None else numbered.unionByName(_in_slices(long, compared))
+
+
+def _in_one_sort(records: DataFrame, compared: Sequence[str], keys: Sequence[str], earlier: Column) -> DataFrame:
+    """Number the versions within each group of ``keys``, whose first record is compared with ``earlier``."""
+    history = Window.partitionBy(*keys).orderBy(*UPDATE_ORDER)
+    instant, state, starts = F.struct("changed_at"), F.struct(*compared), F.col("_starts")
+    counting = records.withColumn("_last", ~instant.eqNullSafe(F.lead(instant).over(history))).where(F.col("_last"))
+    marked = counting.withColumn("_starts", ~state.eqNullSafe(F.coalesce(F.lag(state).over(history), earlier)))
+    number = F.count_if(starts).over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Only in SQL can lead() pass over nulls.
+    over = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(UPDATE_ORDER)}"
+    next_start = F.expr(f"lead(if(_starts, changed_at, NULL)) IGNORE NULLS OVER ({over})")
+    version = {"version_no": number.cast("int"), "valid_to": next_start}
+    return marked.select(*records.columns, *[F.when(starts, value).alias(name) for name, value in version.items()])
+
+
+def _in_slices(records: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """Number each slice of a history alone, and then add what the slices before and after it hold."""
+    sliced, keys = with_slices(records, [KEY, "changed_at"]), [KEY, "_slice"]
+    forward, backward = (Window.partitionBy(KEY).orderBy(order) for order in (F.asc("_slice"), F.desc("_slice")))
+    lasts = sliced.groupBy(*keys).agg(F.max_by(F.struct(*compared), F.struct(*UPDATE_ORDER)).alias("_state"))
+    before = lasts.select(*keys, F.lag("_state").over(forward).alias("_earlier"))
+    placed = join_small(sliced.repartition(*keys), before, keys, "left").select(*sliced.columns, "_earlier")
+    within = checkpoint(_in_one_sort(placed, compared, keys, F.col("_earlier")).drop("_earlier"))
+
+    starts, passed = F.col("version_no").isNotNull(), (Window.unboundedPreceding, -1)
+    per_slice = within.where(starts).groupBy(*keys).agg(F.count("*").alias("_n"), F.min("changed_at").alias("_first"))
+    carried = per_slice.select(
+        *keys,
+        F.coalesce(F.sum("_n").over(forward.rowsBetween(*passed)), F.lit(0)).alias("_versions_before"),
+        F.min("_first").over(backward.rowsBetween(*passed)).alias("_next_start"),
+    )
+    return join_small(within, carried, keys, "left").select(
+        *records.columns,
+        (F.col("version_no") + F.col("_versions_before")).cast("int").alias("version_no"),
+        F.when(starts, F.coalesce("valid_to", "_next_start")).alias("valid_to"),
+    )
 
 
 def _valid_at(moment: Column) -> Column:

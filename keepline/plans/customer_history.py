@@ -12,7 +12,7 @@ from keepline.operators.history import as_first_records, clean_updates
 from keepline.operators.skew import join_dimension
 from keepline.operators.timeline import number_versions
 from keepline.schema import KEY, PROCESSED_COLUMNS, PROCESSED_SCHEMA, UPDATE_ORDER
-from keepline.session import checkpoint_counted
+from keepline.session import checkpoint, checkpoint_counted, temporary_folder
 from keepline.sources import files
 from keepline.sources.lake import write_counted
 from keepline.sources.versions import version_of_files
@@ -24,6 +24,10 @@ _SCHEMAS = {
     "merged": "update_id bigint",
     "owners": f"{KEY} string, owner int",
 }
+# Records are written again and again, and ids and amounts barely shrink under the default codec.
+_CODEC = "zstd"
+# A run with one new update for so many stored records counts as large.
+_RECORDS_PER_UPDATE = 10
 
 
 @dataclass(frozen=True)
@@ -32,11 +36,15 @@ class CustomerHistory:
 
     A run also stores the update ids that it ``merged``, and the ``owners``: for every customer rebuilt since the last
     compaction, the run whose records count. After ``compact_every`` runs those records are written as one part again.
+
+    For a large run, finding the touched customers' records costs more than rebuilding everyone's. So a run with
+    ``rebuild_from`` new updates or more, which are also a tenth of the stored records, writes the history as one part.
     """
 
     spark: SparkSession
     folder: str
     compact_every: int = 16
+    rebuild_from: int = 50_000
 
     def start(self, raw: DataFrame) -> files.Record:
         """Store the cleaned extract as everyone's first version. Starting again from another extract is an error."""
@@ -50,21 +58,13 @@ class CustomerHistory:
     def merge(self, updates: DataFrame) -> files.Record:
         """Merge the updates that no earlier run did. Their order, batching and repetition don't change the result."""
         state = self._state()
-        unknown = clean_updates(updates).join(self._read(state, "merged"), "update_id", "left_anti")
-        fresh, count = checkpoint_counted(unknown.select(*_RECORD).distinct())
-        run = F.lit(state["version_no"] + 1)
-
-        def fill(staging: str) -> files.Record:
-            touched, owners = fresh.select(KEY).distinct(), self._owners(state)
-            earlier = self._owned(state, *checkpoint_counted(touched.join(owners, KEY, "left")), "inner")
-            rebuilt = number_versions(earlier.select(*_RECORD).unionByName(fresh))
-            rebuilt.withColumn("run", run).write.parquet(f"{staging}/records")
-            fresh.select("update_id").write.parquet(f"{staging}/merged")
-            owners = owners.union(touched.withColumn("owner", run)).groupBy(KEY).agg(F.max("owner").alias("owner"))
-            return {"extract": state["extract"], "owners": write_counted(owners, f"{staging}/owners")}
-
+        unknown, count = self._unknown(state, updates)
         if count:
-            state = files.commit(self.spark, self.folder, fill, files.APPEND, after=state["version_no"])
+            with temporary_folder(self.spark) as kept:
+                clean_updates(unknown).select(*_RECORD).write.parquet(kept, compression=_CODEC)
+                large = count >= self.rebuild_from
+                large = large and count * _RECORDS_PER_UPDATE >= self._read(state, "records").count()
+                state = (self._rebuild_all if large else self._rebuild_touched)(state, self.spark.read.parquet(kept))
         if len(state["data"]) <= self.compact_every:
             return state
         return self._write_whole(
@@ -77,12 +77,45 @@ class CustomerHistory:
         valid_from = F.col("changed_at").alias("valid_from")
         return starting.select(*PROCESSED_COLUMNS, "version_no", "update_id", valid_from, "valid_to")
 
+    def _unknown(self, state: files.Record, updates: DataFrame) -> tuple[DataFrame, int]:
+        """The updates that aren't merged yet, and their number.
+
+        They are found by their ids alone. Whole rows are joined only if merged ones landed after the first new one.
+        """
+        merged, named = self._read(state, "merged"), identified(updates)
+        landed = F.col("landed_at") if "landed_at" in updates.columns else F.lit(None)
+        landed = F.coalesce(F.unix_micros(landed.try_cast("timestamp")), F.lit(0))
+        ids = named.select("update_id", landed.alias("landed")).join(merged, "update_id", "left_anti")
+        count, since = ids.agg(F.count("*"), F.min("landed")).first()
+        recent = named.where(landed >= F.lit(since))
+        return recent if recent.count() == count else recent.join(merged, "update_id", "left_anti"), count
+
+    def _rebuild_touched(self, state: files.Record, fresh: DataFrame) -> files.Record:
+        run = F.lit(state["version_no"] + 1)
+
+        def fill(staging: str) -> files.Record:
+            touched, owners = fresh.select(KEY).distinct(), self._owners(state)
+            earlier = self._owned(state, *checkpoint_counted(touched.join(owners, KEY, "left")), "inner")
+            rebuilt = number_versions(checkpoint(earlier.select(*_RECORD)).unionByName(fresh))
+            rebuilt.withColumn("run", run).write.parquet(f"{staging}/records", compression=_CODEC)
+            fresh.select("update_id").distinct().write.parquet(f"{staging}/merged", compression=_CODEC)
+            owners = owners.union(touched.withColumn("owner", run)).groupBy(KEY).agg(F.max("owner").alias("owner"))
+            return {"extract": state["extract"], "owners": write_counted(owners, f"{staging}/owners")}
+
+        return files.commit(self.spark, self.folder, fill, files.APPEND, after=state["version_no"])
+
+    def _rebuild_all(self, state: files.Record, fresh: DataFrame) -> files.Record:
+        # A record that several runs stored is one instant's copies, of which one stays, so owners don't matter.
+        records = number_versions(self._read(state, "records").select(*_RECORD).unionByName(fresh))
+        merged = self._read(state, "merged").union(fresh.select("update_id"))
+        return self._write_whole(records, merged, state["extract"], files.OVERWRITE, state["version_no"])
+
     def _write_whole(
         self, records: DataFrame, merged: DataFrame, extract: str, mode: str, after: int | None = None
     ) -> files.Record:
         def fill(staging: str) -> files.Record:
-            records.withColumn("run", F.lit(0)).write.parquet(f"{staging}/records")
-            merged.write.parquet(f"{staging}/merged")
+            records.withColumn("run", F.lit(0)).write.parquet(f"{staging}/records", compression=_CODEC)
+            merged.write.parquet(f"{staging}/merged", compression=_CODEC)
             return {"extract": extract, "owners": write_counted(records.select(KEY).limit(0), f"{staging}/owners")}
 
         return files.commit(self.spark, self.folder, fill, mode, after=after)

@@ -5,11 +5,20 @@ import math
 import pytest
 
 from keepline.operators import skew
-from keepline.operators.timeline import as_of
+from keepline.operators.timeline import as_of, number_versions
 from keepline.plans.customer_history import CustomerHistory
 from keepline.queries import lake_sql, tables
 from keepline.sources import files
-from tests.support import assert_same_rows, day, duckdb_rows, file_times, frame, rows, stopped_before_publishing
+from tests.support import (
+    assert_same_rows,
+    day,
+    duckdb_rows,
+    file_times,
+    frame,
+    plan_of,
+    rows,
+    stopped_before_publishing,
+)
 
 
 def updates(spark, *changes: tuple):
@@ -58,3 +67,24 @@ def test_any_batching_gives_one_history_with_salted_joins_and_compaction(spark,
     batches = [frame(spark, "customer_updates", odd["customer_updates"][start::3]) for start in (2, 0, 1)]
     assert [len(history.merge(batch)["data"]) for batch in batches] == [2, 1, 2]
     assert_same_rows(rows(history.versions()), duckdb_rows(lake_sql.BUILD_CUSTOMER_HISTORY, odd_dir))
+
+
+def test_ordinary_histories_are_shuffled_and_sorted_once(spark):
+    records = spark.range(60).selectExpr(
+        "string(id % 10) customerid", "timestamp_seconds(id) changed_at", "id update_id", "id DIV 20 bill"
+    )
+    numbered = number_versions(records, ["bill"])
+    plan = plan_of(numbered)
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("ExistingRDD")) == (1, 1, 0)
+    found = numbered.where("customerid = '3'").orderBy("update_id").selectExpr("version_no", "unix_seconds(valid_to)")
+    assert found.collect() == [(1, 23), (None, None), (2, 43), (None, None), (3, None), (None, None)]
+
+
+def test_large_runs_leave_one_part_and_the_same_history(spark, odd, odd_dir, tiny_slices, tmp_path):
+    small, large = CustomerHistory(spark, str(tmp_path)), CustomerHistory(spark, str(tmp_path), rebuild_from=1)
+    small.start(tables.raw_customers(spark, odd_dir))
+    small.merge(frame(spark, "customer_updates", odd["customer_updates"][::3]))
+    state = large.merge(tables.updates(spark, odd_dir))
+    assert (len(state["data"]), state["owners"]) == (1, 0)
+    assert large.merge(tables.updates(spark, odd_dir))["version_no"] == state["version_no"]
+    assert_same_rows(rows(large.versions()), duckdb_rows(lake_sql.BUILD_CUSTOMER_HISTORY, odd_dir))
