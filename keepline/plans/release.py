@@ -5,13 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.plans.export import read_exported, write_training_sets
 from keepline.schema import KEY
+from keepline.session import temporary_folder
 from keepline.sources import files
-from keepline.sources.lake import version_to_compare, write_with_version
+from keepline.sources.lake import write_with_version
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +34,20 @@ def publish_release(
     """
     spark = processed.sparkSession
 
-    def fill(staging: str) -> files.Record:
-        written = write_with_version(processed, f"{staging}/{PROCESSED}")
+    def fill(rows: DataFrame, staging: str) -> files.Record:
+        written = write_with_version(rows, f"{staging}/{PROCESSED}")
         on_written(PROCESSED)
         exported = write_training_sets(spark.read.parquet(f"{staging}/{PROCESSED}"), f"{staging}/{TRAINING}", row_key)
         on_written(TRAINING)
         return {**written, **exported}
 
-    return files.publish(spark, destination, fill, {"row_key": row_key}, version_to_compare(processed, destination))
+    if files.read_record(spark, destination) is None:
+        return files.publish(spark, destination, partial(fill, processed), {"row_key": row_key})
+    # The rows may be costly to compute, so the pass that tells whether they have changed also keeps them.
+    with temporary_folder(spark) as kept:
+        version = write_with_version(processed, kept)["input_version"]
+        rows = spark.read.schema(processed.schema).parquet(kept)
+        return files.publish(spark, destination, partial(fill, rows), {"row_key": row_key}, version)
 
 
 @dataclass(frozen=True)

@@ -73,6 +73,20 @@ def test_a_layer_and_its_training_files_change_together_and_only_once(spark, tmp
     assert (seen(early), seen(Release.open(spark, name))) == ((1, 5, 4, 1), (2, 10, 8, 2))
 
 
+def test_a_release_that_replaces_another_computes_its_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def customers(count: int):
+        numbers = spark.sparkContext.parallelize(range(count), 2)
+        return spark.createDataFrame(
+            numbers.map(lambda n: computed.add(1) or (str(n), "Yes")), "customerid string, churn string"
+        )
+
+    publish_release(customers(5), str(tmp_path))
+    record = publish_release(customers(10), str(tmp_path))
+    assert (computed.value, record["version_no"], record["rows"]) == (15, 2, 10)
+
+
 def test_a_reader_never_meets_a_missing_or_mixed_version(spark, tmp_path):
     name, last = str(tmp_path / "pair"), 25
 
