@@ -16,7 +16,6 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +31,7 @@ cloudpickle.register_pickle_by_value(row_blocks)
 
 # Split thresholds are quantiles of this many rows, as in MLlib.
 _THRESHOLD_ROWS = 10_000
+_MAX_BINS = 32
 _CODES_PER_GROUP = 2_048
 # A task's sums take 16 bytes for each node and code.
 _MAX_SUMS = 1 << 23
@@ -57,7 +57,7 @@ class _Bins:
     def learn(cls, rows: TrainingRows, features: FeatureList, max_bins: int, extreme: float) -> _Bins:
         count, thresholds = len(features.numbers), []
         sample = rows.thinned(_THRESHOLD_ROWS).distinct.select("input", "copies").collect()
-        numbers = np.array([vector.toArray()[:count].copy() for vector, _ in sample]).reshape(len(sample), count)
+        numbers = np.array([values[:count] for values, _ in sample], float).reshape(len(sample), count)
         for column in np.repeat(numbers, [copies for _, copies in sample], axis=0).T:
             values, counts = np.unique(column[np.abs(column) < extreme], return_counts=True)
             cuts = np.arange(len(values) - 1)
@@ -123,28 +123,41 @@ class _Node:
     left: int = -1
 
 
-def fit_binned(
-    rows: TrainingRows,
-    features: FeatureList,
-    inputs: Sequence[int],
-    learner: GBTClassifier,
-    extreme: float,
-    tasks: int | None = None,
-) -> GBTClassificationModel | None:
-    """Fit trees on the places ``inputs`` with the settings of ``learner``. Missing numbers are ``extreme`` both ways.
+@dataclass(frozen=True)
+class BinnedRows:
+    """All rows of a fit as stored ``parts`` of bin numbers, from which any number of models can be fitted.
 
-    The result is the same for any number of ``tasks``. It is None for what only MLlib can fit: rows with several
-    indicators of one column, or trees so deep and wide that a level's sums outgrow a task.
+    ``indicator_rows`` holds the number of rows that set each indicator.
     """
-    spark, bins = rows.distinct.sparkSession, _Bins.learn(rows, features, learner.getMaxBins(), extreme)
-    groups = bins.groups
-    if not 0 < 2 ** learner.getMaxDepth() * sum(map(math.prod, groups)) <= _MAX_SUMS:
-        return None
-    parts = checkpoint(_packed(rows, bins).repartition(tasks or _tasks_for(rows.total, cores(spark))))
-    if not parts.where(F.col("part").isNull()).isEmpty():
+
+    bins: _Bins
+    parts: DataFrame
+    indicator_rows: Sequence[float]
+
+    @classmethod
+    def of(cls, rows: TrainingRows, features: FeatureList, extreme: float, tasks: int | None = None) -> BinnedRows:
+        """Bin rows whose ``input`` is a struct of the numbers, within ``extreme``, and each text column's slot.
+
+        Fits are the same for any number of ``tasks``.
+        """
+        bins = _Bins.learn(rows, features, _MAX_BINS, extreme)
+        tasks = tasks or _tasks_for(rows.total, cores(rows.distinct.sparkSession))
+        parts = checkpoint(_packed(rows, bins).repartition(tasks))
+        root = _Node(np.ones(bins.starts[-1], bool))
+        [counts] = _histograms(_blocks(parts, bins.groups), bins.groups, [root], draw=1, share=1.0)
+        texts = np.split(counts.real, bins.starts[1:-1])[len(bins.thresholds) :]
+        return cls(bins, parts, [count for text in texts for count in text[:-1]])
+
+
+def fit_binned(rows: BinnedRows, inputs: Sequence[int], learner: GBTClassifier) -> GBTClassificationModel | None:
+    """Fit trees on the places ``inputs`` with the settings of ``learner``.
+
+    The result is None for trees so deep and wide that a level's sums outgrow a task, which only MLlib can fit.
+    """
+    spark, bins, groups = rows.parts.sparkSession, rows.bins, rows.bins.groups
+    if 2 ** learner.getMaxDepth() * sum(map(math.prod, groups)) > _MAX_SUMS:
         return None
-    matrices = parts.rdd.map(lambda row: np.frombuffer(row.part, np.uint32).reshape(-1, len(groups) + 2))
-    held = [matrices.mapPartitions(lambda own: row_blocks.blocks_of(own, groups))]
+    held = [_blocks(rows.parts, groups)]
     random, trees = np.random.default_rng(learner.getSeed() % 2**64), []
     try:
         for round_no in range(learner.getMaxIter()):
@@ -170,26 +183,23 @@ def _tasks_for(rows: int, slots: int) -> int:
 
 
 def _packed(rows: TrainingRows, bins: _Bins) -> DataFrame:
-    """All rows as the bytes of small matrices, with a null for a batch that has no bins."""
-    thresholds, widths, groups = bins.thresholds, bins.widths, bins.groups
+    """All rows as the bytes of small matrices."""
+    thresholds, groups, columns = bins.thresholds, bins.groups, len(bins.sizes)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["values"]).to_numpy())
-            cells = row, batch["places"].flatten().to_numpy(), batch["values"].flatten().to_numpy()
-            columns = row_blocks.binned(len(batch), cells, thresholds, widths)
-            if columns is None:
-                yield pa.record_batch([pa.nulls(1, pa.binary())], ["part"])
-                continue
-            others = (batch[name].to_numpy() for name in ("label", "lot", "copies"))
-            for matrix in row_blocks.packed(columns, groups, *others):
+            label, lot, copies, *values = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            binned = row_blocks.binned(values[:columns], thresholds)
+            for matrix in row_blocks.packed(binned, groups, label, lot, copies):
                 yield pa.record_batch([pa.array([matrix.tobytes()])], ["part"])
 
-    vector = F.unwrap_udt("input")
-    places = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
     lot = F.xxhash64("label", "input").alias("lot")
-    cells = rows.distinct.select("label", "copies", lot, places.alias("places"), vector["values"].alias("values"))
-    return cells.mapInArrow(pack, "part binary")
+    return rows.distinct.select("label", lot, "copies", "input.*").mapInArrow(pack, "part binary")
+
+
+def _blocks(parts: DataFrame, groups: row_blocks.Groups) -> RDD:
+    matrices = parts.rdd.map(lambda row: np.frombuffer(row.part, np.uint32).reshape(-1, len(groups) + 2))
+    return matrices.mapPartitions(lambda own: row_blocks.blocks_of(own, groups))
 
 
 def _histograms(blocks: RDD, groups: row_blocks.Groups, nodes: list[_Node], draw: int, share: float) -> np.ndarray:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial, reduce
+from operator import add
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -14,14 +16,14 @@ from pyspark.sql import functions as F
 
 from keepline.functions.columns import evaluated_once, unused_names
 from keepline.functions.measures import clip
-from keepline.models.binned_boosting import fit_binned
+from keepline.models.binned_boosting import BinnedRows, fit_binned
 from keepline.models.stored_trees import StoredTrees
 from keepline.models.training_rows import TrainingRows, keep_inputs, tasks_for
 from keepline.operators.features import FeatureList, number_or_null
 from keepline.operators.predictions import apply_threshold
 from keepline.operators.vectors import with_packed_array, with_vector
 from keepline.schema import TREE_NODE_SCHEMA
-from keepline.session import scratch_folder, small_table
+from keepline.session import checkpoint, scratch_folder, small_table
 from keepline.sources import files
 
 log = logging.getLogger(__name__)
@@ -125,25 +127,91 @@ class ChurnModel:
 
 def fit_on(customers: DataFrame, features: FeatureList, settings: Boosting = EVALUATION) -> ChurnModel:
     """Fit the classifier on processed customers that have a ``label``."""
-    return _fit(*_with_input(customers, features, encoded=False), features, settings)
+    return prepare_fits(customers, features, settings)(settings)
 
 
 def train_classifier(encoded: DataFrame, features: FeatureList, settings: Boosting = EVALUATION) -> ChurnModel:
     """Fit the classifier on rows of ``label`` and ``features``, as training files give them."""
-    return _fit(*_with_input(encoded, features, encoded=True), features, settings)
+    return prepare_fits(encoded, features, settings, encoded=True)(settings)
 
 
-def _fit(prepared: DataFrame, vector: str, features: FeatureList, settings: Boosting) -> ChurnModel:
-    pairs = prepared.select(F.col("label").cast("int"), F.col(vector).alias("input"))
-    rows = TrainingRows.of(pairs, settings.max_fit_rows)
+def prepare_fits(
+    rows: DataFrame, features: FeatureList, shared: Boosting = EVALUATION, encoded: bool = False
+) -> Callable[[Boosting], ChurnModel]:
+    """Read and lay out rows once, for any number of fits with the ``max_fit_rows`` and ``tasks`` of ``shared``."""
+    compact = TrainingRows.of(_compact(rows, features, encoded))
+    if compact.total == 0:
+        log.warning("there is nothing to learn from; every score will be %s", EVEN_ODDS)
+        return partial(ChurnModel, features)
+    if encoded and not compact.distinct.where(~F.col("input.regular")).isEmpty():
+        prepared, vector = _with_input(rows, features, encoded)
+        pairs = prepared.select(F.col("label").cast("int"), F.col(vector).alias("input"))
+        return partial(_fit_vectors, TrainingRows.of(pairs, shared.max_fit_rows), features)
+    at_most = compact.total if shared.max_fit_rows is None else shared.max_fit_rows
+    if min(compact.total, at_most) < BINNED_FROM_ROWS or not features.names:
+        return partial(_fit_vectors, _as_vectors(compact, features).thinned(at_most), features)
+    kept = compact.thinned(at_most)
+    return partial(_fit_bins, kept, BinnedRows.of(kept, features, _EXTREME, shared.tasks), features)
+
+
+def _compact(rows: DataFrame, features: FeatureList, encoded: bool) -> DataFrame:
+    """``label`` and a struct ``input`` of the numbers and each text column's slot, which is its size for none.
+
+    This costs a fraction of an MLlib vector. It can't hold encoded rows that set several indicators of one column,
+    or one to anything but 1, and marks them as not ``regular``.
+    """
+    count, sizes = len(features.numbers), [len(values) for values in features.categories.values() if values]
+    numbers = list(map(number_or_null, features.numbers))
+    slots, indicators_set = [slot for slot, size in features.slots() if size], F.lit(None)
+    if encoded:
+        numbers = [F.nanvl(F.get("features", place), F.lit(None)) for place in range(count)]
+        blocks = [F.slice("features", count + sum(sizes[:n]) + 1, size) for n, size in enumerate(sizes)]
+        slots = [F.nullif(F.array_position(block, 1.0) - 1, F.lit(-1)) for block in blocks]
+        indicators = F.slice("features", count + 1, sum(sizes))
+        indicators_set = F.when(F.size(indicators) == sum(sizes), F.size(F.array_remove(indicators, 0.0)))
+    fields = {f"number{n}": clip(number.cast("double"), -_EXTREME, _EXTREME) for n, number in enumerate(numbers)}
+    fields |= {f"slot{n}": F.coalesce(slot, F.lit(sizes[n])).cast("int") for n, slot in enumerate(slots)}
+    found = rows.select(F.col("label").cast("int"), indicators_set, *fields.values()).toDF("label", "set", *fields)
+    slots_set = reduce(add, [(F.col(f"slot{n}") < size).cast("int") for n, size in enumerate(sizes)], F.lit(0))
+    regular = slots_set.eqNullSafe(F.col("set")) if encoded else F.lit(True)
+    return found.select("label", F.struct(*fields, regular.alias("regular")).alias("input"))
+
+
+def _as_vectors(compact: TrainingRows, features: FeatureList) -> TrainingRows:
+    numbers = _both_ways([F.col(f"number{n}") for n in range(len(features.numbers))])
+    sizes = [len(values) for values in features.categories.values() if values]
+    slots = [(F.col(f"slot{n}"), size) for n, size in enumerate(sizes)]
+    vectors = with_vector(compact.distinct.select("label", "copies", "input.*"), "input", numbers, slots)
+    return TrainingRows(checkpoint(vectors.select("label", "input", "copies")), compact.total)
+
+
+def _fit_bins(compact: TrainingRows, binned: BinnedRows, features: FeatureList, settings: Boosting) -> ChurnModel:
+    sums = [*[0.0] * (2 * len(features.numbers)), *binned.indicator_rows]
+    useful = _useful(sums, features, settings)
+    if (trees := fit_binned(binned, useful, _learner(settings))) is None:
+        return _fit_vectors(_as_vectors(compact, features), features, settings)
+    return ChurnModel(features, settings, trees, compact.total, useful if len(useful) < len(sums) else None)
+
+
+def _fit_vectors(rows: TrainingRows, features: FeatureList, settings: Boosting) -> ChurnModel:
     if rows.total == 0:
         log.warning("there is nothing to learn from; every score will be %s", EVEN_ODDS)
         return ChurnModel(features, settings)
-    # An indicator that fewer rows set than a leaf must hold can never be split on, yet would cost as much as any other.
-    sums, always = rows.sums(), max(2 * len(features.numbers), 1)
-    useful = [place for place, total in enumerate(sums) if place < always or total >= settings.min_leaf_rows]
+    sums = rows.sums()
+    useful = _useful(sums, features, settings)
     inputs = useful if len(useful) < len(sums) else None
-    learner = GBTClassifier(
+    trees = _learner(settings).fit(rows.laid_out(settings.tasks or tasks_for(rows.total, len(useful)), inputs))
+    return ChurnModel(features, settings, trees, rows.total, inputs)
+
+
+def _useful(sums: Sequence[float], features: FeatureList, settings: Boosting) -> list[int]:
+    # An indicator that fewer rows set than a leaf must hold can never be split on, yet would cost as much as any other.
+    always = max(2 * len(features.numbers), 1)
+    return [place for place, total in enumerate(sums) if place < always or total >= settings.min_leaf_rows]
+
+
+def _learner(settings: Boosting) -> GBTClassifier:
+    return GBTClassifier(
         featuresCol="input",
         maxIter=settings.rounds,
         maxDepth=settings.max_depth,
@@ -154,12 +222,6 @@ def _fit(prepared: DataFrame, vector: str, features: FeatureList, settings: Boos
         minInstancesPerNode=settings.min_leaf_rows,
         cacheNodeIds=settings.cache_node_ids,
     )
-    trees = None
-    if rows.total >= BINNED_FROM_ROWS:
-        trees = fit_binned(rows, features, useful, learner, _EXTREME, settings.tasks)
-    if trees is None:
-        trees = learner.fit(rows.laid_out(settings.tasks or tasks_for(rows.total, len(useful)), inputs))
-    return ChurnModel(features, settings, trees, rows.total, inputs)
 
 
 def write_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
@@ -220,14 +282,18 @@ def node_table(spark: SparkSession, model: ChurnModel, names: Sequence[str] | No
     return small_table(spark, table, TREE_NODE_SCHEMA)
 
 
+def _by_places(spark: SparkSession, model: ChurnModel) -> StoredTrees:
+    """The model's nodes, with features known by their places, since a column and an indicator can share a name."""
+    places = [str(place) for place in range(len(model.features.names))]
+    return StoredTrees.load(node_table(spark, model, places), encoded_as=places)
+
+
 def train_with_validation(
     train: DataFrame, validation: DataFrame, features: FeatureList, settings: Boosting = FROM_CHANNELS
 ) -> tuple[ChurnModel, DataFrame]:
     """Fit on ``train`` alone, and report the loss on both tables after every boosting round."""
     model = train_classifier(train, features, settings)
-    # Features are known by their places, since a column and an indicator can have the same name.
-    places = [str(place) for place in range(len(features.names))]
-    replay = StoredTrees.load(node_table(train.sparkSession, model, places), encoded_as=places)
+    replay = _by_places(train.sparkSession, model)
 
     def history(rows: DataFrame, name: str) -> DataFrame:
         return replay.loss_by_tree(rows).select(

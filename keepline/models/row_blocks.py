@@ -57,11 +57,15 @@ def _lookups(leaves: np.ndarray, groups: Groups) -> list[tuple[int, list[np.ndar
 
 def _members(codes: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
     """Per row, the bit of the leaf that holds it, or 0."""
-    return reduce(np.bitwise_and, (table.take(code) for table, code in zip(tables, codes)))
+    # Most groups have no split near the root, and their tables hold one value.
+    asked = [(table, code) for table, code in zip(tables, codes) if (table != table[0]).any()]
+    start = np.full(codes.shape[1], reduce(np.bitwise_and, map(np.bitwise_or.reduce, tables)))
+    return reduce(np.bitwise_and, (table.take(code) for table, code in asked), start)
 
 
 def _bit_number(bits: np.ndarray) -> np.ndarray:
-    return np.frexp(bits.astype(np.float32))[1].astype(np.intp) - 1
+    """The place of each value's one bit, read from its exponent as a float, or -1 for 0."""
+    return np.maximum((bits.astype(np.float32).view(np.int32) >> 23) - 127, -1, dtype=np.intp)
 
 
 def histograms(blocks: Iterable[Block], groups: Groups, leaves: np.ndarray, draw: int, share: float) -> np.ndarray:
@@ -101,31 +105,11 @@ def with_tree(blocks: Iterable[Block], groups: Groups, leaves: np.ndarray, value
         yield codes, signs, lots, margins
 
 
-def binned(
-    rows: int,
-    cells: tuple[np.ndarray, np.ndarray, np.ndarray],
-    thresholds: Sequence[np.ndarray],
-    widths: Sequence[int],
-) -> list[np.ndarray] | None:
-    """Each column's bins, from the row, place and value of the inputs that aren't zero.
-
-    A number's last bin is for missing values, and a text column's for rows that set none of its ``widths`` indicators.
-    Returns None if a row sets two indicators of one column, or one to anything but 1.
-    """
-    row, place, value = cells
-    count = len(thresholds)
-    numbers, is_number = np.zeros((2 * count, rows)), place < 2 * count
-    numbers[place[is_number], row[is_number]] = value[is_number]
-    bins = [
-        np.where(low == high, np.searchsorted(edges, low), len(edges) + 1)
-        for edges, low, high in zip(thresholds, numbers, numbers[count:])
-    ]
-    is_set = ~is_number & (value != 0)
-    row, place, starts = row[is_set], place[is_set] - 2 * count, np.cumsum([0, *widths])
-    unset = np.array(widths, dtype=np.intp)[:, None]
-    slots, source = np.tile(unset, rows), np.searchsorted(starts, place, side="right") - 1
-    slots[source, row] = place - starts[source]
-    return [*bins, *slots] if (value[is_set] == 1).all() and (slots != unset).sum() == len(row) else None
+def binned(columns: Sequence[np.ndarray], thresholds: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Each column's bins. The numbers come first, with a last bin for NaN; a text column's slots are its bins."""
+    numbers = [np.searchsorted(edges, values) for edges, values in zip(thresholds, columns)]
+    numbers = [np.where(np.isnan(v), len(edges) + 1, bins) for edges, v, bins in zip(thresholds, columns, numbers)]
+    return [*numbers, *columns[len(thresholds) :]]
 
 
 def packed(

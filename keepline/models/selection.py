@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepline.functions.columns import column
-from keepline.models.classifier import EVALUATION, Boosting, ChurnModel, fit_on
+from keepline.models.classifier import EVALUATION, Boosting, ChurnModel, fit_on, prepare_fits
 from keepline.operators.features import FeatureList, labelled
 from keepline.operators.ranking import auc_of, roc_auc
 from keepline.operators.skew import top_k
@@ -67,16 +67,17 @@ def tune(
     customers = split_labelled(processed)
     inner = assign_split(side(customers, TRAIN), seed=f"{settings.seed}:validation", exact=True)
     fit_rows, validation_rows, test_rows = side(inner, TRAIN), side(inner, TEST), side(customers, TEST)
+    fit = prepare_fits(fit_rows, features, settings)
 
     def trial(candidate: Boosting) -> tuple[ChurnModel, float | None]:
-        model = fit_on(fit_rows, features, candidate)
+        model = fit(candidate)
         return model, auc_of(model.score(validation_rows))
 
     grid = [replace(settings, max_depth=d, learning_rate=r) for d in sorted(depths) for r in sorted(learning_rates)]
     trials = side_by_side(spark, [partial(trial, candidate) for candidate in grid])
     best, _ = max(trials, key=lambda outcome: outcome[1] or 0.0)
-    sizes = [rows.count() for rows in (fit_rows, validation_rows, test_rows)]
-    test_auc = auc_of(best.score(test_rows))
+    counts = [rows.count for rows in (fit_rows, validation_rows, test_rows)]
+    test_auc, *sizes = side_by_side(spark, [lambda: auc_of(best.score(test_rows)), *counts])
     report = [
         (m.settings.max_depth, m.settings.learning_rate, *sizes, auc, m is best, test_auc if m is best else None)
         for m, auc in trials
