@@ -36,6 +36,8 @@ _EXTREME = 1e300
 
 # From this many rows, the work per row outweighs the cost of starting Python tasks for every tree level.
 BINNED_FROM_ROWS = 250_000
+# A model of this many rows serves large tables, where building MLlib's vectors costs more than loading its nodes.
+NODES_FROM_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -111,13 +113,22 @@ class ChurnModel:
         """Add ``score`` and ``prediction`` to rows that already have a ``features`` array."""
         return self._scored(encoded, encoded=True)
 
+    def score_with_mllib(self, processed: DataFrame) -> DataFrame:
+        """:meth:`score` by MLlib's own trees at any size, against which their node table can be checked."""
+        return self._scored(processed, encoded=False, by_nodes=False)
+
     def if_learned(self, score: str = "score") -> Column:
         """A score column, or null if the model learned nothing, for reports that mustn't pass a guess as a result."""
         return F.when(F.lit(self.rows > 0), F.col(score))
 
-    def _scored(self, rows: DataFrame, encoded: bool) -> DataFrame:
+    def _scored(self, rows: DataFrame, encoded: bool, by_nodes: bool = True) -> DataFrame:
         if self.trees is None:
             return apply_threshold(rows.withColumn("score", F.lit(EVEN_ODDS)))
+        if by_nodes and self.rows >= NODES_FROM_ROWS:
+            stored = _by_places(rows.sparkSession, self)
+            inputs = F.array(*[self.features.value(int(place)) for place in stored.sources] or [F.lit(0.0)])
+            score = stored.probability(None if encoded else inputs)
+            return apply_threshold(rows.withColumn("score", evaluated_once(score)))
         prepared, vector = _with_input(rows, self.features, encoded)
         [both] = unused_names(rows, "probabilities", 1)
         trees = self.trees.copy().setFeaturesCol(vector).setProbabilityCol(both).setRawPredictionCol("")

@@ -2,14 +2,51 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 
 # Rows times trees in one block, chosen so that a block's arrays stay in the processor's cache.
 _CELLS_PER_BLOCK = 32_768
+# A smaller batch is walked in less time than the tables of leaves take to build.
+TABLES_FROM_ROWS = 4_096
+_CODES_PER_GROUP = 2_200
+_MAX_TABLE_CELLS = 1 << 22
+# A tree's leaves must fit the bits of one integer.
+_MAX_TABLE_DEPTH = 6
+
+
+@dataclass(frozen=True)
+class _LeafTables:
+    """Finding leaves without a walk (Lucchese et al., 2015): every split rules out the leaves on its other side.
+
+    An input's ``thresholds`` cut it into bins, with a last one for missing values, and each of the ``groups`` of inputs
+    shares one code. Per code and tree, its table has a bit for every leaf that is left. One bit survives all groups,
+    and ``nodes`` names that leaf.
+    """
+
+    thresholds: dict[int, np.ndarray]
+    groups: list[list[int]]
+    tables: list[np.ndarray]
+    nodes: np.ndarray
+
+    def leaves(self, matrix: np.ndarray, step: int) -> Iterator[tuple[slice, np.ndarray]]:
+        codes, largest = [np.zeros(len(matrix), np.intp) for _ in self.groups], np.finfo(float).max
+        for code, group in zip(codes, self.groups):
+            for place in group:
+                values, edges = matrix[:, place].clip(-largest, largest), self.thresholds[place]
+                code *= len(edges) + 2
+                code += edges.searchsorted(values, side="right") + np.isnan(values)
+        # As a float, a single bit has its place plus 127 in the exponent.
+        firsts = np.arange(len(self.nodes), dtype=np.intp) * self.nodes.shape[1] - 127
+        for start in range(0, len(matrix), step):
+            rows = slice(start, start + step)
+            bits = reduce(np.bitwise_and, (table.take(code[rows], axis=0) for table, code in zip(self.tables, codes)))
+            yield rows, self.nodes.take((bits.astype(np.float32).view(np.int32) >> 23) + firsts)
 
 
 @dataclass(frozen=True)
@@ -31,9 +68,12 @@ class Forest:
         if len(inputs) == 0:
             return
         matrix = inputs.flatten().to_numpy(zero_copy_only=False).reshape(len(inputs), -1)
+        step = max(1, _CELLS_PER_BLOCK // max(1, len(self.roots)))
+        if len(matrix) >= TABLES_FROM_ROWS and (tables := self._tables(matrix.shape[1])):
+            yield from tables.leaves(matrix, step)
+            return
         # This also makes infinite values finite, so only missing ones lie beyond every threshold.
         doubled = np.hstack([np.nan_to_num(matrix, nan=-np.inf), np.nan_to_num(matrix, nan=np.inf)])
-        step = max(1, _CELLS_PER_BLOCK // max(1, len(self.roots)))
         for start in range(0, len(doubled), step):
             block = doubled[start : start + step]
             row_starts = np.arange(len(block))[:, None] * block.shape[1]
@@ -43,6 +83,57 @@ class Forest:
                 nodes = self.left.take(nodes) + goes_right
             yield slice(start, start + step), nodes
 
+    def _tables(self, width: int) -> _LeafTables | None:
+        if width not in self._built:
+            self._built[width] = self._build_tables(width) if 0 < self.depth <= _MAX_TABLE_DEPTH else None
+        return self._built[width]
+
+    @cached_property
+    def _built(self) -> dict[int, _LeafTables | None]:
+        return {}
+
+    def _build_tables(self, width: int) -> _LeafTables | None:
+        """The tables for rows of ``width`` inputs, or None if they would be too large."""
+        leaves, splits = 2**self.depth, {}
+        nodes, kind = np.zeros((len(self.roots), leaves), np.intp), np.min_scalar_type(2**leaves - 1)
+        # A node stands for a run of bits, and each child for one half of it. A leaf keeps only the first.
+        waiting, present = [(tree, root, 0, leaves) for tree, root in enumerate(self.roots)], [0] * len(self.roots)
+        while waiting:
+            tree, node, first, count = waiting.pop()
+            if self.left[node] == node:
+                nodes[tree, first] = node
+                present[tree] |= 1 << first
+                continue
+            half = count // 2
+            sides = [(2**half - 1) << start for start in (first, first + half)]
+            splits.setdefault(int(self.slot[node]) % width, []).append((tree, node, *map(kind.type, sides)))
+            waiting += [(tree, self.left[node], first, half), (tree, self.left[node] + 1, first + half, half)]
+
+        thresholds, groups, sizes = {}, [], []
+        for place, own in sorted(splits.items()):
+            edges = np.unique(self.threshold[[node for _, node, *_ in own]])
+            thresholds[place] = edges[~np.isnan(edges)]
+            if not groups or math.prod(sizes[-1]) * (len(thresholds[place]) + 2) > _CODES_PER_GROUP:
+                groups.append([])
+                sizes.append([])
+            groups[-1].append(place)
+            sizes[-1].append(len(thresholds[place]) + 2)
+        if not 0 < sum(map(math.prod, sizes)) * len(self.roots) <= _MAX_TABLE_CELLS:
+            return None
+
+        def table_of(place: int) -> np.ndarray:
+            low, high = (np.array([-np.inf, *thresholds[place], missing]) for missing in (-np.inf, np.inf))
+            table = np.tile(np.array(present, kind), (len(low), 1))
+            for tree, node, left, right in splits[place]:
+                goes_right = (low if self.slot[node] < width else high) >= self.threshold[node]
+                table[:, tree] &= ~np.where(goes_right, left, right)
+            return table
+
+        def crossed(outer: np.ndarray, inner: np.ndarray) -> np.ndarray:
+            return (outer[:, None] & inner).reshape(-1, len(self.roots))
+
+        return _LeafTables(thresholds, groups, [reduce(crossed, map(table_of, group)) for group in groups], nodes)
+
     def leaf_sums(self, inputs: pa.ListArray, per_node: np.ndarray) -> np.ndarray:
         """Per row, the sum over all trees of what ``per_node`` holds for the leaf reached."""
         sums = np.zeros((len(inputs), *per_node.shape[1:]))

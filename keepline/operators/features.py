@@ -172,6 +172,13 @@ class FeatureList:
             blocks.append(F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), start, len(values)))
         return F.concat(*blocks)
 
+    def value(self, place: int) -> Column:
+        """The one element of :meth:`values` at a place, counting from 0."""
+        if place < len(self.numbers):
+            return number_or_null(self.numbers[place])
+        name, value = self.indicators[place - len(self.numbers)]
+        return column(name).cast("string").eqNullSafe(value).cast("double")
+
     def csv_fields(self) -> list[Column]:
         """A row's features as pieces of text that commas join into CSV: one piece per column, however many values.
 
