@@ -71,4 +71,5 @@ def exported_features(spark: SparkSession, folder: str) -> FeatureList:
 def read_exported(spark: SparkSession, folder: str, channel: str) -> DataFrame:
     """One side of an export, as ``label`` and ``features``."""
     folder = files.resolve(spark, folder)
-    return read_training_csv(spark, f"{folder}/{channel}", exported_features(spark, folder).names)
+    features = exported_features(spark, folder)
+    return read_training_csv(spark, f"{folder}/{channel}", features.names, len(features.indicators))

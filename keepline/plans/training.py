@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +34,6 @@ from keepline.operators.predictions import (
 )
 from keepline.operators.ranking import auc_of, roc_curve
 from keepline.operators.splitting import TEST, assign_split, side
-from keepline.operators.vectors import with_packed_array
 from keepline.schema import CHURN, KEY, LEFT, STAYED
 from keepline.session import checkpoint, side_by_side
 from keepline.sources import files
@@ -49,6 +46,7 @@ from keepline.sources.channels import (
     check_lines,
     read_channel_lines,
     rejected_lines,
+    with_values,
 )
 from keepline.sources.lake import publish_table, read_processed, read_published
 from keepline.sources.versions import version_of_files
@@ -91,12 +89,11 @@ def train_from_channels(
 
     def fill(staging: str) -> None:
         checked = check_lines(lines, features.names, len(features.indicators), infinite=features != HANDOVER)
-        # The files are parsed once, and only the rejected lines keep their text.
+        # The lines are checked once and stored as text, which is smaller than their numbers and quicker to read.
         good = F.col("status") == OK
-        checked = checked.withColumns({name: F.when(~good, F.col(name)) for name in ("path", "line")})
-        checked = _checkpoint_without_zeros(checked, len(features.names))
+        checked = checkpoint(checked.drop("label", "features").withColumn("path", F.when(~good, F.col("path"))))
         rejected_lines(checked).write.parquet(f"{staging}/rejected")
-        usable = checked.where(good).select("channel", "label", "features")
+        usable = with_values(checked.where(good), len(features.names)).select("channel", "label", "features")
         train, validation = (usable.where(F.col("channel") == channel) for channel in (TRAIN, VALIDATION))
         model, history = train_with_validation(train, validation, features, settings)
         history.write.parquet(f"{staging}/history")
@@ -108,13 +105,6 @@ def train_from_channels(
     return read_published(spark, f"{output}/history")
 
 
-def _checkpoint_without_zeros(encoded: DataFrame, width: int) -> DataFrame:
-    """Checkpoint rows with their ``features`` arrays packed. They come back with NaN for null, and zeros for none."""
-    values = F.transform("features", lambda value: F.coalesce(value, F.lit(math.nan)))
-    packed = with_packed_array(encoded, "features", F.coalesce(values, F.array_repeat(F.lit(0.0), width)), width)
-    return checkpoint(packed).withColumn("features", vector_to_array("features"))
-
-
 def _require_same_scores(fitted: ChurnModel, loaded: ChurnModel, encoded: DataFrame) -> None:
     first = fitted.score_encoded(encoded).select("features", F.col("score").alias("fitted"))
     if not loaded.score_encoded(first).where(F.col("score") != F.col("fitted")).isEmpty():

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.functions.columns import evaluated_once
@@ -16,6 +18,8 @@ from keepline.sources.lake import write_counted
 TRAIN, VALIDATION = "train", "validation"
 OK = "ok"
 
+_FIELDS_AT_ONCE = 1 << 20
+
 # The features of the files that another team hands over, in order.
 HANDOVER_FEATURES = (
     "tenure",
@@ -27,8 +31,20 @@ HANDOVER_FEATURES = (
 
 
 def _features(line: Column, width: int) -> Column:
-    """The fields after the label, as one expression of the same size at any width."""
-    return F.transform(F.slice(F.split(line, ","), 2, width), lambda text: F.nullif(text, F.lit("")).cast("double"))
+    """The fields after the label of good or null lines. Arrow reads them without making an object of each field."""
+    step = max(1, _FIELDS_AT_ONCE // (width + 1))
+
+    def numbers(lines: pa.Array) -> pa.Array:
+        fields = pc.list_slice(pc.split_pattern(lines, ","), 1)
+        texts = pc.if_else(pc.equal(fields.values, ""), None, fields.values)
+        return pa.ListArray.from_arrays(fields.offsets, texts.cast(pa.float64()))
+
+    @F.arrow_udf("array<double>")
+    def read_fields(lines: pa.Array) -> pa.Array:
+        lines = lines.fill_null("")
+        return pa.concat_arrays([numbers(lines.slice(start, step)) for start in range(0, max(len(lines), 1), step)])
+
+    return read_fields(line)
 
 
 def write_training_csv(df: DataFrame, path: str, mode: str = files.ERROR_IF_EXISTS) -> int:
@@ -39,9 +55,12 @@ def write_training_csv(df: DataFrame, path: str, mode: str = files.ERROR_IF_EXIS
     return files.commit(df.sparkSession, path, lambda new: {"rows": write_counted(df, new, "csv")}, mode)["rows"]
 
 
-def read_training_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read trusted training files as ``label`` and a ``features`` array; a malformed line is an error."""
-    checked = check_lines(read_channel_lines(spark, path, TRAIN), columns, infinite=True)
+def read_training_csv(spark: SparkSession, path: str, columns: Sequence[str], indicators: int = 0) -> DataFrame:
+    """Read trusted training files as ``label`` and a ``features`` array; a malformed line is an error.
+
+    The last ``indicators`` columns must be 0 or 1, which is quicker to check than any number.
+    """
+    checked = check_lines(read_channel_lines(spark, path, TRAIN), columns, indicators, infinite=True)
     complaint = F.raise_error(F.concat(F.lit("malformed line ("), "status", F.lit(") in "), "path"))
     good = F.col("status") == OK
     return checked.select(*[F.when(good, F.col(c)).otherwise(complaint).alias(c) for c in ("label", "features")])
@@ -73,10 +92,15 @@ def check_lines(
         .when(~matches(line, well_formed), "bad_feature")
         .otherwise(OK)
     )
+    return with_values(lines.withColumn("status", evaluated_once(status)), len(columns))
+
+
+def with_values(judged: DataFrame, width: int) -> DataFrame:
+    """Add ``label`` and ``width`` ``features`` to the lines whose ``status`` is 'ok', and nulls to the others."""
     good = F.col("status") == OK
-    values = {"label": label.cast("double").cast("int"), "features": _features(line, len(columns))}
-    judged = lines.withColumn("status", evaluated_once(status))
-    return judged.withColumns({name: F.when(good, value) for name, value in values.items()})
+    line = F.when(good, F.col("line"))
+    label = F.substring_index(line, ",", 1).cast("double").cast("int")
+    return judged.withColumns({"label": label, "features": F.when(good, _features(line, width))})
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
