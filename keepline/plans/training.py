@@ -202,7 +202,7 @@ def retrain_and_promote(processed: DataFrame, registry: ModelRegistry, settings:
         write_model(spark, model, f"{staging}/model")
         node_table(spark, model).coalesce(1).write.parquet(f"{staging}/nodes")
         gap = F.abs(load_version(spark, staging).probability() - F.col("score"))
-        if not model.score(side(customers, TEST)).where(gap > SCORE_TOLERANCE).isEmpty():
+        if not model.score_with_mllib(side(customers, TEST)).where(gap > SCORE_TOLERANCE).isEmpty():
             raise RuntimeError("the node table scores differently from the fitted model")
         model.score(customers).select(
             KEY, "label", "split", stored.probability().alias("stored_score"), F.col("score").alias("new_score")
