@@ -12,7 +12,7 @@ from keepline.functions.measures import churn_counts, churn_label, churn_rate
 from keepline.functions.text import non_blank
 from keepline.operators.cleaning import clean_customers, identified
 from keepline.operators.ordered import accumulate
-from keepline.operators.skew import latest
+from keepline.operators.skew import latest, latest_of_scan
 from keepline.schema import CHURN, KEY, LEFT, UPDATE_ORDER
 
 # 2**14 registers give a standard error of 0.8%.
@@ -33,7 +33,7 @@ def as_first_records(processed: DataFrame) -> DataFrame:
 def merge_updates(processed: DataFrame, updates: DataFrame) -> DataFrame:
     """The processed table after all updates: each replaces a whole record or adds a customer."""
     records = as_first_records(processed).unionByName(clean_updates(updates), allowMissingColumns=True)
-    return newest_per_customer(records)
+    return latest_of_scan(records, KEY, UPDATE_ORDER)
 
 
 def clean_updates(updates: DataFrame) -> DataFrame:

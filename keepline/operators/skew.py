@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepline.functions.columns import column
+from keepline.functions.columns import column, unused_names
 from keepline.session import cores, shuffle_partitions
 
 BROADCAST_ROWS = 100_000
 # A key counts as hot from this share of the rows, so there are never more than 1 / share hot keys.
 HOT_SHARE = 0.001
 _TOP_K_SALTS = 64
+# One row in so many is drawn to find the crowded keys, and about as many rows of each such key are left.
+_ROWS_PER_DRAW = 2_000
+_DRAWS_OF_CROWDED_KEY = 10
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -34,6 +37,27 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return newest.select(*keys, "_row.*").select(*map(column, df.columns))
 
 
+def latest_of_scan(scan: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """:func:`latest` for wide rows that are cheap to read twice, where most keys have only a few.
+
+    Such rows hardly shrink within a task, so they are sorted only after the shuffle. The result is exact, and a
+    crowded key is cut down beforehand by :func:`without_overtaken`.
+    """
+    [place] = unused_names(scan, "place", 1)
+    candidates = without_overtaken(scan, key, order).repartition(column(key))
+    return top_k(candidates, [key], [F.desc(name) for name in order], 1, place).drop(place)
+
+
+def without_overtaken(scan: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Drop the rows of crowded keys that come before a sampled row of their key in ``order``, and so can't be last."""
+    (crowded, bar), position = unused_names(scan, "sampled", 2), F.struct(*order)
+    drawn = scan.select(column(key).alias(crowded), position.alias(bar)).sample(1 / _ROWS_PER_DRAW, seed=0)
+    counted = drawn.groupBy(crowded).agg(F.max(bar).alias(bar), F.count("*").alias("draws"))
+    bars = counted.where(F.col("draws") >= _DRAWS_OF_CROWDED_KEY).orderBy(F.desc("draws")).limit(BROADCAST_ROWS)
+    overtaken = column(key).eqNullSafe(F.col(crowded)) & (position < F.col(bar))
+    return scan.join(F.broadcast(bars.drop("draws")), overtaken, "left_anti")
+
+
 def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str) -> DataFrame:
     """Keep each group's first ``k`` rows in ``order``, numbered from 1 in ``rank``.
 
