@@ -126,8 +126,10 @@ class ChurnModel:
             return apply_threshold(rows.withColumn("score", F.lit(EVEN_ODDS)))
         if by_nodes and self.rows >= NODES_FROM_ROWS:
             stored = _by_places(rows.sparkSession, self)
-            inputs = F.array(*[self.features.value(int(place)) for place in stored.sources] or [F.lit(0.0)])
-            score = stored.probability(None if encoded else inputs)
+            if encoded or not stored.sources:
+                score = stored.probability()
+            else:
+                score = stored.probability_from(*self.features.columns_behind(map(int, stored.sources)))
             return apply_threshold(rows.withColumn("score", evaluated_once(score)))
         prepared, vector = _with_input(rows, self.features, encoded)
         [both] = unused_names(rows, "probabilities", 1)

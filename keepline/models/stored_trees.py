@@ -95,6 +95,19 @@ class StoredTrees:
 
         return 1 / (1 + F.exp(-log_odds(self.inputs if inputs is None else inputs)))
 
+    def probability_from(self, columns: Sequence[Column], meanings: Sequence[tuple[int, str | None]]) -> Column:
+        """:meth:`probability` from numbers and texts, which tasks turn into :func:`tree_walk.input_matrix`.
+
+        A text column then reaches Python as one value per row, instead of one per indicator.
+        """
+        forest, values = self.forest, self.values
+
+        @F.arrow_udf("double")
+        def log_odds(*batch: pa.Array) -> pa.Array:
+            return pa.array(forest.leaf_sums(tree_walk.input_matrix(batch, meanings), values))
+
+        return 1 / (1 + F.exp(-log_odds(*columns)))
+
     def score(self, processed: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction``. Works on streams too."""
         return apply_threshold(processed.withColumn("score", self.probability()))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Rows times trees in one block, chosen so that a block's arrays stay in the processor's cache.
 _CELLS_PER_BLOCK = 32_768
@@ -19,6 +20,24 @@ _MAX_TABLE_CELLS = 1 << 22
 # A tree's leaves must fit the bits of one integer.
 _MAX_TABLE_DEPTH = 6
 
+# A list of inputs per row, or a matrix with the same rows.
+Inputs = pa.ListArray | np.ndarray
+
+
+def input_matrix(columns: Sequence[pa.Array], meanings: Sequence[tuple[int, str | None]]) -> np.ndarray:
+    """The inputs of a batch. Each is the number in one of the ``columns`` or, given a text, whether it holds that."""
+    matrix, texts = np.empty((len(columns[0]), len(meanings)), order="F"), {}
+    for place, (source, text) in enumerate(meanings):
+        if text is None:
+            matrix[:, place] = columns[source].to_numpy(zero_copy_only=False)
+        else:
+            texts.setdefault(source, {})[place] = text
+    for source, wanted in texts.items():
+        found = pc.index_in(columns[source], pa.array(wanted.values(), columns[source].type)).fill_null(-1).to_numpy()
+        for slot, place in enumerate(wanted):
+            matrix[:, place] = found == slot
+    return matrix
+
 
 @dataclass(frozen=True)
 class _LeafTables:
@@ -40,7 +59,9 @@ class _LeafTables:
             for place in group:
                 values, edges = matrix[:, place].clip(-largest, largest), self.thresholds[place]
                 code *= len(edges) + 2
-                code += edges.searchsorted(values, side="right") + np.isnan(values)
+                # An indicator has one threshold, and a comparison is much quicker than a search.
+                code += ~(values < edges[0]) if len(edges) == 1 else edges.searchsorted(values, side="right")
+                code += np.isnan(values)
         # As a float, a single bit has its place plus 127 in the exponent.
         firsts = np.arange(len(self.nodes), dtype=np.intp) * self.nodes.shape[1] - 127
         for start in range(0, len(matrix), step):
@@ -63,11 +84,13 @@ class Forest:
     threshold: np.ndarray
     depth: int
 
-    def leaves(self, inputs: pa.ListArray) -> Iterator[tuple[slice, np.ndarray]]:
+    def leaves(self, inputs: Inputs) -> Iterator[tuple[slice, np.ndarray]]:
         """Yield blocks of rows, each with the leaf that every row reaches in every tree."""
         if len(inputs) == 0:
             return
-        matrix = inputs.flatten().to_numpy(zero_copy_only=False).reshape(len(inputs), -1)
+        matrix = inputs
+        if not isinstance(inputs, np.ndarray):
+            matrix = inputs.flatten().to_numpy(zero_copy_only=False).reshape(len(inputs), -1)
         step = max(1, _CELLS_PER_BLOCK // max(1, len(self.roots)))
         if len(matrix) >= TABLES_FROM_ROWS and (tables := self._tables(matrix.shape[1])):
             yield from tables.leaves(matrix, step)
@@ -75,7 +98,7 @@ class Forest:
         # This also makes infinite values finite, so only missing ones lie beyond every threshold.
         doubled = np.hstack([np.nan_to_num(matrix, nan=-np.inf), np.nan_to_num(matrix, nan=np.inf)])
         for start in range(0, len(doubled), step):
-            block = doubled[start : start + step]
+            block = np.ascontiguousarray(doubled[start : start + step])
             row_starts = np.arange(len(block))[:, None] * block.shape[1]
             nodes = np.tile(self.roots, (len(block), 1))
             for _ in range(self.depth):
@@ -134,7 +157,7 @@ class Forest:
 
         return _LeafTables(thresholds, groups, [reduce(crossed, map(table_of, group)) for group in groups], nodes)
 
-    def leaf_sums(self, inputs: pa.ListArray, per_node: np.ndarray) -> np.ndarray:
+    def leaf_sums(self, inputs: Inputs, per_node: np.ndarray) -> np.ndarray:
         """Per row, the sum over all trees of what ``per_node`` holds for the leaf reached."""
         sums = np.zeros((len(inputs), *per_node.shape[1:]))
         for rows, nodes in self.leaves(inputs):

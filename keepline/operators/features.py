@@ -179,6 +179,14 @@ class FeatureList:
         name, value = self.indicators[place - len(self.numbers)]
         return column(name).cast("string").eqNullSafe(value).cast("double")
 
+    def columns_behind(self, places: Iterable[int]) -> tuple[list[Column], list[tuple[int, str | None]]]:
+        """The columns that some elements of :meth:`values` come from, and each one's column and indicated text."""
+        count = len(self.numbers)
+        origins = [(self.numbers[place], None) if place < count else self.indicators[place - count] for place in places]
+        names = list(dict.fromkeys(name for name, _ in origins))
+        columns = [column(name).cast("string") if name in self.categories else number_or_null(name) for name in names]
+        return columns, [(names.index(name), text) for name, text in origins]
+
     def csv_fields(self) -> list[Column]:
         """A row's features as pieces of text that commas join into CSV: one piece per column, however many values.
 
