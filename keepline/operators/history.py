@@ -47,7 +47,7 @@ def newest_records(updates: DataFrame, columns: Sequence[str] | None = None) ->
     Naming the processed ``columns`` that are needed keeps the others out of the shuffle.
     """
     cleaned = clean_updates(updates)
-    return newest_per_customer(cleaned.select(KEY, *columns, *UPDATE_ORDER) if columns else cleaned)
+    return latest_of_scan(cleaned.select(KEY, *columns, *UPDATE_ORDER) if columns else cleaned, KEY, UPDATE_ORDER)
 
 
 def _contract_history(updates: DataFrame) -> DataFrame:

@@ -42,3 +42,7 @@ def test_crowded_keys_are_cut_down_before_the_shuffle(spark):
 def test_a_merge_sorts_whole_records_only_after_its_shuffle(spark, odd_dir):
     merged = history.merge_updates(tables.customers(spark, odd_dir), tables.updates(spark, odd_dir))
     assert not sorts_before_shuffle(plan_of(merged))
+
+
+def test_newest_records_are_sorted_only_after_their_shuffle(spark, odd_dir):
+    assert not sorts_before_shuffle(plan_of(history.newest_records(tables.updates(spark, odd_dir))))
