@@ -6,6 +6,7 @@ flagged. Neighbouring columns form a group and share one code, so a row is looke
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
@@ -17,6 +18,8 @@ BLOCK_ROWS = 65_536
 # Residuals are rounded to multiples of one over this. Their sums are then exact, and the same in any order.
 _RESOLUTION = 2.0**20
 _LEAVES_AT_ONCE = 64
+# More objects than this belong to libraries, which stay loaded for as long as the worker lives.
+_OBJECTS_OF_A_TASK = 20_000
 
 # The number of bins of each column of each group.
 Groups = Sequence[Sequence[int]]
@@ -63,6 +66,13 @@ def _members(codes: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
     return reduce(np.bitwise_and, (table.take(code) for table, code in asked), start)
 
 
+def _rest_collector() -> None:
+    """A worker collects garbage after every task, and going through all loaded libraries takes as long as a level."""
+    if len(gc.get_objects()) > _OBJECTS_OF_A_TASK:
+        gc.collect()
+        gc.freeze()
+
+
 def _bit_number(bits: np.ndarray) -> np.ndarray:
     """The place of each value's one bit, read from its exponent as a float, or -1 for 0."""
     return np.maximum((bits.astype(np.float32).view(np.int32) >> 23) - 127, -1, dtype=np.intp)
@@ -73,6 +83,7 @@ def histograms(blocks: Iterable[Block], groups: Groups, leaves: np.ndarray, draw
 
     The odd number ``draw`` picks a ``share`` of the rows by their lots. A residual is the slope of the logistic loss.
     """
+    _rest_collector()
     lookups, sizes = _lookups(leaves, groups), list(map(math.prod, groups))
     sums = [np.zeros(len(leaves) * size, complex) for size in sizes]
     for codes, signs, lots, margins in blocks:
@@ -97,6 +108,7 @@ def histograms(blocks: Iterable[Block], groups: Groups, leaves: np.ndarray, draw
 
 def with_tree(blocks: Iterable[Block], groups: Groups, leaves: np.ndarray, values: np.ndarray) -> Iterator[Block]:
     """Add to every row's margin the value of its leaf."""
+    _rest_collector()
     lookups = _lookups(leaves, groups)
     for codes, signs, lots, margins in blocks:
         for start, tables in lookups:
