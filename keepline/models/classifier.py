@@ -23,7 +23,7 @@ from keepline.operators.features import FeatureList, number_or_null
 from keepline.operators.predictions import apply_threshold
 from keepline.operators.vectors import with_packed_array, with_vector
 from keepline.schema import TREE_NODE_SCHEMA
-from keepline.session import checkpoint, scratch_folder, small_table
+from keepline.session import checkpoint, scratch_folder, short_methods, small_table
 from keepline.sources import files
 
 log = logging.getLogger(__name__)
@@ -152,7 +152,8 @@ def prepare_fits(
     rows: DataFrame, features: FeatureList, shared: Boosting = EVALUATION, encoded: bool = False
 ) -> Callable[[Boosting], ChurnModel]:
     """Read and lay out rows once, for any number of fits with the ``max_fit_rows`` and ``tasks`` of ``shared``."""
-    compact = TrainingRows.of(_compact(rows, features, encoded))
+    with short_methods(rows.sparkSession):
+        compact = TrainingRows.of(_compact(rows, features, encoded))
     if compact.total == 0:
         log.warning("there is nothing to learn from; every score will be %s", EVEN_ODDS)
         return partial(ChurnModel, features)

@@ -35,7 +35,7 @@ from keepline.operators.predictions import (
 from keepline.operators.ranking import auc_of, roc_curve
 from keepline.operators.splitting import TEST, assign_split, side
 from keepline.schema import CHURN, KEY, LEFT, STAYED
-from keepline.session import checkpoint, side_by_side
+from keepline.session import checkpoint, short_methods, side_by_side
 from keepline.sources import files
 from keepline.sources.channels import (
     HANDOVER_FEATURES,
@@ -173,7 +173,8 @@ def train_on_uploads(
         return {"test_auc": auc_of(test)}
 
     made_from = {"processed": processed_folder, "settings": asdict(settings)}
-    return files.publish(spark, output, fill, made_from, version_of_files(processed))
+    with short_methods(spark):
+        return files.publish(spark, output, fill, made_from, version_of_files(processed))
 
 
 def train_for_service(spark: SparkSession, processed_folder: str, output: str, settings: Boosting = EVALUATION) -> None:

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,6 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
+# The JVM compiles no method of more bytes than this to machine code.
+_COMPILED_METHOD_BYTES = 8_000
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -125,6 +129,15 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside a block, have Spark split any stage that would be one method too long for the JVM to compile.
+
+    Such a method is interpreted, which makes its loops over feature arrays many times slower. A limit that is already
+    set stays, so blocks may nest or overlap.
+    """
+    return settings(spark, {} if spark.conf.get(METHOD_LIMIT, None) else {METHOD_LIMIT: str(_COMPILED_METHOD_BYTES)})
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one's idle executors serve the others."""
     with ThreadPoolExecutor() as pool:

@@ -169,9 +169,11 @@ class Uploads:
         """Per header name, the narrowest type that fits its values in every accepted line of every file."""
         value = F.col("value")
         whole = matches(value, INTEGER) & value.try_cast("bigint").isNotNull()
+        # A number starts with one of "+" to "9", so most texts are told by a comparison and meet no pattern.
+        number = (value >= "+") & (value < ":") & matches(value, DECIMAL)
         kind = (
-            F.when(matches(value, DECIMAL), F.when(whole, "bigint").otherwise("double"))
-            .when(matches(value, "(?i:true|false)"), "boolean")
+            F.when(number, F.when(whole, "bigint").otherwise("double"))
+            .when(F.octet_length(value).isin(4, 5) & matches(value, "(?i:true|false)"), "boolean")
             .otherwise("string")
         )
         values = (
