@@ -159,6 +159,11 @@ class FeatureList:
         """The features' names; an indicator's is ``<column>_<value>``."""
         return [*self.numbers, *(f"{name}_{value}" for name, value in self.indicators)]
 
+    def numbered(self) -> FeatureList:
+        """The same features, from columns that are named ``source0`` and so on in the order of :attr:`sources`."""
+        names, count = [f"source{number}" for number in range(len(self.sources))], len(self.numbers)
+        return FeatureList(names[:count], dict(zip(names[count:], self.categories.values())))
+
     def values(self) -> Column:
         """A row's features as an array of doubles, with null for a missing number.
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepline.functions.columns import column
 from keepline.functions.measures import churn_label
 from keepline.models.classifier import (
     EVALUATION,
@@ -18,7 +19,6 @@ from keepline.models.classifier import (
     fit_on,
     load_model,
     node_table,
-    train_classifier,
     train_with_validation,
     write_model,
 )
@@ -160,12 +160,15 @@ def train_on_uploads(
 
     def fill(staging: str) -> files.Record:
         features = FeatureList.learn(processed, exclude=[KEY, CHURN, *row_key])
+        # A further column may be named like one that is added here, so all go by their numbers.
+        numbered = features.numbered()
+        sources = [column(name).alias(number) for name, number in zip(features.sources, numbered.sources)]
         known = processed.where(F.col(CHURN).isin(LEFT, STAYED))
-        encoded = known.select(*row_key, churn_label().alias("label"), features.values().alias("features"))
-        encoded = assign_split(encoded, row_key, exact=True)
-        fitted = train_classifier(side(encoded, TRAIN), features, settings)
+        rows = assign_split(known.select(*row_key, churn_label().alias("label"), *sources), row_key, exact=True)
+        fitted = replace(fit_on(side(rows, TRAIN), numbered, settings), features=features)
         write_model(spark, fitted, f"{staging}/model")
         loaded = load_model(spark, f"{staging}/model")
+        encoded = rows.select(*row_key, "label", loaded.features.numbered().values().alias("features"), "split")
         scored = apply_threshold(loaded.score_encoded(encoded).withColumn("score", loaded.if_learned()))
         scored.write.parquet(f"{staging}/scores")
         test = side(spark.read.parquet(f"{staging}/scores"), TEST)
