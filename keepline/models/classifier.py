@@ -6,9 +6,10 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
-from operator import add
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from keepline.functions.columns import evaluated_once, unused_names
 from keepline.functions.measures import clip
+from keepline.models import tree_walk
 from keepline.models.binned_boosting import BinnedRows, fit_binned
 from keepline.models.stored_trees import StoredTrees
 from keepline.models.training_rows import TrainingRows, keep_inputs, tasks_for
@@ -126,10 +128,13 @@ class ChurnModel:
             return apply_threshold(rows.withColumn("score", F.lit(EVEN_ODDS)))
         if by_nodes and self.rows >= NODES_FROM_ROWS:
             stored = _by_places(rows.sparkSession, self)
-            if encoded or not stored.sources:
+            places = list(map(int, stored.sources))
+            if not places:
                 score = stored.probability()
+            elif encoded:
+                score = stored.probability_of_array(F.col("features"), len(self.features.names), places)
             else:
-                score = stored.probability_from(*self.features.columns_behind(map(int, stored.sources)))
+                score = stored.probability_from(*self.features.columns_behind(places))
             return apply_threshold(rows.withColumn("score", evaluated_once(score)))
         prepared, vector = _with_input(rows, self.features, encoded)
         [both] = unused_names(rows, "probabilities", 1)
@@ -175,20 +180,33 @@ def _compact(rows: DataFrame, features: FeatureList, encoded: bool) -> DataFrame
     or one to anything but 1, and marks them as not ``regular``.
     """
     count, sizes = len(features.numbers), [len(values) for values in features.categories.values() if values]
-    numbers = list(map(number_or_null, features.numbers))
-    slots, indicators_set = [slot for slot, size in features.slots() if size], F.lit(None)
+    label = F.col("label").cast("int").alias("label")
     if encoded:
-        numbers = [F.nanvl(F.get("features", place), F.lit(None)) for place in range(count)]
-        blocks = [F.slice("features", count + sum(sizes[:n]) + 1, size) for n, size in enumerate(sizes)]
-        slots = [F.nullif(F.array_position(block, 1.0) - 1, F.lit(-1)) for block in blocks]
-        indicators = F.slice("features", count + 1, sum(sizes))
-        indicators_set = F.when(F.size(indicators) == sum(sizes), F.size(F.array_remove(indicators, 0.0)))
-    fields = {f"number{n}": clip(number.cast("double"), -_EXTREME, _EXTREME) for n, number in enumerate(numbers)}
-    fields |= {f"slot{n}": F.coalesce(slot, F.lit(sizes[n])).cast("int") for n, slot in enumerate(slots)}
-    found = rows.select(F.col("label").cast("int"), indicators_set, *fields.values()).toDF("label", "set", *fields)
-    slots_set = reduce(add, [(F.col(f"slot{n}") < size).cast("int") for n, size in enumerate(sizes)], F.lit(0))
-    regular = slots_set.eqNullSafe(F.col("set")) if encoded else F.lit(True)
-    return found.select("label", F.struct(*fields, regular.alias("regular")).alias("input"))
+        return rows.select(label, _compact_array(F.col("features"), count, sizes).alias("input"))
+    slots = [F.coalesce(slot, F.lit(size)) for slot, size in features.slots() if size]
+    fields = [clip(number_or_null(c), -_EXTREME, _EXTREME).alias(f"number{n}") for n, c in enumerate(features.numbers)]
+    fields += [slot.cast("int").alias(f"slot{n}") for n, slot in enumerate(slots)]
+    return rows.select(label, F.struct(*fields, F.lit(True).alias("regular")).alias("input"))
+
+
+def _compact_array(array: Column, count: int, sizes: Sequence[int]) -> Column:
+    """The struct of :func:`_compact`, from an array of ``count`` numbers and then blocks of indicators."""
+    kinds = {f"number{n}": "double" for n in range(count)} | {f"slot{n}": "int" for n in range(len(sizes))}
+    kinds["regular"], ends = "boolean", np.cumsum([count, *sizes])
+
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+    def compacted(lists: pa.Array) -> pa.Array:
+        numbers, *blocks = np.split(tree_walk.list_matrix(lists, ends[-1]), ends[:-1], axis=1)
+        fields = [pa.array(values, from_pandas=True) for values in numbers.clip(-_EXTREME, _EXTREME).T]
+        regular = lists.is_valid().to_numpy(zero_copy_only=False)
+        for block in blocks:
+            ones = block == 1
+            found = ones.any(axis=1)
+            fields.append(pa.array(np.where(found, ones.argmax(axis=1), block.shape[1]), pa.int32()))
+            regular = regular & (np.count_nonzero(block, axis=1) == found)
+        return pa.StructArray.from_arrays([*fields, pa.array(regular)], list(kinds))
+
+    return compacted(array)
 
 
 def _as_vectors(compact: TrainingRows, features: FeatureList) -> TrainingRows:

@@ -108,6 +108,16 @@ class StoredTrees:
 
         return 1 / (1 + F.exp(-log_odds(*columns)))
 
+    def probability_of_array(self, array: Column, width: int, places: Sequence[int]) -> Column:
+        """:meth:`probability` from arrays of ``width`` numbers, out of which tasks pick the inputs at ``places``."""
+        forest, values = self.forest, self.values
+
+        @F.arrow_udf("double")
+        def log_odds(lists: pa.Array) -> pa.Array:
+            return pa.array(forest.leaf_sums(tree_walk.list_matrix(lists, width)[:, places], values))
+
+        return 1 / (1 + F.exp(-log_odds(array)))
+
     def score(self, processed: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction``. Works on streams too."""
         return apply_threshold(processed.withColumn("score", self.probability()))

@@ -24,6 +24,15 @@ _MAX_TABLE_DEPTH = 6
 Inputs = pa.ListArray | np.ndarray
 
 
+def list_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    """The first ``width`` numbers of each list, with NaN for those that are null or lacking."""
+    lengths, values = lists.value_lengths().fill_null(0).to_numpy(), lists.flatten().to_numpy(zero_copy_only=False)
+    if (lengths == width).all():
+        return values.reshape(len(lists), width).astype(float, copy=False)
+    starts, places = (lengths.cumsum() - lengths)[:, None], np.arange(width)
+    return np.append(values.astype(float), np.nan)[np.where(places < lengths[:, None], starts + places, -1)]
+
+
 def input_matrix(columns: Sequence[pa.Array], meanings: Sequence[tuple[int, str | None]]) -> np.ndarray:
     """The inputs of a batch. Each is the number in one of the ``columns`` or, given a text, whether it holds that."""
     matrix, texts = np.empty((len(columns[0]), len(meanings)), order="F"), {}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,18 +31,27 @@ HANDOVER_FEATURES = (
 )
 
 
-def _features(line: Column, width: int) -> Column:
-    """The fields after the label of good or null lines. Arrow reads them without making an object of each field."""
-    step = max(1, _FIELDS_AT_ONCE // (width + 1))
+def _features(line: Column, width: int, indicators: int = 0) -> Column:
+    """The fields after the label of good lines, or null. Arrow reads them without making an object of each field.
+
+    The last ``indicators`` fields take two bytes each, a comma and a digit, so they need no splitting or parsing.
+    """
+    step, tail = max(1, _FIELDS_AT_ONCE // (width + 1)), 2 * indicators
 
     def numbers(lines: pa.Array) -> pa.Array:
-        fields = pc.list_slice(pc.split_pattern(lines, ","), 1)
-        texts = pc.if_else(pc.equal(fields.values, ""), None, fields.values)
-        return pa.ListArray.from_arrays(fields.offsets, texts.cast(pa.float64()))
+        heads, matrix = lines.fill_null("0" + ",0" * width).cast(pa.binary()), np.empty((len(lines), width))
+        if indicators and len(lines):
+            tails = np.frombuffer(pc.binary_slice(heads, -tail).buffers()[2], np.uint8, len(lines) * tail)
+            matrix[:, -indicators:] = tails.reshape(-1, tail)[:, 1::2] == ord("1")
+            heads = pc.binary_slice(heads, 0, -tail)
+        fields = pc.list_slice(pc.split_pattern(heads.cast(pa.string()), ","), 1).flatten()
+        parsed = pc.if_else(pc.equal(fields, ""), None, fields).cast(pa.float64()).to_numpy(zero_copy_only=False)
+        matrix[:, : width - indicators] = parsed.reshape(len(lines), width - indicators)
+        offsets, values = np.arange(len(lines) + 1, dtype=np.int32) * width, matrix.ravel()
+        return pa.ListArray.from_arrays(offsets, pa.array(values, mask=np.isnan(values)), mask=lines.is_null())
 
     @F.arrow_udf("array<double>")
     def read_fields(lines: pa.Array) -> pa.Array:
-        lines = lines.fill_null("")
         return pa.concat_arrays([numbers(lines.slice(start, step)) for start in range(0, max(len(lines), 1), step)])
 
     return read_fields(line)
@@ -63,7 +73,9 @@ def read_training_csv(spark: SparkSession, path: str, columns: Sequence[str], in
     checked = check_lines(read_channel_lines(spark, path, TRAIN), columns, indicators, infinite=True)
     complaint = F.raise_error(F.concat(F.lit("malformed line ("), "status", F.lit(") in "), "path"))
     good = F.col("status") == OK
-    return checked.select(*[F.when(good, F.col(c)).otherwise(complaint).alias(c) for c in ("label", "features")])
+    label, line = (F.when(good, F.col(name)).otherwise(complaint) for name in ("label", "line"))
+    # With no expression around it, Spark hands the array straight to a fit's or a model's Arrow function.
+    return checked.select(label.alias("label"), _features(line, len(columns), indicators).alias("features"))
 
 
 def read_channel_lines(spark: SparkSession, folder: str, channel: str) -> DataFrame:
@@ -83,10 +95,13 @@ def check_lines(
     ``indicators`` columns must be 0 or 1. ``infinite`` admits infinities as an export writes them.
     """
     number = f"{DECIMAL}|-?Infinity" if infinite else DECIMAL
-    well_formed = rf"[^,]*+(?:,(?:{number})?+){{{len(columns) - indicators}}}+(?:,[01])*+"
+    numbers = rf"(?:,(?:{number})?+){{{len(columns) - indicators}}}+"
+    well_formed = rf"[^,]*+{numbers}(?:,[01])*+"
     line, label = F.col("line"), F.substring_index("line", ",", 1)
     status = (
         F.when(line.isNull() | (line == ""), "empty")
+        # One pattern clears nearly every line, and only the others are searched for a fault.
+        .when(matches(line, rf"[01]{numbers}(?:,[01]){{{indicators}}}+"), OK)
         .when(count_commas(line) != len(columns), "field_count")
         .when(~(matches(label, DECIMAL) & label.try_cast("double").isin(0.0, 1.0)), "bad_label")
         .when(~matches(line, well_formed), "bad_feature")
@@ -100,7 +115,7 @@ def with_values(judged: DataFrame, width: int) -> DataFrame:
     good = F.col("status") == OK
     line = F.when(good, F.col("line"))
     label = F.substring_index(line, ",", 1).cast("double").cast("int")
-    return judged.withColumns({"label": label, "features": F.when(good, _features(line, width))})
+    return judged.withColumns({"label": label, "features": _features(line, width)})
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
