Read updates and records fewer times in build_customer_history

Symptom: Every merge scanned the offered updates three times, and the stored records seven times once a customer had a very long history.
Evidence: On 3 million input rows the query read 74,132,922 rows in 101 stages, 38 of them scans; 41.4 million of those rows were read to number the versions.
Fix: Drop the repeated scans: count rows as they are written, find new ids and overlaps in one pass, link slices from their numbered checkpoint, and pick a few long histories by a filter that reaches the scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1934 -> 1709 s, shuffle 6.56 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 5.10 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 8299 -> 7714 s, shuffle 39.14 -> 39.29 GB, spill 0.00 -> 0.00 GB, read 49.36 -> 30.28 GB, longest task 44 -> 31 s, peak JVM execution memory of a task 1242 -> 604 MB; with hot keys, at 1 GB of input CPU 2023 -> 1735 s, shuffle 6.57 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 8.26 -> 5.09 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -10,8 +10,10 @@ the cuts fall.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -23,6 +25,8 @@ _DEFAULT_SLICE_ROWS = 50_000
 _SLICES_PER_PARTITION = 8
 _MAX_HALVINGS = 15
 _SAMPLES_PER_SLICE = 16
+# A filter compares every row with each group that it names, so more groups than this are looked up by a join.
+_MAX_NAMED_GROUPS = 16
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "mode": "FAILFAST"}
 
 
@@ -59,25 +63,35 @@ def accumulate(
     return result.select(*df.columns, *[f"{c}_before" for c in (*sums, *maxima)], *[f"{c}_total" for c in sums])
 
 
-def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that a plain window can take, and those of the larger groups, or None without any.
+def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None, int]:
+    """The rows of the groups that a plain window can take, those of larger groups or None, and about how many they are.
 
-    Sizes are judged from a sample, so only the keys of large groups are stored and no row of ``df`` is shuffled.
+    Sizes are judged from a sample, so only the keys of large groups are stored and no row of ``df`` is shuffled. A few
+    large groups are picked by a filter, which lets a scan skip the files and pages that don't hold them.
     """
-    limit = _slice_rows(df)
+    limit, drawn = _slice_rows(df), Observation()
     share = min(1.0, _SAMPLES_PER_SLICE / limit)
     sizes = df.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large, count = checkpoint_counted(sizes.where(F.col("_rows") > share * limit).select(*keys))
+    crowded = sizes.where(F.col("_rows") > share * limit).observe(drawn, F.sum("_rows").alias("rows"))
+    large, count = checkpoint_counted(crowded.select(*keys))
     if not count:
-        return df, None
-    return join_small(df, large, keys, "left_anti"), join_small(df, large, keys, "left_semi")
+        return df, None, 0
+    rows = round(drawn.get["rows"] / share)
+    if count > _MAX_NAMED_GROUPS:
+        return join_small(df, large, keys, "left_anti"), join_small(df, large, keys, "left_semi"), rows
+    groups = [reduce(and_, [F.col(key).eqNullSafe(group[key]) for key in keys]) for group in large.collect()]
+    named = reduce(or_, groups)
+    return df.where(~named), df.where(named), rows
 
 
-def with_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which cuts the rows evenly along ``order`` and keeps ties together. Nothing is stored."""
+def with_slices(df: DataFrame, order: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Add ``_slice``, which cuts the rows evenly along ``order`` and keeps ties together. Nothing is stored.
+
+    The number of ``rows`` only sets the number of slices, so an estimate will do, and spares counting them.
+    """
     position = F.struct(*order)
     position_type = df.select(position).schema[0].dataType.toNullable()
-    cuts = _choose_cuts(df, df.count(), position)
+    cuts = _choose_cuts(df, df.count() if rows is None else rows, position)
     return _number_slices(df.withColumn("_position", position.cast(position_type)), cuts, position_type)
 
 

@@ -21,17 +21,17 @@ def number_versions(records: DataFrame, compared: Sequence[str] = PROCESSED_COLU
     late record before it can make it a change. Records are shuffled and sorted once, and a history too long for one
     task is cut into even slices. ``records`` is read several times, so it should be a stored table.
     """
-    short, long = split_by_group_size(records, [KEY])
-    numbered = _in_one_sort(short, compared, [KEY], F.lit(None))
-    return numbered if long is None else numbered.unionByName(_in_slices(long, compared))
+    short, long, long_rows = split_by_group_size(records, [KEY])
+    numbered = _in_one_sort(short, compared, [KEY])
+    return numbered if long is None else numbered.unionByName(_in_slices(long, compared, long_rows))
 
 
-def _in_one_sort(records: DataFrame, compared: Sequence[str], keys: Sequence[str], earlier: Column) -> DataFrame:
-    """Number the versions within each group of ``keys``, whose first record is compared with ``earlier``."""
+def _in_one_sort(records: DataFrame, compared: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Number the versions within each group of ``keys``, whose first record always starts one."""
     history = Window.partitionBy(*keys).orderBy(*UPDATE_ORDER)
     instant, state, starts = F.struct("changed_at"), F.struct(*compared), F.col("_starts")
     counting = records.withColumn("_last", ~instant.eqNullSafe(F.lead(instant).over(history))).where(F.col("_last"))
-    marked = counting.withColumn("_starts", ~state.eqNullSafe(F.coalesce(F.lag(state).over(history), earlier)))
+    marked = counting.withColumn("_starts", ~state.eqNullSafe(F.lag(state).over(history)))
     number = F.count_if(starts).over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # Only in SQL can lead() pass over nulls.
     over = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(UPDATE_ORDER)}"
@@ -40,25 +40,35 @@ def _in_one_sort(records: DataFrame, compared: Sequence[str], keys: Sequence[str
     return marked.select(*records.columns, *[F.when(starts, value).alias(name) for name, value in version.items()])
 
 
-def _in_slices(records: DataFrame, compared: Sequence[str]) -> DataFrame:
+def _in_slices(records: DataFrame, compared: Sequence[str], rows: int) -> DataFrame:
     """Number each slice of a history alone, and then add what the slices before and after it hold."""
-    sliced, keys = with_slices(records, [KEY, "changed_at"]), [KEY, "_slice"]
+    keys = [KEY, "_slice"]
+    within = checkpoint(_in_one_sort(with_slices(records, [KEY, "changed_at"], rows), compared, keys))
+    state, position = F.struct(*compared), F.struct(*UPDATE_ORDER)
+    per_slice = within.groupBy(*keys).agg(
+        F.min_by(state, position).alias("_first_state"),
+        F.max_by(state, position).alias("_last_state"),
+        F.count("version_no").alias("_versions"),
+        F.min("changed_at").alias("_first_start"),
+        F.min("valid_to").alias("_second_start"),
+    )
+
     forward, backward = (Window.partitionBy(KEY).orderBy(order) for order in (F.asc("_slice"), F.desc("_slice")))
-    lasts = sliced.groupBy(*keys).agg(F.max_by(F.struct(*compared), F.struct(*UPDATE_ORDER)).alias("_state"))
-    before = lasts.select(*keys, F.lag("_state").over(forward).alias("_earlier"))
-    placed = join_small(sliced.repartition(*keys), before, keys, "left").select(*sliced.columns, "_earlier")
-    within = checkpoint(_in_one_sort(placed, compared, keys, F.col("_earlier")).drop("_earlier"))
-
-    starts, passed = F.col("version_no").isNotNull(), (Window.unboundedPreceding, -1)
-    per_slice = within.where(starts).groupBy(*keys).agg(F.count("*").alias("_n"), F.min("changed_at").alias("_first"))
-    carried = per_slice.select(
+    # If a slice begins as the one before it ended, its first version isn't a new one.
+    linked = per_slice.withColumn("_goes_on", F.col("_first_state").eqNullSafe(F.lag("_last_state").over(forward)))
+    repeated, passed = F.col("_goes_on").cast("int"), (Window.unboundedPreceding, -1)
+    first_change = F.when(F.col("_goes_on"), F.col("_second_start")).otherwise(F.col("_first_start"))
+    versions_before = F.sum(F.col("_versions") - repeated).over(forward.rowsBetween(*passed))
+    carried = linked.select(
         *keys,
-        F.coalesce(F.sum("_n").over(forward.rowsBetween(*passed)), F.lit(0)).alias("_versions_before"),
-        F.min("_first").over(backward.rowsBetween(*passed)).alias("_next_start"),
+        "_goes_on",
+        F.coalesce(versions_before, F.lit(0)).alias("_versions_before"),
+        F.min(first_change).over(backward.rowsBetween(*passed)).alias("_next_start"),
     )
+    starts = F.col("version_no") > repeated
     return join_small(within, carried, keys, "left").select(
         *records.columns,
-        (F.col("version_no") + F.col("_versions_before")).cast("int").alias("version_no"),
+        F.when(starts, F.col("version_no") - repeated + F.col("_versions_before")).cast("int").alias("version_no"),
         F.when(starts, F.coalesce("valid_to", "_next_start")).alias("valid_to"),
     )
 

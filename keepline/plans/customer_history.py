@@ -12,7 +12,7 @@ from keepline.operators.history import as_first_records, clean_updates
 from keepline.operators.skew import join_dimension
 from keepline.operators.timeline import number_versions
 from keepline.schema import KEY, PROCESSED_COLUMNS, PROCESSED_SCHEMA, UPDATE_ORDER
-from keepline.session import checkpoint, checkpoint_counted, temporary_folder
+from keepline.session import checkpoint, checkpoint_counted, settings, temporary_folder
 from keepline.sources import files
 from keepline.sources.lake import write_counted
 from keepline.sources.versions import version_of_files
@@ -30,6 +30,11 @@ _CODEC = "zstd"
 _RECORDS_PER_UPDATE = 10
 
 
+def _write_records(records: DataFrame, path: str) -> int:
+    with settings(records.sparkSession, {"spark.sql.parquet.compression.codec": _CODEC}):
+        return write_counted(records, path)
+
+
 @dataclass(frozen=True)
 class CustomerHistory:
     """A stored history to which each run adds, in one step, the rebuilt records of just the customers it touches.
@@ -58,12 +63,9 @@ class CustomerHistory:
     def merge(self, updates: DataFrame) -> files.Record:
         """Merge the updates that no earlier run did. Their order, batching and repetition don't change the result."""
         state = self._state()
-        unknown, count = self._unknown(state, updates)
-        if count:
-            with temporary_folder(self.spark) as kept:
-                clean_updates(unknown).select(*_RECORD).write.parquet(kept, compression=_CODEC)
-                large = count >= self.rebuild_from
-                large = large and count * _RECORDS_PER_UPDATE >= self._read(state, "records").count()
+        with temporary_folder(self.spark) as kept:
+            if count := _write_records(clean_updates(self._unknown(state, updates)).select(*_RECORD), kept):
+                large = count >= self.rebuild_from and count * _RECORDS_PER_UPDATE >= self._stored_records(state)
                 state = (self._rebuild_all if large else self._rebuild_touched)(state, self.spark.read.parquet(kept))
         if len(state["data"]) <= self.compact_every:
             return state
@@ -77,18 +79,25 @@ class CustomerHistory:
         valid_from = F.col("changed_at").alias("valid_from")
         return starting.select(*PROCESSED_COLUMNS, "version_no", "update_id", valid_from, "valid_to")
 
-    def _unknown(self, state: files.Record, updates: DataFrame) -> tuple[DataFrame, int]:
-        """The updates that aren't merged yet, and their number.
+    def _unknown(self, state: files.Record, updates: DataFrame) -> DataFrame:
+        """The updates that aren't merged yet, which is all of them while only the extract is stored.
 
         They are found by their ids alone. Whole rows are joined only if merged ones landed after the first new one.
         """
-        merged, named = self._read(state, "merged"), identified(updates)
+        named = identified(updates)
+        if state["version_no"] == 1:
+            return named
+        merged = self._read(state, "merged")
         landed = F.col("landed_at") if "landed_at" in updates.columns else F.lit(None)
         landed = F.coalesce(F.unix_micros(landed.try_cast("timestamp")), F.lit(0))
-        ids = named.select("update_id", landed.alias("landed")).join(merged, "update_id", "left_anti")
-        count, since = ids.agg(F.count("*"), F.min("landed")).first()
+        offered = named.select("update_id", landed.alias("landed")).alias("offered")
+        # Ids repeat on both sides, so an outer join would multiply their rows.
+        matches = merged.alias("merged").where(F.col("merged.update_id") == F.col("offered.update_id").outer())
+        ids, known, at = offered.withColumn("known", matches.exists()), F.col("known"), F.col("landed")
+        first_new, last_known = F.min(F.when(~known, at)), F.max(F.when(known, at))
+        since, overlap = ids.agg(first_new, last_known >= first_new).first()
         recent = named.where(landed >= F.lit(since))
-        return recent if recent.count() == count else recent.join(merged, "update_id", "left_anti"), count
+        return recent.join(merged, "update_id", "left_anti") if overlap else recent
 
     def _rebuild_touched(self, state: files.Record, fresh: DataFrame) -> files.Record:
         run = F.lit(state["version_no"] + 1)
@@ -97,10 +106,11 @@ class CustomerHistory:
             touched, owners = fresh.select(KEY).distinct(), self._owners(state)
             earlier = self._owned(state, *checkpoint_counted(touched.join(owners, KEY, "left")), "inner")
             rebuilt = number_versions(checkpoint(earlier.select(*_RECORD)).unionByName(fresh))
-            rebuilt.withColumn("run", run).write.parquet(f"{staging}/records", compression=_CODEC)
+            stored = self._stored_records(state) + _write_records(rebuilt.withColumn("run", run), f"{staging}/records")
             fresh.select("update_id").distinct().write.parquet(f"{staging}/merged", compression=_CODEC)
             owners = owners.union(touched.withColumn("owner", run)).groupBy(KEY).agg(F.max("owner").alias("owner"))
-            return {"extract": state["extract"], "owners": write_counted(owners, f"{staging}/owners")}
+            owned = write_counted(owners, f"{staging}/owners")
+            return {"extract": state["extract"], "records": stored, "owners": owned}
 
         return files.commit(self.spark, self.folder, fill, files.APPEND, after=state["version_no"])
 
@@ -114,9 +124,10 @@ class CustomerHistory:
         self, records: DataFrame, merged: DataFrame, extract: str, mode: str, after: int | None = None
     ) -> files.Record:
         def fill(staging: str) -> files.Record:
-            records.withColumn("run", F.lit(0)).write.parquet(f"{staging}/records", compression=_CODEC)
+            stored = _write_records(records.withColumn("run", F.lit(0)), f"{staging}/records")
             merged.write.parquet(f"{staging}/merged", compression=_CODEC)
-            return {"extract": extract, "owners": write_counted(records.select(KEY).limit(0), f"{staging}/owners")}
+            owned = write_counted(records.select(KEY).limit(0), f"{staging}/owners")
+            return {"extract": extract, "records": stored, "owners": owned}
 
         return files.commit(self.spark, self.folder, fill, mode, after=after)
 
@@ -128,6 +139,10 @@ class CustomerHistory:
     def _read(self, state: files.Record, table: str) -> DataFrame:
         return self.spark.read.schema(_SCHEMAS[table]).parquet(f"{files.data_path(self.folder, state)}/{table}")
 
+    def _stored_records(self, state: files.Record) -> int:
+        """The number of records in all parts. They are counted only if the last run didn't note it."""
+        return state["records"] if "records" in state else self._read(state, "records").count()
+
     def _owners(self, state: files.Record) -> DataFrame:
         return self._read({"data": state["data"][-1:]}, "owners")
 
