@@ -23,12 +23,17 @@ log = logging.getLogger(__name__)
 
 
 def write_training_sets(
-    processed: DataFrame, folder: str, row_key: Sequence[str] = (KEY,), exclude: Sequence[str] = NOT_FEATURES
+    processed: DataFrame,
+    folder: str,
+    row_key: Sequence[str] = (KEY,),
+    exclude: Sequence[str] = NOT_FEATURES,
+    rows: int | None = None,
 ) -> files.Record:
     """Write an exact 80/20 split as headerless, label-first CSV under ``train`` and ``test`` of a new folder.
 
     ``row_key`` tells rows apart for the split; it and the columns to ``exclude`` are not exported. The column order
     is saved beside the files. Returns the rows written to each side, and the number left out for want of a label.
+    Giving the number of ``rows`` in ``processed`` spares counting them.
     """
     spark, features = processed.sparkSession, FeatureList.learn(processed, exclude=[*row_key, *exclude])
     keys = {f"key_{place}": column(name) for place, name in enumerate(row_key)}
@@ -41,7 +46,7 @@ def write_training_sets(
     files.write_json(spark, f"{folder}/columns.json", ["label", *features.names])
 
     train_rows, test_rows = written[TRAIN], written[TEST]
-    unlabelled = processed.count() - train_rows - test_rows
+    unlabelled = (processed.count() if rows is None else rows) - train_rows - test_rows
     log.info("exported %d train and %d test rows; left out %d without a label", train_rows, test_rows, unlabelled)
     return {"train_rows": train_rows, "test_rows": test_rows, "unlabelled_rows": unlabelled}
 

@@ -5,13 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.plans.export import read_exported, write_training_sets
 from keepline.schema import KEY
-from keepline.session import temporary_folder
 from keepline.sources import files
 from keepline.sources.lake import write_with_version
 
@@ -33,21 +31,20 @@ def publish_release(
     published twice. ``on_written`` is told of each finished part. Returns the row counts and the ``version_no``.
     """
     spark = processed.sparkSession
+    earlier = files.read_record(spark, destination)
 
-    def fill(rows: DataFrame, staging: str) -> files.Record:
-        written = write_with_version(rows, f"{staging}/{PROCESSED}")
+    def fill(staging: str) -> files.Record:
+        # The rows may be costly to compute, so the pass that tells whether they have changed also writes the layer.
+        written = write_with_version(processed, f"{staging}/{PROCESSED}")
+        if earlier and earlier["input_version"] == written["input_version"]:
+            raise files.Unchanged
         on_written(PROCESSED)
-        exported = write_training_sets(spark.read.parquet(f"{staging}/{PROCESSED}"), f"{staging}/{TRAINING}", row_key)
+        layer = spark.read.schema(processed.schema).parquet(f"{staging}/{PROCESSED}")
+        exported = write_training_sets(layer, f"{staging}/{TRAINING}", row_key, rows=written["rows"])
         on_written(TRAINING)
         return {**written, **exported}
 
-    if files.read_record(spark, destination) is None:
-        return files.publish(spark, destination, partial(fill, processed), {"row_key": row_key})
-    # The rows may be costly to compute, so the pass that tells whether they have changed also keeps them.
-    with temporary_folder(spark) as kept:
-        version = write_with_version(processed, kept)["input_version"]
-        rows = spark.read.schema(processed.schema).parquet(kept)
-        return files.publish(spark, destination, partial(fill, rows), {"row_key": row_key}, version)
+    return files.publish_if_changed(spark, destination, fill, {"row_key": row_key}) or earlier
 
 
 @dataclass(frozen=True)

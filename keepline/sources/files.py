@@ -7,7 +7,7 @@ A published name is a folder of versions that never change, and of numbered poin
 
 A job writes a new version and then one new pointer. Readers follow the last whole pointer, so at every moment they
 get the old version or the new one, and one who has started keeps theirs. Only writing a single file need be atomic,
-and a pointer that a stop has cut short is passed over. Nothing is ever deleted or overwritten.
+and a pointer that a stop has cut short is passed over. Nothing that was published is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -29,6 +29,10 @@ Record = dict[str, Any]
 Fill = Callable[[str], Mapping[str, Any] | None]
 
 
+class Unchanged(Exception):
+    """Tells :func:`publish_if_changed` that the version being written is the one that is already published."""
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -221,6 +225,29 @@ def publish(
     return _commit(spark, folder, recorded, earlier, number, append=False)
 
 
+def publish_if_changed(
+    spark: SparkSession, folder: str, fill: Fill, made_from: Mapping[str, Any] | None = None
+) -> Record | None:
+    """:func:`publish` for a job that learns its ``input_version`` only by writing, and returns it from ``fill``.
+
+    If ``fill`` raises :class:`Unchanged`, the result is None. The new folder that this call made for it, to which no
+    pointer has ever led, is then removed.
+    """
+
+    def fill_or_discard(staging: str) -> Mapping[str, Any] | None:
+        try:
+            return fill(staging)
+        except Unchanged:
+            file_system, location = _locate(spark, staging)
+            file_system.delete(location, True)
+            raise
+
+    try:
+        return publish(spark, folder, fill_or_discard, made_from)
+    except Unchanged:
+        return None
+
+
 def _require_origin(folder: str, earlier: Record | None, made_from: Mapping[str, Any] | None) -> Record:
     made_from = json.loads(json.dumps(dict(made_from or {})))
     if earlier and earlier.get("made_from") != made_from:

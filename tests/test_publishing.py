@@ -13,7 +13,7 @@ from keepline.sources import files, lake
 from keepline.sources.channels import read_training_csv, write_training_csv
 from keepline.sources.raw_layer import RawLayer
 from keepline.sources.uploads import Uploads
-from tests.support import Stopped, file_times, frame, plan_of, stopped_before_publishing
+from tests.support import Stopped, file_times, frame, plan_of, stopped_before_publishing, stored_plans
 
 
 def ids(df) -> list[int]:
@@ -87,6 +87,30 @@ def test_a_release_that_replaces_another_computes_its_rows_once(spark, tmp_path)
     assert (computed.value, record["version_no"], record["rows"]) == (15, 2, 10)
 
 
+def test_a_release_that_replaces_another_writes_its_layer_once_and_never_counts_it(spark, tmp_path):
+    customers = spark.range(10).selectExpr("string(id) customerid", "if(id < 5, 'No', NULL) churn")
+    publish_release(customers.limit(1), str(tmp_path))
+    with stored_plans() as plans, mock.patch.object(type(customers), "count", side_effect=AssertionError):
+        record = publish_release(customers, str(tmp_path))
+    assert [plan.count("FileScan") for plan in plans] == [0, 1]
+    assert [record[name] for name in ("rows", "train_rows", "test_rows", "unlabelled_rows")] == [10, 4, 1, 5]
+
+
+@pytest.mark.parametrize("records", [[], [("A", "Yes", None), ("A", "Yes", None), (None, None, ""), ("B", "", "x")]])
+def test_releasing_the_same_rows_again_leaves_nothing_behind(spark, tmp_path, records):
+    columns, name, on_written = "customerid string, churn string, plan string", str(tmp_path), mock.Mock()
+    publish_release(spark.createDataFrame([("C", "No", "y")], columns), name)
+    record = publish_release(spark.createDataFrame(records, columns), name)
+    assert (record["version_no"], record["rows"], record["unlabelled_rows"]) == (2, len(records), len(records) // 2)
+
+    written, again = file_times(tmp_path), spark.createDataFrame(records[::-1], columns)
+    assert publish_release(again, name, on_written=on_written) == record
+    with pytest.raises(FileExistsError, match="was made from"):
+        publish_release(again, name, ["plan"])
+    assert file_times(tmp_path) == written and len(list((tmp_path / files.VERSIONS).iterdir())) == 2
+    on_written.assert_not_called()
+
+
 def test_a_reader_never_meets_a_missing_or_mixed_version(spark, tmp_path):
     name, last = str(tmp_path / "pair"), 25
 
