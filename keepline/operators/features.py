Shuffle slots instead of texts in encode_with_saved_categories

Symptom: Dropping copies shuffled every update with all its raw texts, about 2.5 times the size of the input.
Evidence: That one exchange wrote and read 165 MB for 0.07 GB of input, and the tasks before and after it held up to 59 and 38 MB.
Fix: Clean the updates and replace each category by its slot number first, then drop copies, and build the indicators last. A digest of the delivered values keeps differing rows of one id apart, as before; nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1264 -> 613 s, shuffle 1.66 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 6815 -> 2358 s, shuffle 9.97 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 1313 -> 567 s, shuffle 1.66 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 40 -> 17 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -22,6 +22,8 @@ from keepline.sources import files
 
 # An exported row is as wide as the feature list. Beyond this, a column is an id rather than a category.
 MAX_FEATURES = 100_000
+# What is kept in place of a slot for a value that the feature list doesn't have.
+_UNLISTED = -1
 
 
 def encode_label(df: DataFrame, col: str = CHURN, positive: str = LEFT, negative: str = STAYED) -> DataFrame:
@@ -227,6 +229,25 @@ class FeatureList:
         return [(self.slot(name), len(values)) for name, values in self.categories.items()]
 
 
+class _SlottedFeatures(FeatureList):
+    """A feature list for rows whose text columns already hold their slots."""
+
+    def slot(self, name: str) -> Column:
+        return F.nullif(column(name), F.lit(_UNLISTED))
+
+
+def texts_to_slots(df: DataFrame, features: FeatureList) -> tuple[DataFrame, FeatureList]:
+    """Replace each listed text column by a small number, which is much cheaper to shuffle.
+
+    The list that is returned with the rows gives the same ``values`` and ``unseen`` as ``features`` gives for ``df``.
+    """
+    slots = {
+        name: F.when(column(name).isNotNull(), F.coalesce(features.slot(name), F.lit(_UNLISTED)))
+        for name in features.categories
+    }
+    return df.withColumns(slots), _SlottedFeatures(features.numbers, features.categories)
+
+
 def one_hot(df: DataFrame, features: FeatureList) -> DataFrame:
     """Replace each listed text column by boolean indicators, placed after the other columns.
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keepline.functions.measures import churn_label
 from keepline.models.classifier import load_model
 from keepline.models.offers import Offers, simulate_offers
 from keepline.models.stored_trees import StoredTrees
-from keepline.operators.cleaning import clean_customers
-from keepline.operators.features import FeatureList
+from keepline.operators.cleaning import clean_customers, to_text
+from keepline.operators.features import FeatureList, texts_to_slots
 from keepline.operators.history import newest_records
 from keepline.schema import CUSTOMER_COLUMNS, KEY
 from keepline.sources import files
@@ -42,10 +43,21 @@ def choose_offers(processed: DataFrame, model: StoredTrees, offers: Offers, outp
 
 
 def encode_updates(updates: DataFrame, features: FeatureList) -> DataFrame:
-    """Encode each update once with an earlier feature list, counting the values that the list doesn't know."""
-    return clean_customers(updates.select("update_id", *CUSTOMER_COLUMNS).drop(KEY).distinct()).select(
+    """Encode each update once with an earlier feature list, counting the values that the list doesn't know.
+
+    Copies are dropped where rows are narrowest: after texts have become slots, and before slots become indicators.
+    """
+    fields = [F.col(name) for name in CUSTOMER_COLUMNS if name != KEY]
+    # Rows that share an id but were delivered with different values aren't copies, even if they are encoded alike.
+    digest = F.xxhash64(*fields, *[field.isNull() for field in fields])
+    cleaned = clean_customers(updates.select("update_id", digest.alias("digest"), *fields))
+    # As text, a total of -0.0 keeps its sign through distinct().
+    labelled = to_text(cleaned, ["totalcharges"]).withColumn("label", churn_label())
+    slotted, from_slots = texts_to_slots(labelled, features)
+    once = slotted.select("update_id", "digest", "label", *features.sources).distinct()
+    return once.select(
         "update_id",
-        churn_label().alias("label"),
-        features.values().alias("features"),
-        features.unseen().alias("n_unseen"),
+        "label",
+        from_slots.values().alias("features"),
+        from_slots.unseen().alias("n_unseen"),
     )
